@@ -1,0 +1 @@
+"""Building a master from the sources, and the steps of that build one by one."""

@@ -1,0 +1,123 @@
+"""The master build: source files, to a cleaned stage, to four batches, to the master table.
+
+The batches are, per source:
+
+1. records that are alone at their place;
+2. repeated records, once each;
+3. the matcher's survivors among the unrepeated records that share a place;
+4. the matcher's survivors among the unrepeated records that share a name, city and zip.
+
+The matcher compares the first two names at a place in both 3 and 4. It drops the rest of a place's
+candidates; `lost_records` accounts for them.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from orgweave.catalog import job
+from orgweave.functions.rules import RuleSet
+from orgweave.model import LOCAL_NAME, MASTER, MASTER_SCHEMA, PLACE, RECORD, RECORD_SCHEMA, STAGE_SCHEMA
+from orgweave.operators.cleaning import from_stage, mark_missing, to_stage, trim_fields
+from orgweave.operators.columns import union_all
+from orgweave.operators.first_pairs import survivors
+from orgweave.operators.record_classes import candidates, count_copies, repeated, singles
+from orgweave.runtime import checkpoint, shared_folder, work_folder
+from orgweave.sources.files import finished_folders, read_records, write_records, write_table
+from orgweave.sources.source_files import SourceFiles
+from orgweave.sources.tables import SOURCE_TABLES, Tables
+
+BATCH_NUMBERS = (1, 2, 3, 4)
+
+
+@dataclass(frozen=True)
+class BuildPaths:
+    """Where a build puts its Parquet stage, its CSV batches and its CSV master. Each is replaced."""
+
+    stage: str
+    batches: str
+    master: str
+
+
+def build_master(spark: SparkSession, sources: SourceFiles, rules: RuleSet, paths: BuildPaths) -> DataFrame:
+    """Run the whole build and return the master as it was stored.
+
+    Every step replaces its output, so a build that stopped anywhere is simply started again.
+    """
+    stage = store_stage(sources.read(spark), rules, paths.stage)
+    store_batches(stage, paths.batches)
+    write_records(count_occurrences(read_records(spark, paths.batches, RECORD_SCHEMA)), paths.master)
+    return read_records(spark, paths.master, MASTER_SCHEMA)
+
+
+def store_stage(records: DataFrame, rules: RuleSet, path: str) -> DataFrame:
+    """Clean raw records into the Parquet folder ``path`` and return them as stored."""
+    return write_table(to_stage(records, rules), path)
+
+
+def select_batches(stage: DataFrame) -> DataFrame:
+    """The trimmed records of all four batches, each with its ``batch_no``."""
+    counted = count_copies(from_stage(stage))
+    contested = _numbered({3: candidates(counted, PLACE), 4: candidates(counted, LOCAL_NAME)})
+    matched = survivors(contested, ["batch_no", *PLACE], "entity").select("batch_no", *RECORD)
+    return trim_fields(matched.unionByName(_numbered({1: singles(counted, PLACE), 2: repeated(counted)})))
+
+
+def store_batches(stage: DataFrame, path: str) -> DataFrame:
+    """Push the four batches to the CSV folder ``path`` and return them with their ``batch_no``.
+
+    The first batch replaces the folder, so a second attempt leaves no batch there twice.
+    """
+    batches = checkpoint(select_batches(stage))
+    for batch_no in BATCH_NUMBERS:
+        mode = "overwrite" if batch_no == BATCH_NUMBERS[0] else "append"
+        write_records(batches.where(f"batch_no = {batch_no}").select(RECORD), path, "csv", mode)
+    return batches
+
+
+def count_occurrences(batch_rows: DataFrame) -> DataFrame:
+    """One master row per distinct record, with a unique positive id that carries no meaning."""
+    counted = batch_rows.groupBy(*RECORD).agg(F.count("*").alias("count_occurrences"))
+    return counted.withColumn("id", F.monotonically_increasing_id() + 1).select(MASTER)
+
+
+def _numbered(batches: dict[int, DataFrame]) -> DataFrame:
+    return union_all(rows.select(F.lit(batch_no).alias("batch_no"), *RECORD) for batch_no, rows in batches.items())
+
+
+@job
+def master_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn both sources into one de-duplicated master with ids and occurrence counts."""
+    tables = Tables(spark, data_dir)
+    folder = work_folder(spark, "build")
+    paths = BuildPaths(f"{folder}/stage", f"{folder}/batches", f"{folder}/master")
+    return build_master(spark, tables.source_files(), tables.rules(), paths)
+
+
+@job
+def merge_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stack both source files under common column names, with their spellings of "missing" as nulls."""
+    return mark_missing(Tables(spark, data_dir).source_files().read(spark))
+
+
+@job
+def stage_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean every source row into the stage, keeping name and address from before and after the rules."""
+    tables = Tables(spark, data_dir)
+    return store_stage(tables.source_files().read(spark), tables.rules(), work_folder(spark, _stage_name(tables)))
+
+
+@job
+def export_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Push the four batches to one folder, from the stored stage of these sources or else a new one."""
+    stages = finished_folders(spark, shared_folder(spark), _stage_name(Tables(spark, data_dir)))
+    if stages:
+        stage = read_records(spark, f"{shared_folder(spark)}/{stages[0]}", STAGE_SCHEMA, "parquet")
+    else:
+        stage = stage_records(spark, data_dir)
+    return store_batches(stage, work_folder(spark, "batches"))
+
+
+def _stage_name(tables: Tables) -> str:
+    return "stage-" + tables.fingerprint(*SOURCE_TABLES, "rewrite_rules", "brand_rules")

@@ -1,0 +1,86 @@
+"""The cleaned source records, sorted into the classes that decide their way through the build."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from orgweave.catalog import job
+from orgweave.functions.rules import RuleSet
+from orgweave.model import FIELDS, LOCAL_NAME, RECORD, SOURCE
+from orgweave.operators.cleaning import clean, clean_trimmed, complete, is_complete, mark_missing, null_fields
+from orgweave.operators.ordering import look_back, number_rows, slice_groups
+from orgweave.operators.record_classes import candidates, classify, count_copies
+from orgweave.runtime import checkpoint, work_folder
+from orgweave.sources.files import write_sets
+from orgweave.sources.tables import Tables
+
+
+def set_aside_incomplete(records: DataFrame, rules: RuleSet, folder: str) -> DataFrame:
+    """Store the cleaned records with a missing field, once under each ``null_column=<field>`` in ``folder``.
+
+    Cleaning neither makes nor fills a null, so only these few records are cleaned.
+    """
+    incomplete = clean(mark_missing(records).where(~is_complete()), rules)
+    sets = incomplete.select(F.explode(null_fields()).alias("null_column"), *RECORD)
+    return write_sets(sets.hint("rebalance", "null_column"), folder, "null_column")
+
+
+def count_repeats(records: DataFrame, rules: RuleSet) -> DataFrame:
+    """The cleaned records that one source repeats, with their ``copies`` and their distinct ``raw_forms``."""
+    raw_forms = records.groupBy(*RECORD).agg(F.count("*").alias("copies"))
+    return (
+        complete(clean(raw_forms, rules))
+        .groupBy(*RECORD)
+        .agg(F.sum("copies").alias("copies"), F.count("*").alias("raw_forms"))
+        .where("copies > 1")
+    )
+
+
+def number_addresses(counted: DataFrame) -> DataFrame:
+    """The unrepeated records whose name has other addresses in its city and zip, numbered by address."""
+    group = [*LOCAL_NAME, SOURCE]
+    listed = slice_groups(checkpoint(candidates(counted, LOCAL_NAME)), group, ["address"])
+    return look_back(listed, group, ["address"], number="address_no").selectExpr(
+        *RECORD, "variants AS group_addresses", "cast(address_no AS int) AS address_no"
+    )
+
+
+def identify(counted: DataFrame) -> DataFrame:
+    """Give each record a gap-free ``id`` in postal order, and a ``record_key`` that depends on it alone."""
+    numbered = number_rows(counted, ["zipcode", "city", "address", "entity", SOURCE], "id")
+    record_key = F.sha2(F.concat_ws("|", *FIELDS, F.col(SOURCE).cast("string")), 256)
+    return numbered.select("id", record_key.alias("record_key"), *RECORD, "copies")
+
+
+@job
+def null_records_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set aside the records that never reach the master for want of a field, one set per field."""
+    tables = Tables(spark, data_dir)
+    return set_aside_incomplete(tables.sources(), tables.rules(), work_folder(spark, "incomplete"))
+
+
+@job
+def classify_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class each distinct record as single, repeated or candidate, by its place and by its name."""
+    tables = Tables(spark, data_dir)
+    return classify(count_copies(clean(tables.sources(), tables.rules())))
+
+
+@job
+def repeated_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the exact duplicates within each source, and how many of them only cleaning revealed."""
+    tables = Tables(spark, data_dir)
+    return count_repeats(tables.sources(), tables.rules())
+
+
+@job
+def multi_address_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the records that are branches or address variants of a name in one city and zip."""
+    tables = Tables(spark, data_dir)
+    return number_addresses(count_copies(clean(tables.sources(), tables.rules())))
+
+
+@job
+def assign_record_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every distinct cleaned record a number and a content key that are the same in every run."""
+    tables = Tables(spark, data_dir)
+    return identify(count_copies(clean_trimmed(tables.sources(), tables.rules())))
