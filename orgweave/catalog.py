@@ -35,12 +35,19 @@ def all_jobs() -> dict[str, Job]:
     return dict(sorted(_JOBS.items()))
 
 
-def sql_specification(function: Job) -> str | None:
-    """The SQL statement that gives the same rows as the job, if there is one."""
-    path = Path(inspect.getfile(function)).with_name(f"{function.__name__}.sql")
-    return _with_includes(path) if path.exists() else None
+def sql_specification(function: Job, variant: str = "") -> str | None:
+    """The SQL statement that gives the same rows as the job, if there is one.
 
+    A job that is free to choose new ids only has the ``variant`` "_without_ids".
+    """
+    path = Path(inspect.getfile(function)).with_name(f"{function.__name__}{variant}.sql")
+    return with_includes(path.read_text(encoding="utf-8")) if path.exists() else None
 
-def _with_includes(path: Path) -> str:
-    text = path.read_text(encoding="utf-8").rstrip()
-    return _INCLUDE.sub(lambda line: _with_includes(_PACKAGE_FOLDER / line[1]) + ",", text)
+
+def with_includes(sql: str) -> str:
+    """``sql`` with its include lines filled in."""
+
+    def included(line: re.Match) -> str:
+        return with_includes((_PACKAGE_FOLDER / line[1]).read_text(encoding="utf-8")) + ","
+
+    return _INCLUDE.sub(included, sql.rstrip()).replace("),\nSELECT", ")\nSELECT")

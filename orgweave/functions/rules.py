@@ -5,7 +5,7 @@ no join and each regular expression is compiled once per task.
 """
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from itertools import groupby
 from typing import NamedTuple
 
@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 
 MAX_RULES = 5_000
 
-_WORD_LIST = re.compile(r"\\b\((?:\?:)?(\w+(?:\|\w+)*)\)\\b")
-_NOT_LITERAL = re.compile(r"\\[bdsSw]|\[[\w ^-]+\]|\((?:\?:)?[^()?\\]*\)")
+# Beyond this many substring searches, it is cheaper to run a step than to find out whether it is needed.
+_MAX_GUARDS = 4
+
+_WHOLE_WORDS = re.compile(r"\\b(?:(\w+)|\((?:\?:)?(\w+(?:\|\w+)*)\))\\b", re.ASCII)
+_PLAIN_REPLACEMENT = re.compile(r"[\w $]*", re.ASCII)
+_NOT_LITERAL = re.compile(r"\\[bdsSw]|\[[\w ^-]+\]|\((?:\?:|(?!\?))[^()\\]*\)")
 
 
 class RewriteRule(NamedTuple):
@@ -26,6 +30,26 @@ class RewriteRule(NamedTuple):
     regex: str
     replacement: str
 
+    def swapped_words(self) -> list[str]:
+        """If all the rule does is swap whole words for fixed text, those words."""
+        words = _WHOLE_WORDS.fullmatch(self.regex)
+        return (words[1] or words[2]).split("|") if words and "$" not in self.replacement else []
+
+    def required_texts(self) -> list[str]:
+        """Texts of which every match contains at least one; empty if that is not evident."""
+        if words := self.swapped_words():
+            return words
+        outline = _NOT_LITERAL.sub(".", self.regex)
+        if not re.fullmatch(r"[A-Z0-9 .*+?^$]*", outline):
+            return []
+        runs = re.findall(r"(?:[A-Z0-9](?![*?]))+", outline)
+        return [max(runs, key=len)] if runs else []
+
+    def to_sql(self, text: str) -> str:
+        """SQL for the rule's result on the SQL expression ``text``."""
+        replace = f"regexp_replace({text}, {_literal(self.regex)}, {_literal(self.replacement)})"
+        return _only_if_found(self.required_texts(), text, replace)
+
 
 class BrandRule(NamedTuple):
     """Replace a whole name by ``brand`` if it starts with, or contains, ``needle``.
@@ -40,9 +64,20 @@ class BrandRule(NamedTuple):
     second_needle: str | None
     brand: str
 
+    def matches(self, name: str) -> bool:
+        """Whether the rule applies to ``name``."""
+        found = name.startswith(self.needle) if self.match_kind == "starts" else self.needle in name
+        return found and (self.second_needle or "") in name
+
+    def to_sql(self, name: str) -> str:
+        """SQL for `matches` on the SQL expression ``name``."""
+        test = "startswith" if self.match_kind == "starts" else "contains"
+        also = f" AND contains({name}, {_literal(self.second_needle)})" if self.second_needle else ""
+        return f"{test}({name}, {_literal(self.needle)}){also}"
+
 
 class RuleSet:
-    """Rewrite rules and brand rules, ready to be applied to plain text.
+    """Rewrite rules and brand rules, ready to be applied to plain text (capitals, digits and blanks).
 
     Rewrite rules run once each in ``rule_no`` order, each on the result of the one before. Brand
     passes follow one another in the same way, and within a pass the first matching rule wins.
@@ -51,7 +86,6 @@ class RuleSet:
     def __init__(self, rewrites: Iterable[RewriteRule] = (), brands: Iterable[BrandRule] = ()):
         self.rewrites = sorted(rewrites, key=lambda rule: rule.rule_no)
         self.brands = sorted(brands, key=lambda rule: (rule.pass_no, rule.rule_no))
-        self._passes = [list(rules) for _, rules in groupby(self.brands, lambda rule: rule.pass_no)]
 
     @classmethod
     def from_tables(cls, rewrite_rules: DataFrame, brand_rules: DataFrame | None = None) -> "RuleSet":
@@ -61,51 +95,55 @@ class RuleSet:
 
     def rewrite(self, field: str, text: Column | str) -> Column:
         """``text`` after the rewrite rules for ``field``. The result is not trimmed."""
-        return _fold(text, [_rewrite_sql(rule) for rule in self._rewrites_of(field)])
-
-    def rewrite_hits(self, field: str, text: Column | str) -> Column:
-        """The numbers of the rules for ``field`` that change ``text`` on its way through them."""
-        rules = self._rewrites_of(field)
-        hits = [f"if(trail[{at}] != trail[{at + 1}], {rule.rule_no}L, NULL)" for at, rule in enumerate(rules)]
-        trail = _trail(text, [_rewrite_sql(rule) for rule in rules])
-        return _apply(trail, f"trail -> array_compact(cast(array({', '.join(hits)}) AS array<bigint>))")
-
-    def brand(self, name: Column | str) -> Column:
-        """``name`` after all brand passes."""
-        return _fold(name, [_brand_sql(rules) for rules in self._passes])
-
-    def brand_wins(self, name: Column | str) -> Column:
+        return _fold(text, "text", list(_rewrite_steps(self._rewrites_of(field))))
+
+    def rewrite_hits(self, field: str, column: str) -> Column:
+        """The numbers of the rules for ``field`` that change the text in ``column`` on its way through them."""
+        steps = [
+            f"if({rule.to_sql('seen.text')} = seen.text, seen,"
+            f" struct({rule.to_sql('seen.text')} AS text, concat(seen.hits, array({rule.rule_no}L)) AS hits))"
+            for rule in self._rewrites_of(field)
+        ]
+        start = F.expr(f"struct(`{column}` AS text, cast(array() AS array<bigint>) AS hits)")
+        return _fold(start, "seen", steps)["hits"]
+
+    def brand(self, column: str) -> Column:
+        """The name in ``column`` after all brand passes."""
+        final_brands = [_literal(self._followers(rule)[-1].brand) for rule in self.brands]
+        return self._by_first_match(column, final_brands, f"`{column}`")
+
+    def brand_wins(self, column: str) -> Column:
         """For each pass with a match, in order: the winning ``rule_no`` and the ``name`` it was shown."""
-        trail = _trail(name, [_brand_sql(rules) for rules in self._passes])
-        wins = [f"struct({_winner_sql(rules, f'trail[{at}]')}, trail[{at}])" for at, rules in enumerate(self._passes)]
-        typed = f"cast(array({', '.join(wins)}) AS array<struct<rule_no bigint, name string>>)"
-        return _apply(trail, f"trail -> filter({typed}, win -> win.rule_no IS NOT NULL)")
-
-    def has_brand(self, name: Column | str) -> Column:
-        """Whether any brand rule, of any pass, matches ``name`` as it is."""
-        return _apply(name, f"text -> {_winner_sql(self.brands, 'text')} IS NOT NULL")
+        wins = []
+        for rule in self.brands:
+            winners = self._followers(rule)
+            shown = [f"`{column}`", *(_literal(winner.brand) for winner in winners)]
+            wins.append(f"array({', '.join(f'({winner.rule_no}L, {name})' for winner, name in zip(winners, shown))})")
+        typed = [f"cast({win} AS array<struct<rule_no bigint, name string>>)" for win in [*wins, "array()"]]
+        return self._by_first_match(column, typed[:-1], typed[-1])
+
+    def has_brand(self, column: str) -> Column:
+        """Whether any brand rule, of any pass, matches the name in ``column`` as it is."""
+        return self._by_first_match(column, ["true"] * len(self.brands), "false")
 
     def _rewrites_of(self, field: str) -> list[RewriteRule]:
         return [rule for rule in self.rewrites if rule.applies_to == field]
 
+    def _followers(self, first: BrandRule) -> list[BrandRule]:
+        """``first`` and the rules that win after it. They only see brands, so no data is needed to find them."""
+        winners = [first]
+        for rule in self.brands:
+            if rule.pass_no > winners[-1].pass_no and rule.matches(winners[-1].brand):
+                winners.append(rule)
+        return winners
 
-def required_literals(regex: str) -> list[str]:
-    """Texts of which every match of ``regex`` contains at least one; empty if that is not evident.
-
-    Most rules do not touch most values, and a substring search finds that out several times faster
-    than the regular expression does.
-    """
-    if word_list := _WORD_LIST.fullmatch(regex):
-        return word_list[1].split("|")
-    outline = _NOT_LITERAL.sub(".", regex)
-    if not re.fullmatch(r"[A-Z0-9 .*+?^$]*", outline):
-        return []
-    runs = re.findall(r"(?:[A-Z0-9](?![*?]))+", outline)
-    return [max(runs, key=len)] if runs else []
+    def _by_first_match(self, column: str, outcomes: list[str], otherwise: str) -> Column:
+        branches = [f"WHEN {rule.to_sql(f'`{column}`')} THEN {then}" for rule, then in zip(self.brands, outcomes)]
+        return F.expr(f"CASE {' '.join(branches)} ELSE {otherwise} END" if branches else otherwise)
 
 
 def _load(table: DataFrame, rule_type: type) -> list:
-    rows = table.select(*rule_type._fields).take(MAX_RULES + 1)
+    rows = table.selectExpr(*rule_type._fields).take(MAX_RULES + 1)
     if len(rows) > MAX_RULES:
         raise ValueError(f"A table of {rule_type.__name__}s may hold at most {MAX_RULES} rows.")
     return [rule_type(*row) for row in rows]
@@ -115,47 +153,50 @@ def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _rewrite_sql(rule: RewriteRule) -> str:
-    replace = f"regexp_replace(text, {_literal(rule.regex)}, {_literal(rule.replacement)})"
-    guard = " OR ".join(f"contains(text, {_literal(part)})" for part in required_literals(rule.regex))
-    return f"if({guard}, {replace}, text)" if guard else replace
+def _rewrite_steps(rules: list[RewriteRule]) -> Iterator[str]:
+    """SQL steps over the variable ``text`` that do what ``rules`` do.
 
-
-def _matches_sql(rule: BrandRule, name: str) -> str:
-    test = "startswith" if rule.match_kind == "starts" else "contains"
-    also = "" if rule.second_needle is None else f" AND contains({name}, {_literal(rule.second_needle)})"
-    return f"{test}({name}, {_literal(rule.needle)}){also}"
-
-
-def _brand_sql(rules: list[BrandRule]) -> str:
-    branches = " ".join(f"WHEN {_matches_sql(rule, 'text')} THEN {_literal(rule.brand)}" for rule in rules)
-    return f"CASE {branches} ELSE text END"
+    While the text stays plain, its words end at blanks, and a run of word swaps is one dictionary pass.
+    """
+    stays_plain = all(_PLAIN_REPLACEMENT.fullmatch(rule.replacement) for rule in rules)
+    for are_swaps, run in groupby(rules, lambda rule: stays_plain and bool(rule.swapped_words())):
+        if are_swaps:
+            yield _dictionary_pass(list(run))
+        else:
+            yield from (rule.to_sql("text") for rule in run)
 
 
-def _winner_sql(rules: list[BrandRule], name: str) -> str:
-    branches = " ".join(f"WHEN {_matches_sql(rule, name)} THEN {rule.rule_no}L" for rule in rules)
-    return f"CASE {branches} END" if rules else "NULL"
+def _dictionary_pass(rules: list[RewriteRule]) -> str:
+    swaps = {}
+    for rule in reversed(rules):
+        after_later_rules = " ".join(swaps.get(word, word) for word in rule.replacement.split(" "))
+        swaps |= dict.fromkeys(rule.swapped_words(), after_later_rules)
+    branches = " ".join(f"WHEN {_literal(word)} THEN {_literal(result)}" for word, result in swaps.items())
+    swap = f"if(word IN ({', '.join(map(_literal, swaps))}), CASE word {branches} END, word)"
+    return _only_if_found(list(swaps), "text", f"concat_ws(' ', transform(split(text, ' '), word -> {swap}))")
 
 
-def _apply(value: Column | str, function: str) -> Column:
-    """Apply a SQL lambda to ``value``, which is computed once however often the lambda uses it."""
-    return F.get(F.call_function("transform", F.array(value), F.expr(function)), 0)
+def _only_if_found(required: list[str], text: str, step: str) -> str:
+    """Most steps do not touch most values, and a substring search finds that out many times faster."""
+    shortest = [part for part in required if not any(other != part and other in part for other in required)]
+    guards = [f"contains({text}, {_literal(part)})" for part in shortest]
+    guard = " OR ".join(guards) if 0 < len(guards) <= _MAX_GUARDS else f"{text} IS NOT NULL"
+    return f"if({guard}, {step}, {text})"
 
 
-def _fold(text: Column | str, steps: list[str]) -> Column:
-    """Run SQL ``steps`` over the variable ``text``, one after the other.
+def _fold(start: Column | str, variable: str, steps: list[str]) -> Column:
+    """Run SQL ``steps`` over a ``variable``, one after the other.
 
     A fold keeps the expression flat. Nesting the steps would triple its size with every rule,
     because each step mentions its input three times.
     """
-    steps = steps or ["text"]
-    merge = f"(text, step) -> elt(step, {', '.join(steps)})"
-    return F.call_function("aggregate", F.expr(f"sequence(1, {len(steps)})"), text, F.expr(merge))
+    steps = steps or [variable]
+    merge = f"({variable}, step) -> {_choose_step(steps, 0, len(steps))}"
+    return F.call_function("aggregate", F.expr(f"sequence(0, {len(steps) - 1})"), start, F.expr(merge))
 
 
-def _trail(text: Column | str, steps: list[str]) -> Column:
-    """Like `_fold`, but an array of the text before the first step and after each one."""
-    steps = steps or ["text"]
-    following = f"transform(slice(trail, -1, 1), text -> elt(step, {', '.join(steps)}))"
-    merge = f"(trail, step) -> concat(trail, {following})"
-    return F.call_function("aggregate", F.expr(f"sequence(1, {len(steps)})"), F.array(text), F.expr(merge))
+def _choose_step(steps: list[str], start: int, end: int) -> str:
+    middle = (start + end) // 2
+    if middle == start:
+        return steps[start]
+    return f"if(step < {middle}, {_choose_step(steps, start, middle)}, {_choose_step(steps, middle, end)})"

@@ -1,5 +1,7 @@
 """Expressions that normalise text and take it apart."""
 
+from string import ascii_uppercase, digits
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,12 @@ NULL_TOKENS = ("NAN", "nan", "", " ")
 # Words that state a company's legal form.
 LEGAL_FORMS = ("CO", "COMPANY", "CORP", "CORPORATION", "INC", "INCORPORATED", "LLC", "LTD")
 
+# Spelled out because Java tests a list of characters five times faster than the ranges A-Z and 0-9.
+_NOT_PLAIN = f"[^{ascii_uppercase}{digits} ]"
+
+# Any run of white space but a single blank.
+_ODD_SPACE = r"[\t-\r]\s*| \s+"
+
 
 def is_null_token(column: str) -> Column:
     """Whether the named column holds one of the spellings of "missing"."""
@@ -26,8 +34,8 @@ def plain_text(text: Column | str) -> Column:
     White space is collapsed first, and other characters are then deleted without a trace:
     ``"a & b"`` keeps two blanks and ``"###"`` becomes empty, not null.
     """
-    spaced = F.regexp_replace(text, r"\s+", " ")
-    return F.trim(F.regexp_replace(F.upper(spaced), "[^A-Z0-9 ]", ""))
+    spaced = F.regexp_replace(text, _ODD_SPACE, " ")
+    return F.trim(F.regexp_replace(F.upper(spaced), _NOT_PLAIN, ""))
 
 
 def five_character_zip(zipcode: Column | str) -> Column:
@@ -68,3 +76,9 @@ def trigrams(text: Column | str) -> Column:
 def without_legal_forms(plain_name: Column | str) -> Column:
     """A plain name without the legal forms stacked at its end. The first word always stays."""
     return F.regexp_replace(plain_name, rf"(?: ++(?:{'|'.join(LEGAL_FORMS)})\b)++$", "")
+
+
+def trading_name(plain_name: Column | str) -> Column:
+    """The name over the door: without its owner ("... DBA"), an opening THE, a store number or legal forms."""
+    single_spaced = F.array_join(words(plain_name), " ")
+    return without_legal_forms(F.regexp_replace(single_spaced, r"^(?:.* DBA )?(?:THE )?|(?: NO| STORE)? \d{2,}\b.*", ""))

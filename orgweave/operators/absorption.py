@@ -1,7 +1,5 @@
 """Greedy survivorship: in a fixed order, each node survives unless an earlier survivor is linked to it."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +22,7 @@ def absorbers(links: DataFrame) -> DataFrame:
     links = checkpoint(links)
     absorbed = []
     undecided = links.select("group", "rank", "id_1", "id_2")
-    for _ in count():
+    while True:
         settled, large = solve_small_groups(undecided, ["group"], MAX_TASK_LINKS, _absorb_in_task, "node bigint")
         absorbed.append(settled)
         if large is None:

@@ -1,13 +1,15 @@
-"""From raw records to clean ones. Every step is a projection; nothing here shuffles."""
+"""From raw records to clean ones. Cleaning is a projection, so it works on streams as it does on tables."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orgweave.functions.rules import RuleSet
 from orgweave.functions.text import five_character_zip, null_if_missing, plain_text, trim_to_null
-from orgweave.model import FIELDS, SOURCE
+from orgweave.model import FIELDS, PLACE, SOURCE
 from orgweave.operators.columns import compute_once
 
+_REWRITTEN = ("entity", "address")
+
 
 def mark_missing(records: DataFrame) -> DataFrame:
     """Turn the sources' spellings of "missing" into nulls and change nothing else."""
@@ -30,7 +32,8 @@ def clean(records: DataFrame, rules: RuleSet) -> DataFrame:
 
     Text that cleaning empties stays empty, and a blank that a rule leaves at the end stays too.
     """
-    return compute_once(normalize(records), _standard_forms(rules))
+    rewritten = compute_once(records, {field: _rewritten(field, rules) for field in FIELDS})
+    return compute_once(rewritten, {"entity": rules.brand("entity")})
 
 
 def clean_trimmed(records: DataFrame, rules: RuleSet) -> DataFrame:
@@ -38,6 +41,11 @@ def clean_trimmed(records: DataFrame, rules: RuleSet) -> DataFrame:
     return trim_fields(clean(records, rules))
 
 
+def clean_places(records: DataFrame, rules: RuleSet) -> DataFrame:
+    """Only the places of raw records, cleaned and trimmed."""
+    return compute_once(records.select(PLACE), {field: F.trim(_rewritten(field, rules)) for field in PLACE})
+
+
 def trim_fields(records: DataFrame) -> DataFrame:
     """Trim every field and turn empty text into null."""
     return records.withColumns({field: trim_to_null(field) for field in FIELDS})
@@ -45,8 +53,8 @@ def trim_fields(records: DataFrame) -> DataFrame:
 
 def to_stage(records: DataFrame, rules: RuleSet) -> DataFrame:
     """Raw records with name and address both before and after the rules."""
-    standard = {f"clean_{field}": value for field, value in _standard_forms(rules).items()}
-    staged = normalize(records).withColumns(standard)
+    rewritten = normalize(records).withColumns({f"clean_{field}": rules.rewrite(field, field) for field in _REWRITTEN})
+    staged = rewritten.withColumn("clean_entity", rules.brand("clean_entity"))
     return staged.select("entity", "clean_entity", "address", "clean_address", "city", "zipcode", SOURCE)
 
 
@@ -94,9 +102,8 @@ def with_bare_name(records: DataFrame, rules: RuleSet) -> DataFrame:
 
     Records that have no such name are left out.
     """
-    name = F.trim(rules.rewrite("entity", plain_field("entity")))
-    return compute_once(records, {"entity": name}).where("entity != ''")
+    return compute_once(records, {"entity": F.trim(_rewritten("entity", rules))}).where("entity != ''")
 
 
-def _standard_forms(rules: RuleSet) -> dict[str, Column]:
-    return {"entity": rules.brand(rules.rewrite("entity", "entity")), "address": rules.rewrite("address", "address")}
+def _rewritten(field: str, rules: RuleSet) -> Column:
+    return rules.rewrite(field, plain_field(field)) if field in _REWRITTEN else plain_field(field)

@@ -44,3 +44,8 @@ def total(value: Column | str, where: Column | None = None) -> Column:
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all ``parts``, matched by column name."""
     return reduce(DataFrame.unionByName, parts)
+
+
+def pair_count(size: str) -> Column:
+    """How many pairs a group has whose number of rows is in the column ``size``."""
+    return F.expr(f"{size} * ({size} - 1) DIV 2")

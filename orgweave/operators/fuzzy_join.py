@@ -16,6 +16,9 @@ from orgweave.operators import tile_scans
 from orgweave.operators.columns import compute_once
 from orgweave.operators.tiles import scan_tiles, tiles_between, tiles_within
 
+# The ids of a pair, the lower first.
+ORDERED_IDS = ("least(left.id, right.id) AS id_1", "greatest(left.id, right.id) AS id_2")
+
 
 def similar_within(items: DataFrame, block: Sequence[str], min_score: int = MATCH_THRESHOLD) -> DataFrame:
     """Each pair of items of a block that scores at least ``min_score``, the smaller text first."""
@@ -66,7 +69,6 @@ def best_match(probes: DataFrame, targets: DataFrame, block: Sequence[str]) -> D
     probes = probes.select(*block, F.lit(None).cast("bigint").alias("id"), "text").distinct()
     targets = targets.groupBy(*block, "text").agg(F.min("id").alias("id"))
     best_per_tile = scan_tiles(tiles_between(probes, targets, block), tile_scans.best_partners)
-    return (
-        best_per_tile.groupBy(*block, F.col("left.text").alias("text"))
-        .agg(F.expr("min_by(right.id, struct(-score, right.id)) AS id"), F.max("score").alias("score"))
+    return best_per_tile.groupBy(*block, F.col("left.text").alias("text")).agg(
+        F.expr("min_by(right.id, struct(-score, right.id)) AS id"), F.max("score").alias("score")
     )

@@ -9,22 +9,22 @@ from orgweave.operators.cleaning import clean_trimmed, complete, is_complete
 from orgweave.operators.fuzzy_join import best_match
 from orgweave.operators.ordering import number_rows
 from orgweave.operators.skew import lookup, narrow_to
-from orgweave.runtime import checkpoint
 
 ARRIVAL_SCHEMA = f"record_id bigint, {RECORD_SCHEMA}"
 ROUTED_SCHEMA = f"{ARRIVAL_SCHEMA}, master_id bigint, score int, decision string"
 
 
 def clean_arrivals(feed: DataFrame, rules: RuleSet) -> DataFrame:
-    """Each ``record_id`` of the feed once, in the form that the master stores, checkpointed."""
-    return checkpoint(clean_trimmed(feed.select("record_id", *RECORD), rules).distinct())
+    """Each ``record_id`` of the feed once, in the form that the master stores."""
+    return clean_trimmed(feed.select("record_id", *RECORD), rules).distinct()
 
 
 def route(records: DataFrame, master: DataFrame) -> DataFrame:
     """Clean ``records`` with the ``master_id`` and ``score`` of their best candidate, and a ``decision``.
 
     A record is ``incomplete`` if a field is null, ``known`` at a score of 100, ``similar`` from the
-    match threshold up, and otherwise ``new``. Records are never compared with each other.
+    match threshold up, and otherwise ``new``. Records are never compared with each other. They are
+    read several times, so they should be stored.
     """
     usable = complete(records)
     nearby = narrow_to(complete(master), usable, PLACE)
@@ -41,7 +41,15 @@ def route(records: DataFrame, master: DataFrame) -> DataFrame:
     return matched.select(*records.columns, "master_id", "score", decision.alias("decision"))
 
 
-def with_unused_ids(records: DataFrame, master: DataFrame) -> DataFrame:
-    """Distinct ``records`` with positive ids above all of ``master``'s; the same input gets the same ids."""
-    highest = max(master.agg(F.max("id")).first()[0] or 0, 0)
-    return number_rows(records, RECORD, "id").withColumn("id", F.col("id") + highest)
+def counted_up(rows: DataFrame, matched: DataFrame, unmatched: DataFrame) -> DataFrame:
+    """The rows of a stored master that change or are added when records arrive.
+
+    ``matched`` has the number of ``arrivals`` per ``id``, and ``unmatched`` per distinct record. New
+    rows get positive ids above all that are in use; the same input always gets the same ids.
+    """
+    highest_id = max(rows.agg(F.max("id")).first()[0] or 0, 0)
+    added = number_rows(unmatched, RECORD, "number").selectExpr(
+        f"number + {highest_id} AS id", *RECORD, "arrivals AS count_occurrences", "NULL AS old_id", "false AS is_closed"
+    )
+    raised = rows.join(matched, "id").withColumn("count_occurrences", F.expr("count_occurrences + arrivals"))
+    return raised.drop("arrivals").unionByName(added)

@@ -22,6 +22,11 @@ _CLASSES = 64
 _WORD_BITS = 64
 
 
+def every_pair(texts: list[str], split: int) -> ScoredPairs:
+    """Each pair with its score, the smaller text first, for callers that reduce them on the spot."""
+    return ((left, right, unordered_ratcliff(texts[left], texts[right])) for left, right in _meetings(texts, split))
+
+
 def plausible_pairs(texts: list[str], split: int, min_score: int) -> ScoredPairs:
     """The pairs that the bounds cannot keep below ``min_score``, unscored."""
     return ((left, right, 0) for left, right in zip(*_screen(texts, split, min_score).tolist()))
@@ -87,12 +92,16 @@ def best_partners(texts: list[str], split: int) -> ScoredPairs:
         yield left, split + best, best_score
 
 
+def _meetings(texts: list[str], split: int) -> Iterator[tuple[int, int]]:
+    size = len(texts)
+    return combinations(range(size), 2) if split == size else product(range(split), range(split, size))
+
+
 def _screen(texts: list[str], split: int, min_score: int) -> np.ndarray:
     """The left positions and the right positions of the pairs that may reach ``min_score``."""
     size = len(texts)
     if size <= _FEW_TEXTS:
-        pairs = combinations(range(size), 2) if split == size else product(range(split), range(split, size))
-        return np.array(list(pairs)).T
+        return np.array(list(_meetings(texts, split))).T
 
     lengths, rows, classes = _characters(texts)
     # A score is rounded, so a little less than min_score percent is enough.

@@ -27,10 +27,14 @@ TILE_SIDE = 1_000
 Scan = Callable[[list[str], int], Iterable[tuple[int, int, int]]]
 
 
+def whole_tiles(items: DataFrame, block: Sequence[str]) -> DataFrame:
+    """`tiles_within` for blocks that are known to fit into one tile each."""
+    return _gather(_sided(items, block), None, block).where("split > 1").select(*block, "items", "split")
+
+
 def tiles_within(items: DataFrame, block: Sequence[str]) -> DataFrame:
     """Tiles in which every two different ``items`` of a block meet once."""
-    sided = items.select(*block, _item(items, block), F.lit(False).alias("is_right"))
-    small, large = split_by_size(sided, block, TILE_SIDE)
+    small, large = split_by_size(_sided(items, block), block, TILE_SIDE)
     if large is not None:
         chunks = _chunk_count(GROUP_SIZE)
         chunked = _dealt_out(large).withColumns({"own": _chunk(chunks), "other": _each_chunk(chunks)})
@@ -50,8 +54,7 @@ def tiles_between(left: DataFrame, right: DataFrame, block: Sequence[str]) -> Da
 
     Both sides have the same columns.
     """
-    item = _item(left, block)
-    sided = left.select(*block, item, F.lit(False).alias("is_right")).union(right.select(*block, item, F.lit(True)))
+    sided = _sided(left, block).union(_sided(right.select(left.columns), block, is_right=True))
     small, large = split_by_size(sided, block, TILE_SIDE, right_size=F.count_if("is_right"))
     if large is not None:
         large = _dealt_out(large.where(f"right_size > 0 AND right_size < {GROUP_SIZE}"))
@@ -66,9 +69,10 @@ def tiles_between(left: DataFrame, right: DataFrame, block: Sequence[str]) -> Da
 
 
 def each_left_item(tiles: DataFrame) -> DataFrame:
-    """One row per ``left`` item of `tiles_between`, with its tile's right side as ``partners``."""
-    sides = tiles.withColumn("partners", F.expr("slice(items, split + 1, size(items))"))
-    return sides.withColumn("left", F.expr("explode(slice(items, 1, split))")).drop("items", "split")
+    """One row per ``left`` item, with the ``partners`` that it meets in its tile, for array functions to sift."""
+    lefts = tiles.selectExpr("*", "posexplode(slice(items, 1, split)) AS (at, left)")
+    partners = "slice(items, if(split = size(items), at + 2, split + 1), size(items)) AS partners"
+    return lefts.selectExpr(*tiles.columns[:-2], "left", partners)
 
 
 def scan_tiles(tiles: DataFrame, scan: Scan) -> DataFrame:
@@ -98,8 +102,9 @@ def scan_tiles(tiles: DataFrame, scan: Scan) -> DataFrame:
     return tiles.mapInArrow(scan_batches, schema)
 
 
-def _item(items: DataFrame, block: Sequence[str]) -> Column:
-    return F.struct(*[name for name in items.columns if name not in block]).alias("item")
+def _sided(items: DataFrame, block: Sequence[str], is_right: bool = False) -> DataFrame:
+    members = ", ".join(name for name in items.columns if name not in block)
+    return items.selectExpr(*block, f"struct({members}) AS item", f"{is_right} AS is_right")
 
 
 def _chunk_count(size: str) -> Column:

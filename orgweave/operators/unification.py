@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from orgweave.functions.text import first_word
 from orgweave.model import MATCH_THRESHOLD
-from orgweave.operators.columns import union_all
 from orgweave.operators.skew import lookup, solve_small_groups
 from orgweave.operators.tile_scans import fuller_forms, fullest_first
 from orgweave.operators.tiles import scan_tiles, tiles_within
@@ -23,27 +22,26 @@ _TURNS = (("entity", "address"), ("address", "entity"))
 
 
 def unify_in_turns(rows: DataFrame) -> DataFrame:
-    """The final ``entity`` and ``address`` of each ``id``.
+    """The final ``entity`` and ``address`` of each ``id``, and whether either has ``changed``.
 
     First every name becomes the fullest similar name at its place. Then every address becomes the
     fullest similar address that its name has under the same house number, city and zip. This goes
     on until nothing changes. Neither turn alters a house number, so houses never affect each other.
     """
     housed = rows.select("zipcode", "city", first_word("address").alias("house"), "id", "entity", "address")
-    settled, large = solve_small_groups(
-        housed, _HOUSE, MAX_TASK_ROWS, _unify_in_task, "id bigint, entity string, address string"
-    )
-    return settled if large is None else union_all([settled, _unify_with_joins(large).select(settled.columns)])
+    schema = "id bigint, entity string, address string, changed boolean"
+    settled, large = solve_small_groups(housed, _HOUSE, MAX_TASK_ROWS, _unify_in_task, schema)
+    return settled if large is None else settled.union(_unify_with_joins(large).select(settled.columns))
 
 
-def _unify_in_task(rows: list[tuple[int, str, str]]) -> list[tuple[int, str, str]]:
+def _unify_in_task(rows: list[tuple[int, str, str]]) -> list[tuple[int, str, str, bool]]:
     ids, entities, addresses = map(list, zip(*rows))
     before = None
     while len(rows) > 1 and before != (entities, addresses):
         before = entities, addresses
         entities = _fullest_per_block(entities, addresses)
         addresses = _fullest_per_block(addresses, entities)
-    return list(zip(ids, entities, addresses))
+    return [(*new, new != old) for new, old in zip(zip(ids, entities, addresses), rows)]
 
 
 def _fullest_per_block(texts: list[str], blocks: list[str]) -> list[str]:
@@ -60,6 +58,8 @@ def _fullest_per_block(texts: list[str], blocks: list[str]) -> list[str]:
 
 
 def _unify_with_joins(rows: DataFrame) -> DataFrame:
+    """A text only ever gets fuller, so one that has changed once never returns to its stored form."""
+    rows = rows.withColumn("changed", F.lit(False))
     quiet_turns = 0
     for step in count(1):
         field, shared = _TURNS[(step - 1) % 2]
@@ -72,7 +72,7 @@ def _unify_with_joins(rows: DataFrame) -> DataFrame:
         )
         rows = lookup(rows, fullest, [*block, field], "left").withColumn(field, F.coalesce("fullest", field))
         rows, changes = checkpoint_counted(rows, "fullest IS NOT NULL", step=step)
-        rows = rows.drop("fullest")
+        rows = rows.withColumn("changed", F.expr("changed OR fullest IS NOT NULL")).drop("fullest")
         quiet_turns = 0 if changes else quiet_turns + 1
         if quiet_turns == len(_TURNS):
             return rows

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orgweave.catalog import job
 from orgweave.functions.rules import RuleSet
 from orgweave.operators.cleaning import plain_spellings
-from orgweave.operators.columns import total, union_all, with_every_label
+from orgweave.operators.columns import compute_once, total, union_all, with_every_label
 from orgweave.runtime import small_frame
 from orgweave.sources.tables import Tables
 
@@ -35,7 +35,8 @@ def audit_brand_rules(records: DataFrame, rules: RuleSet) -> DataFrame:
     """Per brand rule, the rows and names it wins, and the rows in which its text only occurs inside a word."""
     wins = (
         plain_spellings(records, "entity")
-        .select(F.inline(rules.brand_wins(rules.rewrite("entity", "plain"))), "row_count")
+        .transform(compute_once, {"bare_name": rules.rewrite("entity", "plain")})
+        .select(F.inline(rules.brand_wins("bare_name")), "row_count")
         .groupBy("rule_no", "name")
         .agg(F.sum("row_count").alias("row_count"))
     )

@@ -2,12 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from urllib.parse import urlparse
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -26,6 +26,19 @@ def start_session(app_name: str = "orgweave", settings: dict[str, str] | None =
     return SparkSession.builder.appName(app_name).config(map=defaults | (settings or {})).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Inside the block, the session has those of ``settings`` that its owner has not chosen otherwise."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to use for work whose cost does not show in its size in bytes."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)
@@ -68,18 +81,15 @@ def checkpoint_as_table(rows: DataFrame) -> DataFrame:
 
 
 def checkpoint_counted(rows: DataFrame, *conditions: str, step: int = 1) -> tuple[DataFrame, *tuple[int, ...]]:
-    """Checkpoint ``rows`` and, in the same pass, count those that meet each SQL condition (default: all).
+    """Checkpoint ``rows`` and count those that meet each SQL condition (default: all).
 
     Loops pass their ``step``, counted from 1. A plain checkpoint inherits the optimizer's size
     estimate, which every self-join squares until planning chokes on the number, so each fourth
     step is written as a table instead.
     """
-    seen = Observation()
-    counts = [F.expr(f"count_if({condition}) AS count_{at}") for at, condition in enumerate(conditions or ["true"])]
-    observed = rows.observe(seen, *counts)
-    stored = checkpoint(observed) if step % 4 else checkpoint_as_table(observed)
-    measured = seen.get
-    return stored, *(measured[f"count_{at}"] for at in range(len(counts)))
+    stored = checkpoint(rows) if step % 4 else checkpoint_as_table(rows)
+    [counts] = stored.selectExpr(*[f"count_if({condition})" for condition in conditions or ["true"]]).collect()
+    return stored, *counts
 
 
 def arrow_schema(ddl: str) -> pa.Schema:

@@ -3,10 +3,14 @@
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 FORMATS = ("csv", "parquet")
 MODES = ("overwrite", "append")
 
+# A stream works off a backlog in micro-batches of about this many bytes per core.
+STREAM_BYTES_PER_CORE = 256 << 20
+
 _SUCCESS_MARKER = "_SUCCESS"
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
@@ -35,6 +39,13 @@ def read_records(spark: SparkSession, path: str, schema: str, file_format: str =
     return spark.read.load(path, file_format, schema, header=True, multiLine=True, lineSep="\n")
 
 
+def stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader of files as they land, which takes up every file however old its timestamp is."""
+    return spark.readStream.options(
+        maxBytesPerTrigger=STREAM_BYTES_PER_CORE * spark.sparkContext.defaultParallelism, maxFileAge="36500d"
+    )
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet folder ``path`` and return the rows as stored."""
     write_records(rows, path, "parquet")

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from orgweave.model import MASTER, MASTER_SCHEMA
 from orgweave.sources.versioned import VersionedTable
 
+_ROW_SCHEMA = f"{MASTER_SCHEMA}, old_id bigint, is_closed boolean"
+
 
 class MasterStore:
     """The master's rows under ``folder``, and journals of what each step took in.
@@ -20,8 +22,8 @@ class MasterStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._folder = folder
-        self.rows = VersionedTable(spark, f"{folder}/rows", f"{MASTER_SCHEMA}, old_id bigint, is_closed boolean", ["id"])
+        self.folder = folder
+        self.rows = VersionedTable(spark, f"{folder}/rows", _ROW_SCHEMA, ["id"])
 
     @classmethod
     def copy_of(cls, master: DataFrame, folder: str) -> "MasterStore":
@@ -34,12 +36,12 @@ class MasterStore:
         """The number of steps that have been completed."""
         version = self.rows.latest_version()
         if version is None:
-            raise FileNotFoundError(f"There is no master in {self._folder}; start one with MasterStore.copy_of.")
+            raise FileNotFoundError(f"There is no master in {self.folder}; start one with MasterStore.copy_of.")
         return version
 
     def journal(self, name: str, schema: str) -> VersionedTable:
         """An append-only table whose versions follow those of the rows."""
-        return VersionedTable(self._spark, f"{self._folder}/{name}", schema)
+        return VersionedTable(self._spark, f"{self.folder}/{name}", schema)
 
     def read(self) -> DataFrame:
         """The open rows, with ``old_id`` after ``id``."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from orgweave.model import FIELDS, SOURCE
+from orgweave.sources.files import stream_reader
 
 
 def source_columns(source: int) -> list[str]:
@@ -50,9 +51,9 @@ class SourceFiles:
         """The raw records of all sources."""
         return self._stack(spark.read)
 
-    def read_stream(self, spark: SparkSession, **options) -> DataFrame:
+    def read_stream(self, spark: SparkSession) -> DataFrame:
         """The raw records of all sources, as files land in their folders."""
-        return self._stack(spark.readStream.options(**options))
+        return self._stack(stream_reader(spark))
 
     def _stack(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         reader = reader.options(header=True, multiLine=self.multi_line)

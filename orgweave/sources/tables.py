@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orgweave.functions.rules import RuleSet
 from orgweave.model import FIELDS, MASTER_SCHEMA, SOURCES
 from orgweave.runtime import work_folder
-from orgweave.sources.files import path_status
+from orgweave.sources.files import path_status, stream_reader
 from orgweave.sources.source_files import SourceFiles, source_schema, stack_sources
 
 SOURCE_TABLES = [f"org_file{source}" for source in SOURCES]
@@ -35,9 +35,6 @@ SCHEMAS = {
     "brand_rules": "rule_no bigint, pass_no int, match_kind string, needle string, second_needle string, brand string",
 }
 
-# A backlog is worked off in micro-batches of about this many bytes per core.
-STREAM_BYTES_PER_CORE = 256 << 20
-
 # With less Parquet than this per core, a table has too few row groups to keep every core busy.
 _SCAN_BYTES_PER_CORE = 32 << 20
 
@@ -59,8 +56,7 @@ class Tables:
         if not path_status(self.spark, path).is_folder:
             # A file stream takes a folder or a pattern, so a single file is named by a pattern.
             path = self._path("{" + name + "}")
-        limit = STREAM_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        return self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", limit).parquet(path)
+        return stream_reader(self.spark).schema(SCHEMAS[name]).parquet(path)
 
     def sources(self, spread: bool = True) -> DataFrame:
         """The raw records of all sources: the four fields and the source's number.
@@ -94,6 +90,10 @@ class Tables:
         """The configured rewrite rules alone."""
         return RuleSet.from_tables(self.read("rewrite_rules"))
 
+    def size(self, name: str) -> int:
+        """The bytes that a table takes up."""
+        return path_status(self.spark, self._path(name)).size
+
     def fingerprint(self, *names: str) -> str:
         """A short text that changes when any of the named tables is rewritten."""
         facts = [(self._path(name), *path_status(self.spark, self._path(name))) for name in names]
@@ -105,5 +105,5 @@ class Tables:
     def _spread(self, name: str) -> DataFrame:
         """Cleaning costs far more than scanning, so a table too small to split is dealt out to all cores."""
         cores = self.spark.sparkContext.defaultParallelism
-        is_small = path_status(self.spark, self._path(name)).size < cores * _SCAN_BYTES_PER_CORE
+        is_small = self.size(name) < cores * _SCAN_BYTES_PER_CORE
         return self.read(name).repartition(cores) if is_small else self.read(name)

@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 from orgweave.runtime import small_frame
 from orgweave.sources.files import finished_folders, write_records
 
+# A table with a key gets a new snapshot after this many versions, which keeps reads short.
+COMPACT_EVERY = 32
+
 _CHANGES = "version"
 _SNAPSHOT = "snapshot"
 
@@ -30,6 +33,11 @@ class VersionedTable:
     schema: str
     key: Sequence[str] = ()
 
+    @classmethod
+    def like(cls, rows: DataFrame, path: str, key: Sequence[str] = ()) -> "VersionedTable":
+        """The table at ``path``, with the columns of ``rows``."""
+        return cls(rows.sparkSession, path, ", ".join(f"{name} {kind}" for name, kind in rows.dtypes), key)
+
     @cached_property
     def columns(self) -> list[str]:
         """The column names, in order."""
@@ -47,6 +55,8 @@ class VersionedTable:
     def commit(self, rows: DataFrame, version: int) -> DataFrame:
         """Store ``rows`` as the changes of ``version`` and return them as stored."""
         self._write(rows, _CHANGES, version)
+        if self.key and version % COMPACT_EVERY == 0:
+            self.compact(version - 1)
         return self._scan(_CHANGES, [version]).select(self.columns)
 
     def read(self, up_to: int | None = None) -> DataFrame:
