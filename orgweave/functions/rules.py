@@ -5,8 +5,8 @@ no join and each regular expression is compiled once per task.
 """
 
 import re
-from collections.abc import Iterable, Iterator
-from itertools import groupby
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -107,29 +107,36 @@ class RuleSet:
         start = F.expr(f"struct(`{column}` AS text, cast(array() AS array<bigint>) AS hits)")
         return _fold(start, "seen", steps)["hits"]
 
-    def brand(self, column: str) -> Column:
-        """The name in ``column`` after all brand passes."""
-        final_brands = [_literal(self._followers(rule)[-1].brand) for rule in self.brands]
-        return self._by_first_match(column, final_brands, f"`{column}`")
+    def standardize(self, field: str, text: Column | str) -> Column:
+        """``text`` after all rules for ``field``: `rewrite`, and for a name then the brand passes."""
+        steps = list(_rewrite_steps(self._rewrites_of(field)))
+        if field == "entity":
+            steps.append(self._by_first_match(lambda rule: _literal(self._winners(rule)[-1].brand), "text"))
+        return _fold(text, "text", steps)
 
-    def brand_wins(self, column: str) -> Column:
-        """For each pass with a match, in order: the winning ``rule_no`` and the ``name`` it was shown."""
-        wins = []
-        for rule in self.brands:
-            winners = self._followers(rule)
-            shown = [f"`{column}`", *(_literal(winner.brand) for winner in winners)]
-            wins.append(f"array({', '.join(f'({winner.rule_no}L, {name})' for winner, name in zip(winners, shown))})")
-        typed = [f"cast({win} AS array<struct<rule_no bigint, name string>>)" for win in [*wins, "array()"]]
-        return self._by_first_match(column, typed[:-1], typed[-1])
+    def brand_wins(self, name: Column | str) -> Column:
+        """For each pass with a match, in order: the winning ``rule_no``, the ``name`` it saw and its ``brand``."""
+
+        def wins(first: BrandRule) -> str:
+            winners = self._winners(first)
+            names = ["text", *(_literal(winner.brand) for winner in winners)]
+            structs = [
+                f"struct({winner.rule_no}L AS rule_no, {seen} AS name, {brand} AS brand)"
+                for winner, (seen, brand) in zip(winners, pairwise(names))
+            ]
+            return f"array({', '.join(structs)})"
+
+        untyped = self._by_first_match(wins, "array()")
+        return _apply(name, f"cast({untyped} AS array<struct<rule_no bigint, name string, brand string>>)")
 
-    def has_brand(self, column: str) -> Column:
-        """Whether any brand rule, of any pass, matches the name in ``column`` as it is."""
-        return self._by_first_match(column, ["true"] * len(self.brands), "false")
+    def has_brand(self, name: Column | str) -> Column:
+        """Whether any brand rule, of any pass, matches ``name`` as it is."""
+        return _apply(name, self._by_first_match(lambda rule: "true", "false"))
 
     def _rewrites_of(self, field: str) -> list[RewriteRule]:
         return [rule for rule in self.rewrites if rule.applies_to == field]
 
-    def _followers(self, first: BrandRule) -> list[BrandRule]:
+    def _winners(self, first: BrandRule) -> list[BrandRule]:
         """``first`` and the rules that win after it. They only see brands, so no data is needed to find them."""
         winners = [first]
         for rule in self.brands:
@@ -137,9 +144,9 @@ class RuleSet:
                 winners.append(rule)
         return winners
 
-    def _by_first_match(self, column: str, outcomes: list[str], otherwise: str) -> Column:
-        branches = [f"WHEN {rule.to_sql(f'`{column}`')} THEN {then}" for rule, then in zip(self.brands, outcomes)]
-        return F.expr(f"CASE {' '.join(branches)} ELSE {otherwise} END" if branches else otherwise)
+    def _by_first_match(self, outcome: Callable[[BrandRule], str], otherwise: str) -> str:
+        branches = [f"WHEN {rule.to_sql('text')} THEN {outcome(rule)}" for rule in self.brands]
+        return f"CASE {' '.join(branches)} ELSE {otherwise} END" if branches else otherwise
 
 
 def _load(table: DataFrame, rule_type: type) -> list:
@@ -184,13 +191,19 @@ def _only_if_found(required: list[str], text: str, step: str) -> str:
     return f"if({guard}, {step}, {text})"
 
 
+def _apply(text: Column | str, body: str) -> Column:
+    """Evaluate SQL over the variable ``text``, which is computed once however often the SQL uses it."""
+    return F.get(F.call_function("transform", F.array(text), F.expr(f"text -> {body}")), 0)
+
+
 def _fold(start: Column | str, variable: str, steps: list[str]) -> Column:
     """Run SQL ``steps`` over a ``variable``, one after the other.
 
     A fold keeps the expression flat. Nesting the steps would triple its size with every rule,
     because each step mentions its input three times.
     """
-    steps = steps or [variable]
+    if not steps:
+        return F.col(start) if isinstance(start, str) else start
     merge = f"({variable}, step) -> {_choose_step(steps, 0, len(steps))}"
     return F.call_function("aggregate", F.expr(f"sequence(0, {len(steps) - 1})"), start, F.expr(merge))
 

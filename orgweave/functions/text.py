@@ -1,6 +1,6 @@
 """Expressions that normalise text and take it apart."""
 
-from string import ascii_uppercase, digits
+from string import ascii_letters, digits
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,8 +11,8 @@ NULL_TOKENS = ("NAN", "nan", "", " ")
 # Words that state a company's legal form.
 LEGAL_FORMS = ("CO", "COMPANY", "CORP", "CORPORATION", "INC", "INCORPORATED", "LLC", "LTD")
 
-# Spelled out because Java tests a list of characters five times faster than the ranges A-Z and 0-9.
-_NOT_PLAIN = f"[^{ascii_uppercase}{digits} ]"
+# Spelled out because Java tests a list of characters five times faster than several ranges.
+SPECIAL_CHARACTER = f"[^{ascii_letters}{digits} ]"
 
 # Any run of white space but a single blank.
 _ODD_SPACE = r"[\t-\r]\s*| \s+"
@@ -32,10 +32,12 @@ def plain_text(text: Column | str) -> Column:
     """Capitals, digits and blanks only.
 
     White space is collapsed first, and other characters are then deleted without a trace:
-    ``"a & b"`` keeps two blanks and ``"###"`` becomes empty, not null.
+    ``"a & b"`` keeps two blanks and ``"###"`` becomes empty, not null. Most values need neither
+    step, which one search finds out.
     """
-    spaced = F.regexp_replace(text, _ODD_SPACE, " ")
-    return F.trim(F.regexp_replace(F.upper(spaced), _NOT_PLAIN, ""))
+    is_dirty = F.rlike(text, F.lit(SPECIAL_CHARACTER)) | F.contains(text, F.lit("  "))
+    scrubbed = F.regexp_replace(F.upper(F.regexp_replace(text, _ODD_SPACE, " ")), SPECIAL_CHARACTER, "")
+    return F.trim(F.when(is_dirty, scrubbed).otherwise(F.upper(text)))
 
 
 def five_character_zip(zipcode: Column | str) -> Column:

@@ -8,8 +8,6 @@ from orgweave.functions.text import five_character_zip, null_if_missing, plain_t
 from orgweave.model import FIELDS, PLACE, SOURCE
 from orgweave.operators.columns import compute_once
 
-_REWRITTEN = ("entity", "address")
-
 
 def mark_missing(records: DataFrame) -> DataFrame:
     """Turn the sources' spellings of "missing" into nulls and change nothing else."""
@@ -22,6 +20,11 @@ def plain_field(field: str) -> Column:
     return five_character_zip(text) if field == "zipcode" else text
 
 
+def clean_field(field: str, rules: RuleSet) -> Column:
+    """A raw field after all of cleaning."""
+    return rules.standardize(field, plain_field(field))
+
+
 def normalize(records: DataFrame) -> DataFrame:
     """Raw records with their fields as plain text, before any rule."""
     return compute_once(records, {field: plain_field(field) for field in FIELDS})
@@ -32,8 +35,7 @@ def clean(records: DataFrame, rules: RuleSet) -> DataFrame:
 
     Text that cleaning empties stays empty, and a blank that a rule leaves at the end stays too.
     """
-    rewritten = compute_once(records, {field: _rewritten(field, rules) for field in FIELDS})
-    return compute_once(rewritten, {"entity": rules.brand("entity")})
+    return compute_once(records, {field: clean_field(field, rules) for field in FIELDS})
 
 
 def clean_trimmed(records: DataFrame, rules: RuleSet) -> DataFrame:
@@ -43,7 +45,7 @@ def clean_trimmed(records: DataFrame, rules: RuleSet) -> DataFrame:
 
 def clean_places(records: DataFrame, rules: RuleSet) -> DataFrame:
     """Only the places of raw records, cleaned and trimmed."""
-    return compute_once(records.select(PLACE), {field: F.trim(_rewritten(field, rules)) for field in PLACE})
+    return compute_once(records.select(PLACE), {field: F.trim(clean_field(field, rules)) for field in PLACE})
 
 
 def trim_fields(records: DataFrame) -> DataFrame:
@@ -53,8 +55,8 @@ def trim_fields(records: DataFrame) -> DataFrame:
 
 def to_stage(records: DataFrame, rules: RuleSet) -> DataFrame:
     """Raw records with name and address both before and after the rules."""
-    rewritten = normalize(records).withColumns({f"clean_{field}": rules.rewrite(field, field) for field in _REWRITTEN})
-    staged = rewritten.withColumn("clean_entity", rules.brand("clean_entity"))
+    standard = {f"clean_{field}": rules.standardize(field, field) for field in ("entity", "address")}
+    staged = normalize(records).withColumns(standard)
     return staged.select("entity", "clean_entity", "address", "clean_address", "city", "zipcode", SOURCE)
 
 
@@ -102,8 +104,5 @@ def with_bare_name(records: DataFrame, rules: RuleSet) -> DataFrame:
 
     Records that have no such name are left out.
     """
-    return compute_once(records, {"entity": F.trim(_rewritten("entity", rules))}).where("entity != ''")
-
-
-def _rewritten(field: str, rules: RuleSet) -> Column:
-    return rules.rewrite(field, plain_field(field)) if field in _REWRITTEN else plain_field(field)
+    name = F.trim(rules.rewrite("entity", plain_field("entity")))
+    return compute_once(records, {"entity": name}).where("entity != ''")

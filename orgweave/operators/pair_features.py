@@ -1,10 +1,12 @@
 """Measures of how alike two records are, as the input of a learned matcher."""
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orgweave.functions.similarity import levenshtein_score, unordered_ratcliff_score
-from orgweave.functions.text import after_first_word, first_word, trading_name, trigrams, words
+from orgweave.functions.text import after_first_word, first_word, trading_name, words
 from orgweave.operators.columns import compute_once
 
 _MISSING = -1.0
@@ -15,49 +17,46 @@ def with_features(pairs: DataFrame) -> DataFrame:
 
     No feature depends on which row comes first or on anything but text. One that lacks its text is -1.
     """
-    parts = {f"{name}_{side}": part for side in (1, 2) for name, part in _parts(side).items()}
-    features = [
-        _measure(unordered_ratcliff_score, "entity"),
-        _measure(levenshtein_score, "name"),
-        _measure(levenshtein_score, "lead"),
-        _measure(_jaccard, "name_words"),
-        _measure(_containment, "name_words"),
-        _measure(_jaccard, "name_trigrams"),
-        _measure(_containment, "name_trigrams"),
-        F.expr("int(contains(entity_1, lead_2)) + int(contains(entity_2, lead_1))"),
-        F.expr("house_1 = house_2"),
-        _measure(levenshtein_score, "house"),
-        _measure(_containment, "numbers"),
-        _measure(_jaccard, "street_trigrams"),
-        _measure(_containment, "street_trigrams"),
-        _measure(levenshtein_score, "city"),
-        F.expr("zipcode_1 = zipcode_2"),
+    parts = _with_parts(pairs, "entity", {"name": trading_name})
+    parts = _with_parts(parts, "name", {"lead": first_word, "name_words": _word_set})
+    parts = _with_parts(parts, "address", {"house": first_word, "street": after_first_word, "address_words": _word_set})
+    measures = [
+        ("entity", unordered_ratcliff_score),
+        ("name", levenshtein_score),
+        ("name", _holds_lead_of_other),
+        ("lead", levenshtein_score),
+        ("name_words", _jaccard),
+        ("name_words", _containment),
+        ("house", levenshtein_score),
+        ("street", levenshtein_score),
+        ("address_words", _containment),
+        ("city", levenshtein_score),
+        ("zipcode", levenshtein_score),
     ]
-    numbers = F.array(*[F.coalesce(feature.cast("double"), F.lit(_MISSING)) for feature in features])
-    return compute_once(pairs, parts).select(*pairs.columns, numbers.alias("features"))
+    return parts.select(*pairs.columns, F.array(*[_measure(*measure) for measure in measures]).alias("features"))
 
 
-def _parts(side: int) -> dict[str, Column]:
-    name, address = trading_name(f"entity_{side}"), f"address_{side}"
-    return {
-        "name": name,
-        "lead": first_word(name),
-        "name_words": F.array_distinct(words(name)),
-        "name_trigrams": trigrams(F.replace(name, F.lit(" "))),
-        "house": first_word(address),
-        "numbers": F.array_distinct(F.regexp_extract_all(address, F.lit(r"\d+"), 0)),
-        "street_trigrams": trigrams(after_first_word(address)),
-    }
+def _with_parts(pairs: DataFrame, whole: str, parts: Mapping[str, Callable[[str], Column]]) -> DataFrame:
+    taken = {f"{part}_{side}": take(f"{whole}_{side}") for part, take in parts.items() for side in (1, 2)}
+    return compute_once(pairs, taken)
 
 
-def _measure(compare, part: str) -> Column:
+def _measure(part: str, compare: Callable[[Column, Column], Column]) -> Column:
     both_given = F.expr(f"{part}_1 IS NOT NULL AND {part}_2 IS NOT NULL")
-    return F.when(both_given, compare(F.col(f"{part}_1"), F.col(f"{part}_2")))
+    return F.when(both_given, compare(F.col(f"{part}_1"), F.col(f"{part}_2"))).otherwise(_MISSING)
+
+
+def _word_set(text: str) -> Column:
+    return F.array_distinct(words(text))
+
+
+def _holds_lead_of_other(one: Column, other: Column) -> Column:
+    return one.contains(first_word(other)).cast("int") + other.contains(first_word(one)).cast("int")
 
 
 def _jaccard(one: Column, other: Column) -> Column:
-    return F.try_divide(F.size(F.array_intersect(one, other)), F.size(F.array_union(one, other)))
+    return F.size(F.array_intersect(one, other)) / F.greatest(F.size(F.array_union(one, other)), F.lit(1))
 
 
 def _containment(one: Column, other: Column) -> Column:
-    return F.try_divide(F.size(F.array_intersect(one, other)), F.least(F.size(one), F.size(other)))
+    return F.size(F.array_intersect(one, other)) / F.greatest(F.least(F.size(one), F.size(other)), F.lit(1))

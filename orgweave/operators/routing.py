@@ -12,6 +12,7 @@ from orgweave.operators.skew import lookup, narrow_to
 
 ARRIVAL_SCHEMA = f"record_id bigint, {RECORD_SCHEMA}"
 ROUTED_SCHEMA = f"{ARRIVAL_SCHEMA}, master_id bigint, score int, decision string"
+DECISION = ["record_id", "decision", "master_id", "score"]
 
 
 def clean_arrivals(feed: DataFrame, rules: RuleSet) -> DataFrame:

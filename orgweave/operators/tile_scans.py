@@ -1,4 +1,4 @@
-"""What a task does with the texts of one tile (see `orgweave.operators.tiles`).
+"""What a task does with the non-empty texts of one tile (see `orgweave.operators.tiles`).
 
 Scoring a pair exactly is costly, so a tile is first screened with two upper bounds on the number of
 characters that can match: the characters that both texts contain, and their longest common
@@ -14,8 +14,8 @@ from orgweave.functions.similarity import ratcliff, unordered_ratcliff
 
 ScoredPairs = Iterator[tuple[int, int, int]]
 
-# Up to this many texts, setting up the bounds costs more than scoring every pair.
-_FEW_TEXTS = 8
+# Up to this many pairs, setting up the bounds costs more than scoring them all.
+_FEW_PAIRS = 64
 
 # Characters are folded into this many classes, which can only raise a bound.
 _CLASSES = 64
@@ -29,13 +29,13 @@ def every_pair(texts: list[str], split: int) -> ScoredPairs:
 
 def plausible_pairs(texts: list[str], split: int, min_score: int) -> ScoredPairs:
     """The pairs that the bounds cannot keep below ``min_score``, unscored."""
-    return ((left, right, 0) for left, right in zip(*_screen(texts, split, min_score).tolist()))
+    return ((left, right, 0) for left, right in _screen(texts, split, min_score))
 
 
 def similar_pairs(texts: list[str], split: int, min_score: int, left_first: bool = False) -> ScoredPairs:
     """The pairs that score at least ``min_score``: the smaller text first, unless ``left_first``."""
     scorer = ratcliff if left_first else unordered_ratcliff
-    for left, right in zip(*_screen(texts, split, min_score).tolist()):
+    for left, right in _screen(texts, split, min_score):
         score = scorer(texts[left], texts[right])
         if score >= min_score:
             yield left, right, score
@@ -44,7 +44,7 @@ def similar_pairs(texts: list[str], split: int, min_score: int, left_first: bool
 def spanning_pairs(texts: list[str], split: int, min_score: int) -> ScoredPairs:
     """Just enough of `similar_pairs` to connect the same texts: fewer pairs than there are texts."""
     groups = [[position] for position in range(len(texts))]
-    for left, right in zip(*_screen(texts, split, min_score).tolist()):
+    for left, right in _screen(texts, split, min_score):
         if groups[left] is not groups[right]:
             score = unordered_ratcliff(texts[left], texts[right])
             if score >= min_score:
@@ -61,7 +61,7 @@ def fuller_forms(texts: list[str], split: int, min_score: int) -> ScoredPairs:
     Both sides of the tile must be sorted in that order.
     """
     served = set()
-    for pair in zip(*_screen(texts, split, min_score).tolist()):
+    for pair in _screen(texts, split, min_score):
         fuller, other = sorted(pair, key=lambda position: fullest_first(texts[position]))
         if other not in served and (score := unordered_ratcliff(texts[fuller], texts[other])) >= min_score:
             served.add(other)
@@ -75,21 +75,22 @@ def fullest_first(text: str) -> tuple[int, str]:
 
 def best_partners(texts: list[str], split: int) -> ScoredPairs:
     """For each left text, the right text that scores highest against it, however low (ties: the first)."""
-    if len(texts) <= _FEW_TEXTS:
-        ceilings = np.full((split, len(texts) - split), 100)
+    best = [(-1, 0)] * split
+    if split * (len(texts) - split) <= _FEW_PAIRS:
+        hopefuls = ((left, right, 100) for left, right in _meetings(texts, split))
     else:
-        lengths, rows, classes = _characters(texts)
-        shared = _shared_characters(rows, classes, len(texts), split)
-        ceilings = np.ceil(200 * shared / np.add.outer(lengths[:split], lengths[split:]))
-    for left, ceiling in enumerate(ceilings):
-        best_score, best = -1, 0
-        for right in np.argsort(-ceiling).tolist():
-            if ceiling[right] < best_score:
-                break
-            score = ratcliff(texts[left], texts[split + right])
-            if (score, best) > (best_score, right):
-                best_score, best = score, right
-        yield left, split + best, best_score
+        ceilings = _Ceilings(texts)
+        rough = ceilings.by_characters(split)
+        guesses = (split + rough.argmax(axis=1)).tolist()
+        floors = np.array([ratcliff(text, texts[guess]) for text, guess in zip(texts, guesses)])
+        lefts, rights = np.nonzero(rough >= floors[:, None])
+        fine = ceilings.by_subsequence(lefts, split + rights)
+        kept = np.stack([lefts, split + rights, fine.astype(int)])[:, fine >= floors[lefts]]
+        hopefuls = zip(*kept[:, np.argsort(-kept[2])].tolist())
+    for left, right, ceiling in hopefuls:
+        if (ceiling, -right) > best[left]:
+            best[left] = max(best[left], (ratcliff(texts[left], texts[right]), -right))
+    return ((left, -negated_right, score) for left, (score, negated_right) in enumerate(best))
 
 
 def _meetings(texts: list[str], split: int) -> Iterator[tuple[int, int]]:
@@ -97,70 +98,67 @@ def _meetings(texts: list[str], split: int) -> Iterator[tuple[int, int]]:
     return combinations(range(size), 2) if split == size else product(range(split), range(split, size))
 
 
-def _screen(texts: list[str], split: int, min_score: int) -> np.ndarray:
-    """The left positions and the right positions of the pairs that may reach ``min_score``."""
-    size = len(texts)
-    if size <= _FEW_TEXTS:
-        return np.array(list(_meetings(texts, split))).T
-
-    lengths, rows, classes = _characters(texts)
-    # A score is rounded, so a little less than min_score percent is enough.
-    needed = (lengths * (min_score - 0.51) / 200).astype(np.float32)
-    first_right = split % size
-    passed = _shared_characters(rows, classes, size, split) >= np.add.outer(needed[:split], needed[first_right:])
-    left, right = np.nonzero(passed)
-    right += first_right
-    left, right = left[left < right], right[left < right]
-
-    keep = np.maximum(lengths[left], lengths[right]) > _WORD_BITS
-    short = np.flatnonzero(~keep)
-    common = _common_subsequence(lengths, rows, classes, left[short], right[short])
-    keep[short] = common >= needed[left[short]] + needed[right[short]]
-    return np.stack([left[keep], right[keep]])
-
-
-def _characters(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The length of each text and, for every character, its text's position and its class."""
-    lengths = np.array([len(text) for text in texts])
-    code_points = np.frombuffer("".join(texts).encode("utf-32-le"), dtype="<i4")
-    return lengths, np.repeat(np.arange(len(texts)), lengths), code_points % _CLASSES
-
-
-def _shared_characters(rows: np.ndarray, classes: np.ndarray, size: int, split: int) -> np.ndarray:
-    """For each left and right text, how many characters both contain, repeats included.
-
-    With one column for "has a k-th character of this class", that is a matrix product.
-    """
-    counts = np.bincount(rows * _CLASSES + classes, minlength=size * _CLASSES).reshape(size, _CLASSES)
-    second_most = np.sort(counts, axis=0)[-2]
-    column_class, column_rank = np.nonzero(second_most[:, None] > np.arange(second_most.max()))
-    has = (counts[:, column_class] > column_rank).astype(np.float32)
-    return has[:split] @ has[split % size :].T
-
-
-def _common_subsequence(
-    lengths: np.ndarray, rows: np.ndarray, classes: np.ndarray, left: np.ndarray, right: np.ndarray
-) -> np.ndarray:
-    """The length of the longest common subsequence of each pair of texts that fit a machine word.
-
-    This is the bit-vector algorithm of Crochemore, Iliopoulos, Pinzon and Reid (2001), run for all
-    pairs at once. Pairs are ordered longest right text first, so those still running are a prefix.
-    """
-    places = np.arange(len(rows)) - (np.cumsum(lengths) - lengths)[rows]
-    rows, classes, places = (values[places < _WORD_BITS] for values in (rows, classes, places))
-    where_class = np.zeros(len(lengths) * _CLASSES, dtype=np.uint64)
-    np.add.at(where_class, rows * _CLASSES + classes, np.uint64(1) << places.astype(np.uint64))
-    class_at = np.zeros((_WORD_BITS, len(lengths)), dtype=np.intp)
-    class_at[places, rows] = classes
-
-    order = np.argsort(-lengths[right].astype(np.int8), kind="stable")
-    left_row, right = left[order] * _CLASSES, right[order]
-    running = len(right) - np.cumsum(np.bincount(lengths[right]))
-    unmatched = np.full(len(right), np.iinfo(np.uint64).max)
-    for place, count in enumerate(running[:-1]):
-        state = unmatched[:count]
-        hits = state & where_class[left_row[:count] + class_at[place][right[:count]]]
-        unmatched[:count] = (state + hits) | (state - hits)
-    common = np.empty(len(order), dtype=np.intp)
-    common[order] = np.bitwise_count(~unmatched)
-    return common
+def _screen(texts: list[str], split: int, min_score: int) -> Iterator[tuple[int, int]]:
+    """Those `_meetings`, in their order, that may reach ``min_score``."""
+    first_right = split % len(texts)
+    if split * (len(texts) - first_right) <= _FEW_PAIRS:
+        return _meetings(texts, split)
+    ceilings = _Ceilings(texts)
+    pairs = np.argwhere(ceilings.by_characters(split) >= min_score).T + [[0], [first_right]]
+    pairs = pairs[:, pairs[0] < pairs[1]]
+    return zip(*pairs[:, ceilings.by_subsequence(*pairs) >= min_score].tolist())
+
+
+class _Ceilings:
+    """Upper bounds on the scores between the texts of a tile, for many pairs at once."""
+
+    def __init__(self, texts: list[str]):
+        self._lengths = np.array([len(text) for text in texts])
+        self._owners = np.repeat(np.arange(len(texts)), self._lengths)
+        self._classes = np.frombuffer("".join(texts).encode("utf-32-le"), dtype="<i4") % _CLASSES
+
+    def by_characters(self, split: int) -> np.ndarray:
+        """For each left and right text, the score if all the characters that both contain were matched.
+
+        With one column for "has a k-th character of this class", counting those is a matrix product.
+        """
+        size = len(self._lengths)
+        counts = np.bincount(self._owners * _CLASSES + self._classes, minlength=size * _CLASSES).reshape(size, -1)
+        second_most = np.sort(counts, axis=0)[-2]
+        column_class, column_rank = np.nonzero(second_most[:, None] > np.arange(second_most.max()))
+        has = (counts[:, column_class] > column_rank).astype(np.float32)
+        lengths = self._lengths.astype(np.float32)
+        return _ceiling(has[:split] @ has[split % size :].T, np.add.outer(lengths[:split], lengths[split % size :]))
+
+    def by_subsequence(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+        """For each pair of positions, the score if their longest common subsequence were matched.
+
+        This is the bit-vector algorithm of Crochemore, Iliopoulos, Pinzon and Reid (2001), with the
+        longest right texts first, so that the pairs still running are a prefix. A pair with a text
+        that does not fit a machine word gets 100.
+        """
+        lengths = self._lengths
+        places = np.arange(len(self._owners)) - (np.cumsum(lengths) - lengths)[self._owners]
+        owners, classes, places = (values[places < _WORD_BITS] for values in (self._owners, self._classes, places))
+        where_class = np.zeros(len(lengths) * _CLASSES, dtype=np.uint64)
+        np.add.at(where_class, owners * _CLASSES + classes, np.uint64(1) << places.astype(np.uint64))
+        class_at = np.zeros((_WORD_BITS, len(lengths)), dtype=np.intp)
+        class_at[places, owners] = classes
+
+        short = np.flatnonzero(np.maximum(lengths[lefts], lengths[rights]) <= _WORD_BITS)
+        short = short[np.argsort(-lengths[rights[short]].astype(np.int8), kind="stable")]
+        left_row, right = lefts[short] * _CLASSES, rights[short]
+        unmatched = np.full(len(short), np.iinfo(np.uint64).max)
+        for place, running in enumerate(len(short) - np.cumsum(np.bincount(lengths[right]))[:-1]):
+            state = unmatched[:running]
+            hits = state & where_class[left_row[:running] + class_at[place][right[:running]]]
+            unmatched[:running] = (state + hits) | (state - hits)
+
+        ceilings = np.full(len(lefts), 100.0)
+        ceilings[short] = _ceiling(np.bitwise_count(~unmatched), lengths[lefts[short]] + lengths[right])
+        return ceilings
+
+
+def _ceiling(matched: np.ndarray, total_length: np.ndarray) -> np.ndarray:
+    """A score may have been raised by a half to make it whole, so a little more than that is added."""
+    return matched / total_length * 200 + 0.51

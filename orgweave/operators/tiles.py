@@ -14,11 +14,11 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orgweave.operators.skew import GROUP_SIZE, OUTPUT_BATCH_ROWS, split_by_size
-from orgweave.runtime import task_count
+from orgweave.runtime import checkpoint, task_count
 
 # The most items, on average, on one side of a tile.
 TILE_SIDE = 1_000
@@ -26,27 +26,25 @@ TILE_SIDE = 1_000
 # Takes a tile's texts and its split; returns (left position, right position, score) for the pairs it keeps.
 Scan = Callable[[list[str], int], Iterable[tuple[int, int, int]]]
 
+_CHUNKS = ["left_chunk", "right_chunk"]
+_HAS_BOTH_SIDES = "split > 0 AND split < size(items)"
+
 
 def whole_tiles(items: DataFrame, block: Sequence[str]) -> DataFrame:
     """`tiles_within` for blocks that are known to fit into one tile each."""
-    return _gather(_sided(items, block), None, block).where("split > 1").select(*block, "items", "split")
+    return _gather(_sided(items, block), block).where("split > 1")
 
 
 def tiles_within(items: DataFrame, block: Sequence[str]) -> DataFrame:
     """Tiles in which every two different ``items`` of a block meet once."""
     small, large = split_by_size(_sided(items, block), block, TILE_SIDE)
-    if large is not None:
-        chunks = _chunk_count(GROUP_SIZE)
-        chunked = _dealt_out(large).withColumns({"own": _chunk(chunks), "other": _each_chunk(chunks)})
-        large = chunked.withColumns(
-            {
-                "is_right": F.expr("own > other"),
-                "left_chunk": F.least("own", "other"),
-                "right_chunk": F.greatest("own", "other"),
-            }
-        )
-    has_pairs = "if(left_chunk = right_chunk, split > 1, split > 0 AND split < size(items))"
-    return _gather(small, large, block).where(has_pairs).select(*block, "items", "split")
+    if large is None:
+        return whole_tiles(items, block)
+    placed = _with_chunks(large, GROUP_SIZE, GROUP_SIZE).selectExpr(
+        *block, "item", "own > other", "least(own, other)", "greatest(own, other)"
+    )
+    tiles = _gather_chunks(small, placed, block)
+    return tiles.where(f"if(left_chunk = right_chunk, split > 1, {_HAS_BOTH_SIDES})").drop(*_CHUNKS)
 
 
 def tiles_between(left: DataFrame, right: DataFrame, block: Sequence[str]) -> DataFrame:
@@ -54,18 +52,14 @@ def tiles_between(left: DataFrame, right: DataFrame, block: Sequence[str]) -> Da
 
     Both sides have the same columns.
     """
-    sided = _sided(left, block).union(_sided(right.select(left.columns), block, is_right=True))
+    sided = checkpoint(_sided(left, block).union(_sided(right.select(left.columns), block, is_right=True)))
     small, large = split_by_size(sided, block, TILE_SIDE, right_size=F.count_if("is_right"))
-    if large is not None:
-        large = _dealt_out(large.where(f"right_size > 0 AND right_size < {GROUP_SIZE}"))
-        own_size = f"if(is_right, right_size, {GROUP_SIZE} - right_size)"
-        chunked = large.withColumns(
-            {"own": _chunk(_chunk_count(own_size)), "other": _each_chunk(_chunk_count(f"{GROUP_SIZE} - {own_size}"))}
-        )
-        large = chunked.withColumns(
-            {"left_chunk": F.expr("if(is_right, other, own)"), "right_chunk": F.expr("if(is_right, own, other)")}
-        )
-    return _gather(small, large, block).where("split > 0 AND split < size(items)").select(*block, "items", "split")
+    if large is None:
+        return _gather(small, block).where(_HAS_BOTH_SIDES)
+    own_size = f"if(is_right, right_size, {GROUP_SIZE} - right_size)"
+    chunked = _with_chunks(large.where(f"{own_size} < {GROUP_SIZE}"), own_size, f"{GROUP_SIZE} - {own_size}")
+    placed = chunked.selectExpr(*block, "item", "is_right", "if(is_right, other, own)", "if(is_right, own, other)")
+    return _gather_chunks(small, placed, block).where(_HAS_BOTH_SIDES).drop(*_CHUNKS)
 
 
 def each_left_item(tiles: DataFrame) -> DataFrame:
@@ -107,31 +101,26 @@ def _sided(items: DataFrame, block: Sequence[str], is_right: bool = False) -> Da
     return items.selectExpr(*block, f"struct({members}) AS item", f"{is_right} AS is_right")
 
 
-def _chunk_count(size: str) -> Column:
-    return F.expr(f"ceil(({size}) / {TILE_SIDE})")
+def _with_chunks(rows: DataFrame, own_size: str, other_size: str) -> DataFrame:
+    """Each item with its ``own`` chunk, once for every ``other`` chunk that it has to meet.
 
-
-def _chunk(chunks: Column) -> Column:
-    return F.pmod(F.xxhash64("item"), chunks)
-
-
-def _each_chunk(chunks: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), chunks - 1))
+    A large block may sit in few files, so it is dealt out before its items are copied.
+    """
+    return rows.repartition(task_count(rows.sparkSession), "item").selectExpr(
+        "*",
+        f"pmod(xxhash64(item), ceil(({own_size}) / {TILE_SIDE})) AS own",
+        f"explode(sequence(0, ceil(({other_size}) / {TILE_SIDE}) - 1)) AS other",
+    )
 
 
-def _dealt_out(rows: DataFrame) -> DataFrame:
-    """A large block may sit in few files; spread it before each item is copied to its tiles."""
-    return rows.repartition(task_count(rows.sparkSession), "item")
+def _gather_chunks(small: DataFrame, placed: DataFrame, block: Sequence[str]) -> DataFrame:
+    return _gather(small.withColumns(dict.fromkeys(_CHUNKS, F.lit(0))).union(placed), [*block, *_CHUNKS])
 
 
-def _gather(small: DataFrame, large: DataFrame | None, block: Sequence[str]) -> DataFrame:
-    placed = small.selectExpr("*", "0L AS left_chunk", "0L AS right_chunk")
-    if large is not None:
-        placed = placed.unionByName(large.select(placed.columns))
-    tile = [*block, "left_chunk", "right_chunk"]
-    # Tiles are small in bytes and long in the making, so the number of tasks is fixed, not adaptive.
+def _gather(sided: DataFrame, tile: Sequence[str]) -> DataFrame:
+    """Tiles are small in bytes and long in the making, so the number of tasks is fixed, not adaptive."""
     return (
-        placed.repartition(task_count(placed.sparkSession), *tile)
+        sided.repartition(task_count(sided.sparkSession), *tile)
         .groupBy(*tile)
         .agg(
             F.expr("sort_array(collect_list(struct(is_right, item))).item AS items"),

@@ -22,7 +22,7 @@ from orgweave.model import LOCAL_NAME, MASTER, MASTER_SCHEMA, PLACE, RECORD, REC
 from orgweave.operators.cleaning import from_stage, mark_missing, to_stage, trim_fields
 from orgweave.operators.columns import union_all
 from orgweave.operators.first_pairs import survivors
-from orgweave.operators.record_classes import candidates, count_copies, repeated, singles
+from orgweave.operators.record_classes import candidates, count_copies, leading_candidates, repeated, singles
 from orgweave.runtime import checkpoint, shared_folder, work_folder
 from orgweave.sources.files import finished_folders, read_records, write_records, write_table
 from orgweave.sources.source_files import SourceFiles
@@ -58,8 +58,8 @@ def store_stage(records: DataFrame, rules: RuleSet, path: str) -> DataFrame:
 
 def select_batches(stage: DataFrame) -> DataFrame:
     """The trimmed records of all four batches, each with its ``batch_no``."""
-    counted = count_copies(from_stage(stage))
-    contested = _numbered({3: candidates(counted, PLACE), 4: candidates(counted, LOCAL_NAME)})
+    counted = checkpoint(count_copies(from_stage(stage)))
+    contested = _numbered({3: leading_candidates(counted, PLACE), 4: candidates(counted, LOCAL_NAME)})
     matched = survivors(contested, ["batch_no", *PLACE], "entity").select("batch_no", *RECORD)
     return trim_fields(matched.unionByName(_numbered({1: singles(counted, PLACE), 2: repeated(counted)})))
 

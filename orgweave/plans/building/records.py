@@ -62,7 +62,7 @@ def null_records_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class each distinct record as single, repeated or candidate, by its place and by its name."""
     tables = Tables(spark, data_dir)
-    return classify(count_copies(clean(tables.sources(), tables.rules())))
+    return classify(checkpoint(count_copies(clean(tables.sources(), tables.rules()))))
 
 
 @job
@@ -76,7 +76,7 @@ def repeated_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def multi_address_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the records that are branches or address variants of a name in one city and zip."""
     tables = Tables(spark, data_dir)
-    return number_addresses(count_copies(clean(tables.sources(), tables.rules())))
+    return number_addresses(checkpoint(count_copies(clean(tables.sources(), tables.rules()))))
 
 
 @job

@@ -18,7 +18,7 @@ from orgweave.operators.pair_features import with_features
 from orgweave.operators.record_links import distinct_records, with_node
 from orgweave.operators.skew import lookup
 from orgweave.operators.verdicts import labelled_pairs, with_both_rows
-from orgweave.runtime import checkpoint, task_count, work_folder
+from orgweave.runtime import checkpoint, spread, task_count, work_folder
 from orgweave.sources.tables import Tables
 
 # One in this many judged pairs is kept from training, so that the model can be measured on it.
@@ -79,8 +79,7 @@ def is_held_out() -> Column:
 
 def describe_pairs(pairs: DataFrame, *kept: str) -> DataFrame:
     """The ids, the ``kept`` columns and the ``features`` of pairs that have both rows' fields, checkpointed."""
-    spread = pairs.repartition(task_count(pairs.sparkSession), "id_1", "id_2")
-    return checkpoint(with_features(spread).select("id_1", "id_2", *kept, "features"))
+    return checkpoint(with_features(spread(pairs)).select("id_1", "id_2", *kept, "features"))
 
 
 def candidate_pairs(records: DataFrame) -> DataFrame:

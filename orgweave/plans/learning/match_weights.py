@@ -10,7 +10,7 @@ from orgweave.catalog import job
 from orgweave.functions.text import after_first_word, first_word, last_word
 from orgweave.operators.cleaning import filled
 from orgweave.operators.columns import pair_count
-from orgweave.runtime import small_frame, task_count
+from orgweave.runtime import small_frame
 from orgweave.sources.tables import Tables
 
 PARTS = {
@@ -35,8 +35,7 @@ def count_patterns(master: DataFrame) -> dict[Pattern, int]:
     No pair is formed. Group sizes give the pairs that agree in at least some parts, and subtracting
     those that agree in more leaves the exact counts. Sixteen numbers are collected.
     """
-    rows = filled(master).repartition(task_count(master.sparkSession), "id")
-    parts = rows.select("zipcode", *[take(field).alias(name) for name, (take, field) in PARTS.items()])
+    parts = filled(master).select("zipcode", *[take(field).alias(name) for name, (take, field) in PARTS.items()])
     patterns = list(product((True, False), repeat=len(PARTS)))
     groupings = [["zipcode", *(name for name, agrees in zip(PARTS, pattern) if agrees)] for pattern in patterns]
     sizes = parts.groupingSets(groupings, "zipcode", *PARTS).agg(F.grouping_id().alias("at"), F.count("*").alias("size"))
@@ -72,6 +71,6 @@ def fit_probabilities(pattern_counts: dict[Pattern, int]) -> list[float]:
 @job
 def unsupervised_match_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how likely two rows of one zip are duplicates, from which parts of name and address agree."""
-    counts = count_patterns(Tables(spark, data_dir).master())
+    counts = count_patterns(Tables(spark, data_dir).read_spread("master_records"))
     rows = [(*pattern, counts[pattern], chance) for pattern, chance in zip(counts, fit_probabilities(counts))]
     return small_frame(spark, rows, f"{', '.join(f'{name} boolean' for name in PARTS)}, pairs bigint, probability double")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orgweave.catalog import job
 from orgweave.functions.rules import RuleSet
 from orgweave.model import RECORD
-from orgweave.operators.routing import ARRIVAL_SCHEMA, ROUTED_SCHEMA, clean_arrivals, counted_up, route
+from orgweave.operators.routing import ARRIVAL_SCHEMA, DECISION, ROUTED_SCHEMA, clean_arrivals, counted_up, route
 from orgweave.runtime import checkpoint, work_folder
 from orgweave.sources.files import write_sets
 from orgweave.sources.master_store import MasterStore
@@ -44,8 +44,7 @@ def load(store: MasterStore, feed: DataFrame, rules: RuleSet) -> None:
 def route_incoming(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each new record against the master and file it as known, similar, new or incomplete."""
     tables = Tables(spark, data_dir)
-    routed = sort_out(tables.feed(), tables.master(), tables.rules(), work_folder(spark, "routed"))
-    return routed.select("record_id", "decision", "master_id", "score")
+    return sort_out(tables.feed(), tables.master(), tables.rules(), work_folder(spark, "routed")).select(DECISION)
 
 
 @job

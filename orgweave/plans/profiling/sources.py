@@ -1,14 +1,13 @@
 """How dirty the sources are, what cleaning does about it, and how far the two agree."""
 
 from itertools import pairwise
-from string import ascii_letters, digits
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orgweave.catalog import job
 from orgweave.functions.rules import RuleSet
-from orgweave.functions.text import is_null_token, null_if_missing
+from orgweave.functions.text import SPECIAL_CHARACTER, is_null_token, null_if_missing
 from orgweave.model import FIELDS, LOCAL_NAME, PLACE, SOURCE, SOURCES
 from orgweave.operators.cleaning import clean_trimmed, complete, mark_missing, plain_field
 from orgweave.operators.columns import compute_once, total, under_each_key, with_every_label
@@ -43,7 +42,7 @@ def profile(records: DataFrame) -> DataFrame:
             F.count(given).alias("distinct_values"),
             total("count", given.rlike(r"\A\s|\s\z")).alias("outer_space"),
             total("count", given.rlike("[a-z]")).alias("lower_case"),
-            total("count", given.rlike(f"[^{ascii_letters}{digits} ]")).alias("special"),
+            total("count", given.rlike(SPECIAL_CHARACTER)).alias("special"),
             F.max(F.length(given)).alias("max_length"),
         )
     )
@@ -117,14 +116,14 @@ def measure_overlap(records: DataFrame, rules: RuleSet) -> DataFrame:
 def _after_each_stage(raw: DataFrame, rules: RuleSet) -> DataFrame:
     given = {f"given_{field}": null_if_missing(field) for field in FIELDS}
     plain = compute_once(raw, given | {f"plain_{field}": plain_field(field) for field in FIELDS})
-    rewritten = plain.withColumns(
+    return plain.withColumns(
         {
             "standard_address": rules.rewrite("address", "plain_address"),
             "bare_entity": rules.rewrite("entity", "plain_entity"),
+            "brand_entity": rules.standardize("entity", "plain_entity"),
             "is_complete": F.expr(" AND ".join(f"{name} IS NOT NULL" for name in given)),
         }
     )
-    return rewritten.withColumn("brand_entity", rules.brand("bare_entity"))
 
 
 @job

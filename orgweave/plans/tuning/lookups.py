@@ -28,11 +28,12 @@ def standard_addresses(records: DataFrame, rules: RuleSet) -> DataFrame:
 def standard_names(records: DataFrame, rules: RuleSet) -> DataFrame:
     """Each raw name without legal suffixes and after the brand rules, with the last brand rule that matched."""
     stripped = raw_spellings(records, "entity").withColumn("stripped_name", rules.rewrite("entity", "plain"))
-    return stripped.select(
-        F.col("raw").alias("raw_name"),
+    last_win = F.try_element_at(rules.brand_wins("stripped_name"), F.lit(-1))
+    return stripped.withColumn("last_win", last_win).selectExpr(
+        "raw AS raw_name",
         "stripped_name",
-        rules.brand("stripped_name").alias("clean_entity"),
-        F.try_element_at(rules.brand_wins("stripped_name"), F.lit(-1))["rule_no"].alias("brand_rule_no"),
+        "coalesce(last_win.brand, stripped_name) AS clean_entity",
+        "last_win.rule_no AS brand_rule_no",
         "row_count",
     )
 

@@ -45,6 +45,11 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(configured or 0))
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal ``rows`` out evenly to `task_count` tasks, ahead of costly work on each row."""
+    return rows.repartition(task_count(rows.sparkSession))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 

@@ -50,6 +50,11 @@ class Tables:
         """A table as it is stored."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
 
+    def read_spread(self, name: str) -> DataFrame:
+        """`read` ahead of costly work on each row: a table too small to split is dealt out to all cores."""
+        cores = self.spark.sparkContext.defaultParallelism
+        return self.read(name).repartition(cores) if self.size(name) < cores * _SCAN_BYTES_PER_CORE else self.read(name)
+
     def read_stream(self, name: str) -> DataFrame:
         """A table as a stream of the files that it has and those that are added to it."""
         path = self._path(name)
@@ -63,16 +68,16 @@ class Tables:
 
         Pass ``spread=False`` if little is done per row before the next shuffle.
         """
-        read = self._spread if spread else self.read
+        read = self.read_spread if spread else self.read
         return stack_sources([read(name) for name in SOURCE_TABLES])
 
     def source_files(self) -> SourceFiles:
         """The sources in their delivery format, for the jobs that start from CSV files."""
-        return SourceFiles.export([self._spread(name) for name in SOURCE_TABLES], work_folder(self.spark, "sources"))
+        return SourceFiles.export(list(map(self.read_spread, SOURCE_TABLES)), work_folder(self.spark, "sources"))
 
     def feed(self) -> DataFrame:
         """The incoming records, their raw text under the common field names. A record may come twice."""
-        return self._spread("incoming_records").withColumnsRenamed(dict(zip(RAW_COLUMNS, FIELDS)))
+        return self.read_spread("incoming_records").withColumnsRenamed(dict(zip(RAW_COLUMNS, FIELDS)))
 
     def feed_stream(self) -> DataFrame:
         """`feed` as a stream."""
@@ -101,9 +106,3 @@ class Tables:
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
-
-    def _spread(self, name: str) -> DataFrame:
-        """Cleaning costs far more than scanning, so a table too small to split is dealt out to all cores."""
-        cores = self.spark.sparkContext.defaultParallelism
-        is_small = self.size(name) < cores * _SCAN_BYTES_PER_CORE
-        return self.read(name).repartition(cores) if is_small else self.read(name)

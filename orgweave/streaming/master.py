@@ -9,7 +9,7 @@ from orgweave.model import RECORD
 from orgweave.operators.cleaning import complete
 from orgweave.operators.columns import union_all
 from orgweave.operators.edits import STATE, apply_changes, latest_changes, open_rows, state_changes
-from orgweave.operators.routing import ARRIVAL_SCHEMA, ROUTED_SCHEMA, counted_up, route
+from orgweave.operators.routing import ARRIVAL_SCHEMA, DECISION, ROUTED_SCHEMA, counted_up, route
 from orgweave.operators.skew import narrow_to
 from orgweave.runtime import checkpoint, work_folder
 from orgweave.sources.master_store import MasterStore
@@ -29,10 +29,13 @@ def gate_feed(feed: DataFrame, master: DataFrame, rules: RuleSet, folder: str) -
 
     def pass_on(batch: DataFrame, version: int) -> None:
         routed = checkpoint(route(arrivals.commit(batch, version), master))
-        for name, decisions in DESTINATIONS.items():
-            tables[name].commit(routed.where(F.col("decision").isin(*decisions)), version)
+        for name, table in tables.items():
+            table.commit(routed.where(F.col("decision").isin(*DESTINATIONS[name])), version)
 
-    return LiveJob.for_each_batch(records, pass_on, folder, lambda: union_all(part.read() for part in tables.values()))
+    def decisions() -> DataFrame:
+        return union_all(table.read() for table in tables.values()).select(DECISION)
+
+    return LiveJob.for_each_batch(records, pass_on, folder, decisions)
 
 
 def upsert_feed(feed: DataFrame, store: MasterStore, rules: RuleSet) -> LiveJob:
@@ -77,8 +80,7 @@ def follow_edits(edits: DataFrame, master: DataFrame, folder: str) -> LiveJob:
 def stream_route_incoming(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gate the live feed: push each record on, hold it for a human check, or quarantine it."""
     tables = Tables(spark, data_dir)
-    gate = gate_feed(tables.feed_stream(), tables.master(), tables.rules(), work_folder(spark, "gate"))
-    return gate.catch_up().select("record_id", "decision", "master_id", "score")
+    return gate_feed(tables.feed_stream(), tables.master(), tables.rules(), work_folder(spark, "gate")).catch_up()
 
 
 @job

@@ -82,7 +82,7 @@ def confirm_records(
 
 
 def _with_history(arrived: DataFrame, earlier: DataFrame, key: Sequence[str]) -> DataFrame:
-    related = narrow_to(earlier, arrived, key)
+    related = earlier if earlier.isEmpty() else narrow_to(earlier, arrived, key)
     return arrived.withColumn("is_new", F.lit(True)).unionByName(related.withColumn("is_new", F.lit(False)))
 
 
