@@ -1,32 +1,114 @@
-"""Helpers for comparing results, with each other and with SQL."""
+"""Helpers for building inputs, stopping jobs halfway and comparing results."""
 
 import os
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from orgweave.catalog import all_jobs, sql_specification, with_includes
+from orgweave.runtime import CHECKPOINT_SETTING, arrow_batch, arrow_schema, small_frame, start_session
 from orgweave.sources.tables import SCHEMAS
 
 Rows = DataFrame | pa.Table | Iterable[tuple]
 
 
+class Stopped(Exception):
+    """Stands for a crash."""
+
+
+def local_session(scratch: Path) -> SparkSession:
+    """A small session that keeps all its files under ``scratch``. Its time zone is not UTC, which must not matter."""
+    settings = {
+        "spark.master": "local[4]",
+        "spark.driver.memory": "4g",
+        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.session.timeZone": "America/St_Johns",
+        "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+        "spark.ui.showConsoleProgress": "false",
+        CHECKPOINT_SETTING: str(scratch / "shared"),
+    }
+    return start_session("orgweave tests", settings)
+
+
 def sample_dir(name: str) -> str:
     """One of the folders of sample tables, such as ``sf0.01``."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
+def write_rows(path: Path, rows: list[tuple], schema: str) -> None:
+    """Store tuples as one Parquet file."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_batches([arrow_batch(rows, arrow_schema(schema))]), path)
+
+
+def write_tables(folder: Path, tables: Mapping[str, list[tuple]]) -> str:
+    """Store input tables and return their folder."""
+    for name, rows in tables.items():
+        write_rows(folder / f"{name}.parquet", rows, SCHEMAS[name])
+    return str(folder)
+
+
+@contextmanager
+def stop_at(owner, function_name: str, call: int = 1) -> Iterator[None]:
+    """Inside the block, that call of the named function raises `Stopped`."""
+    function, calls = getattr(owner, function_name), count(1)
+
+    def stopping(*arguments):
+        if next(calls) == call:
+            raise Stopped
+        return function(*arguments)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(owner, function_name, stopping)
+        yield
+
+
+def specification(job_name: str) -> str | None:
+    """The SQL for a job's rows, or else for all of them but the ids."""
+    function = all_jobs()[job_name]
+    return sql_specification(function) or sql_specification(function, "_without_ids")
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as database:
+        database.execute("SET TimeZone = 'UTC'")
         for name in SCHEMAS:
             database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         return database.sql(sql).to_arrow_table()
 
 
+def select_rows(data_dir: str, query: str, *includes: str) -> list[tuple]:
+    """The rows of a query that may use the common table expressions of the library's SQL files."""
+    preamble = ["WITH RECURSIVE", *(f"-- include: {file}" for file in includes)] if includes else []
+    return as_tuples(run_sql(with_includes("\n".join([*preamble, query.strip()])), data_dir))
+
+
+def verdicts(data_dir: str) -> dict[tuple[int, int], bool]:
+    """The latest verdict on each judged pair."""
+    rows = select_rows(data_dir, "SELECT id_1, id_2, is_match FROM labelled", "operators/labelled_pairs.sql")
+    return {(one, other): is_match for one, other, is_match in rows}
+
+
+def component_labels(edges: Iterable[tuple]) -> dict[int, int]:
+    """The lowest node of each node's component."""
+    groups = {}
+    for one, other, *_ in edges:
+        smaller, larger = sorted((groups.setdefault(one, {one}), groups.setdefault(other, {other})), key=len)
+        larger |= smaller
+        groups.update(dict.fromkeys(smaller, larger))
+    return {node: min(group) for node, group in groups.items()}
+
+
 def as_tuples(rows: Rows) -> list[tuple]:
     """Rows as plain tuples."""
     if isinstance(rows, DataFrame):
@@ -43,6 +125,24 @@ def assert_same_rows(actual: Rows, expected: Rows) -> None:
     assert not surplus and not lacking, f"{len(surplus)} too many: {surplus[:3]}; {len(lacking)} too few: {lacking[:3]}"
 
 
+def assert_meets_specification(result: DataFrame, job_name: str, data_dir: str) -> None:
+    """``result`` has the columns, types and rows of the job's SQL. Ids that the SQL leaves open are unique."""
+    actual, expected = result.toArrow(), run_sql(specification(job_name), data_dir)
+    if not sql_specification(all_jobs()[job_name]):
+        assert len(actual["id"].drop_null().unique()) == actual.num_rows
+        for row in actual.to_pylist():
+            assert row["id"] > 0 if row.get("old_id") is None else row["id"] == row["old_id"]
+        actual = actual.drop_columns("id")
+    assert from_arrow_schema(actual.schema).simpleString() == from_arrow_schema(expected.schema).simpleString()
+    assert_same_rows(actual, expected)
+
+
+def assert_maps(spark: SparkSession, expression: Callable[[str], Column], cases: Mapping, column: str = "value") -> None:
+    """The expression turns each text among the keys of ``cases`` into its value."""
+    texts = small_frame(spark, [(text,) for text in cases], f"{column} string")
+    assert dict(as_tuples(texts.select(column, expression(column).alias("result")))) == cases
+
+
 def _comparable(value):
     if isinstance(value, float):
         return f"{value:.9f}"
