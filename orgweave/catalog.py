@@ -1,9 +1,11 @@
 """The named jobs that run on a folder of tables, and the SQL that specifies their results.
 
-A job is a function of ``(spark, data_dir)``. Where SQL can state its result, a file with the job's
-name lies beside its module. The SQL is in DuckDB's dialect and shares no code with the job, so the
-tests use it as an independent check. A line ``-- include: <file>`` stands for the common table
-expressions in that file, relative to this package.
+A job is a function of ``(spark, data_dir)``. One that stores something also takes the ``folder`` to
+keep it in; given the same folder again, it carries on from there. By default it takes a new one.
+
+Where SQL can state a job's result, a file with the job's name lies beside its module. The SQL is in
+DuckDB's dialect and shares no code with the job, so the tests use it as an independent check. A line
+``-- include: <file>`` stands for the common table expressions in that file, relative to this package.
 """
 
 import importlib

@@ -1,7 +1,9 @@
 """The command line: build a master from CSV files, or run any named job on a folder of tables."""
 
 import argparse
+import inspect
 from collections.abc import Sequence
+from functools import partial
 
 from orgweave.catalog import all_jobs
 from orgweave.functions.us_rules import us_rules
@@ -24,7 +26,12 @@ def _list_jobs(options: argparse.Namespace) -> None:
 
 
 def _run_job(options: argparse.Namespace) -> None:
-    result = all_jobs()[options.job](start_session(f"orgweave {options.job}"), options.tables)
+    function = all_jobs()[options.job]
+    if options.folder:
+        if "folder" not in inspect.signature(function).parameters:
+            raise SystemExit(f"{options.job} stores nothing, so it takes no --folder.")
+        function = partial(function, folder=options.folder)
+    result = function(start_session(f"orgweave {options.job}"), options.tables)
     if options.output:
         write_records(result, options.output, options.format)
     else:
@@ -49,6 +56,7 @@ def _parser() -> argparse.ArgumentParser:
     run.set_defaults(command=_run_job)
     run.add_argument("job", choices=all_jobs(), metavar="job", help="a name that 'list' shows")
     run.add_argument("tables", help="the folder that holds the input tables as <name>.parquet")
+    run.add_argument("--folder", help="where a job keeps what it stores; name the same folder again to resume")
     run.add_argument("--output", help="the folder to replace with the result; without it, a few rows are shown")
     run.add_argument("--format", choices=FORMATS, default="parquet")
 

@@ -1,6 +1,7 @@
 -- include: functions/plain_text.sql
 -- ruled: plain, with name and address also after the rules. A field's texts go through the rewrite
--- rules as the lines of one page, so that each pattern is compiled once.
+-- rules as the lines of one page, so that each pattern is compiled once. The only white space in
+-- plain text is the blank, so \s is read as that, which keeps a match from running into the next line.
 rewrite_steps AS (SELECT *, row_number() OVER (PARTITION BY applies_to ORDER BY rule_no) AS step FROM rewrite_rules),
 field_texts AS MATERIALIZED (
     SELECT field, list(DISTINCT text ORDER BY text) AS texts
@@ -11,7 +12,8 @@ field_texts AS MATERIALIZED (
 text_pages AS (
     SELECT field, 0::BIGINT AS step, array_to_string(texts, chr(10)) AS page FROM field_texts
     UNION ALL
-    SELECT field, r.step, regexp_replace(page, '(?m)' || regex, replace(replacement, '$', '\'), 'g')
+    SELECT field, r.step,
+        regexp_replace(page, '(?m)' || replace(regex, '\s', ' '), replace(replacement, '$', '\'), 'g')
     FROM text_pages p JOIN rewrite_steps r ON applies_to = field AND r.step = p.step + 1
 ),
 rewritten AS (

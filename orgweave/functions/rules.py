@@ -5,7 +5,7 @@ no join and each regular expression is compiled once per task.
 """
 
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable
 from itertools import groupby, pairwise
 from typing import NamedTuple
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 MAX_RULES = 5_000
 
 # Beyond this many substring searches, it is cheaper to run a step than to find out whether it is needed.
-_MAX_GUARDS = 4
+_MAX_GUARDS = 8
 
 _WHOLE_WORDS = re.compile(r"\\b(?:(\w+)|\((?:\?:)?(\w+(?:\|\w+)*)\))\\b", re.ASCII)
 _PLAIN_REPLACEMENT = re.compile(r"[\w $]*", re.ASCII)
@@ -36,19 +36,18 @@ class RewriteRule(NamedTuple):
         return (words[1] or words[2]).split("|") if words and "$" not in self.replacement else []
 
     def required_texts(self) -> list[str]:
-        """Texts of which every match contains at least one; empty if that is not evident."""
+        """Texts of which every match contains at least one; the empty text if no better is evident."""
         if words := self.swapped_words():
             return words
         outline = _NOT_LITERAL.sub(".", self.regex)
-        if not re.fullmatch(r"[A-Z0-9 .*+?^$]*", outline):
-            return []
-        runs = re.findall(r"(?:[A-Z0-9](?![*?]))+", outline)
-        return [max(runs, key=len)] if runs else []
+        is_simple = re.fullmatch(r"[A-Z0-9 .*+?^$]*", outline)
+        literal_runs = re.findall(r"(?:[A-Z0-9](?![*?]))+", outline) if is_simple else []
+        return [max(literal_runs, key=len, default="")]
 
     def to_sql(self, text: str) -> str:
         """SQL for the rule's result on the SQL expression ``text``."""
         replace = f"regexp_replace({text}, {_literal(self.regex)}, {_literal(self.replacement)})"
-        return _only_if_found(self.required_texts(), text, replace)
+        return f"if({_may_hold(text, self.required_texts())}, {replace}, {text})"
 
 
 class BrandRule(NamedTuple):
@@ -95,7 +94,7 @@ class RuleSet:
 
     def rewrite(self, field: str, text: Column | str) -> Column:
         """``text`` after the rewrite rules for ``field``. The result is not trimmed."""
-        return _fold(text, "text", list(_rewrite_steps(self._rewrites_of(field))))
+        return _apply(text, _rewrite_sql(self._rewrites_of(field)))
 
     def rewrite_hits(self, field: str, column: str) -> Column:
         """The numbers of the rules for ``field`` that change the text in ``column`` on its way through them."""
@@ -104,15 +103,15 @@ class RuleSet:
             f" struct({rule.to_sql('seen.text')} AS text, concat(seen.hits, array({rule.rule_no}L)) AS hits))"
             for rule in self._rewrites_of(field)
         ]
-        start = F.expr(f"struct(`{column}` AS text, cast(array() AS array<bigint>) AS hits)")
-        return _fold(start, "seen", steps)["hits"]
+        start = f"struct(`{column}` AS text, cast(array() AS array<bigint>) AS hits)"
+        return F.expr(_fold(start, "seen", steps))["hits"]
 
     def standardize(self, field: str, text: Column | str) -> Column:
         """``text`` after all rules for ``field``: `rewrite`, and for a name then the brand passes."""
-        steps = list(_rewrite_steps(self._rewrites_of(field)))
-        if field == "entity":
-            steps.append(self._by_first_match(lambda rule: _literal(self._winners(rule)[-1].brand), "text"))
-        return _fold(text, "text", steps)
+        rewritten = self.rewrite(field, text)
+        if field != "entity":
+            return rewritten
+        return _apply(rewritten, self._by_first_match(lambda rule: _literal(self._winners(rule)[-1].brand), "text"))
 
     def brand_wins(self, name: Column | str) -> Column:
         """For each pass with a match, in order: the winning ``rule_no``, the ``name`` it saw and its ``brand``."""
@@ -160,52 +159,62 @@ def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _rewrite_steps(rules: list[RewriteRule]) -> Iterator[str]:
-    """SQL steps over the variable ``text`` that do what ``rules`` do.
+def _rewrite_sql(rules: list[RewriteRule]) -> str:
+    """SQL over the variable ``text`` that does what ``rules`` do, with as few regular expressions as it can.
 
-    While the text stays plain, its words end at blanks, and a run of word swaps is one dictionary pass.
+    While the text stays plain, its words end at blanks, and a run of word swaps is one dictionary
+    pass. Most values cannot set off any other rule, and for them all swaps together are one pass.
     """
-    stays_plain = all(_PLAIN_REPLACEMENT.fullmatch(rule.replacement) for rule in rules)
-    for are_swaps, run in groupby(rules, lambda rule: stays_plain and bool(rule.swapped_words())):
-        if are_swaps:
-            yield _dictionary_pass(list(run))
-        else:
-            yield from (rule.to_sql("text") for rule in run)
+    if not all(_PLAIN_REPLACEMENT.fullmatch(rule.replacement) for rule in rules):
+        return _fold("text", "text", [rule.to_sql("text") for rule in rules])
+
+    steps = []
+    for are_swaps, run in groupby(rules, lambda rule: bool(rule.swapped_words())):
+        steps += [_dictionary_pass(list(run))] if are_swaps else [rule.to_sql("text") for rule in run]
+
+    triggers = set()
+    for rule in reversed(rules):
+        if not rule.swapped_words() or any(trigger in rule.replacement for trigger in triggers):
+            triggers.update(rule.required_texts())
+    only_swaps = _dictionary_pass([rule for rule in rules if rule.swapped_words()])
+    return f"if({_may_hold('text', triggers)}, {_fold('text', 'text', steps)}, {only_swaps})"
 
 
 def _dictionary_pass(rules: list[RewriteRule]) -> str:
+    if not rules:
+        return "text"
     swaps = {}
     for rule in reversed(rules):
         after_later_rules = " ".join(swaps.get(word, word) for word in rule.replacement.split(" "))
         swaps |= dict.fromkeys(rule.swapped_words(), after_later_rules)
     branches = " ".join(f"WHEN {_literal(word)} THEN {_literal(result)}" for word, result in swaps.items())
     swap = f"if(word IN ({', '.join(map(_literal, swaps))}), CASE word {branches} END, word)"
-    return _only_if_found(list(swaps), "text", f"concat_ws(' ', transform(split(text, ' '), word -> {swap}))")
+    return f"if({_may_hold('text', swaps)}, array_join(transform(split(text, ' '), word -> {swap}), ' '), text)"
 
 
-def _only_if_found(required: list[str], text: str, step: str) -> str:
-    """Most steps do not touch most values, and a substring search finds that out many times faster."""
-    shortest = [part for part in required if not any(other != part and other in part for other in required)]
-    guards = [f"contains({text}, {_literal(part)})" for part in shortest]
-    guard = " OR ".join(guards) if 0 < len(guards) <= _MAX_GUARDS else f"{text} IS NOT NULL"
-    return f"if({guard}, {step}, {text})"
+def _may_hold(text: str, parts: Collection[str]) -> str:
+    """SQL that is false only if ``text`` has none of the ``parts``; a search is far cheaper than a regex."""
+    shortest = sorted(part for part in parts if not any(other != part and other in part for other in parts))
+    if len(shortest) > _MAX_GUARDS:
+        return "true"
+    return " OR ".join(f"contains({text}, {_literal(part)})" for part in shortest) or "false"
 
 
 def _apply(text: Column | str, body: str) -> Column:
     """Evaluate SQL over the variable ``text``, which is computed once however often the SQL uses it."""
-    return F.get(F.call_function("transform", F.array(text), F.expr(f"text -> {body}")), 0)
+    return F.call_function("transform", F.array(text), F.expr(f"text -> {body}"))[0]
 
 
-def _fold(start: Column | str, variable: str, steps: list[str]) -> Column:
-    """Run SQL ``steps`` over a ``variable``, one after the other.
+def _fold(start: str, variable: str, steps: list[str]) -> str:
+    """SQL that runs ``steps`` over a ``variable``, one after the other.
 
     A fold keeps the expression flat. Nesting the steps would triple its size with every rule,
     because each step mentions its input three times.
     """
     if not steps:
-        return F.col(start) if isinstance(start, str) else start
+        return start
     merge = f"({variable}, step) -> {_choose_step(steps, 0, len(steps))}"
-    return F.call_function("aggregate", F.expr(f"sequence(0, {len(steps) - 1})"), start, F.expr(merge))
+    return f"aggregate(sequence(0, {len(steps) - 1}), {start}, {merge})"
 
 
 def _choose_step(steps: list[str], start: int, end: int) -> str:

@@ -17,6 +17,8 @@ SPECIAL_CHARACTER = f"[^{ascii_letters}{digits} ]"
 # Any run of white space but a single blank.
 _ODD_SPACE = r"[\t-\r]\s*| \s+"
 
+_NOT_ON_THE_DOOR = r"^(?:.* DBA )?(?:THE )?|(?: NO| STORE)? \d{2,}\b.*"
+
 
 def is_null_token(column: str) -> Column:
     """Whether the named column holds one of the spellings of "missing"."""
@@ -28,16 +30,17 @@ def null_if_missing(column: str) -> Column:
     return F.expr(f"if(`{column}` IN {NULL_TOKENS}, NULL, `{column}`)")
 
 
-def plain_text(text: Column | str) -> Column:
-    """Capitals, digits and blanks only.
+def plain_text(column: str) -> Column:
+    """The named raw column as capitals, digits and blanks only; null if it is missing.
 
     White space is collapsed first, and other characters are then deleted without a trace:
     ``"a & b"`` keeps two blanks and ``"###"`` becomes empty, not null. Most values need neither
     step, which one search finds out.
     """
-    is_dirty = F.rlike(text, F.lit(SPECIAL_CHARACTER)) | F.contains(text, F.lit("  "))
-    scrubbed = F.regexp_replace(F.upper(F.regexp_replace(text, _ODD_SPACE, " ")), SPECIAL_CHARACTER, "")
-    return F.trim(F.when(is_dirty, scrubbed).otherwise(F.upper(text)))
+    raw = f"`{column}`"
+    is_dirty = f"{raw} RLIKE '{SPECIAL_CHARACTER}' OR contains({raw}, '  ')"
+    scrubbed = f"regexp_replace(upper(regexp_replace({raw}, r'{_ODD_SPACE}', ' ')), '{SPECIAL_CHARACTER}', '')"
+    return F.expr(f"if({raw} IN {NULL_TOKENS}, NULL, trim(if({is_dirty}, {scrubbed}, upper({raw}))))")
 
 
 def five_character_zip(zipcode: Column | str) -> Column:
@@ -45,9 +48,9 @@ def five_character_zip(zipcode: Column | str) -> Column:
     return F.lpad(zipcode, 5, "0")
 
 
-def trim_to_null(text: Column | str) -> Column:
-    """The text without outer blanks, or null if nothing is left."""
-    return F.nullif(F.trim(text), F.lit(""))
+def trim_to_null(column: str) -> Column:
+    """The named column without outer blanks, or null if nothing is left."""
+    return F.expr(f"nullif(trim(`{column}`), '')")
 
 
 def words(text: Column | str) -> Column:
@@ -82,5 +85,4 @@ def without_legal_forms(plain_name: Column | str) -> Column:
 
 def trading_name(plain_name: Column | str) -> Column:
     """The name over the door: without its owner ("... DBA"), an opening THE, a store number or legal forms."""
-    single_spaced = F.array_join(words(plain_name), " ")
-    return without_legal_forms(F.regexp_replace(single_spaced, r"^(?:.* DBA )?(?:THE )?|(?: NO| STORE)? \d{2,}\b.*", ""))
+    return without_legal_forms(F.regexp_replace(F.array_join(words(plain_name), " "), _NOT_ON_THE_DOOR, ""))

@@ -5,22 +5,30 @@ Order is part of their meaning: ``NHWY`` becomes ``N HIGHWAY`` before ``N`` beco
 
 from orgweave.functions.rules import BrandRule, RewriteRule, RuleSet
 
-# Postal abbreviations and their spelled-out forms, in the order in which they apply.
+# Patterns of postal abbreviations and their spelled-out forms, in the order in which they apply.
 ADDRESS_REWRITES = (
     (r"\bRD\b", "ROAD"),
     (r"\bSTE\b", "SUITE"),
-    (r"\bSUITE *([0-9]+)\b", "SUITE $1"),
+    (r"\bSUITE\s*(\d+)\b", "SUITE $1"),
     (r"\bDR\b", "DRIVE"),
-    (r"\b(ST|STR)\b", "STREET"),
+    (r"\b(ST|STE|STR)\b", "STREET"),
     (r"\b(AV|AVE|AVENU)\b", "AVENUE"),
     (r"\bBLVD\b", "BOULEVARD"),
-    (r"\bBLVD([A-Z0-9]+)", "BOULEVARD $1"),
-    (r"BLVD", " BOULEVARD"),
-    (r"\b(HGHWY|HIGHWY|HWY|HWYHWY|HWYS|HWYUS|HWYY|KHWY|USHWY)\b", "HIGHWAY"),
-    (r"\bHWY([0-9]+)\b", "HIGHWAY $1"),
-    (r"\b(E|FEDERAL|MILITARY|N|NC|S|T|W)HWY\b", "$1 HIGHWAY"),
-    (r"([0-9]) *HWY\b", "$1 HIGHWAY"),
-    (r"\bHWY([0-9]+[A-Z]?)\b", "$1 HIGHWAY"),
+    (r"\bBLVD(\d+)\b", "BOULEVARD $1"),
+    (r"\bBLVD(\S+)\b", "BOULEVARD $1"),
+    (r"(\S*?)BLVD", "$1 BOULEVARD"),
+    (r"\b(HWY|HIGHWY|HGHWY|HWYUS|HWYY|HWYS|USHWY|HWYHWY|KHWY)\b", "HIGHWAY"),
+    (r"\bHWY(\d+)\b", "HIGHWAY $1"),
+    (r"\bNHWY\b", "N HIGHWAY"),
+    (r"\bSHWY\b", "S HIGHWAY"),
+    (r"\bWHWY\b", "W HIGHWAY"),
+    (r"\bEHWY\b", "E HIGHWAY"),
+    (r"\bTHWY\b", "T HIGHWAY"),
+    (r"\bMILITARYHWY\b", "MILITARY HIGHWAY"),
+    (r"\bFEDERALHWY\b", "FEDERAL HIGHWAY"),
+    (r"\bNCHWY\b", "NC HIGHWAY"),
+    (r"(\d+)\s*HWY\b", "$1 HIGHWAY"),
+    (r"\bHWY(\d+[A-Za-z]?)\b", "$1 HIGHWAY"),
     (r"\bHWYUNIT\b", "HIGHWAY UNIT"),
     (r"\bN\b", "NORTH"),
     (r"\bS\b", "SOUTH"),
@@ -32,8 +40,8 @@ ADDRESS_REWRITES = (
     (r"\bSW\b", "SOUTH WEST"),
     (r"\bCIR\b", "CIRCLE"),
     (r"\bEST\b", "ESTATE"),
-    (r"\b(PKWAY|PKWY|PKY|PWY)\b", "PARKWAY"),
-    (r"\b(FRWY|FWY)\b", "FREEWAY"),
+    (r"\b(PKWY|PKY|PKWAY|PWY)\b", "PARKWAY"),
+    (r"\b(FWY|FRWY)\b", "FREEWAY"),
     (r"\bLK\b", "LAKE"),
     (r"\bLN\b", "LANE"),
     (r"\bMT\b", "MOUNT"),
@@ -51,68 +59,66 @@ SUFFIX_PASSES = (
     ("INC", "LLC"),
 )
 
-# Chains in two passes: the standard name, then the texts that identify it, in order of precedence.
-# "^" ties a text to the start of the name, and "+" joins two texts that must both occur.
+# Well-known chains in order of precedence: pass, kind of match, text, second text and standard name.
 # Existing masters hold the spelling FRONTERA PRODUCEE, so it is kept.
-BRAND_PASSES = (
-    (
-        ("SUBWAY", "^SUBWAY"),
-        ("WALMART", "^WALMART", "^WAL MART"),
-        ("HOLIDAY INN EXPRESS", "^HOLIDAY INN EXPRESS"),
-        ("HOLIDAY INN", "^HOLIDAY INN"),
-    ),
-    (
-        ("DUNKIN DONUTS", "DUNKIN DO", "DUNKIN DU", "^DUNKIN"),
-        ("PIZZA HUT", "PIZZA HUT"),
-        ("MCDONALDS", "MCDONALDS"),
-        ("DOMINOS PIZZA", "DOMINOS"),
-        ("BURGER KING", "BURGER KING"),
-        ("WENDYS", "WENDYS+DBA"),
-        ("KENTUCKY FRIED CHICKEN", "KENTUCKY FRIED CHICKEN", "KFC"),
-        ("PAPA JOHNS PIZZA", "PAPA JOHNS PIZZA"),
-        ("DAIRY QUEEN", "DAIRY QUEEN"),
-        ("CHICK FIL A", "CHICK FIL A"),
-        ("ARBYS", "ARBYS"),
-        ("APPLEBEES NEIGHBORHOOD GRILL AND BAR", "APPLEBEES NEIGHBORHOOD"),
-        ("JIMMY JOHNS", "JIMMY JOHNS"),
-        ("US PROTECT", "US PROTECT", "USPROTECT", "^U S PROTECT"),
-        ("UNITED STATES POSTAL SERVICE", "UNITED STATES POSTAL SERVICE", "US POSTAL SERVICE", "^USPS"),
-        ("RIO FRESH PRODUCE", "RIO FRESH"),
-        ("FRONTERA PRODUCEE", "FRONTERA PRODUCE"),
-        ("SLM TRANS", "SLM TRANS"),
-        ("UNITED AIRLINES", "UNITED AIRLINES"),
-        ("GENERAL MOTORS", "GENERAL MOTORS"),
-        ("CVS PHARMACY", "CVS"),
-        ("WALGREENS PHARMACY", "WALGREENS"),
-        ("7 ELEVEN", "7 ELEVEN"),
-        ("QUALITY INN", "QUALITY INN"),
-        ("OUTBACK STEAKHOUSE", "OUTBACK STEAKHOUSE"),
-        ("SUPER 8 MOTEL", "SUPER 8 MOTEL"),
-        ("INTERNATIONAL HOUSE OF PANCAKES", "IHOP", "INTERNATIONAL HOUSE OF PANCAKES"),
-        ("SONIC DRIVE IN", "SONIC DRIVE IN"),
-        ("DENNYS", "DENNYS"),
-        ("JERSEY MIKES SUBS", "JERSEY MIKES SUBS"),
-        ("LITTLE CAESARS", "LITTLE CAESARS"),
-        ("ZAXBYS", "ZAXBYS"),
-        ("MOES SOUTHWEST GRILL", "MOES SOUTHWEST GRILL"),
-        ("BEEF O'BRADYS", "BEEF O BRADYS"),
-        ("HUDDLE HOUSE", "HUDDLE HOUSE"),
-        ("BLAZE PIZZA", "BLAZE PIZZA"),
-    ),
+BRANDS = (
+    (1, "starts", "SUBWAY", None, "SUBWAY"),
+    (1, "starts", "WALMART", None, "WALMART"),
+    (1, "starts", "WAL MART", None, "WALMART"),
+    (1, "starts", "HOLIDAY INN EXPRESS", None, "HOLIDAY INN EXPRESS"),
+    (1, "starts", "HOLIDAY INN", None, "HOLIDAY INN"),
+    (2, "contains", "DUNKIN DO", None, "DUNKIN DONUTS"),
+    (2, "contains", "DUNKIN DU", None, "DUNKIN DONUTS"),
+    (2, "starts", "DUNKIN", None, "DUNKIN DONUTS"),
+    (2, "contains", "PIZZA HUT", None, "PIZZA HUT"),
+    (2, "contains", "MCDONALDS", None, "MCDONALDS"),
+    (2, "contains", "DOMINOS", None, "DOMINOS PIZZA"),
+    (2, "contains", "BURGER KING", None, "BURGER KING"),
+    (2, "contains", "WENDYS", "DBA", "WENDYS"),
+    (2, "contains", "KENTUCKY FRIED CHICKEN", None, "KENTUCKY FRIED CHICKEN"),
+    (2, "contains", "KFC", None, "KENTUCKY FRIED CHICKEN"),
+    (2, "contains", "PAPA JOHNS PIZZA", None, "PAPA JOHNS PIZZA"),
+    (2, "contains", "DAIRY QUEEN", None, "DAIRY QUEEN"),
+    (2, "contains", "CHICK FIL A", None, "CHICK FIL A"),
+    (2, "contains", "ARBYS", None, "ARBYS"),
+    (2, "contains", "APPLEBEES NEIGHBORHOOD", None, "APPLEBEES NEIGHBORHOOD GRILL AND BAR"),
+    (2, "contains", "JIMMY JOHNS", None, "JIMMY JOHNS"),
+    (2, "contains", "US PROTECT", None, "US PROTECT"),
+    (2, "contains", "USPROTECT", None, "US PROTECT"),
+    (2, "starts", "U S PROTECT", None, "US PROTECT"),
+    (2, "contains", "UNITED STATES POSTAL SERVICE", None, "UNITED STATES POSTAL SERVICE"),
+    (2, "contains", "US POSTAL SERVICE", None, "UNITED STATES POSTAL SERVICE"),
+    (2, "starts", "USPS", None, "UNITED STATES POSTAL SERVICE"),
+    (2, "contains", "RIO FRESH", None, "RIO FRESH PRODUCE"),
+    (2, "contains", "FRONTERA PRODUCE", None, "FRONTERA PRODUCEE"),
+    (2, "contains", "SLM TRANS", None, "SLM TRANS"),
+    (2, "contains", "UNITED AIRLINES", None, "UNITED AIRLINES"),
+    (2, "contains", "GENERAL MOTORS", None, "GENERAL MOTORS"),
+    (2, "contains", "CVS", None, "CVS PHARMACY"),
+    (2, "contains", "WALGREENS", None, "WALGREENS PHARMACY"),
+    (2, "contains", "7 ELEVEN", None, "7 ELEVEN"),
+    (2, "contains", "QUALITY INN", None, "QUALITY INN"),
+    (2, "contains", "OUTBACK STEAKHOUSE", None, "OUTBACK STEAKHOUSE"),
+    (2, "contains", "SUPER 8 MOTEL", None, "SUPER 8 MOTEL"),
+    (2, "contains", "IHOP", None, "INTERNATIONAL HOUSE OF PANCAKES"),
+    (2, "contains", "INTERNATIONAL HOUSE OF PANCAKES", None, "INTERNATIONAL HOUSE OF PANCAKES"),
+    (2, "contains", "SONIC DRIVE IN", None, "SONIC DRIVE IN"),
+    (2, "contains", "DENNYS", None, "DENNYS"),
+    (2, "contains", "JERSEY MIKES SUBS", None, "JERSEY MIKES SUBS"),
+    (2, "contains", "LITTLE CAESARS", None, "LITTLE CAESARS"),
+    (2, "contains", "ZAXBYS", None, "ZAXBYS"),
+    (2, "contains", "MOES SOUTHWEST GRILL", None, "MOES SOUTHWEST GRILL"),
+    (2, "contains", "BEEF O BRADYS", None, "BEEF O'BRADYS"),
+    (2, "contains", "HUDDLE HOUSE", None, "HUDDLE HOUSE"),
+    (2, "contains", "BLAZE PIZZA", None, "BLAZE PIZZA"),
 )
 
 
 def us_rules() -> RuleSet:
     """The tables of this module as a numbered rule set."""
-    suffixes = [GLUED_INC, *((f" +{suffix} *$", "") for one_pass in SUFFIX_PASSES for suffix in one_pass)]
+    suffixes = [GLUED_INC, *((rf"\s+{suffix}\s*$", "") for one_pass in SUFFIX_PASSES for suffix in one_pass)]
     rewrites = [("address", *rule) for rule in ADDRESS_REWRITES] + [("entity", *rule) for rule in suffixes]
-
-    brands = []
-    for pass_no, chains in enumerate(BRAND_PASSES, 1):
-        for brand, *signs in chains:
-            for sign in signs:
-                needle, _, second_needle = sign.removeprefix("^").partition("+")
-                match_kind = "starts" if sign.startswith("^") else "contains"
-                brands.append(BrandRule(len(brands) + 1, pass_no, match_kind, needle, second_needle or None, brand))
-
-    return RuleSet([RewriteRule(rule_no, *rule) for rule_no, rule in enumerate(rewrites, 1)], brands)
+    return RuleSet(
+        [RewriteRule(rule_no, *rule) for rule_no, rule in enumerate(rewrites, 1)],
+        [BrandRule(rule_no, *rule) for rule_no, rule in enumerate(BRANDS, 1)],
+    )

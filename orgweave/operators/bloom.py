@@ -32,7 +32,8 @@ def probe_filter(rows: DataFrame, keys: Sequence[str], bloom: DataFrame, name: s
     """``rows`` with a column ``name`` that is false only if their ``keys`` are certainly not in ``bloom``."""
     any_word = bloom.first()
     word_count = any_word.word_count if any_word else 1
-    probed = lookup(rows.select("*", _word_no(keys, word_count), _bits(keys).alias("wanted")), bloom, ["word_no"], "left")
+    probes = rows.select("*", _word_no(keys, word_count), _bits(keys).alias("wanted"))
+    probed = lookup(probes, bloom, ["word_no"], "left")
     return probed.selectExpr(*rows.columns, f"(bits & wanted) <=> wanted AS {name}")
 
 

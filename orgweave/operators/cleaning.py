@@ -16,7 +16,7 @@ def mark_missing(records: DataFrame) -> DataFrame:
 
 def plain_field(field: str) -> Column:
     """A raw field as plain text; a zip is also brought to five characters."""
-    text = plain_text(null_if_missing(field))
+    text = plain_text(field)
     return five_character_zip(text) if field == "zipcode" else text
 
 
@@ -88,14 +88,13 @@ def filled(records: DataFrame) -> DataFrame:
 
 def raw_spellings(records: DataFrame, field: str) -> DataFrame:
     """Each distinct ``raw`` value of a field that is not missing, its ``plain`` text and its ``row_count``."""
-    counts = records.groupBy(null_if_missing(field).alias("raw")).agg(F.count("*").alias("row_count"))
-    return compute_once(counts.where("raw IS NOT NULL"), {"plain": plain_text("raw")})
+    counts = records.groupBy(F.col(field).alias("raw")).agg(F.count("*").alias("row_count"))
+    return compute_once(counts, {"plain": plain_text("raw")}).where("plain IS NOT NULL")
 
 
 def plain_spellings(records: DataFrame, field: str) -> DataFrame:
     """Each distinct ``plain`` text of a field that is not missing, and its ``row_count``."""
-    present = records.where(null_if_missing(field).isNotNull())
-    texts = compute_once(present.select(field), {"plain": plain_text(field)})
+    texts = compute_once(records.select(field), {"plain": plain_text(field)}).where("plain IS NOT NULL")
     return texts.groupBy("plain").agg(F.count("*").alias("row_count"))
 
 

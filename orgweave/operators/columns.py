@@ -16,9 +16,9 @@ def compute_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     which would run every cleaning rule or Python score twice. It does not do so with the output of
     a generator, so the values pass through one that yields exactly one row.
     """
-    values = F.struct(*[value.alias(name) for name, value in columns.items()])
-    kept = [name for name in rows.columns if name not in columns]
-    return rows.select(*kept, F.inline(F.array(values))).select(*dict.fromkeys([*rows.columns, *columns]))
+    values = F.inline(F.array(F.struct(*columns.values()))).alias(*[f"_new_{name}" for name in columns])
+    result = {name: f"`{name}`" for name in rows.columns} | {name: f"_new_{name} AS {name}" for name in columns}
+    return rows.select("*", values).selectExpr(*result.values())
 
 
 def under_each_key(keys: Mapping[str, Sequence[Column | str]], label: str) -> Column:
@@ -49,3 +49,8 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 def pair_count(size: str) -> Column:
     """How many pairs a group has whose number of rows is in the column ``size``."""
     return F.expr(f"{size} * ({size} - 1) DIV 2")
+
+
+def size_class(size: str) -> Column:
+    """The positive number in the column ``size``, cut down to a power of two, as ``size_class``."""
+    return F.expr(f"shiftleft(1L, length(bin({size})) - 1) AS size_class")

@@ -15,7 +15,7 @@ from orgweave.runtime import checkpoint_counted
 def connected_components(edges: DataFrame, near: Sequence[str] = ()) -> DataFrame:
     """Each ``node`` that occurs in ``edges`` (``id_1``, ``id_2``) with its ``component``'s lowest id.
 
-    Each task contracts its share of the edges. A node that several tasks saw ties their roots
+    Each task labels its own share of the edges. A node that several tasks saw ties their roots
     together, and these ties are the much smaller graph of the next step. Edges follow a randomly
     chosen end, so even a long chain shrinks by a constant factor per step.
 
@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame, near: Sequence[str] = ()) -> DataFram
     for step in count(1):
         share = F.xxhash64(*near) if near and step == 1 else _random_end(step)
         shares = edges.select("id_1", "id_2", share.alias("share")).hint("rebalance", "share")
-        stars = shares.drop("share").mapInArrow(_contract, "node bigint, root bigint")
+        stars = shares.drop("share").mapInArrow(_label_in_task, "node bigint, root bigint")
         # A node has at most one row per task, so this window is small even for a hub.
         seen = Window.partitionBy("node").orderBy("root")
         ranked = stars.withColumns({"component": F.first("root").over(seen), "sighting": F.row_number().over(seen)})
@@ -46,7 +46,7 @@ def connected_components(edges: DataFrame, near: Sequence[str] = ()) -> DataFram
 
 def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the node ids in ``column`` by their component; ids without a label stay."""
-    labelled = lookup(rows, labels.select(F.col("node").alias(column), F.col("component").alias("_label")), [column], "left")
+    labelled = lookup(rows, labels.selectExpr(f"node AS {column}", "component AS _label"), [column], "left")
     return labelled.withColumn(column, F.coalesce("_label", column)).select(rows.columns)
 
 
@@ -54,7 +54,7 @@ def _random_end(step: int) -> Column:
     return F.least(F.xxhash64("id_1", F.lit(step)), F.xxhash64("id_2", F.lit(step)))
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _label_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each node of one task's edges with the lowest id that these edges connect it to.
 
     The result does not depend on the order of the edges, so a repeated task repeats it exactly.

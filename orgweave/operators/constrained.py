@@ -13,12 +13,13 @@ from orgweave.runtime import checkpoint, checkpoint_as_table
 # Links of this strength are all settled before any weaker one is looked at.
 FIRM = 1_000
 
-# A contested component with more links and barriers than this is first contracted with joins.
+# A contested component with more links and barriers than this is first shrunk with joins.
 MAX_TASK_LINKS = 200_000
 
 # Barriers travel with the links as the greatest strength, so they win wherever both join the same nodes.
 _BARRIER = FIRM + 1
 _PAIR = ["id_1", "id_2"]
+_LABEL_SCHEMA = "node bigint, component bigint"
 
 
 def merge_within_barriers(links: DataFrame, barriers: DataFrame) -> DataFrame:
@@ -35,11 +36,12 @@ def merge_within_barriers(links: DataFrame, barriers: DataFrame) -> DataFrame:
     contested = crossed.select("group").distinct()
     undisputed = lookup(loose, contested.toDF("component"), ["component"], "left_anti")
 
-    disputed = lookup(relabel(links.withColumn("group", F.col("id_1")), "group", loose), contested, ["group"], "left_semi")
+    grouped = relabel(links.withColumn("group", F.col("id_1")), "group", loose)
+    disputed = lookup(grouped, contested, ["group"], "left_semi")
     work = checkpoint(_strongest(disputed.unionByName(crossed.drop("other_group"))))
     levels = []
     for step in count(1):
-        settled, large = solve_small_groups(work, ["group"], MAX_TASK_LINKS, _merge_in_task, "node bigint, component bigint")
+        settled, large = solve_small_groups(work, ["group"], MAX_TASK_LINKS, _merge_in_task, _LABEL_SCHEMA)
         if large is None:
             break
         merges = checkpoint(_safe_merges(large, step))
@@ -91,6 +93,7 @@ def _safe_merges(work: DataFrame, step: int) -> DataFrame:
         .selectExpr("node", "best.partner AS component", "struct(best.strength, node) AS claim")
     )
     barriers = both_ways.where(f"strength = {_BARRIER}").select("node", "partner")
-    rivals = lookup(lookup(barriers, requests, ["node"]), requests.toDF("partner", "component", "rival"), ["partner", "component"])
+    rival_requests = requests.toDF("partner", "component", "rival")
+    rivals = lookup(lookup(barriers, requests, ["node"]), rival_requests, ["partner", "component"])
     outranked = rivals.where("claim < rival").select("node").distinct()
     return requests.join(outranked, "node", "left_anti").drop("claim")

@@ -6,10 +6,6 @@ from pyspark.sql import functions as F
 from orgweave.model import FIELDS
 
 STATE = [*FIELDS, "is_closed"]
-CHANGE_SCHEMA = (
-    "id bigint, edit_id bigint, edited_at timestamp, "
-    "new_entity string, new_address string, new_city string, new_zipcode string, new_is_closed boolean"
-)
 
 
 def open_rows(master: DataFrame) -> DataFrame:

@@ -66,14 +66,8 @@ def look_back(
     and order; rows may have been filtered out since.
     """
     latest = latest or {}
-    summaries = (
-        sliced.where(f"{_SLICE} >= 0")
-        .groupBy(*keys, _SLICE)
-        .agg(
-            F.count("*").alias("_rows"),
-            *[F.max_by(value, F.when(value.isNotNull(), F.col(_POSITION))).alias(name) for name, value in latest.items()],
-        )
-    )
+    lasts = [F.max_by(value, F.when(value.isNotNull(), F.col(_POSITION))).alias(name) for name, value in latest.items()]
+    summaries = sliced.where(f"{_SLICE} >= 0").groupBy(*keys, _SLICE).agg(F.count("*").alias("_rows"), *lasts)
     earlier_slices = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carried = summaries.select(
         *keys,
@@ -98,7 +92,8 @@ def look_back(
 def _sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
     """Range boundaries come from a sample, so the slices are stored to make every reader see the same."""
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return checkpoint(in_order.withColumns({_SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}))
+    places = {_SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
+    return checkpoint(in_order.withColumns(places))
 
 
 def _numbered_slices(rows: DataFrame, order: Order, name: str, weight: Column) -> tuple[DataFrame, int]:
@@ -109,11 +104,11 @@ def _numbered_slices(rows: DataFrame, order: Order, name: str, weight: Column) -
     sliced = _sorted_slices(rows, order)
     measures = F.min(_POSITION).alias("start"), F.count("*").alias("size"), F.sum(weight).alias("weight")
     slices = sorted(sliced.groupBy(_SLICE).agg(*measures).collect())
-    first_numbers = accumulate((part.size for part in slices), initial=1)
+    firsts = accumulate((part.size for part in slices), initial=1)
     weights_before = list(accumulate((part.weight for part in slices), initial=0))
     offsets = small_frame(
         rows.sparkSession,
-        [(part[_SLICE], first - part.start, before) for part, first, before in zip(slices, first_numbers, weights_before)],
+        [(part[_SLICE], first - part.start, before) for part, first, before in zip(slices, firsts, weights_before)],
         f"{_SLICE} int, _shift bigint, _weight_before bigint",
     )
     numbered = sliced.join(F.broadcast(offsets), _SLICE).withColumn(name, F.expr(f"{_POSITION} + _shift"))

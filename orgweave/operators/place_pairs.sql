@@ -1,5 +1,5 @@
 -- place_pairs: every two comparable master rows of a place, with the score of their names.
-filled AS (SELECT * FROM master_records WHERE '' NOT IN (entity, address, city, zipcode)),
+-- include: operators/filled_rows.sql
 compared AS (
     SELECT l.id AS id_1, r.id AS id_2, least(l.entity, r.entity) AS a, greatest(l.entity, r.entity) AS b,
         l.count_occurrences + r.count_occurrences AS occurrences

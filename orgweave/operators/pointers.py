@@ -33,7 +33,7 @@ def _walk(pointers: DataFrame) -> tuple[DataFrame, int]:
     """Double every walk until it has ``ended`` or has seen its ``lowest`` node; also count the endless."""
     walks = pointers.selectExpr("*", "struct(target AS node, hops) AS lowest", "false AS ended")
     for step in count(1):
-        onward = walks.select(F.col("node").alias("target"), F.struct("target", "hops", "lowest", "ended").alias("next"))
+        onward = walks.selectExpr("node AS target", "struct(target, hops, lowest, ended) AS next")
         extended = lookup(walks.where("NOT ended"), onward, ["target"], "left").selectExpr(
             "node",
             "coalesce(next.target, target) AS target",

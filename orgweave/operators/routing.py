@@ -4,14 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orgweave.functions.rules import RuleSet
-from orgweave.model import FIELDS, MATCH_THRESHOLD, PLACE, RECORD, RECORD_SCHEMA
+from orgweave.model import FIELDS, MATCH_THRESHOLD, PLACE, RECORD
 from orgweave.operators.cleaning import clean_trimmed, complete, is_complete
 from orgweave.operators.fuzzy_join import best_match
 from orgweave.operators.ordering import number_rows
 from orgweave.operators.skew import lookup, narrow_to
 
-ARRIVAL_SCHEMA = f"record_id bigint, {RECORD_SCHEMA}"
-ROUTED_SCHEMA = f"{ARRIVAL_SCHEMA}, master_id bigint, score int, decision string"
 DECISION = ["record_id", "decision", "master_id", "score"]
 
 

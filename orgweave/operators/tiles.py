@@ -23,8 +23,11 @@ from orgweave.runtime import checkpoint, task_count
 # The most items, on average, on one side of a tile.
 TILE_SIDE = 1_000
 
-# Takes a tile's texts and its split; returns (left position, right position, score) for the pairs it keeps.
-Scan = Callable[[list[str], int], Iterable[tuple[int, int, int]]]
+# The same where every pair is measured in full, which takes far longer.
+UNSCREENED_TILE_SIDE = 200
+
+# Takes a tile's values and its split; returns (left position, right position, score) for the pairs it keeps.
+Scan = Callable[[list, int], Iterable[tuple[int, int, int]]]
 
 _CHUNKS = ["left_chunk", "right_chunk"]
 _HAS_BOTH_SIDES = "split > 0 AND split < size(items)"
@@ -35,29 +38,31 @@ def whole_tiles(items: DataFrame, block: Sequence[str]) -> DataFrame:
     return _gather(_sided(items, block), block).where("split > 1")
 
 
-def tiles_within(items: DataFrame, block: Sequence[str]) -> DataFrame:
+def tiles_within(items: DataFrame, block: Sequence[str], screened: bool = True) -> DataFrame:
     """Tiles in which every two different ``items`` of a block meet once."""
-    small, large = split_by_size(_sided(items, block), block, TILE_SIDE)
+    side = TILE_SIDE if screened else UNSCREENED_TILE_SIDE
+    small, large = split_by_size(_sided(items, block), block, side)
     if large is None:
         return whole_tiles(items, block)
-    placed = _with_chunks(large, GROUP_SIZE, GROUP_SIZE).selectExpr(
+    placed = _with_chunks(large, GROUP_SIZE, GROUP_SIZE, side).selectExpr(
         *block, "item", "own > other", "least(own, other)", "greatest(own, other)"
     )
     tiles = _gather_chunks(small, placed, block)
     return tiles.where(f"if(left_chunk = right_chunk, split > 1, {_HAS_BOTH_SIDES})").drop(*_CHUNKS)
 
 
-def tiles_between(left: DataFrame, right: DataFrame, block: Sequence[str]) -> DataFrame:
+def tiles_between(left: DataFrame, right: DataFrame, block: Sequence[str], screened: bool = True) -> DataFrame:
     """Tiles in which every ``left`` item meets every ``right`` item of its block once.
 
     Both sides have the same columns.
     """
+    side = TILE_SIDE if screened else UNSCREENED_TILE_SIDE
     sided = checkpoint(_sided(left, block).union(_sided(right.select(left.columns), block, is_right=True)))
-    small, large = split_by_size(sided, block, TILE_SIDE, right_size=F.count_if("is_right"))
+    small, large = split_by_size(sided, block, side, right_size=F.count_if("is_right"))
     if large is None:
         return _gather(small, block).where(_HAS_BOTH_SIDES)
     own_size = f"if(is_right, right_size, {GROUP_SIZE} - right_size)"
-    chunked = _with_chunks(large.where(f"{own_size} < {GROUP_SIZE}"), own_size, f"{GROUP_SIZE} - {own_size}")
+    chunked = _with_chunks(large.where(f"{own_size} < {GROUP_SIZE}"), own_size, f"{GROUP_SIZE} - {own_size}", side)
     placed = chunked.selectExpr(*block, "item", "is_right", "if(is_right, other, own)", "if(is_right, own, other)")
     return _gather_chunks(small, placed, block).where(_HAS_BOTH_SIDES).drop(*_CHUNKS)
 
@@ -69,8 +74,8 @@ def each_left_item(tiles: DataFrame) -> DataFrame:
     return lefts.selectExpr(*tiles.columns[:-2], "left", partners)
 
 
-def scan_tiles(tiles: DataFrame, scan: Scan) -> DataFrame:
-    """Run ``scan`` on the ``text`` of each tile's items.
+def scan_tiles(tiles: DataFrame, scan: Scan, field: str = "text") -> DataFrame:
+    """Run ``scan`` on one ``field`` of each tile's items.
 
     Returns the block's columns, the ``left`` and ``right`` item and the ``score`` of every pair kept.
     """
@@ -78,11 +83,11 @@ def scan_tiles(tiles: DataFrame, scan: Scan) -> DataFrame:
     schema = tiles.selectExpr(*block, "items[0] AS left", "items[0] AS right", "split AS score").schema
 
     def kept_pairs(batch: pa.RecordBatch) -> Iterator[tuple[int, int, int, int]]:
-        texts = batch["items"].values.field("text").to_pylist()
+        values = batch["items"].values.field(field).to_pylist()
         offsets = batch["items"].offsets.to_pylist()
         for tile, split in enumerate(batch["split"].to_pylist()):
             start = offsets[tile]
-            for left, right, score in scan(texts[start : offsets[tile + 1]], split):
+            for left, right, score in scan(values[start : offsets[tile + 1]], split):
                 yield tile, start + left, start + right, score
 
     def scan_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,15 +106,15 @@ def _sided(items: DataFrame, block: Sequence[str], is_right: bool = False) -> Da
     return items.selectExpr(*block, f"struct({members}) AS item", f"{is_right} AS is_right")
 
 
-def _with_chunks(rows: DataFrame, own_size: str, other_size: str) -> DataFrame:
+def _with_chunks(rows: DataFrame, own_size: str, other_size: str, side: int) -> DataFrame:
     """Each item with its ``own`` chunk, once for every ``other`` chunk that it has to meet.
 
     A large block may sit in few files, so it is dealt out before its items are copied.
     """
     return rows.repartition(task_count(rows.sparkSession), "item").selectExpr(
         "*",
-        f"pmod(xxhash64(item), ceil(({own_size}) / {TILE_SIDE})) AS own",
-        f"explode(sequence(0, ceil(({other_size}) / {TILE_SIDE}) - 1)) AS other",
+        f"pmod(xxhash64(item), ceil(({own_size}) / {side})) AS own",
+        f"explode(sequence(0, ceil(({other_size}) / {side}) - 1)) AS other",
     )
 
 

@@ -87,10 +87,10 @@ def _numbered(batches: dict[int, DataFrame]) -> DataFrame:
 
 
 @job
-def master_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def master_build(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Turn both sources into one de-duplicated master with ids and occurrence counts."""
     tables = Tables(spark, data_dir)
-    folder = work_folder(spark, "build")
+    folder = folder or work_folder(spark)
     paths = BuildPaths(f"{folder}/stage", f"{folder}/batches", f"{folder}/master")
     return build_master(spark, tables.source_files(), tables.rules(), paths)
 
@@ -102,22 +102,25 @@ def merge_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def stage_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_records(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Clean every source row into the stage, keeping name and address from before and after the rules."""
     tables = Tables(spark, data_dir)
-    return store_stage(tables.source_files().read(spark), tables.rules(), work_folder(spark, _stage_name(tables)))
+    name = _stage_name(tables)
+    path = f"{folder}/{name}" if folder else work_folder(spark, name)
+    return store_stage(tables.source_files().read(spark), tables.rules(), path)
 
 
 @job
-def export_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_batches(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Push the four batches to one folder, from the stored stage of these sources or else a new one."""
-    stages = finished_folders(spark, shared_folder(spark), _stage_name(Tables(spark, data_dir)))
-    if stages:
-        stage = read_records(spark, f"{shared_folder(spark)}/{stages[0]}", STAGE_SCHEMA, "parquet")
+    stages, name = folder or shared_folder(spark), _stage_name(Tables(spark, data_dir))
+    if stored := finished_folders(spark, stages, name):
+        stage = read_records(spark, f"{stages}/{stored[0]}", STAGE_SCHEMA, "parquet")
     else:
-        stage = stage_records(spark, data_dir)
-    return store_batches(stage, work_folder(spark, "batches"))
+        stage = stage_records(spark, data_dir, stages)
+    return store_batches(stage, f"{folder or work_folder(spark)}/batches")
 
 
 def _stage_name(tables: Tables) -> str:
+    """A stage is named after its inputs, so a stale one is never taken for the current one."""
     return "stage-" + tables.fingerprint(*SOURCE_TABLES, "rewrite_rules", "brand_rules")

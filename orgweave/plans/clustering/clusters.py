@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from orgweave.catalog import job
 from orgweave.model import FIELDS, FIELDS_SCHEMA, SOURCE
 from orgweave.operators.cleaning import filled
+from orgweave.operators.columns import size_class
 from orgweave.operators.components import relabel
 from orgweave.operators.constrained import FIRM, merge_within_barriers
 from orgweave.operators.record_links import cluster_rows, distinct_records, linked_components, scored_links, with_node
@@ -52,6 +53,33 @@ def with_cluster_figure(members: DataFrame, figure: Column) -> DataFrame:
     return lookup(members, figures, ["cluster_id"]).select(*members.columns, figures.columns[-1])
 
 
+def sized_clusters(master: DataFrame) -> DataFrame:
+    """The ``id`` of each comparable master row with its ``cluster_id`` and ``cluster_size``."""
+    members = checkpoint(cluster_rows(filled(master)).select("id", "cluster_id"))
+    return with_cluster_figure(members, F.count("*").alias("cluster_size"))
+
+
+def judge_clusters(members: DataFrame, reviews: DataFrame) -> DataFrame:
+    """How far any clustering agrees with the verdicts, by the ``size_class`` of a pair's larger cluster.
+
+    Chains that join different organisations show as a precision that falls with size.
+    """
+    outcomes = labelled_pairs(members, reviews, ["cluster_id", "cluster_size"]).selectExpr(
+        "is_match", "cluster_id_1 = cluster_id_2 AS is_joined", "greatest(cluster_size_1, cluster_size_2) AS size"
+    )
+    return (
+        outcomes.groupBy(size_class("size"))
+        .agg(
+            F.count("*").alias("judged_pairs"),
+            F.expr("count_if(is_joined AND is_match) AS rightly_joined"),
+            F.expr("count_if(is_joined AND NOT is_match) AS wrongly_joined"),
+            F.expr("count_if(is_match AND NOT is_joined) AS wrongly_apart"),
+        )
+        .withColumn("precision", F.expr("try_divide(rightly_joined, rightly_joined + wrongly_joined)"))
+        .withColumn("recall", F.expr("try_divide(rightly_joined, rightly_joined + wrongly_apart)"))
+    )
+
+
 def store_golden_records(master: DataFrame, folder: str) -> DataFrame:
     """Store each row's cluster under ``folder``/members, and one best record per cluster under ``folder``/golden.
 
@@ -94,21 +122,27 @@ def cluster_with_verdicts(master: DataFrame, reviews: DataFrame) -> DataFrame:
 @job
 def entity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the master rows that a chain of similar names or similar addresses connects."""
-    members = checkpoint(cluster_rows(filled(Tables(spark, data_dir).master())).select("id", "cluster_id"))
-    return with_cluster_figure(members, F.count("*").alias("cluster_size"))
+    return sized_clusters(Tables(spark, data_dir).master())
+
+
+@job
+def cluster_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the rule-based clusters against human verdicts, to see at which sizes they stop being reliable."""
+    tables = Tables(spark, data_dir)
+    return judge_clusters(sized_clusters(tables.master()), tables.read("pair_reviews"))
 
 
 @job
-def golden_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def golden_records(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Build one best record per organisation, and store it with the trace to its members."""
-    return store_golden_records(Tables(spark, data_dir).master(), work_folder(spark, "organisations"))
+    return store_golden_records(Tables(spark, data_dir).master(), folder or work_folder(spark))
 
 
 @job
-def extend_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def extend_clusters(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Add the other sources to the stored clusters of the first, and show which old clusters they join."""
     master = Tables(spark, data_dir).master()
-    store = ClusterStore(spark, work_folder(spark, "clusters"))
+    store = ClusterStore(spark, folder or work_folder(spark))
     store.create(master.where(f"{SOURCE} = 1"))
     before = store.rows.read().selectExpr("id", "cluster_id AS old_cluster_id")
     store.extend(master.where(f"{SOURCE} != 1"))

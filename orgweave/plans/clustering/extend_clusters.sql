@@ -1,4 +1,5 @@
 WITH RECURSIVE
+-- include: operators/filled_rows.sql
 -- include: operators/linked_clusters.sql
 reached_before AS (
     SELECT id, id AS other FROM filled WHERE file_name = 1

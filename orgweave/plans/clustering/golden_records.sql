@@ -1,6 +1,4 @@
 WITH RECURSIVE
+-- include: operators/filled_rows.sql
 -- include: operators/linked_clusters.sql
-SELECT cluster_id, first(entity ORDER BY length(entity) DESC, entity) AS entity,
-    first(address ORDER BY length(address) DESC, address) AS address,
-    city, zipcode, count(*) AS members, sum(count_occurrences)::BIGINT AS count_occurrences
-FROM clustered GROUP BY cluster_id, city, zipcode
+SELECT * FROM golden

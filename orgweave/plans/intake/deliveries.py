@@ -36,7 +36,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 def store_parsed(parsed: DataFrame, folder: str) -> DataFrame:
     """Store good lines under ``outcome=accepted``, and the others with their text under ``outcome=quarantined``."""
-    return _store_by_outcome(parsed.withColumn("line_text", F.expr("if(status = 'ok', NULL, line_text)")), "status", folder)
+    text_if_bad = F.expr("if(status = 'ok', NULL, line_text)")
+    return _store_by_outcome(parsed.withColumn("line_text", text_if_bad), "status", folder)
 
 
 def validate(records: DataFrame, zip_directory: DataFrame) -> DataFrame:
@@ -66,14 +67,15 @@ def _store_by_outcome(rows: DataFrame, finding: str, folder: str) -> DataFrame:
 
 
 @job
-def parse_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_deliveries(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Parse delivered CSV text under the declared schema and quarantine the malformed lines."""
     parsed = parse_lines(Tables(spark, data_dir).read("csv_lines"))
-    return store_parsed(parsed, work_folder(spark, "deliveries")).drop("line_text")
+    return store_parsed(parsed, f"{folder or work_folder(spark)}/lines").drop("line_text")
 
 
 @job
-def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_records(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Check every record for missing fields and against the postal directory, and quarantine the failures."""
     tables = Tables(spark, data_dir)
-    return store_validated(validate(tables.sources(), tables.read("zip_directory")), work_folder(spark, "validated"))
+    validated = validate(tables.sources(), tables.zip_directory())
+    return store_validated(validated, f"{folder or work_folder(spark)}/validated")

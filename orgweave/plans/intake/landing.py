@@ -55,18 +55,19 @@ def rewrite_by_source(master: DataFrame, path: str, file_format: str) -> DataFra
 
 
 @job
-def load_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_checksums(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Land both sources and prove with counts and checksums that nothing was lost or changed."""
-    return land(Tables(spark, data_dir).sources(spread=False), work_folder(spark, "landing"))
+    return land(Tables(spark, data_dir).sources(spread=False), folder or work_folder(spark))
 
 
 @job
-def write_and_append(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_and_append(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Take the master through append, overwrite and append in each file format, and read it back."""
     master = Tables(spark, data_dir).master()
+    folder = folder or work_folder(spark)
     copies = []
     for file_format in FORMATS:
-        path = work_folder(spark, f"master-{file_format}")
+        path = f"{folder}/{file_format}"
         write_records(master.where(f"{SOURCE} = 2"), path, file_format, "append")
         copies.append(rewrite_by_source(master, path, file_format).withColumn("file_format", F.lit(file_format)))
     return union_all(copies).select("file_format", *MASTER)

@@ -61,9 +61,9 @@ class Matcher:
         return cls(RandomForestRegressionModel.load(path))
 
     def save(self, path: str) -> None:
-        """Store the forest, if there is one, in the new folder ``path``."""
+        """Store the forest, if there is one, in place of any earlier one at ``path``."""
         if self.forest is not None:
-            self.forest.save(path)
+            self.forest.write().overwrite().save(path)
 
     def score(self, pairs: DataFrame) -> DataFrame:
         """Rows that have ``features``, with the ``probability`` that they are one organisation."""
@@ -118,12 +118,12 @@ def cluster_with_matcher(master: DataFrame, matcher: Matcher) -> DataFrame:
 
 
 @job
-def learn_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_match_model(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Learn from human verdicts whether two rows are one organisation; store the model and score held-out pairs."""
     tables = Tables(spark, data_dir)
     examples = describe_pairs(labelled_pairs(tables.master(), tables.read("pair_reviews")), "is_match")
     matcher = Matcher.train(examples.where(~is_held_out()))
-    matcher.save(work_folder(spark, "matcher"))
+    matcher.save(f"{folder or work_folder(spark)}/matcher")
     return matcher.score(examples.where(is_held_out())).drop("features")
 
 

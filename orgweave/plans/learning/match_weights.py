@@ -38,7 +38,10 @@ def count_patterns(master: DataFrame) -> dict[Pattern, int]:
     parts = filled(master).select("zipcode", *[take(field).alias(name) for name, (take, field) in PARTS.items()])
     patterns = list(product((True, False), repeat=len(PARTS)))
     groupings = [["zipcode", *(name for name, agrees in zip(PARTS, pattern) if agrees)] for pattern in patterns]
-    sizes = parts.groupingSets(groupings, "zipcode", *PARTS).agg(F.grouping_id().alias("at"), F.count("*").alias("size"))
+    # In this order, the position of a pattern is also the id of its grouping.
+    sizes = parts.groupingSets(groupings, "zipcode", *PARTS).agg(
+        F.grouping_id().alias("at"), F.count("*").alias("size")
+    )
     at_least = dict(sizes.groupBy("at").agg(F.sum(pair_count("size"))).collect())
 
     exactly = {}
@@ -73,4 +76,5 @@ def unsupervised_match_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how likely two rows of one zip are duplicates, from which parts of name and address agree."""
     counts = count_patterns(Tables(spark, data_dir).read_spread("master_records"))
     rows = [(*pattern, counts[pattern], chance) for pattern, chance in zip(counts, fit_probabilities(counts))]
-    return small_frame(spark, rows, f"{', '.join(f'{name} boolean' for name in PARTS)}, pairs bigint, probability double")
+    flags = ", ".join(f"{name} boolean" for name in PARTS)
+    return small_frame(spark, rows, f"{flags}, pairs bigint, probability double")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orgweave.catalog import job
 from orgweave.functions.rules import RuleSet
 from orgweave.model import RECORD
-from orgweave.operators.routing import ARRIVAL_SCHEMA, DECISION, ROUTED_SCHEMA, clean_arrivals, counted_up, route
+from orgweave.operators.routing import DECISION, clean_arrivals, counted_up, route
 from orgweave.runtime import checkpoint, work_folder
 from orgweave.sources.files import write_sets
 from orgweave.sources.master_store import MasterStore
@@ -24,33 +24,33 @@ def load(store: MasterStore, feed: DataFrame, rules: RuleSet) -> None:
     A known or similar record is one more occurrence of its master row, and equal new records become
     one new row. Incomplete records go to the store's ``quarantine`` journal.
     """
-    done = store.version()
-    loaded = store.journal("loaded", ROUTED_SCHEMA)
-    unseen = checkpoint(clean_arrivals(feed, rules).join(loaded.read(done), "record_id", "left_anti"))
+    version = store.begin_step()
+    unseen = checkpoint(clean_arrivals(feed, rules).join(store.loaded.read(), "record_id", "left_anti"))
     if unseen.isEmpty():
         return
 
-    rows = store.rows.read(done)
-    routed = loaded.commit(route(unseen, rows.where("NOT is_closed")), done + 1)
-    store.journal("quarantine", ARRIVAL_SCHEMA).commit(routed.where("decision = 'incomplete'"), done + 1)
+    rows = store.rows.read()
+    routed = store.loaded.commit(route(unseen, rows.where("NOT is_closed")), version)
+    store.quarantine.commit(routed.where("decision = 'incomplete'"), version)
 
     arrivals = F.count("*").alias("arrivals")
     matched = routed.where("decision IN ('known', 'similar')").groupBy(F.col("master_id").alias("id")).agg(arrivals)
     unmatched = routed.where("decision = 'new'").groupBy(*RECORD).agg(arrivals)
-    store.rows.commit(counted_up(rows, matched, unmatched), done + 1)
+    store.rows.commit(counted_up(rows, matched, unmatched), version)
 
 
 @job
-def route_incoming(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_incoming(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Score each new record against the master and file it as known, similar, new or incomplete."""
     tables = Tables(spark, data_dir)
-    return sort_out(tables.feed(), tables.master(), tables.rules(), work_folder(spark, "routed")).select(DECISION)
+    path = f"{folder or work_folder(spark)}/routed"
+    return sort_out(tables.feed(), tables.master(), tables.rules(), path).select(DECISION)
 
 
 @job
-def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_load(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Merge the new records into a stored copy of the master, as further occurrences or as new rows."""
     tables = Tables(spark, data_dir)
-    store = MasterStore.copy_of(tables.master(), work_folder(spark, "master"))
+    store = MasterStore.copy_of(tables.master(), folder or work_folder(spark))
     load(store, tables.feed(), tables.rules())
     return store.read()

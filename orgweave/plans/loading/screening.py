@@ -35,7 +35,7 @@ def nearest_rows(records: DataFrame, master: DataFrame, count: int = CANDIDATES_
 
     edits = [f"if(left.{field} = right.{field}, 0, levenshtein(left.{field}, right.{field}))" for field in _CONTENT[1:]]
     measured = f"transform(partners, right -> struct({' + '.join(edits)} AS distance, right.id AS master_id))"
-    nearest_per_tile = each_left_item(tiles_between(probes, targets, _HOUSE)).selectExpr(
+    nearest_per_tile = each_left_item(tiles_between(probes, targets, _HOUSE, screened=False)).selectExpr(
         "zipcode", "left.entity", "left.address", f"inline(slice(sort_array({measured}), 1, {count}))"
     )
     nearest = top_per_group(nearest_per_tile, _CONTENT, ["distance", "master_id"], count, "candidate_no")
@@ -65,9 +65,9 @@ def top_master_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def approx_known_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_known_records(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Screen new records against a compact summary of the master, so that certainly new ones skip the lookup."""
     tables = Tables(spark, data_dir)
-    path = work_folder(spark, "master-summary")
+    path = f"{folder or work_folder(spark)}/summary"
     store_summary(tables.master(), path)
     return screen(clean_arrivals(tables.feed(), tables.rules()), path).select("record_id", "maybe_known")

@@ -1,5 +1,5 @@
 WITH RECURSIVE
-filled AS (SELECT * FROM master_records WHERE '' NOT IN (entity, address, city, zipcode)),
+-- include: operators/filled_rows.sql
 compared AS (
     SELECT l.id AS id_1, r.id AS id_2, l.entity AS a, r.entity AS b
     FROM filled l JOIN filled r USING (address, city, zipcode) WHERE l.file_name = 1 AND r.file_name = 2

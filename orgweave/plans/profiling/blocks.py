@@ -7,7 +7,7 @@ from orgweave.catalog import job
 from orgweave.functions.rules import RuleSet
 from orgweave.model import LOCAL_NAME, PLACE
 from orgweave.operators.cleaning import clean, complete
-from orgweave.operators.columns import pair_count, under_each_key
+from orgweave.operators.columns import pair_count, size_class, under_each_key
 from orgweave.sources.tables import Tables
 
 BLOCKINGS = {"place": PLACE, "name": LOCAL_NAME, "zip": ["zipcode"]}
@@ -22,7 +22,7 @@ def block_sizes(records: DataFrame, rules: RuleSet) -> DataFrame:
 
 def size_histogram(sizes: DataFrame) -> DataFrame:
     """Blocks, rows and implied comparisons per ``size_class``, the size cut down to a power of two."""
-    return sizes.groupBy("blocking", F.expr("shiftleft(1L, length(bin(size)) - 1) AS size_class")).agg(
+    return sizes.groupBy("blocking", size_class("size")).agg(
         F.count("*").alias("blocks"),
         F.sum("size").alias("row_count"),
         F.sum(pair_count("size")).alias("pairs"),

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orgweave.catalog import job
-from orgweave.functions.rules import RuleSet
 from orgweave.model import PLACE, SOURCE
 from orgweave.operators.cleaning import clean_places, clean_trimmed, complete
 from orgweave.operators.columns import total, union_all, with_every_label
@@ -50,9 +49,7 @@ class AreaSummaries:
             .withColumn(SOURCE, F.explode(F.array(SOURCE, F.lit(ALL_SOURCES))))
             .withColumn("zip_area", F.explode(F.array("zip_area", F.lit(ALL_AREAS))))
         )
-        distinct = [
-            F.expr(f"hll_sketch_estimate(hll_union_agg({name})) AS {name}") for name in ("entities", "places")
-        ]
+        distinct = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("entities", "places")]
         return (
             with_every_label(with_totals, [(ALL_SOURCES, ALL_AREAS)], f"{SOURCE} int, zip_area string")
             .groupBy(SOURCE, "zip_area")
@@ -78,10 +75,10 @@ def estimate_overlaps(places: Mapping[str, DataFrame]) -> DataFrame:
 
 
 @job
-def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_counts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Estimate distinct names and places per source and zip area, from summaries that later loads can extend."""
     tables = Tables(spark, data_dir)
-    summaries = AreaSummaries(spark, work_folder(spark, "area-summaries"))
+    summaries = AreaSummaries(spark, folder or work_folder(spark))
     summaries.add(clean_trimmed(tables.sources(), tables.rules()), load_no=1)
     return summaries.estimates()
 

@@ -40,9 +40,9 @@ def publish(master: DataFrame, zip_directory: DataFrame, table: str, path: str,
 
 
 @job
-def publish_master_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_master_by_state(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Add the state to each master row from its zip, and publish the master as the table ``master_by_state``."""
     tables = Tables(spark, data_dir)
     buckets = max(_MIN_BUCKETS, math.ceil(tables.size("master_records") / _BYTES_PER_BUCKET))
-    path = work_folder(spark, "master-by-state")
-    return publish(tables.master(), tables.read("zip_directory"), "master_by_state", path, buckets)
+    path = f"{folder or work_folder(spark)}/master_by_state"
+    return publish(tables.master(), tables.zip_directory(), "master_by_state", path, buckets)

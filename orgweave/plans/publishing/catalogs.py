@@ -58,4 +58,4 @@ def place_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def entity_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge what both sources know about each business name: its places, its states and its main address."""
     tables = Tables(spark, data_dir)
-    return catalog_entities(tables.master(), tables.read("zip_directory"))
+    return catalog_entities(tables.master(), tables.zip_directory())

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orgweave.catalog import job
-from orgweave.operators.edits import CHANGE_SCHEMA, STATE, apply_changes, latest_changes, open_rows, state_changes
+from orgweave.operators.edits import STATE, apply_changes, latest_changes, open_rows, state_changes
 from orgweave.operators.ordering import look_back, slice_groups
 from orgweave.operators.pointers import follow_pointers
 from orgweave.operators.skew import lookup
 from orgweave.runtime import checkpoint, work_folder
 from orgweave.sources.master_store import MasterStore
-from orgweave.sources.tables import SCHEMAS, Tables
+from orgweave.sources.tables import Tables
 
 
 def apply_edits(store: MasterStore, edits: DataFrame) -> None:
@@ -19,19 +19,19 @@ def apply_edits(store: MasterStore, edits: DataFrame) -> None:
     Earlier edits of the same rows are consulted again, so a late edit never undoes a newer one. Edits
     of unknown rows go to the store's ``unknown_edits`` journal.
     """
-    done = store.version()
-    rows = store.rows.read(done)
-    applied = store.journal("applied_edits", CHANGE_SCHEMA)
-    unknown = store.journal("unknown_edits", SCHEMAS["master_edits"])
-    seen = applied.read(done).select("edit_id").union(unknown.read(done).select("edit_id"))
+    version = store.begin_step()
+    rows, earlier = store.rows.read(), store.applied_edits.read()
+    seen = earlier.union(store.unknown_edits.read())
     known_ids = rows.selectExpr("id AS master_id", "true AS is_known")
     unseen = checkpoint(edits.distinct().join(seen, "edit_id", "left_anti").join(known_ids, "master_id", "left"))
+    if unseen.isEmpty():
+        return
 
-    unknown.commit(unseen.where("is_known IS NULL"), done + 1)
-    changes = applied.commit(state_changes(unseen.where("is_known")), done + 1)
-    earlier = lookup(applied.read(done), changes.select("id").distinct(), ["id"], "left_semi")
-    latest = changes.unionByName(earlier).groupBy("id").agg(*latest_changes())
-    store.rows.commit(apply_changes(rows.join(latest, "id")), done + 1)
+    store.unknown_edits.commit(unseen.where("is_known IS NULL"), version)
+    new = store.applied_edits.commit(unseen.where("is_known"), version)
+    related = lookup(earlier, new.select("master_id").distinct(), ["master_id"], "left_semi")
+    latest = state_changes(new.unionByName(related)).groupBy("id").agg(*latest_changes())
+    store.rows.commit(apply_changes(rows.join(latest, "id")), version)
 
 
 def list_versions(master: DataFrame, edits: DataFrame) -> DataFrame:
@@ -79,10 +79,10 @@ def follow_merges(master: DataFrame, edits: DataFrame) -> DataFrame:
 
 
 @job
-def apply_master_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_master_edits(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Merge the stewards' corrections, closures and reopenings into a stored copy of the master."""
     tables = Tables(spark, data_dir)
-    store = MasterStore.copy_of(tables.master(), work_folder(spark, "master"))
+    store = MasterStore.copy_of(tables.master(), folder or work_folder(spark))
     apply_edits(store, tables.read("master_edits"))
     return store.read().drop("old_id")
 

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from orgweave.catalog import job
 from orgweave.model import MATCH_THRESHOLD, PLACE
+from orgweave.operators.cleaning import filled
 from orgweave.operators.components import connected_components, relabel
 from orgweave.operators.fuzzy_join import ORDERED_IDS, similar_within
 from orgweave.operators.ordering import number_rows, top_per_group
 from orgweave.operators.paths import path_lengths
+from orgweave.operators.record_links import distinct_records, with_node
 from orgweave.operators.skew import lookup
 from orgweave.operators.tile_scans import every_pair
 from orgweave.operators.tiles import tiles_within
@@ -32,10 +34,18 @@ _DRAW_SCHEMA = "band int, lot binary, id_1 bigint, id_2 bigint, score int, pairs
 
 
 def queue_doubtful_pairs(master: DataFrame, reviews: DataFrame, scores: range = DOUBTFUL_SCORES) -> DataFrame:
-    """The unjudged pairs of a place that score near the threshold, numbered by the occurrences at stake."""
+    """The unjudged pairs of a place that score near the threshold, numbered by the occurrences at stake.
+
+    Equal records are beyond doubt, so each record is scored once and then stands for all its rows.
+    """
+    records = distinct_records(filled(master))
+    rows = with_node(filled(master), records).selectExpr("node", "struct(id, count_occurrences)")
     doubtful = (
-        similar_within(names_at_places(master, "count_occurrences"), PLACE, scores.start)
+        similar_within(records.selectExpr(*PLACE, "node AS id", "entity AS text"), PLACE, scores.start)
         .where(f"score < {scores.stop}")
+        .selectExpr("left.id AS left_node", "right.id AS right_node", "score")
+        .join(rows.toDF("left_node", "left"), "left_node")
+        .join(rows.toDF("right_node", "right"), "right_node")
         .selectExpr(*ORDERED_IDS, "score", "left.count_occurrences + right.count_occurrences AS occurrences")
         .join(latest_verdicts(reviews), ["id_1", "id_2"], "left_anti")
     )
@@ -49,7 +59,7 @@ def sample_pairs(master: DataFrame, per_band: int = PAIRS_PER_BAND) -> DataFrame
     Every pair has to be scored, but a task passes on only its own best lots and its counts.
     """
     draw = partial(_draw_lots, per_band=per_band, schema=arrow_schema(_DRAW_SCHEMA))
-    drawn = checkpoint(tiles_within(names_at_places(master), PLACE).mapInArrow(draw, _DRAW_SCHEMA))
+    drawn = checkpoint(tiles_within(names_at_places(master), PLACE, screened=False).mapInArrow(draw, _DRAW_SCHEMA))
     sizes = drawn.groupBy("band").agg(F.sum("pairs_seen").alias("band_pairs"))
     winners = top_per_group(drawn, ["band"], ["lot", "id_1", "id_2"], per_band, "lot_no")
     return winners.join(sizes, "band").select("id_1", "id_2", "score", "band", "band_pairs")
@@ -72,6 +82,24 @@ def find_conflicts(master: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
+def measure_agreement(reviews: DataFrame) -> DataFrame:
+    """Per person, the pairs judged, and how often most others who judged the same pair ``upheld`` the verdict."""
+    opinions = latest_verdicts(reviews, "reviewer").withColumn("vote", F.expr("if(is_match, 1, -1)"))
+    balances = opinions.groupBy("id_1", "id_2").agg(F.sum("vote").alias("balance"))
+    return (
+        opinions.join(balances, ["id_1", "id_2"])
+        .withColumn("support", F.expr("(balance - vote) * vote"))
+        .groupBy("reviewer")
+        .agg(
+            F.count("*").alias("pairs"),
+            F.expr("count_if(is_match) AS matches"),
+            F.expr("count_if(support > 0) AS upheld"),
+            F.expr("count_if(support < 0) AS outvoted"),
+        )
+        .withColumn("agreement", F.expr("try_divide(upheld, upheld + outvoted)"))
+    )
+
+
 def _draw_lots(batches: Iterator[pa.RecordBatch], per_band: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """One task's best lots per band. The first of each band carries the number of pairs seen."""
     seen = Counter()
@@ -106,3 +134,9 @@ def review_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find pairs that were judged different although a chain of confirmed matches joins them."""
     tables = Tables(spark, data_dir)
     return find_conflicts(tables.master(), tables.read("pair_reviews"))
+
+
+@job
+def verdict_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whose verdicts their colleagues tend to contradict, before those verdicts are used as labels."""
+    return measure_agreement(Tables(spark, data_dir).read("pair_reviews"))

@@ -16,7 +16,7 @@ from orgweave.sources.tables import Tables
 def count_rule_hits(records: DataFrame, rules: RuleSet) -> DataFrame:
     """Per rewrite rule, the rows and the distinct plain texts that it changes."""
     hits = union_all(
-        plain_spellings(records, field).select(F.explode(rules.rewrite_hits(field, "plain")).alias("rule_no"), "row_count")
+        plain_spellings(records, field).withColumn("rule_no", F.explode(rules.rewrite_hits(field, "plain")))
         for field in ("entity", "address")
     )
     labels = [(rule.rule_no, rule.applies_to) for rule in rules.rewrites]

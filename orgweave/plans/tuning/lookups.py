@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orgweave.catalog import job
 from orgweave.functions.rules import RuleSet
-from orgweave.functions.text import five_character_zip, null_if_missing, plain_text, without_legal_forms, words
+from orgweave.functions.text import five_character_zip, plain_text, without_legal_forms, words
 from orgweave.operators.cleaning import plain_spellings, raw_spellings
 from orgweave.operators.columns import compute_once
 from orgweave.operators.skew import lookup
@@ -53,7 +53,7 @@ def standard_cities(records: DataFrame, max_edits: int = MAX_CITY_EDITS) -> Data
     """Each city spelling of a zip, the zip's most used spelling, and which of the two should stand."""
     spellings = records.groupBy("zipcode", "city").agg(F.count("*").alias("row_count"))
     counts = (
-        compute_once(spellings, {field: plain_text(null_if_missing(field)) for field in ("zipcode", "city")})
+        compute_once(spellings, {field: plain_text(field) for field in ("zipcode", "city")})
         .where("zipcode != '' AND city != ''")
         .groupBy(five_character_zip("zipcode").alias("zipcode"), "city")
         .agg(F.sum("row_count").alias("row_count"))

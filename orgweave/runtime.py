@@ -21,6 +21,7 @@ def start_session(app_name: str = "orgweave", settings: dict[str, str] | None =
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.checkpoint.compress": "true",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.ui.enabled": "false",
     }
     return SparkSession.builder.appName(app_name).config(map=defaults | (settings or {})).getOrCreate()
@@ -67,7 +68,7 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def work_folder(spark: SparkSession, purpose: str) -> str:
+def work_folder(spark: SparkSession, purpose: str = "job") -> str:
     """The path of a new folder on shared storage."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 

@@ -23,14 +23,14 @@ class PathStatus(NamedTuple):
     modified_at: int
 
 
-def write_records(rows: DataFrame, path: str, file_format: str = "csv", mode: str = "overwrite") -> None:
+def write_records(rows: DataFrame, path: str, file_format: str = "csv", mode: str = "overwrite", **options) -> None:
     """Replace the folder ``path`` or append to it; either mode creates a missing folder.
 
-    Every CSV file gets a header, and CSV text is trimmed at both ends.
+    Every CSV file gets a header, and CSV text is trimmed at both ends unless Spark's ``options`` say otherwise.
     """
     _require("format", file_format, FORMATS)
     _require("mode", mode, MODES)
-    rows.write.options(header=True, **{_MARK_SUCCESS: True}).save(path, file_format, mode)
+    rows.write.options(header=True, **{_MARK_SUCCESS: True}).save(path, file_format, mode, **options)
 
 
 def read_records(spark: SparkSession, path: str, schema: str, file_format: str = "csv") -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orgweave.model import MASTER, MASTER_SCHEMA
+from orgweave.model import ARRIVAL_SCHEMA, EDIT_SCHEMA, MASTER, MASTER_SCHEMA, ROUTED_SCHEMA
 from orgweave.sources.versioned import VersionedTable
 
 _ROW_SCHEMA = f"{MASTER_SCHEMA}, old_id bigint, is_closed boolean"
@@ -15,15 +15,17 @@ class MasterStore:
     Besides the master's columns, a row has ``old_id``, its id if it came with the first copy, and
     ``is_closed``: a deleted row is only marked, because a later edit may reopen it.
 
-    A step writes its journal entries first and its rows last, all under one version number, and
-    reads journals only up to the rows' latest version. A step that stops halfway therefore never
-    happened, and the next one overwrites its traces. There must be one writer at a time.
+    A step writes its journal entries first and its rows last, all under one version number. A step
+    that stops halfway therefore never happened. There must be one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
         self.folder = folder
         self.rows = VersionedTable(spark, f"{folder}/rows", _ROW_SCHEMA, ["id"])
+        self.loaded = VersionedTable(spark, f"{folder}/loaded", ROUTED_SCHEMA)
+        self.quarantine = VersionedTable(spark, f"{folder}/quarantine", ARRIVAL_SCHEMA)
+        self.applied_edits = VersionedTable(spark, f"{folder}/applied_edits", EDIT_SCHEMA)
+        self.unknown_edits = VersionedTable(spark, f"{folder}/unknown_edits", EDIT_SCHEMA)
 
     @classmethod
     def copy_of(cls, master: DataFrame, folder: str) -> "MasterStore":
@@ -32,16 +34,15 @@ class MasterStore:
         store.rows.create(master.withColumns({"old_id": F.col("id"), "is_closed": F.lit(False)}))
         return store
 
-    def version(self) -> int:
-        """The number of steps that have been completed."""
-        version = self.rows.latest_version()
-        if version is None:
+    def begin_step(self) -> int:
+        """Void the journal entries of any step that did not finish, and return the version of the next one."""
+        done = self.rows.latest_version()
+        if done is None:
             raise FileNotFoundError(f"There is no master in {self.folder}; start one with MasterStore.copy_of.")
-        return version
-
-    def journal(self, name: str, schema: str) -> VersionedTable:
-        """An append-only table whose versions follow those of the rows."""
-        return VersionedTable(self._spark, f"{self.folder}/{name}", schema)
+        for journal in (self.loaded, self.quarantine, self.applied_edits, self.unknown_edits):
+            if journal.latest_version() == done + 1:
+                journal.commit(journal.read(done).limit(0), done + 1)
+        return done + 1
 
     def read(self) -> DataFrame:
         """The open rows, with ``old_id`` after ``id``."""

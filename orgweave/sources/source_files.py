@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from orgweave.model import FIELDS, SOURCE
-from orgweave.sources.files import stream_reader
+from orgweave.sources.files import finished_folders, stream_reader, write_records
 
 
 def source_columns(source: int) -> list[str]:
@@ -41,11 +41,12 @@ class SourceFiles:
 
     @classmethod
     def export(cls, sources: Sequence[DataFrame], folder: str) -> "SourceFiles":
-        """Add each source's rows, value for value, to its CSV folder under ``folder``."""
-        paths = [f"{folder}/source_{number}" for number in range(1, len(sources) + 1)]
-        for rows, path in zip(sources, paths):
-            rows.write.csv(path, "append", header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-        return cls(paths, multi_line=True)
+        """Write each source's rows, value for value, to ``folder``/source_<number>, unless they are there already."""
+        names = [f"source_{number}" for number in range(1, len(sources) + 1)]
+        for rows, name in zip(sources, names):
+            if name not in finished_folders(rows.sparkSession, folder, name):
+                write_records(rows, f"{folder}/{name}", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        return cls([f"{folder}/{name}" for name in names], multi_line=True)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The raw records of all sources."""

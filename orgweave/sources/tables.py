@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from orgweave.functions.rules import RuleSet
-from orgweave.model import FIELDS, MASTER_SCHEMA, SOURCES
+from orgweave.model import EDIT_SCHEMA, FIELDS, MASTER_SCHEMA, SOURCES
 from orgweave.runtime import work_folder
 from orgweave.sources.files import path_status, stream_reader
 from orgweave.sources.source_files import SourceFiles, source_schema, stack_sources
@@ -23,10 +23,7 @@ SCHEMAS = {
         "raw_name string, raw_address string, raw_city string, raw_zip string"
     ),
     "master_records": MASTER_SCHEMA,
-    "master_edits": (
-        "edit_id bigint, master_id bigint, edit_kind string, edited_at timestamp, "
-        "new_entity string, new_address string, new_city string, new_zipcode string, into_id bigint"
-    ),
+    "master_edits": EDIT_SCHEMA,
     "pair_reviews": (
         "review_id bigint, id_1 bigint, id_2 bigint, reviewer string, reviewed_at timestamp, is_match boolean"
     ),
@@ -38,6 +35,8 @@ SCHEMAS = {
 # With less Parquet than this per core, a table has too few row groups to keep every core busy.
 _SCAN_BYTES_PER_CORE = 32 << 20
 
+_MAX_BROADCAST_BYTES = 8 << 20
+
 
 @dataclass(frozen=True)
 class Tables:
@@ -71,9 +70,10 @@ class Tables:
         read = self.read_spread if spread else self.read
         return stack_sources([read(name) for name in SOURCE_TABLES])
 
-    def source_files(self) -> SourceFiles:
-        """The sources in their delivery format, for the jobs that start from CSV files."""
-        return SourceFiles.export(list(map(self.read_spread, SOURCE_TABLES)), work_folder(self.spark, "sources"))
+    def source_files(self, folder: str | None = None) -> SourceFiles:
+        """The sources as CSV files under ``folder``, for the jobs that start from that delivery format."""
+        sources = [self.read_spread(name) for name in SOURCE_TABLES]
+        return SourceFiles.export(sources, folder or work_folder(self.spark, "sources"))
 
     def feed(self) -> DataFrame:
         """The incoming records, their raw text under the common field names. A record may come twice."""
@@ -87,6 +87,11 @@ class Tables:
         """The master as earlier loads left it."""
         return self.read("master_records")
 
+    def zip_directory(self) -> DataFrame:
+        """The postal directory, marked for broadcast unless it is far larger than five-digit zips allow."""
+        directory = self.read("zip_directory")
+        return directory.hint("broadcast") if self.size("zip_directory") <= _MAX_BROADCAST_BYTES else directory
+
     def rules(self) -> RuleSet:
         """The configured rewrite and brand rules."""
         return RuleSet.from_tables(self.read("rewrite_rules"), self.read("brand_rules"))

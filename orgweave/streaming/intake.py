@@ -49,22 +49,22 @@ def track_first_seen(feed: DataFrame, rules: RuleSet, folder: str) -> LiveJob:
 
 
 @job
-def stream_stage_incoming(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_stage_incoming(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Clean new records as they arrive and append each exactly once to the stage."""
     tables = Tables(spark, data_dir)
-    return stage_feed(tables.feed_stream(), tables.rules(), work_folder(spark, "live-stage")).catch_up()
+    return stage_feed(tables.feed_stream(), tables.rules(), folder or work_folder(spark)).catch_up()
 
 
 @job
-def stream_csv_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_csv_folders(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Watch a drop folder per source and keep a running count of every distinct cleaned record."""
     tables = Tables(spark, data_dir)
-    records = tables.source_files().read_stream(spark)
-    return count_records(records, tables.rules(), work_folder(spark, "live-counts")).catch_up()
+    folder = folder or work_folder(spark)
+    return count_records(tables.source_files(f"{folder}/drop").read_stream(spark), tables.rules(), folder).catch_up()
 
 
 @job
-def stream_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_first_seen(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """De-duplicate the live feed by cleaned content, keeping the first record of each kind."""
     tables = Tables(spark, data_dir)
-    return track_first_seen(tables.feed_stream(), tables.rules(), work_folder(spark, "first-seen")).catch_up()
+    return track_first_seen(tables.feed_stream(), tables.rules(), folder or work_folder(spark)).catch_up()

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from orgweave.functions.rules import RuleSet
 from orgweave.model import RECORD
 from orgweave.operators.cleaning import clean_trimmed
-from orgweave.runtime import default_settings
+from orgweave.runtime import default_settings, task_count
 from orgweave.sources.versioned import VersionedTable
 
 # State has an entry for every id ever seen, so it belongs on disk and is saved as changes only.
@@ -18,6 +18,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 DAY_IN_MICROS = 24 * 60 * 60 * 1_000_000
@@ -36,7 +37,9 @@ class LiveJob:
     result: Callable[[], DataFrame]
 
     @classmethod
-    def for_each_batch(cls, stream: DataFrame, step: BatchStep, folder: str, result: Callable[[], DataFrame]) -> "LiveJob":
+    def for_each_batch(
+        cls, stream: DataFrame, step: BatchStep, folder: str, result: Callable[[], DataFrame]
+    ) -> "LiveJob":
         """Run ``step`` on every micro-batch. One that Spark replays after a stop gets the same version again."""
         writer = stream.writeStream.outputMode("update").foreachBatch(lambda batch, number: step(batch, number + 1))
         return cls(stream, writer, folder, result)
@@ -50,7 +53,8 @@ class LiveJob:
     def start(self, **trigger) -> StreamingQuery:
         """Start where the last run stopped, with a trigger such as ``processingTime="1 minute"``."""
         writer = self.writer.trigger(**trigger) if trigger else self.writer
-        with default_settings(self.stream.sparkSession, STATE_SETTINGS):
+        spark = self.stream.sparkSession
+        with default_settings(spark, STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(task_count(spark))}):
             return writer.start(checkpointLocation=f"{self.folder}/progress")
 
     def catch_up(self) -> DataFrame:

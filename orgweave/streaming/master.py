@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from orgweave.catalog import job
 from orgweave.functions.rules import RuleSet
-from orgweave.model import RECORD
+from orgweave.model import FIELDS_SCHEMA, RECORD, ROUTED_SCHEMA
 from orgweave.operators.cleaning import complete
 from orgweave.operators.columns import union_all
-from orgweave.operators.edits import STATE, apply_changes, latest_changes, open_rows, state_changes
-from orgweave.operators.routing import ARRIVAL_SCHEMA, DECISION, ROUTED_SCHEMA, counted_up, route
+from orgweave.operators.edits import apply_changes, latest_changes, open_rows, state_changes
+from orgweave.operators.routing import DECISION, counted_up, route
 from orgweave.operators.skew import narrow_to
-from orgweave.runtime import checkpoint, work_folder
+from orgweave.runtime import checkpoint, checkpoint_as_table, work_folder
 from orgweave.sources.master_store import MasterStore
 from orgweave.sources.tables import Tables
 from orgweave.sources.versioned import VersionedTable
@@ -44,12 +44,14 @@ def upsert_feed(feed: DataFrame, store: MasterStore, rules: RuleSet) -> LiveJob:
     The stream must be the store's only writer, because its micro-batches number the store's versions.
     """
     records = complete(clean_feed(feed, rules))
-    journal = store.journal("arrivals", ARRIVAL_SCHEMA)
+    arrivals = VersionedTable.like(records, f"{store.folder}/arrivals")
 
     def upsert(batch: DataFrame, version: int) -> None:
-        arrived = journal.commit(batch, version)
+        if store.rows.latest_version() > (arrivals.latest_version() or 0):
+            raise RuntimeError(f"The master in {store.folder} was changed by something other than this stream.")
+        arrived = arrivals.commit(batch, version)
         rows = store.rows.read(version - 1)
-        counted = checkpoint(
+        counted = checkpoint_as_table(
             arrived.unionByName(narrow_to(rows, arrived, RECORD), allowMissingColumns=True)
             .groupBy(*RECORD)
             .agg(F.min("id").alias("id"), F.count("record_id").alias("arrivals"))
@@ -72,27 +74,34 @@ def follow_edits(edits: DataFrame, master: DataFrame, folder: str) -> LiveJob:
         .groupBy("id")
         .agg(*latest_changes(), F.count("*").alias("edits"), F.max("edited_at").alias("last_edited_at"))
     )
-    states = apply_changes(latest.join(open_rows(master), "id"))
-    return LiveJob.upserting(states.select("id", *STATE, "edits", "last_edited_at"), ["id"], folder)
+    schema = f"id bigint, {FIELDS_SCHEMA}, is_closed boolean, edits bigint, last_edited_at timestamp"
+    states = VersionedTable(edits.sparkSession, f"{folder}/current", schema, ["id"])
+    changes = VersionedTable.like(latest, f"{folder}/changes")
+
+    def upsert(batch: DataFrame, version: int) -> None:
+        # Once stored, a batch has a known size, so a small one is joined without shuffling the master.
+        states.commit(apply_changes(open_rows(master).join(changes.commit(batch, version), "id")), version)
+
+    return LiveJob.for_each_batch(latest, upsert, folder, states.read)
 
 
 @job
-def stream_route_incoming(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_route_incoming(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Gate the live feed: push each record on, hold it for a human check, or quarantine it."""
     tables = Tables(spark, data_dir)
-    return gate_feed(tables.feed_stream(), tables.master(), tables.rules(), work_folder(spark, "gate")).catch_up()
+    return gate_feed(tables.feed_stream(), tables.master(), tables.rules(), folder or work_folder(spark)).catch_up()
 
 
 @job
-def stream_upsert_master(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_upsert_master(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep a stored master current from the live feed: count up the records it holds and insert the others."""
     tables = Tables(spark, data_dir)
-    store = MasterStore.copy_of(tables.master(), work_folder(spark, "live-master"))
+    store = MasterStore.copy_of(tables.master(), folder or work_folder(spark))
     return upsert_feed(tables.feed_stream(), store, tables.rules()).catch_up()
 
 
 @job
-def stream_master_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_master_edits(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Follow the stewards' edits as a change feed, late and out of order, and keep each edited row's state."""
     tables = Tables(spark, data_dir)
-    return follow_edits(tables.read_stream("master_edits"), tables.master(), work_folder(spark, "edits")).catch_up()
+    return follow_edits(tables.read_stream("master_edits"), tables.master(), folder or work_folder(spark)).catch_up()

@@ -67,14 +67,14 @@ def rank_weekly_names(feed: DataFrame, rules: RuleSet, folder: str, top: int = T
 
 
 @job
-def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quality_windows(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Monitor the feed hour by hour and per source: missing fields, unknown zips and late records."""
     tables = Tables(spark, data_dir)
-    return monitor_quality(tables.feed_stream(), tables.read("zip_directory"), work_folder(spark, "quality")).catch_up()
+    return monitor_quality(tables.feed_stream(), tables.zip_directory(), folder or work_folder(spark)).catch_up()
 
 
 @job
-def stream_frequent_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_frequent_names(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Watch for names that surge in the feed and have no brand rule yet: the top ten of each sliding week."""
     tables = Tables(spark, data_dir)
-    return rank_weekly_names(tables.feed_stream(), tables.rules(), work_folder(spark, "weekly-names")).catch_up()
+    return rank_weekly_names(tables.feed_stream(), tables.rules(), folder or work_folder(spark)).catch_up()

@@ -87,15 +87,15 @@ def _with_history(arrived: DataFrame, earlier: DataFrame, key: Sequence[str]) ->
 
 
 @job
-def stream_name_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_name_changes(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Flag each record whose name is unlike the previous one filed for its place."""
     tables = Tables(spark, data_dir)
-    return flag_name_changes(tables.feed_stream(), tables.rules(), work_folder(spark, "name-changes")).catch_up()
+    return flag_name_changes(tables.feed_stream(), tables.rules(), folder or work_folder(spark)).catch_up()
 
 
 @job
-def stream_source_confirmations(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_source_confirmations(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """For each record from source 1, tell whether source 2 reported the same within a day."""
     tables = Tables(spark, data_dir)
     reported, confirming = (tables.feed_stream().where(f"{SOURCE} = {source}") for source in SOURCES)
-    return confirm_records(reported, confirming, tables.rules(), work_folder(spark, "confirmations")).catch_up()
+    return confirm_records(reported, confirming, tables.rules(), folder or work_folder(spark)).catch_up()

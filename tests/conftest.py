@@ -35,6 +35,7 @@ def odd(spark, odd_dir) -> Tables:
 def low_limits(monkeypatch):
     """Make a handful of rows count as a large group, so that small inputs take the paths built for hot keys."""
     monkeypatch.setattr(tiles, "TILE_SIDE", 12)
+    monkeypatch.setattr(tiles, "UNSCREENED_TILE_SIDE", 12)
     monkeypatch.setattr(ordering, "MAX_WINDOW_ROWS", 3)
     monkeypatch.setattr(neighbours, "PAGE_ROWS", 7)
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 5)

@@ -33,19 +33,26 @@ _NAMES = [
 ]
 _SUFFIXES = ["", "", "", " INC", ", Inc.", " LLC", "  co ltd", " Corp LLC"]
 _HOT_PLACE = ("4400 Mail Blvd Ste 100", "Delmix", "50232")
-_STREETS = ["N. Main St", "North Main Street", "Main Str Suite9", "Hwy41A", "MilitaryHwy", "OakBlvd", "Oak Pl", "Oak Place"]
+_STREETS = [
+    *("N. Main St", "North Main Street", "Main Str Suite9"),
+    *("Hwy41A", "MilitaryHwy", "OakBlvd", "Oak Pl", "Oak Place"),
+]
 _TOWNS = [("Elmford", "777"), ("ELMFORD", "00777"), ("Elmfrod", "777"), ("St. Oda", "12345-6789"), ("Nowhere", "99999")]
 _JUNK = [
-    *(None, None, "", " ", "  ", "NAN", "nan", "NaN", " nan", "###", "777.0", "1 - 2", "a & b", "\ttab\x0bbed x "),
-    *("two\nlines", "crlf\r\nend\r", 'say "hi", ok', "back\\slash\\", '\\"', "#hash", "﻿bom", "北京 😀", "1 A "),
+    *(None, None, "", " ", "  ", "NAN", "nan", "NaN", " nan", "###", "777.0", "1 - 2", "a & b", "\ttab\x0bbed\u00a0x "),
+    *("two\nlines", "crlf\r\nend\r", 'say "hi", ok', "back\\slash\\", '\\"', "#hash", "\ufeffbom", "北京 😀", "1 A "),
+    *("\0nul\0", '"', '""', "end,\\", "line\u2028break\x85"),
 ]
 _LINES = [
     *("a,b,c,d", '"a, b",c,d,00042', 'a"b,c\\,d,e', '"say \\"hi\\" \\\\",b,c,d', '"\\x",b,c,d', '"",nan, ,NAN'),
-    *("a,b,c", "a,b,c,d,", "a;b;c;d", ",,,", '"open,b,c,d', '"a"x,b,c,d', '"a""b",c,d,e', 'a,b,c,d,"open', '"a\\",b,c,d'),
-    *("", "   ", "\t", " a , b ,😀,d\r", "name1,address1,city1,zip1", "﻿name2,address2,city2,zip2", '"' + "x" * 20_000),
+    *("a,b,c", "a,b,c,d,", "a;b;c;d", ",,,", '"open,b,c,d', '"a"x,b,c,d', '"a""b",c,d,e'),
+    *('a,b,c,d,"open', '"a\\",b,c,d'),
+    *("", "   ", "\t", " a , b ,😀,d\r"),
+    *("name1,address1,city1,zip1", "\ufeffname2,address2,city2,zip2", '"' + "x" * 20_000),
 ]
 _STORED_NAMES = [
-    *("JOES PIZZA", "JOES PIZZA RESTAURANT", "BLUE HERON CAFE", "CAFE BLUE HERON", "BLUE HERON CAFE  GRILL", "ZAP SUBS"),
+    *("JOES PIZZA", "JOES PIZZA RESTAURANT", "BLUE HERON CAFE", "CAFE BLUE HERON"),
+    *("BLUE HERON CAFE  GRILL", "ZAP SUBS"),
     *("TIDE", "DIET", "AB", "CAFÉ 😀 HERON", "CAFÉ ￮ HERON", "VERY LONG PASTED NOTE " * 11 + "VERY LONG PASTED NOTE"),
 ]
 _STORED_HOT_PLACE = ("4400 MAIL BOULEVARD SUITE 100", "DELMIX", "50232")

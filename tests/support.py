@@ -137,7 +137,9 @@ def assert_meets_specification(result: DataFrame, job_name: str, data_dir: str)
     assert_same_rows(actual, expected)
 
 
-def assert_maps(spark: SparkSession, expression: Callable[[str], Column], cases: Mapping, column: str = "value") -> None:
+def assert_maps(
+    spark: SparkSession, expression: Callable[[str], Column], cases: Mapping, column: str = "value"
+) -> None:
     """The expression turns each text among the keys of ``cases`` into its value."""
     texts = small_frame(spark, [(text,) for text in cases], f"{column} string")
     assert dict(as_tuples(texts.select(column, expression(column).alias("result")))) == cases

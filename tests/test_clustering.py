@@ -36,7 +36,8 @@ def are_linked(one: tuple, other: tuple) -> bool:
 def test_repeated_survivorship(spark, odd_dir, either_limits):
     survivors, expected = [], []
     for row_id, (entity, *place) in sorted(COMPARABLE.items(), key=lambda row: (-len(row[1][0]), row[0])):
-        similar = [(first, score(entity, name)) for first, name, at in survivors if at == place and score(entity, name) >= 70]
+        scored = [(survivor, score(entity, name)) for survivor, name, at in survivors if at == place]
+        similar = [pair for pair in scored if pair[1] >= 70]
         if not similar:
             survivors.append((row_id, entity, place))
         expected.append((row_id, *(similar[0] if similar else (row_id, 100))))

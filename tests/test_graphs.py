@@ -66,5 +66,6 @@ def test_absorbed_nodes_absorb_nothing(spark, either_limits):
     for earlier, later in pairs:
         if earlier not in absorbed_by:
             absorbed_by.setdefault(later, earlier)
-    links = small_frame(spark, pairs, "id_1 bigint, id_2 bigint").selectExpr("*", "0L AS group", "0 AS rank", "1 AS score")
+    edges = small_frame(spark, pairs, "id_1 bigint, id_2 bigint")
+    links = edges.selectExpr("*", "0L AS group", "0 AS rank", "1 AS score")
     assert_same_rows(absorbers(links).select("id_2", "id_1"), absorbed_by.items())

@@ -20,7 +20,7 @@ def plan_of(capsys):
 
 def test_cleaning_runs_each_rule_once_and_without_a_shuffle_or_python(odd, plan_of):
     plan = plan_of(complete(clean_trimmed(odd.sources(spread=False), odd.rules())))
-    assert plan.count("HIGHWAY UNIT") == 1
+    assert plan.count("SUITE $1") == 1
     assert "Exchange" not in plan and "Python" not in plan
 
 

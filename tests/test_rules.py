@@ -18,6 +18,7 @@ WORDS = "N S E W NE ST STE STR RD AV BLVD HWY HWYUS UNIT SUITE INC LLC CO LTD CO
 TRICKY_RULES = [
     [(r"\bA\b", "B RD"), (r"\b(?:B|N)\b", ""), (r"\bRD\b", "A"), (r"\b(A)\b", "$1$1")],
     [(r"\bA\b", "N-E"), (r"\bE\b", "IT'S"), (r"\bS\b", "SOUTH")],
+    [(r"\bN\b", "E"), (r"\bE\b", "XHWY"), ("HWY", " RD"), (r"\bRD\b", "ROAD")],
     [("ST?E", "X"), ("INC|LLC", "Y"), ("(?i)hwy", "Z"), ("(BL)?VD*", "Q"), ("[A-C]O{0}", "R"), ("(?!N)E", "")],
 ]
 
@@ -81,8 +82,9 @@ def test_names(spark):
 
 
 @pytest.mark.parametrize("field", ["address", "entity"])
-def test_configured_rules_on_random_text(spark, field):
+def test_configured_and_built_in_rules_on_random_text(spark, field):
     assert_like_one_by_one(spark, Tables(spark, sample_dir("sf0.001")).rules(), field)
+    assert_like_one_by_one(spark, us_rules(), field)
 
 
 @pytest.mark.parametrize("rewrites", TRICKY_RULES)
@@ -93,7 +95,8 @@ def test_tricky_rules_on_random_text(spark, rewrites):
 
 def test_a_later_pass_sees_the_brand_of_an_earlier_one(spark):
     rules = RuleSet(brands=[BrandRule(*rule) for rule in BRAND_RULES])
-    assert_maps(spark, lambda text: rules.brand_wins(text)["rule_no"], {"OLD YURT ORV": [2, 3], "ZAP ORV": [1], "X": []})
+    winners = {"OLD YURT ORV": [2, 3], "ZAP ORV": [1], "X": []}
+    assert_maps(spark, lambda text: rules.brand_wins(text)["rule_no"], winners)
 
 
 def test_without_rules_nothing_changes(spark):

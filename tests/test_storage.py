@@ -2,12 +2,13 @@
 
 import zlib
 from collections import defaultdict
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from orgweave.model import MASTER_SCHEMA
+from orgweave.model import MASTER_SCHEMA, RECORD_SCHEMA
 from orgweave.plans.building.records import set_aside_incomplete
 from orgweave.plans.intake.deliveries import parse_lines, store_parsed, store_validated, validate
 from orgweave.plans.intake.landing import ChecksumMismatch, checksums, load_checksums, verify
@@ -15,11 +16,20 @@ from orgweave.plans.publishing.by_state import publish
 from orgweave.runtime import CHECKPOINT_SETTING, checkpoint, shared_folder, small_frame
 from orgweave.sources import versioned
 from orgweave.sources.files import read_records, write_records
+from orgweave.sources.source_files import SourceFiles, source_schema
 from orgweave.sources.versioned import VersionedTable
 from tests.odd_tables import odd_tables
 from tests.support import assert_same_rows
 
 
+def test_source_files_hold_any_text_exactly(spark, tmp_path):
+    # Made-up text: every short string of the characters that CSV treats specially.
+    texts = ["".join(letters) for size in range(4) for letters in product('a ,"\\\n\r\t#\0\ufeff', repeat=size)]
+    rows = [(text, None, text, text) for text in [*texts, None]]
+    files = SourceFiles.export([small_frame(spark, rows, source_schema(1))], str(tmp_path))
+    assert_same_rows(files.read(spark), [(*(text or None for text in row), 1) for row in rows])
+
+
 def test_every_csv_file_has_a_header_and_append_creates_the_folder(spark, odd, tmp_path):
     for _ in range(2):
         write_records(odd.master().repartition(2), (tmp_path / "out").as_uri(), "csv", "append")
@@ -61,9 +71,9 @@ def test_checksums(spark, odd_dir):
 
 def test_a_changed_copy_is_reported_with_its_bucket(spark, odd):
     sources = odd.sources()
-    doubled = sources.union(small_frame(spark, [("A", "B", "C", "D", 2)], "a string, b string, c string, d string, e int"))
+    changed = sources.union(small_frame(spark, [("A", "B", "C", "D", 2)], RECORD_SCHEMA))
     with pytest.raises(ChecksumMismatch, match=rf"\[\(2, {zlib.crc32(b'A\x1fB\x1fC\x1fD') % 256}\)\]"):
-        verify(doubled, checksums(sources))
+        verify(changed, checksums(sources))
 
 
 def test_bad_lines_are_quarantined_with_their_text(spark, odd, tmp_path):
@@ -94,7 +104,8 @@ def test_the_published_table_is_pruned_bucketed_and_replaced(spark, odd, tmp_pat
     # The other states' files are damaged on purpose, so a read that touched them would fail.
     for file in tmp_path.glob("table/state_code=UNKNOWN/*.parquet"):
         file.write_bytes(b"made-up damage")
-    assert_same_rows(published.where("state_code = 'QB'").drop("state_code"), master.where("zipcode IN ('12345', '50232')"))
+    one_state = published.where("state_code = 'QB'").drop("state_code")
+    assert_same_rows(one_state, master.where("zipcode IN ('12345', '50232')"))
 
 
 def test_checkpoints_go_to_the_configured_folder(spark):

@@ -1,12 +1,13 @@
 """Loads and edits change a stored master atomically, and only once."""
 
 import pytest
-from pyspark.sql import functions as F
+from pyspark.errors import StreamingQueryException
 
 from orgweave.plans.loading.incremental import load, sort_out
 from orgweave.plans.stewardship.edits import apply_edits
 from orgweave.sources.master_store import MasterStore
 from orgweave.sources.versioned import VersionedTable
+from orgweave.streaming.master import upsert_feed
 from tests.support import Stopped, assert_meets_specification, assert_same_rows, run_sql, specification, stop_at
 
 
@@ -34,13 +35,27 @@ def test_a_load_that_stops_or_is_repeated_counts_once(spark, odd, odd_dir, store
     assert_same_rows(quarantined, ids_with_decision("incomplete", odd_dir))
 
 
+def test_a_stopped_load_is_not_taken_for_done_after_edits_in_between(odd, odd_dir, store):
+    with stop_at(VersionedTable, "commit", call=2), pytest.raises(Stopped):
+        load(store, odd.feed(), odd.rules())
+    apply_edits(store, odd.read("master_edits").where("edit_kind = 'reopen'"))
+    load(store, odd.feed(), odd.rules())
+    assert_meets_specification(store.read(), "incremental_load", odd_dir)
+
+
+def test_a_stream_refuses_a_master_that_something_else_has_changed(odd, store):
+    apply_edits(store, odd.read("master_edits"))
+    with pytest.raises(StreamingQueryException, match="something other than this stream"):
+        upsert_feed(odd.feed_stream(), store, odd.rules()).catch_up()
+
+
 def test_edits_may_come_late_and_twice(spark, odd, odd_dir, store):
     edits = odd.read("master_edits")
     for delivery in (edits.where("edit_id % 2 = 0"), edits, edits):
         apply_edits(store, delivery)
     assert_meets_specification(store.read().drop("old_id"), "apply_master_edits", odd_dir)
     set_aside = spark.read.parquet(f"{store.folder}/unknown_edits").select(edits.columns)
-    assert_same_rows(set_aside, edits.where(F.col("master_id") == 404).distinct())
+    assert_same_rows(set_aside, edits.where("master_id = 404").distinct())
 
 
 def test_a_store_must_be_started_before_use(spark, odd, tmp_path):

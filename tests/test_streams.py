@@ -1,48 +1,29 @@
 """Streams give their specified result however the input is cut up, and whenever they are stopped."""
 
+import shutil
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from orgweave.runtime import small_frame
-from orgweave.sources.master_store import MasterStore
-from orgweave.sources.source_files import SourceFiles
-from orgweave.sources.tables import SCHEMAS, SOURCE_TABLES, Tables
+from orgweave.catalog import all_jobs
+from orgweave.sources.tables import SCHEMAS, SOURCE_TABLES
 from orgweave.sources.versioned import VersionedTable
-from orgweave.streaming.intake import count_records, stage_feed, track_first_seen
-from orgweave.streaming.master import follow_edits, gate_feed, upsert_feed
-from orgweave.streaming.monitors import monitor_quality, rank_weekly_names
-from orgweave.streaming.sequences import confirm_records, flag_name_changes
+from orgweave.streaming.intake import stream_csv_folders
+from orgweave.streaming.master import DESTINATIONS, stream_route_incoming, stream_upsert_master
 from tests.odd_tables import odd_tables
-from tests.support import assert_meets_specification, stop_at, write_rows, write_tables
+from tests.support import assert_meets_specification, assert_same_rows, stop_at, write_rows, write_tables
 
 FEEDS = ("incoming_records", "master_edits")
+FEED_STREAMS = [name for name in all_jobs() if name.startswith("stream_") and name != "stream_csv_folders"]
+
 
-STREAMS = {
-    "stream_stage_incoming": lambda tables, out: stage_feed(tables.feed_stream(), tables.rules(), out),
-    "stream_first_seen": lambda tables, out: track_first_seen(tables.feed_stream(), tables.rules(), out),
-    "stream_route_incoming": lambda tables, out: gate_feed(tables.feed_stream(), tables.master(), tables.rules(), out),
-    "stream_upsert_master": lambda tables, out: upsert_feed(
-        tables.feed_stream(), MasterStore.copy_of(tables.master(), out), tables.rules()
-    ),
-    "stream_master_edits": lambda tables, out: follow_edits(tables.read_stream("master_edits"), tables.master(), out),
-    "stream_quality_windows": lambda tables, out: monitor_quality(
-        tables.feed_stream(), tables.read("zip_directory"), out
-    ),
-    "stream_frequent_names": lambda tables, out: rank_weekly_names(tables.feed_stream(), tables.rules(), out),
-    "stream_name_changes": lambda tables, out: flag_name_changes(tables.feed_stream(), tables.rules(), out),
-    "stream_source_confirmations": lambda tables, out: confirm_records(
-        tables.feed_stream().where("file_name = 1"), tables.feed_stream().where("file_name = 2"), tables.rules(), out
-    ),
-}
-
-
-def deliveries(spark, folder, parts: int):
+def deliveries(folder, parts: int):
     """The odd tables, with one more part of their shuffled feeds each time."""
     write_tables(folder, {name: rows for name, rows in odd_tables().items() if name not in FEEDS})
     for part in range(parts):
         for name in FEEDS:
             write_rows(folder / f"{name}.parquet" / f"{part}.parquet", odd_tables()[name][part::parts], SCHEMAS[name])
-        yield Tables(spark, str(folder))
+        yield str(folder)
 
 
 def forget_commit(folder, batch_no: int) -> None:
@@ -51,10 +32,10 @@ def forget_commit(folder, batch_no: int) -> None:
         (folder / "progress" / "commits" / marker).unlink()
 
 
-@pytest.mark.parametrize("name", STREAMS)
+@pytest.mark.parametrize("name", FEED_STREAMS)
 def test_late_rows_restarts_and_a_replayed_batch(spark, odd_dir, tmp_path, name):
-    for part, tables in enumerate(deliveries(spark, tmp_path / "in", parts=3)):
-        result = STREAMS[name](tables, f"{tmp_path}/out").catch_up()
+    for part, data_dir in enumerate(deliveries(tmp_path / "in", parts=3)):
+        result = all_jobs()[name](spark, data_dir, f"{tmp_path}/out")
         if part == 1:
             forget_commit(tmp_path / "out", part)
     assert_meets_specification(result, name, odd_dir)
@@ -62,19 +43,26 @@ def test_late_rows_restarts_and_a_replayed_batch(spark, odd_dir, tmp_path, name)
 
 def test_ids_stay_and_a_stop_inside_a_batch_counts_nothing_twice(spark, odd_dir, tmp_path):
     given = set()
-    for tables in deliveries(spark, tmp_path / "in", parts=2):
-        stream = STREAMS["stream_upsert_master"](tables, f"{tmp_path}/out")
+    for data_dir in deliveries(tmp_path / "in", parts=2):
         with stop_at(VersionedTable, "commit", call=2), pytest.raises(StreamingQueryException):
-            stream.catch_up()
-        earlier, given = given, set(stream.catch_up().drop("count_occurrences").collect())
+            stream_upsert_master(spark, data_dir, f"{tmp_path}/out")
+        result = stream_upsert_master(spark, data_dir, f"{tmp_path}/out")
+        earlier, given = given, set(result.drop("count_occurrences").collect())
         assert earlier < given
-    assert_meets_specification(stream.result(), "stream_upsert_master", odd_dir)
+    assert_meets_specification(result, "stream_upsert_master", odd_dir)
+
+
+def test_the_gate_files_each_decision_in_its_table(spark, odd_dir, tmp_path):
+    decided = stream_route_incoming(spark, odd_dir, str(tmp_path))
+    for name, decisions in DESTINATIONS.items():
+        stored = spark.read.parquet(f"{tmp_path}/{name}").select(decided.columns)
+        assert_same_rows(stored, decided.where(decided.decision.isin(*decisions)))
 
 
-def test_drop_folders_are_counted_once_across_restarts(spark, odd, odd_dir, tmp_path):
-    for part in range(2):
-        landed = [small_frame(spark, odd_tables()[name][part::2], SCHEMAS[name]) for name in SOURCE_TABLES]
-        records = SourceFiles.export(landed, f"{tmp_path}/in").read_stream(spark)
-        result = count_records(records, odd.rules(), f"{tmp_path}/out").catch_up()
-        forget_commit(tmp_path / "out", part)
-    assert_meets_specification(result, "stream_csv_folders", odd_dir)
+def test_files_dropped_between_runs_are_counted_once(spark, odd_dir, tmp_path):
+    stream_csv_folders(spark, odd_dir, f"{tmp_path}/out")
+    forget_commit(tmp_path / "out", 0)
+    for file in list(tmp_path.glob("out/drop/*/*.csv")):
+        shutil.copy(file, file.with_name(f"again-{file.name}"))
+    twice = write_tables(tmp_path / "twice", odd_tables() | {name: odd_tables()[name] * 2 for name in SOURCE_TABLES})
+    assert_meets_specification(stream_csv_folders(spark, odd_dir, f"{tmp_path}/out"), "stream_csv_folders", twice)

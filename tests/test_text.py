@@ -17,7 +17,7 @@ def test_plain_text_deletes_without_leaving_a_blank(spark):
         "Wal-Mart": "WALMART",
         "a & b": "A  B",
         " two \t\r\n blanks  ": "TWO BLANKS",
-        "no break": "NOBREAK",
+        "no\u00a0break": "NOBREAK",
         "café": "CAF",
         "straße ﬁve": "STRASSE FIVE",
         "###": "",
