@@ -1,8 +1,7 @@
 """What a task does with the non-empty texts of one tile (see `orgweave.operators.tiles`).
 
-Scoring a pair exactly is costly, so a tile is first screened with two upper bounds on the number of
-characters that can match: the characters that both texts contain, and their longest common
-subsequence. Neither rules out a pair that would have qualified.
+Scoring a pair exactly is costly. No more characters can match than the longest common subsequence of
+the two texts has, so a tile is first screened with that bound, which loses no pair that would qualify.
 """
 
 from collections.abc import Iterator
@@ -11,16 +10,13 @@ from itertools import combinations, product
 import numpy as np
 
 from orgweave.functions.similarity import ratcliff, unordered_ratcliff
+from orgweave.operators.packed_texts import PackedTexts
 
 ScoredPairs = Iterator[tuple[int, int, int]]
 
-# Up to this many pairs, setting up the bounds costs more than scoring them all.
+# Up to this many pairs, setting up the bound costs more than scoring them all.
 _FEW_PAIRS = 64
 
-# Characters are folded into this many classes, which can only raise a bound.
-_CLASSES = 64
-_WORD_BITS = 64
-
 
 def every_pair(texts: list[str], split: int) -> ScoredPairs:
     """Each pair with its score, the smaller text first, for callers that reduce them on the spot."""
@@ -28,7 +24,7 @@ def every_pair(texts: list[str], split: int) -> ScoredPairs:
 
 
 def plausible_pairs(texts: list[str], split: int, min_score: int) -> ScoredPairs:
-    """The pairs that the bounds cannot keep below ``min_score``, unscored."""
+    """The pairs that the bound cannot keep below ``min_score``, unscored."""
     return ((left, right, 0) for left, right in _screen(texts, split, min_score))
 
 
@@ -75,26 +71,37 @@ def fullest_first(text: str) -> tuple[int, str]:
 
 def best_partners(texts: list[str], split: int) -> ScoredPairs:
     """For each left text, the right text that scores highest against it, however low (ties: the first)."""
-    best = [(-1, 0)] * split
-    if split * (len(texts) - split) <= _FEW_PAIRS:
-        hopefuls = ((left, right, 100) for left, right in _meetings(texts, split))
+    lefts, rights = texts[:split], texts[split:]
+    if len(lefts) * len(rights) <= _FEW_PAIRS:
+        all_ceilings = np.full((len(lefts), len(rights)), 100)
     else:
-        ceilings = _Ceilings(texts)
-        rough = ceilings.by_characters(split)
-        guesses = (split + rough.argmax(axis=1)).tolist()
-        floors = np.array([ratcliff(text, texts[guess]) for text, guess in zip(texts, guesses)])
-        lefts, rights = np.nonzero(rough >= floors[:, None])
-        fine = ceilings.by_subsequence(lefts, split + rights)
-        kept = np.stack([lefts, split + rights, fine.astype(int)])[:, fine >= floors[lefts]]
-        hopefuls = zip(*kept[:, np.argsort(-kept[2])].tolist())
-    for left, right, ceiling in hopefuls:
-        if (ceiling, -right) > best[left]:
-            best[left] = max(best[left], (ratcliff(texts[left], texts[right]), -right))
-    return ((left, -negated_right, score) for left, (score, negated_right) in enumerate(best))
-
-
-def _meetings(texts: list[str], split: int) -> Iterator[tuple[int, int]]:
-    size = len(texts)
+        all_ceilings = _ceilings(lefts, rights)
+    for left, ceilings in enumerate(all_ceilings):
+        # Once the highest ceiling has been replaced by its true score and is still the highest, it has won.
+        scored = set()
+        while (best := ceilings.argmax()) not in scored:
+            ceilings[best] = ratcliff(lefts[left], rights[best])
+            scored.add(best)
+        yield left, split + best, ceilings[best]
+
+
+def nearest_partners(records: list[list[str]], split: int, count: int) -> ScoredPairs:
+    """For each left record, at least the ``count`` right ones with the fewest edits in all fields, unscored.
+
+    Ties go to the first.
+    """
+    if len(records) - split <= count or split * (len(records) - split) <= _FEW_PAIRS:
+        return ((left, right, 0) for left, right in _meetings(records, split))
+    distances = 0
+    for texts in zip(*records):
+        distinct = {text: at for at, text in enumerate(set(texts[:split]))}
+        distances += PackedTexts(texts[split:]).edit_distances(distinct)[[distinct[text] for text in texts[:split]]]
+    nearest = np.argsort(distances, axis=1, kind="stable")[:, :count].tolist()
+    return ((left, split + right, 0) for left, rights in enumerate(nearest) for right in rights)
+
+
+def _meetings(items: list, split: int) -> Iterator[tuple[int, int]]:
+    size = len(items)
     return combinations(range(size), 2) if split == size else product(range(split), range(split, size))
 
 
@@ -103,62 +110,15 @@ def _screen(texts: list[str], split: int, min_score: int) -> Iterator[tuple[int,
     first_right = split % len(texts)
     if split * (len(texts) - first_right) <= _FEW_PAIRS:
         return _meetings(texts, split)
-    ceilings = _Ceilings(texts)
-    pairs = np.argwhere(ceilings.by_characters(split) >= min_score).T + [[0], [first_right]]
-    pairs = pairs[:, pairs[0] < pairs[1]]
-    return zip(*pairs[:, ceilings.by_subsequence(*pairs) >= min_score].tolist())
-
-
-class _Ceilings:
-    """Upper bounds on the scores between the texts of a tile, for many pairs at once."""
-
-    def __init__(self, texts: list[str]):
-        self._lengths = np.array([len(text) for text in texts])
-        self._owners = np.repeat(np.arange(len(texts)), self._lengths)
-        self._classes = np.frombuffer("".join(texts).encode("utf-32-le"), dtype="<i4") % _CLASSES
-
-    def by_characters(self, split: int) -> np.ndarray:
-        """For each left and right text, the score if all the characters that both contain were matched.
-
-        With one column for "has a k-th character of this class", counting those is a matrix product.
-        """
-        size = len(self._lengths)
-        counts = np.bincount(self._owners * _CLASSES + self._classes, minlength=size * _CLASSES).reshape(size, -1)
-        second_most = np.sort(counts, axis=0)[-2]
-        column_class, column_rank = np.nonzero(second_most[:, None] > np.arange(second_most.max()))
-        has = (counts[:, column_class] > column_rank).astype(np.float32)
-        lengths = self._lengths.astype(np.float32)
-        return _ceiling(has[:split] @ has[split % size :].T, np.add.outer(lengths[:split], lengths[split % size :]))
-
-    def by_subsequence(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
-        """For each pair of positions, the score if their longest common subsequence were matched.
-
-        This is the bit-vector algorithm of Crochemore, Iliopoulos, Pinzon and Reid (2001), with the
-        longest right texts first, so that the pairs still running are a prefix. A pair with a text
-        that does not fit a machine word gets 100.
-        """
-        lengths = self._lengths
-        places = np.arange(len(self._owners)) - (np.cumsum(lengths) - lengths)[self._owners]
-        owners, classes, places = (values[places < _WORD_BITS] for values in (self._owners, self._classes, places))
-        where_class = np.zeros(len(lengths) * _CLASSES, dtype=np.uint64)
-        np.add.at(where_class, owners * _CLASSES + classes, np.uint64(1) << places.astype(np.uint64))
-        class_at = np.zeros((_WORD_BITS, len(lengths)), dtype=np.intp)
-        class_at[places, owners] = classes
-
-        short = np.flatnonzero(np.maximum(lengths[lefts], lengths[rights]) <= _WORD_BITS)
-        short = short[np.argsort(-lengths[rights[short]].astype(np.int8), kind="stable")]
-        left_row, right = lefts[short] * _CLASSES, rights[short]
-        unmatched = np.full(len(short), np.iinfo(np.uint64).max)
-        for place, running in enumerate(len(short) - np.cumsum(np.bincount(lengths[right]))[:-1]):
-            state = unmatched[:running]
-            hits = state & where_class[left_row[:running] + class_at[place][right[:running]]]
-            unmatched[:running] = (state + hits) | (state - hits)
-
-        ceilings = np.full(len(lefts), 100.0)
-        ceilings[short] = _ceiling(np.bitwise_count(~unmatched), lengths[lefts[short]] + lengths[right])
-        return ceilings
-
-
-def _ceiling(matched: np.ndarray, total_length: np.ndarray) -> np.ndarray:
-    """A score may have been raised by a half to make it whole, so a little more than that is added."""
-    return matched / total_length * 200 + 0.51
+    pairs = np.argwhere(_ceilings(texts[:split], texts[first_right:]) >= min_score) + [0, first_right]
+    return ((left, right) for left, right in pairs.tolist() if left < right)
+
+
+def _ceilings(lefts: list[str], rights: list[str]) -> np.ndarray:
+    """The score of each left and right text if their longest common subsequence were matched.
+
+    A little more than a half is added before the cut, because a score may have been raised by that much.
+    """
+    lengths = [np.array([len(text) for text in texts], dtype=np.float32) for texts in (lefts, rights)]
+    common = PackedTexts(rights).common_subsequences(lefts).astype(np.float32)
+    return (200 * common / np.add.outer(*lengths) + 0.51).astype(np.int8)

@@ -51,29 +51,22 @@ def tiles_within(items: DataFrame, block: Sequence[str], screened: bool = True)
     return tiles.where(f"if(left_chunk = right_chunk, split > 1, {_HAS_BOTH_SIDES})").drop(*_CHUNKS)
 
 
-def tiles_between(left: DataFrame, right: DataFrame, block: Sequence[str], screened: bool = True) -> DataFrame:
+def tiles_between(left: DataFrame, right: DataFrame, block: Sequence[str]) -> DataFrame:
     """Tiles in which every ``left`` item meets every ``right`` item of its block once.
 
     Both sides have the same columns.
     """
-    side = TILE_SIDE if screened else UNSCREENED_TILE_SIDE
     sided = checkpoint(_sided(left, block).union(_sided(right.select(left.columns), block, is_right=True)))
-    small, large = split_by_size(sided, block, side, right_size=F.count_if("is_right"))
+    small, large = split_by_size(sided, block, TILE_SIDE, right_size=F.count_if("is_right"))
     if large is None:
         return _gather(small, block).where(_HAS_BOTH_SIDES)
     own_size = f"if(is_right, right_size, {GROUP_SIZE} - right_size)"
-    chunked = _with_chunks(large.where(f"{own_size} < {GROUP_SIZE}"), own_size, f"{GROUP_SIZE} - {own_size}", side)
+    two_sided = large.where(f"{own_size} < {GROUP_SIZE}")
+    chunked = _with_chunks(two_sided, own_size, f"{GROUP_SIZE} - {own_size}", TILE_SIDE)
     placed = chunked.selectExpr(*block, "item", "is_right", "if(is_right, other, own)", "if(is_right, own, other)")
     return _gather_chunks(small, placed, block).where(_HAS_BOTH_SIDES).drop(*_CHUNKS)
 
 
-def each_left_item(tiles: DataFrame) -> DataFrame:
-    """One row per ``left`` item, with the ``partners`` that it meets in its tile, for array functions to sift."""
-    lefts = tiles.selectExpr("*", "posexplode(slice(items, 1, split)) AS (at, left)")
-    partners = "slice(items, if(split = size(items), at + 2, split + 1), size(items)) AS partners"
-    return lefts.selectExpr(*tiles.columns[:-2], "left", partners)
-
-
 def scan_tiles(tiles: DataFrame, scan: Scan, field: str = "text") -> DataFrame:
     """Run ``scan`` on one ``field`` of each tile's items.
 

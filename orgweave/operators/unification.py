@@ -12,7 +12,7 @@ from orgweave.model import MATCH_THRESHOLD
 from orgweave.operators.skew import lookup, solve_small_groups
 from orgweave.operators.tile_scans import fuller_forms, fullest_first
 from orgweave.operators.tiles import scan_tiles, tiles_within
-from orgweave.runtime import checkpoint_counted
+from orgweave.runtime import checkpoint, checkpoint_counted
 
 # A house with more rows than this is unified with joins.
 MAX_TASK_ROWS = 1_000
@@ -66,7 +66,7 @@ def _unify_with_joins(rows: DataFrame) -> DataFrame:
         block = [*_HOUSE, shared]
         items = rows.selectExpr(*block, f"-length({field}) AS shortness", f"{field} AS text").distinct()
         fullest = (
-            scan_tiles(tiles_within(items, block), partial(fuller_forms, min_score=MATCH_THRESHOLD))
+            scan_tiles(tiles_within(checkpoint(items), block), partial(fuller_forms, min_score=MATCH_THRESHOLD))
             .groupBy(*block, F.col("left.text").alias(field))
             .agg(F.min("right")["text"].alias("fullest"))
         )

@@ -1,5 +1,7 @@
 """A first look at new records: which are certainly unknown, and which master rows come closest."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,8 @@ from orgweave.operators.cleaning import complete
 from orgweave.operators.ordering import top_per_group
 from orgweave.operators.routing import clean_arrivals
 from orgweave.operators.skew import lookup, narrow_to
-from orgweave.operators.tiles import each_left_item, tiles_between
+from orgweave.operators.tile_scans import nearest_partners
+from orgweave.operators.tiles import scan_tiles, tiles_between
 from orgweave.runtime import checkpoint, work_folder
 from orgweave.sources.files import read_records, write_records
 from orgweave.sources.tables import Tables
@@ -30,13 +33,17 @@ def nearest_rows(records: DataFrame, master: DataFrame, count: int = CANDIDATES_
     """
     records = checkpoint(_housed(records, "record_id"))
     nearby = narrow_to(_housed(master, "id"), records, _HOUSE)
-    targets = top_per_group(nearby, _CONTENT, ["id"], count, "copy_no").drop("copy_no")
-    probes = records.drop("record_id").distinct().withColumn("id", F.lit(None).cast("bigint"))
-
-    edits = [f"if(left.{field} = right.{field}, 0, levenshtein(left.{field}, right.{field}))" for field in _CONTENT[1:]]
-    measured = f"transform(partners, right -> struct({' + '.join(edits)} AS distance, right.id AS master_id))"
-    nearest_per_tile = each_left_item(tiles_between(probes, targets, _HOUSE, screened=False)).selectExpr(
-        "zipcode", "left.entity", "left.address", f"inline(slice(sort_array({measured}), 1, {count}))"
+    item = [*_HOUSE, "id", "array(entity, address) AS texts"]
+    targets = top_per_group(nearby, _CONTENT, ["id"], count, "copy_no").selectExpr(*item)
+    probes = records.withColumn("id", F.lit(None).cast("bigint")).selectExpr(*item).distinct()
+
+    pairs = scan_tiles(tiles_between(probes, targets, _HOUSE), partial(nearest_partners, count=count), "texts")
+    nearest_per_tile = pairs.selectExpr(
+        "zipcode",
+        "left.texts[0] AS entity",
+        "left.texts[1] AS address",
+        "right.id AS master_id",
+        "levenshtein(left.texts[0], right.texts[0]) + levenshtein(left.texts[1], right.texts[1]) AS distance",
     )
     nearest = top_per_group(nearest_per_tile, _CONTENT, ["distance", "master_id"], count, "candidate_no")
     return lookup(records, nearest, _CONTENT).select("record_id", "candidate_no", "master_id", "distance")

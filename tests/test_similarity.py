@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from orgweave.functions.similarity import levenshtein_score, ratcliff, ratcliff_score, unordered_ratcliff
 from orgweave.operators import tile_scans
+from orgweave.operators.packed_texts import PackedTexts
 from tests.support import as_tuples, component_labels
 
 
@@ -20,6 +21,23 @@ def test_ratcliff_is_the_ratio_of_difflib(first, second, repeats):
     assert ratcliff(first, second * repeats) == round(100 * matcher.ratio())
 
 
+@settings(database=None, deadline=None)
+@given(st.lists(st.text("AB😀", max_size=20), min_size=1, max_size=5))
+def test_packed_distances_equal_the_textbook_table(texts):
+    def distance(one, other, substitution):
+        row = range(len(other) + 1)
+        for letter in one:
+            above, row = row, [row[0] + 1]
+            for at, partner in enumerate(other):
+                row.append(min(row[at] + 1, above[at + 1] + 1, above[at] + substitution * (letter != partner)))
+        return row[-1]
+
+    edits, common = PackedTexts(texts).edit_distances(texts), PackedTexts(texts).common_subsequences(texts)
+    for (row, one), (column, other) in product(enumerate(texts), repeat=2):
+        assert edits[row, column] == distance(one, other, substitution=1)
+        assert 2 * common[row, column] == len(one + other) - distance(one, other, substitution=2)
+
+
 def test_score_columns(spark):
     cases = [("TIDE", "DIET", 25, 25), ("DIET", "TIDE", 50, 25), ("A", None, 0, 0), ("", "", 100, 100)]
     halves = [("ABCDEFGH", "AZZZZZZZ", 12, 12), ("ABCDEFGH", "ABCZZZZZ", 38, 37)]
