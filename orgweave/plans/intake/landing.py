@@ -1,5 +1,7 @@
 """Copies of records in files, and the proof that a copy is complete."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,8 @@ from orgweave.model import FIELDS, MASTER, MASTER_SCHEMA, SOURCE
 from orgweave.operators.columns import union_all
 from orgweave.runtime import work_folder
 from orgweave.sources.files import FORMATS, read_records, write_records, write_table
-from orgweave.sources.tables import Tables
+from orgweave.sources.source_files import stack_sources
+from orgweave.sources.tables import SOURCE_TABLES, Tables
 
 CHECKSUM_BUCKETS = 256
 
@@ -32,18 +35,21 @@ def checksums(records: DataFrame) -> DataFrame:
 
 
 def verify(copy: DataFrame, expected: DataFrame) -> None:
-    """Raise `ChecksumMismatch`, naming the buckets, unless ``copy`` has the ``expected`` checksums."""
+    """Raise `ChecksumMismatch`, naming the buckets, unless ``copy`` has the ``expected`` checksums.
+
+    Only one row per source and bucket is collected.
+    """
     differing = set(checksums(copy).collect()) ^ set(expected.collect())
     if differing:
         buckets = sorted({(row[SOURCE], row.bucket) for row in differing})
         raise ChecksumMismatch(f"The copy differs in these (file_name, bucket) pairs: {buckets}")
 
 
-def land(records: DataFrame, folder: str) -> DataFrame:
-    """Copy raw records to ``folder``/records, store their checksums beside them, and verify the copy."""
-    copy = write_table(records, f"{folder}/records")
-    expected = write_table(checksums(records), f"{folder}/checksums")
-    verify(copy, expected)
+def land(sources: Sequence[DataFrame], folder: str) -> DataFrame:
+    """Copy each source as it is to ``folder``/source_<number>, store their checksums beside them, and verify."""
+    copies = [write_table(rows, f"{folder}/source_{number}") for number, rows in enumerate(sources, 1)]
+    expected = write_table(checksums(stack_sources(sources)), f"{folder}/checksums")
+    verify(stack_sources(copies), expected)
     return expected
 
 
@@ -57,7 +63,8 @@ def rewrite_by_source(master: DataFrame, path: str, file_format: str) -> DataFra
 @job
 def load_checksums(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Land both sources and prove with counts and checksums that nothing was lost or changed."""
-    return land(Tables(spark, data_dir).sources(spread=False), folder or work_folder(spark))
+    tables = Tables(spark, data_dir)
+    return land([tables.read(name) for name in SOURCE_TABLES], folder or work_folder(spark))
 
 
 @job

@@ -15,7 +15,7 @@ from orgweave.functions.rules import RuleSet
 from orgweave.functions.similarity import ratcliff_score
 from orgweave.model import FIELDS, MATCH_THRESHOLD, PLACE, SOURCE, SOURCES
 from orgweave.operators.cleaning import complete
-from orgweave.operators.ordering import look_back, slice_groups
+from orgweave.operators.ordering import look_back, slice_groups, top_per_group
 from orgweave.operators.skew import narrow_to
 from orgweave.runtime import work_folder
 from orgweave.sources.tables import Tables
@@ -24,15 +24,22 @@ from orgweave.streaming.live import DAY_IN_MICROS, LiveJob, clean_feed
 
 
 def flag_name_changes(feed: DataFrame, rules: RuleSet, folder: str) -> LiveJob:
-    """Score each complete record's name against the one received before it for its place; report the low scores."""
-    records = complete(clean_feed(feed, rules))
+    """Score each complete record's name against the one received before it for its place; report the low scores.
+
+    Of what a place received before a micro-batch's earliest record, only the last is shuffled.
+    """
+    records = _timed(feed, rules)
     history = VersionedTable.like(records, f"{folder}/history")
     schema = "record_id bigint, previous_record_id bigint, previous_entity string, entity string, score int"
     successions = VersionedTable(feed.sparkSession, f"{folder}/successions", schema, ["record_id"])
-    by_place = (PLACE, ["received_at", "record_id"])
+    by_place = (PLACE, ["micros", "record_id"])
 
     def compare(batch: DataFrame, version: int) -> None:
-        rows = _with_history(history.commit(batch, version), history.read(version - 1), PLACE)
+        arrived = history.commit(batch, version)
+        related, start = _related(history.read(version - 1), arrived, PLACE), _earliest(arrived)
+        older = related.where(f"micros < {start}")
+        last_older = top_per_group(older, PLACE, [F.desc("micros"), F.desc("record_id")], 1, "age").drop("age")
+        rows = _marked(arrived, related.where(f"micros >= {start}").union(last_older))
         previous = {"previous": F.struct("record_id", "entity", "is_new")}
         affected = (
             look_back(slice_groups(rows, *by_place), *by_place, previous)
@@ -55,9 +62,8 @@ def confirm_records(
     A reported record is sorted in at the earliest time that could confirm it. The next confirming
     record from there is its only candidate, so a busy record costs a sort and not all its pairs.
     """
-    claims = clean_feed(reported, rules).withColumn("is_claim", F.lit(True))
-    records = complete(claims.union(clean_feed(confirming, rules).withColumn("is_claim", F.lit(False))))
-    records = records.withColumn("micros", F.unix_micros("received_at"))
+    claims = _timed(reported, rules).withColumn("is_claim", F.lit(True))
+    records = claims.union(_timed(confirming, rules).withColumn("is_claim", F.lit(False)))
     history = VersionedTable.like(records, f"{folder}/history")
     schema = "record_id bigint, confirmed_by bigint, confirmed_at timestamp"
     confirmations = VersionedTable(reported.sparkSession, f"{folder}/confirmations", schema, ["record_id"])
@@ -66,8 +72,8 @@ def confirm_records(
     def confirm(batch: DataFrame, version: int) -> None:
         arrived = history.commit(batch, version)
         # A new record can confirm one from a period before it, whose other candidates reach back one more.
-        horizon = (arrived.agg(F.min("micros")).first()[0] or 0) - 2 * within_micros
-        rows = _with_history(arrived, history.read(version - 1).where(f"micros >= {horizon}"), FIELDS)
+        recent = history.read(version - 1).where(f"micros >= {_earliest(arrived) - 2 * within_micros}")
+        rows = _marked(arrived, _related(recent, arrived, FIELDS))
         rows = rows.withColumn("sorted_at", F.expr(f"micros - if(is_claim, {within_micros}, 0)"))
         following = {"next": F.expr("if(is_claim, NULL, struct(record_id, received_at, micros, is_new))")}
         affected = (
@@ -81,9 +87,20 @@ def confirm_records(
     return LiveJob.for_each_batch(records, confirm, folder, confirmations.read)
 
 
-def _with_history(arrived: DataFrame, earlier: DataFrame, key: Sequence[str]) -> DataFrame:
-    related = earlier if earlier.isEmpty() else narrow_to(earlier, arrived, key)
-    return arrived.withColumn("is_new", F.lit(True)).unionByName(related.withColumn("is_new", F.lit(False)))
+def _timed(feed: DataFrame, rules: RuleSet) -> DataFrame:
+    return complete(clean_feed(feed, rules)).withColumn("micros", F.unix_micros("received_at"))
+
+
+def _earliest(arrived: DataFrame) -> int:
+    return arrived.agg(F.min("micros")).first()[0] or 0
+
+
+def _related(earlier: DataFrame, arrived: DataFrame, key: Sequence[str]) -> DataFrame:
+    return earlier if earlier.isEmpty() else narrow_to(earlier, arrived, key)
+
+
+def _marked(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    return arrived.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
 
 
 @job

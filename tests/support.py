@@ -28,9 +28,11 @@ class Stopped(Exception):
 def local_session(scratch: Path) -> SparkSession:
     """A small session that keeps all its files under ``scratch``. Its time zone is not UTC, which must not matter."""
     settings = {
-        "spark.master": "local[4]",
+        "spark.master": "local[*]",
         "spark.driver.memory": "4g",
+        "spark.default.parallelism": "4",
         "spark.sql.shuffle.partitions": "4",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
@@ -125,9 +127,10 @@ def assert_same_rows(actual: Rows, expected: Rows) -> None:
     assert not surplus and not lacking, f"{len(surplus)} too many: {surplus[:3]}; {len(lacking)} too few: {lacking[:3]}"
 
 
-def assert_meets_specification(result: DataFrame, job_name: str, data_dir: str) -> None:
+def assert_meets_specification(result: DataFrame | pa.Table, job_name: str, data_dir: str) -> None:
     """``result`` has the columns, types and rows of the job's SQL. Ids that the SQL leaves open are unique."""
-    actual, expected = result.toArrow(), run_sql(specification(job_name), data_dir)
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = run_sql(specification(job_name), data_dir)
     if not sql_specification(all_jobs()[job_name]):
         assert len(actual["id"].drop_null().unique()) == actual.num_rows
         for row in actual.to_pylist():

@@ -6,7 +6,9 @@ import pytest
 
 from orgweave.cli import main
 from orgweave.functions.us_rules import us_rules
-from orgweave.model import MASTER_SCHEMA, RECORD_SCHEMA
+from orgweave.model import LOCAL_NAME, MASTER_SCHEMA, PLACE, RECORD_SCHEMA
+from orgweave.operators.cleaning import clean, complete
+from orgweave.operators.record_classes import count_copies, sharing, singles
 from orgweave.plans.building import master
 from orgweave.plans.building.master import BuildPaths, build_master, store_batches, store_stage
 from orgweave.sources.files import read_records
@@ -52,6 +54,12 @@ def test_a_restart_between_batches_leaves_no_batch_twice(spark, sources, tmp_pat
     assert_same_rows(build_master(spark, SourceFiles(sources), us_rules(), paths).drop("id"), EXPECTED)
 
 
+@pytest.mark.parametrize("key", [PLACE, LOCAL_NAME])
+def test_each_complete_row_is_either_single_or_shares_its_key(odd, key):
+    records = clean(odd.sources(), odd.rules())
+    assert_same_rows(singles(count_copies(records), key).union(sharing(records, key)), complete(records))
+
+
 def test_the_batch_folder_holds_exactly_the_returned_rows(spark, odd, tmp_path):
     batches = store_batches(store_stage(odd.sources(), odd.rules(), f"{tmp_path}/stage"), f"{tmp_path}/batches")
     assert_same_rows(read_records(spark, f"{tmp_path}/batches", RECORD_SCHEMA), batches.drop("batch_no"))

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from orgweave.functions.similarity import levenshtein_score, ratcliff, ratcliff_score, unordered_ratcliff
 from orgweave.operators import tile_scans
 from orgweave.operators.packed_texts import PackedTexts
+from orgweave.runtime import small_frame
 from tests.support import as_tuples, component_labels
 
 
@@ -38,6 +39,12 @@ def test_packed_distances_equal_the_textbook_table(texts):
         assert 2 * common[row, column] == len(one + other) - distance(one, other, substitution=2)
 
 
+def test_a_limit_on_edits_changes_no_distance_within_it(spark):
+    texts = ["".join(letters) for size in range(5) for letters in product("Aéè😀", repeat=size)]
+    pairs = small_frame(spark, product(texts, repeat=2), "a string, b string")
+    assert pairs.where("levenshtein(a, b, 2) != if(levenshtein(a, b) <= 2, levenshtein(a, b), -1)").isEmpty()
+
+
 def test_score_columns(spark):
     cases = [("TIDE", "DIET", 25, 25), ("DIET", "TIDE", 50, 25), ("A", None, 0, 0), ("", "", 100, 100)]
     halves = [("ABCDEFGH", "AZZZZZZZ", 12, 12), ("ABCDEFGH", "ABCZZZZZ", 38, 37)]

@@ -1,5 +1,9 @@
 """Every job that has a SQL specification gives the same columns and rows as that SQL."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+from functools import cache
+
+import pyarrow as pa
 import pytest
 
 from orgweave.catalog import all_jobs
@@ -26,26 +30,43 @@ WITH_HOT_KEY_PATHS = [
 ]
 
 
+@pytest.fixture(scope="module")
+def result_of(spark):
+    """Small jobs spend most of their time being planned, so the next few are started alongside."""
+
+    @cache
+    def start(name: str, data_dir: str) -> Future:
+        return pool.submit(lambda: all_jobs()[name](spark.newSession(), data_dir).toArrow())
+
+    def result(name: str, data_dir: str) -> pa.Table:
+        at = SPECIFIED.index(name)
+        return [start(job_name, data_dir) for job_name in SPECIFIED[at : at + 6]][0].result()
+
+    with ThreadPoolExecutor(4) as pool:
+        yield result
+
+
 @pytest.mark.parametrize("name", SPECIFIED)
-def test_odd_tables(spark, odd_dir, name):
-    assert_meets_specification(all_jobs()[name](spark, odd_dir), name, odd_dir)
+def test_odd_tables(result_of, odd_dir, name):
+    assert_meets_specification(result_of(name, odd_dir), name, odd_dir)
 
 
 @pytest.mark.parametrize("name", SPECIFIED)
-def test_sample_tables(spark, name):
-    data_dir = sample_dir("sf0.01")
-    assert_meets_specification(all_jobs()[name](spark, data_dir), name, data_dir)
+def test_sample_tables(result_of, name):
+    assert_meets_specification(result_of(name, sample_dir("sf0.01")), name, sample_dir("sf0.01"))
+
+
+@pytest.mark.parametrize("name", SPECIFIED)
+def test_empty_tables(result_of, empty_dir, name):
+    assert_meets_specification(result_of(name, empty_dir), name, empty_dir)
+
+
+@pytest.mark.parametrize("name", [name for name in all_jobs() if name not in SPECIFIED])
+def test_other_jobs_find_nothing_in_empty_tables(spark, empty_dir, name):
+    rows = all_jobs()[name](spark, empty_dir).collect()
+    assert {value for row in rows for value in row if not isinstance(value, str)} <= {0}
 
 
 @pytest.mark.parametrize("name", WITH_HOT_KEY_PATHS)
 def test_splitting_large_groups_changes_nothing(spark, odd_dir, low_limits, name):
     assert_meets_specification(all_jobs()[name](spark, odd_dir), name, odd_dir)
-
-
-@pytest.mark.parametrize("name", all_jobs())
-def test_empty_tables(spark, empty_dir, name):
-    result = all_jobs()[name](spark, empty_dir)
-    if name in SPECIFIED:
-        assert_meets_specification(result, name, empty_dir)
-    else:
-        assert {value for row in result.collect() for value in row if not isinstance(value, str)} <= {0}

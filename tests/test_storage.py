@@ -21,15 +21,23 @@ from orgweave.sources.versioned import VersionedTable
 from tests.odd_tables import odd_tables
 from tests.support import assert_same_rows
 
+# Made-up text: every short string of the characters that CSV treats specially.
+AWKWARD = [None, *("".join(text) for size in range(5) for text in product('a ,"\\\n\r\t#\0\ufeff', repeat=size))]
+
 
 def test_source_files_hold_any_text_exactly(spark, tmp_path):
-    # Made-up text: every short string of the characters that CSV treats specially.
-    texts = ["".join(letters) for size in range(4) for letters in product('a ,"\\\n\r\t#\0\ufeff', repeat=size)]
-    rows = [(text, None, text, text) for text in [*texts, None]]
+    rows = [(text, None, text, text) for text in AWKWARD]
     files = SourceFiles.export([small_frame(spark, rows, source_schema(1))], str(tmp_path))
     assert_same_rows(files.read(spark), [(*(text or None for text in row), 1) for row in rows])
 
 
+def test_csv_output_is_trimmed_and_otherwise_exact(spark, tmp_path):
+    schema = "one string, other string"
+    write_records(small_frame(spark, zip(AWKWARD, AWKWARD), schema), f"{tmp_path}/out")
+    trimmed = [(text or "").strip(" \n\r\t\0") or None for text in AWKWARD]
+    assert_same_rows(read_records(spark, f"{tmp_path}/out", schema), zip(trimmed, trimmed))
+
+
 def test_every_csv_file_has_a_header_and_append_creates_the_folder(spark, odd, tmp_path):
     for _ in range(2):
         write_records(odd.master().repartition(2), (tmp_path / "out").as_uri(), "csv", "append")
