@@ -4,50 +4,17 @@ Rules are configuration: a few dozen rows that become literals of the plan, so a
 no join and each regular expression is compiled once per task.
 """
 
-import re
-from collections.abc import Callable, Collection, Iterable
-from itertools import groupby, pairwise
+from collections.abc import Callable, Iterable
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_RULES = 5_000
-
-# Beyond this many substring searches, it is cheaper to run a step than to find out whether it is needed.
-_MAX_GUARDS = 8
-
-_WHOLE_WORDS = re.compile(r"\\b(?:(\w+)|\((?:\?:)?(\w+(?:\|\w+)*)\))\\b", re.ASCII)
-_PLAIN_REPLACEMENT = re.compile(r"[\w $]*", re.ASCII)
-_NOT_LITERAL = re.compile(r"\\[bdsSw]|\[[\w ^-]+\]|\((?:\?:|(?!\?))[^()\\]*\)")
-
+from orgweave.functions.rewrites import RewriteRule, hits_sql, rewrite_sql
+from orgweave.functions.sql_text import apply_sql, literal
 
-class RewriteRule(NamedTuple):
-    """Replace every match of ``regex`` in the field ``applies_to``; ``$1`` is the first group."""
-
-    rule_no: int
-    applies_to: str
-    regex: str
-    replacement: str
-
-    def swapped_words(self) -> list[str]:
-        """If all the rule does is swap whole words for fixed text, those words."""
-        words = _WHOLE_WORDS.fullmatch(self.regex)
-        return (words[1] or words[2]).split("|") if words and "$" not in self.replacement else []
-
-    def required_texts(self) -> list[str]:
-        """Texts of which every match contains at least one; the empty text if no better is evident."""
-        if words := self.swapped_words():
-            return words
-        outline = _NOT_LITERAL.sub(".", self.regex)
-        is_simple = re.fullmatch(r"[A-Z0-9 .*+?^$]*", outline)
-        literal_runs = re.findall(r"(?:[A-Z0-9](?![*?]))+", outline) if is_simple else []
-        return [max(literal_runs, key=len, default="")]
-
-    def to_sql(self, text: str) -> str:
-        """SQL for the rule's result on the SQL expression ``text``."""
-        replace = f"regexp_replace({text}, {_literal(self.regex)}, {_literal(self.replacement)})"
-        return f"if({_may_hold(text, self.required_texts())}, {replace}, {text})"
+MAX_RULES = 5_000
 
 
 class BrandRule(NamedTuple):
@@ -71,8 +38,8 @@ class BrandRule(NamedTuple):
     def to_sql(self, name: str) -> str:
         """SQL for `matches` on the SQL expression ``name``."""
         test = "startswith" if self.match_kind == "starts" else "contains"
-        also = f" AND contains({name}, {_literal(self.second_needle)})" if self.second_needle else ""
-        return f"{test}({name}, {_literal(self.needle)}){also}"
+        also = f" AND contains({name}, {literal(self.second_needle)})" if self.second_needle else ""
+        return f"{test}({name}, {literal(self.needle)}){also}"
 
 
 class RuleSet:
@@ -94,31 +61,25 @@ class RuleSet:
 
     def rewrite(self, field: str, text: Column | str) -> Column:
         """``text`` after the rewrite rules for ``field``. The result is not trimmed."""
-        return _apply(text, _rewrite_sql(self._rewrites_of(field)))
+        return apply_sql(text, rewrite_sql(self._rewrites_of(field)))
 
     def rewrite_hits(self, field: str, column: str) -> Column:
         """The numbers of the rules for ``field`` that change the text in ``column`` on its way through them."""
-        steps = [
-            f"if({rule.to_sql('seen.text')} = seen.text, seen,"
-            f" struct({rule.to_sql('seen.text')} AS text, concat(seen.hits, array({rule.rule_no}L)) AS hits))"
-            for rule in self._rewrites_of(field)
-        ]
-        start = f"struct(`{column}` AS text, cast(array() AS array<bigint>) AS hits)"
-        return F.expr(_fold(start, "seen", steps))["hits"]
+        return F.expr(hits_sql(self._rewrites_of(field), f"`{column}`"))
 
     def standardize(self, field: str, text: Column | str) -> Column:
         """``text`` after all rules for ``field``: `rewrite`, and for a name then the brand passes."""
         rewritten = self.rewrite(field, text)
         if field != "entity":
             return rewritten
-        return _apply(rewritten, self._by_first_match(lambda rule: _literal(self._winners(rule)[-1].brand), "text"))
+        return apply_sql(rewritten, self._by_first_match(lambda rule: literal(self._winners(rule)[-1].brand), "text"))
 
     def brand_wins(self, name: Column | str) -> Column:
         """For each pass with a match, in order: the winning ``rule_no``, the ``name`` it saw and its ``brand``."""
 
         def wins(first: BrandRule) -> str:
             winners = self._winners(first)
-            names = ["text", *(_literal(winner.brand) for winner in winners)]
+            names = ["text", *(literal(winner.brand) for winner in winners)]
             structs = [
                 f"struct({winner.rule_no}L AS rule_no, {seen} AS name, {brand} AS brand)"
                 for winner, (seen, brand) in zip(winners, pairwise(names))
@@ -126,11 +87,11 @@ class RuleSet:
             return f"array({', '.join(structs)})"
 
         untyped = self._by_first_match(wins, "array()")
-        return _apply(name, f"cast({untyped} AS array<struct<rule_no bigint, name string, brand string>>)")
+        return apply_sql(name, f"cast({untyped} AS array<struct<rule_no bigint, name string, brand string>>)")
 
     def has_brand(self, name: Column | str) -> Column:
         """Whether any brand rule, of any pass, matches ``name`` as it is."""
-        return _apply(name, self._by_first_match(lambda rule: "true", "false"))
+        return apply_sql(name, self._by_first_match(lambda rule: "true", "false"))
 
     def _rewrites_of(self, field: str) -> list[RewriteRule]:
         return [rule for rule in self.rewrites if rule.applies_to == field]
@@ -153,72 +114,3 @@ def _load(table: DataFrame, rule_type: type) -> list:
     if len(rows) > MAX_RULES:
         raise ValueError(f"A table of {rule_type.__name__}s may hold at most {MAX_RULES} rows.")
     return [rule_type(*row) for row in rows]
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _rewrite_sql(rules: list[RewriteRule]) -> str:
-    """SQL over the variable ``text`` that does what ``rules`` do, with as few regular expressions as it can.
-
-    While the text stays plain, its words end at blanks, and a run of word swaps is one dictionary
-    pass. Most values cannot set off any other rule, and for them all swaps together are one pass.
-    """
-    if not all(_PLAIN_REPLACEMENT.fullmatch(rule.replacement) for rule in rules):
-        return _fold("text", "text", [rule.to_sql("text") for rule in rules])
-
-    steps = []
-    for are_swaps, run in groupby(rules, lambda rule: bool(rule.swapped_words())):
-        steps += [_dictionary_pass(list(run))] if are_swaps else [rule.to_sql("text") for rule in run]
-
-    triggers = set()
-    for rule in reversed(rules):
-        if not rule.swapped_words() or any(trigger in rule.replacement for trigger in triggers):
-            triggers.update(rule.required_texts())
-    only_swaps = _dictionary_pass([rule for rule in rules if rule.swapped_words()])
-    return f"if({_may_hold('text', triggers)}, {_fold('text', 'text', steps)}, {only_swaps})"
-
-
-def _dictionary_pass(rules: list[RewriteRule]) -> str:
-    if not rules:
-        return "text"
-    swaps = {}
-    for rule in reversed(rules):
-        after_later_rules = " ".join(swaps.get(word, word) for word in rule.replacement.split(" "))
-        swaps |= dict.fromkeys(rule.swapped_words(), after_later_rules)
-    branches = " ".join(f"WHEN {_literal(word)} THEN {_literal(result)}" for word, result in swaps.items())
-    swap = f"if(word IN ({', '.join(map(_literal, swaps))}), CASE word {branches} END, word)"
-    return f"if({_may_hold('text', swaps)}, array_join(transform(split(text, ' '), word -> {swap}), ' '), text)"
-
-
-def _may_hold(text: str, parts: Collection[str]) -> str:
-    """SQL that is false only if ``text`` has none of the ``parts``; a search is far cheaper than a regex."""
-    shortest = sorted(part for part in parts if not any(other != part and other in part for other in parts))
-    if len(shortest) > _MAX_GUARDS:
-        return "true"
-    return " OR ".join(f"contains({text}, {_literal(part)})" for part in shortest) or "false"
-
-
-def _apply(text: Column | str, body: str) -> Column:
-    """Evaluate SQL over the variable ``text``, which is computed once however often the SQL uses it."""
-    return F.call_function("transform", F.array(text), F.expr(f"text -> {body}"))[0]
-
-
-def _fold(start: str, variable: str, steps: list[str]) -> str:
-    """SQL that runs ``steps`` over a ``variable``, one after the other.
-
-    A fold keeps the expression flat. Nesting the steps would triple its size with every rule,
-    because each step mentions its input three times.
-    """
-    if not steps:
-        return start
-    merge = f"({variable}, step) -> {_choose_step(steps, 0, len(steps))}"
-    return f"aggregate(sequence(0, {len(steps) - 1}), {start}, {merge})"
-
-
-def _choose_step(steps: list[str], start: int, end: int) -> str:
-    middle = (start + end) // 2
-    if middle == start:
-        return steps[start]
-    return f"if(step < {middle}, {_choose_step(steps, start, middle)}, {_choose_step(steps, middle, end)})"

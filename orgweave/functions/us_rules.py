@@ -3,7 +3,8 @@
 Order is part of their meaning: ``NHWY`` becomes ``N HIGHWAY`` before ``N`` becomes ``NORTH``.
 """
 
-from orgweave.functions.rules import BrandRule, RewriteRule, RuleSet
+from orgweave.functions.rewrites import RewriteRule
+from orgweave.functions.rules import BrandRule, RuleSet
 
 # Patterns of postal abbreviations and their spelled-out forms, in the order in which they apply.
 ADDRESS_REWRITES = (

@@ -5,6 +5,7 @@ the two texts has, so a tile is first screened with that bound, which loses no p
 """
 
 from collections.abc import Iterator
+from functools import cache
 from itertools import combinations, product
 
 import numpy as np
@@ -20,7 +21,8 @@ _FEW_PAIRS = 64
 
 def every_pair(texts: list[str], split: int) -> ScoredPairs:
     """Each pair with its score, the smaller text first, for callers that reduce them on the spot."""
-    return ((left, right, unordered_ratcliff(texts[left], texts[right])) for left, right in _meetings(texts, split))
+    score = cache(unordered_ratcliff)
+    return ((left, right, score(texts[left], texts[right])) for left, right in _meetings(texts, split))
 
 
 def plausible_pairs(texts: list[str], split: int, min_score: int) -> ScoredPairs:

@@ -11,7 +11,7 @@ The matcher compares the first two names at a place in both 3 and 4. It drops th
 candidates; `lost_records` accounts for them.
 """
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ from orgweave.operators.columns import union_all
 from orgweave.operators.first_pairs import survivors
 from orgweave.operators.record_classes import candidates, count_copies, leading_candidates, repeated, singles
 from orgweave.runtime import checkpoint, shared_folder, work_folder
-from orgweave.sources.files import finished_folders, read_records, write_records, write_table
+from orgweave.sources.files import finished_folders, read_records, require_apart, write_records, write_table
 from orgweave.sources.source_files import SourceFiles
 from orgweave.sources.tables import SOURCE_TABLES, Tables
 
@@ -45,6 +45,7 @@ def build_master(spark: SparkSession, sources: SourceFiles, rules: RuleSet, path
 
     Every step replaces its output, so a build that stopped anywhere is simply started again.
     """
+    require_apart(spark, astuple(paths), sources.paths)
     stage = store_stage(sources.read(spark), rules, paths.stage)
     store_batches(stage, paths.batches)
     write_records(count_occurrences(read_records(spark, paths.batches, RECORD_SCHEMA)), paths.master)

@@ -55,7 +55,8 @@ def identify(counted: DataFrame) -> DataFrame:
 def null_records_by_column(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Set aside the records that never reach the master for want of a field, one set per field."""
     tables = Tables(spark, data_dir)
-    return set_aside_incomplete(tables.sources(), tables.rules(), f"{folder or work_folder(spark)}/incomplete")
+    path = f"{folder or work_folder(spark)}/incomplete"
+    return set_aside_incomplete(tables.sources(spread=False), tables.rules(), path)
 
 
 @job

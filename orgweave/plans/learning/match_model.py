@@ -44,16 +44,20 @@ class Matcher:
     def train(cls, examples: DataFrame) -> "Matcher":
         """Learn from rows with ``features`` and ``is_match``.
 
-        They are laid out by their content, so the same examples give the same model in any order.
+        Equal examples become one weighted row, and the rows are laid out by their content, so the
+        same examples give the same model in any order.
         """
         if examples.isEmpty():
             return cls(None)
         laid_out = (
-            examples.repartition(task_count(examples.sparkSession), "features")
-            .sortWithinPartitions("features", "is_match")
-            .select(array_to_vector("features").alias("vector"), F.col("is_match").cast("double").alias("label"))
+            examples.groupBy("features", F.col("is_match").cast("double").alias("label"))
+            .count()
+            .repartition(task_count(examples.sparkSession), "features")
+            .sortWithinPartitions("features", "label")
+            .withColumn("vector", array_to_vector("features"))
         )
-        return cls(RandomForestRegressor(featuresCol="vector", predictionCol="probability", **_FOREST).fit(laid_out))
+        learner = RandomForestRegressor(featuresCol="vector", weightCol="count", predictionCol="probability", **_FOREST)
+        return cls(learner.fit(laid_out))
 
     @classmethod
     def load(cls, path: str) -> "Matcher":
@@ -128,8 +132,13 @@ def learn_match_model(spark: SparkSession, data_dir: str, folder: str | None = N
 
 
 @job
-def learned_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """De-duplicate the whole master with a matcher learned from human verdicts, in place of a fixed threshold."""
+def learned_clusters(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """De-duplicate the whole master with a matcher learned from human verdicts, in place of a fixed threshold.
+
+    Given the ``folder`` of an earlier `learn_match_model`, it uses that matcher and learns none.
+    """
     tables = Tables(spark, data_dir)
+    if folder:
+        return cluster_with_matcher(tables.master(), Matcher.load(f"{folder}/matcher"))
     training = labelled_pairs(tables.master(), tables.read("pair_reviews").where(~is_held_out()))
     return cluster_with_matcher(tables.master(), Matcher.train(describe_pairs(training, "is_match")))

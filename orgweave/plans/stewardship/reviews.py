@@ -111,8 +111,10 @@ def _draw_lots(batches: Iterator[pa.RecordBatch], per_band: int, schema: pa.Sche
                 pair = (ids[left], ids[right]) if ids[left] < ids[right] else (ids[right], ids[left])
                 band = score - score % BAND_WIDTH
                 seen[band] += 1
-                insort(best[band], (hashlib.md5(b"%d:%d" % pair, usedforsecurity=False).digest(), *pair, score))
-                del best[band][per_band:]
+                lot, lots = hashlib.md5(b"%d:%d" % pair, usedforsecurity=False).digest(), best[band]
+                if len(lots) < per_band or lot <= lots[-1][0]:
+                    insort(lots, (lot, *pair, score))
+                    del lots[per_band:]
     yield arrow_batch([(band, *lot, seen.pop(band, 0)) for band, lots in best.items() for lot in lots], schema)
 
 

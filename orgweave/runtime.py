@@ -15,11 +15,15 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def start_session(app_name: str = "orgweave", settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or join a session that works in UTC and lets adaptive execution split skewed joins."""
+    """Start or join a session that works in UTC and lets adaptive execution split skewed joins.
+
+    Text is small and slow to work on, so even small shuffles are kept in several tasks.
+    """
     defaults = {
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
         "spark.checkpoint.compress": "true",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.ui.enabled": "false",
@@ -58,13 +62,14 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
-    current = context.getCheckpointDir()
-    if configured and urlparse(configured).path.strip("./") not in (current or ""):
-        current = None
-    if current is None:
-        if not configured and context.master.partition("[")[0] != "local":
+    in_use = context.getCheckpointDir()
+    # Spark applies the setting only at start-up; one that was made later is applied here.
+    if configured and (in_use is None or urlparse(configured).path.strip("./") not in in_use):
+        context.setCheckpointDir(configured)
+    elif in_use is None:
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="orgweave-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="orgweave-"))
     return context.getCheckpointDir()
 
 

@@ -1,5 +1,6 @@
 """CSV and Parquet folders on any file system that Spark can reach."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,6 +65,15 @@ def finished_folders(spark: SparkSession, parent: str, prefix: str) -> list[str]
     return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or ())
 
 
+def require_apart(spark: SparkSession, outputs: Sequence[str], inputs: Sequence[str]) -> None:
+    """Refuse ``outputs`` of which one, by being replaced, would take an input or another output with it."""
+    located = [_locate(spark, path) for path in (*outputs, *inputs)]
+    folders = [file_system.makeQualified(path).toString().rstrip("/") + "/" for file_system, path in located]
+    for output, folder in zip(outputs, folders):
+        if sum(other.startswith(folder) for other in folders) > 1:
+            raise ValueError(f"The output folder {output} holds an input or another output.")
+
+
 def path_status(spark: SparkSession, path: str) -> PathStatus:
     """Look a path up without reading it."""
     file_system, location = _locate(spark, path)

@@ -51,8 +51,7 @@ class Tables:
 
     def read_spread(self, name: str) -> DataFrame:
         """`read` ahead of costly work on each row: a table too small to split is dealt out to all cores."""
-        cores = self.spark.sparkContext.defaultParallelism
-        return self.read(name).repartition(cores) if self.size(name) < cores * _SCAN_BYTES_PER_CORE else self.read(name)
+        return self._spread_if_small(self.read(name), [name])
 
     def read_stream(self, name: str) -> DataFrame:
         """A table as a stream of the files that it has and those that are added to it."""
@@ -67,8 +66,8 @@ class Tables:
 
         Pass ``spread=False`` if little is done per row before the next shuffle.
         """
-        read = self.read_spread if spread else self.read
-        return stack_sources([read(name) for name in SOURCE_TABLES])
+        rows = stack_sources([self.read(name) for name in SOURCE_TABLES])
+        return self._spread_if_small(rows, SOURCE_TABLES) if spread else rows
 
     def source_files(self, folder: str | None = None) -> SourceFiles:
         """The sources as CSV files under ``folder``, for the jobs that start from that delivery format."""
@@ -111,3 +110,7 @@ class Tables:
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
+
+    def _spread_if_small(self, rows: DataFrame, names: list[str]) -> DataFrame:
+        cores = self.spark.sparkContext.defaultParallelism
+        return rows.repartition(cores) if sum(map(self.size, names)) < cores * _SCAN_BYTES_PER_CORE else rows

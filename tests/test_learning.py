@@ -63,11 +63,11 @@ def test_odd_rows_are_handled_and_held_out_verdicts_have_no_influence(spark, odd
     flipped = [(*row[:5], not row[5]) if row[5] is not None and (row[1] + row[2]) % 5 == 0 else row for row in reviews]
     flipped_dir = write_tables(tmp_path, odd_tables() | {"pair_reviews": flipped[::-1]})
 
-    scored = learn_match_model(spark, odd_dir).drop("is_match").collect()
+    scored = learn_match_model(spark, odd_dir, f"{tmp_path}/model").drop("is_match").collect()
     assert all(0 <= row.probability <= 1 for row in scored)
     assert_same_rows(learn_match_model(spark, flipped_dir).drop("is_match"), scored)
 
-    members = as_tuples(learned_clusters(spark, odd_dir))
+    members = as_tuples(learned_clusters(spark, odd_dir, f"{tmp_path}/model"))
     assert_same_rows(learned_clusters(spark, flipped_dir), members)
     cluster = dict(members)
     assert sorted(row_id for row_id, _ in members) == sorted(row[0] for row in odd_tables()["master_records"])

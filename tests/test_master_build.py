@@ -54,6 +54,12 @@ def test_a_restart_between_batches_leaves_no_batch_twice(spark, sources, tmp_pat
     assert_same_rows(build_master(spark, SourceFiles(sources), us_rules(), paths).drop("id"), EXPECTED)
 
 
+@pytest.mark.parametrize("outputs", [(".", "../b", "../c"), ("a", "b", "b/"), ("a/b", "a", "c")])
+def test_outputs_that_would_replace_an_input_or_each_other_are_refused(spark, sources, tmp_path, outputs):
+    with pytest.raises(ValueError, match="holds an input or another output"):
+        build_master(spark, SourceFiles(sources), us_rules(), BuildPaths(*(f"{tmp_path}/{out}" for out in outputs)))
+
+
 @pytest.mark.parametrize("key", [PLACE, LOCAL_NAME])
 def test_each_complete_row_is_either_single_or_shares_its_key(odd, key):
     records = clean(odd.sources(), odd.rules())

@@ -6,7 +6,8 @@ import re
 import pytest
 
 from orgweave.functions import rules as rules_module
-from orgweave.functions.rules import BrandRule, RewriteRule, RuleSet
+from orgweave.functions.rewrites import RewriteRule
+from orgweave.functions.rules import BrandRule, RuleSet
 from orgweave.functions.us_rules import us_rules
 from orgweave.sources.tables import Tables
 from tests.odd_tables import BRAND_RULES
