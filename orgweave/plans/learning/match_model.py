@@ -18,7 +18,7 @@ from orgweave.operators.pair_features import with_features
 from orgweave.operators.record_links import distinct_records, with_node
 from orgweave.operators.skew import lookup
 from orgweave.operators.verdicts import labelled_pairs, with_both_rows
-from orgweave.runtime import checkpoint, spread, task_count, work_folder
+from orgweave.runtime import checkpoint, checkpoint_as_table, spread, task_count, work_folder
 from orgweave.sources.tables import Tables
 
 # One in this many judged pairs is kept from training, so that the model can be measured on it.
@@ -115,7 +115,7 @@ def cluster_with_matcher(master: DataFrame, matcher: Matcher) -> DataFrame:
     """Every master row with its ``cluster_id``, the lowest id that equal text or accepted links connect it to."""
     nodes = checkpoint(with_node(master.select("id", *FIELDS), distinct_records(complete(master))))
     records = nodes.where("id = node")
-    candidates = describe_pairs(with_both_rows(candidate_pairs(records), records), "zipcode_1")
+    candidates = describe_pairs(with_both_rows(checkpoint_as_table(candidate_pairs(records)), records), "zipcode_1")
     links = matcher.score(candidates).where(f"probability >= {LINK_PROBABILITY}")
     labels = connected_components(links, near=["zipcode_1"])
     return relabel(nodes.selectExpr("id", "node AS cluster_id"), "cluster_id", labels)

@@ -23,7 +23,7 @@ from orgweave.operators.tile_scans import every_pair
 from orgweave.operators.tiles import tiles_within
 from orgweave.operators.verdicts import labelled_pairs, latest_verdicts
 from orgweave.plans.matching.places import names_at_places
-from orgweave.runtime import arrow_batch, arrow_schema, checkpoint
+from orgweave.runtime import arrow_batch, arrow_schema, checkpoint, checkpoint_as_table
 from orgweave.sources.tables import Tables
 
 DOUBTFUL_SCORES = range(60, 80)
@@ -40,11 +40,13 @@ def queue_doubtful_pairs(master: DataFrame, reviews: DataFrame, scores: range =
     """
     records = distinct_records(filled(master))
     rows = with_node(filled(master), records).selectExpr("node", "struct(id, count_occurrences)")
-    doubtful = (
+    record_pairs = checkpoint_as_table(
         similar_within(records.selectExpr(*PLACE, "node AS id", "entity AS text"), PLACE, scores.start)
         .where(f"score < {scores.stop}")
         .selectExpr("left.id AS left_node", "right.id AS right_node", "score")
-        .join(rows.toDF("left_node", "left"), "left_node")
+    )
+    doubtful = (
+        record_pairs.join(rows.toDF("left_node", "left"), "left_node")
         .join(rows.toDF("right_node", "right"), "right_node")
         .selectExpr(*ORDERED_IDS, "score", "left.count_occurrences + right.count_occurrences AS occurrences")
         .join(latest_verdicts(reviews), ["id_1", "id_2"], "left_anti")
