@@ -11,7 +11,6 @@ from orgweave.catalog import job
 from orgweave.functions.text import first_word, trading_name, words
 from orgweave.model import FIELDS
 from orgweave.operators.cleaning import complete
-from orgweave.operators.columns import compute_once
 from orgweave.operators.components import connected_components, relabel
 from orgweave.operators.fuzzy_join import similar_within
 from orgweave.operators.pair_features import with_features
@@ -95,10 +94,14 @@ def candidate_pairs(records: DataFrame) -> DataFrame:
     sited = records.where("entity IS NOT NULL").select(
         "id", "entity", first_word("address").alias("house"), F.explode(F.array("zipcode", "city")).alias("area")
     )
-    names = checkpoint(sited.dropna().groupBy(*_SITE, "entity").agg(F.min("id").alias("first_id")))
-    same_name = lookup(sited, names, [*_SITE, "entity"]).select("first_id", "id")
+    names = checkpoint(
+        sited.dropna()
+        .groupBy(*_SITE, "entity")
+        .agg(F.min("id").alias("first_id"), F.count("*").alias("records"), trading_name("entity").alias("text"))
+    )
+    same_name = lookup(sited, names.where("records > 1"), [*_SITE, "entity"]).select("first_id", "id")
 
-    items = compute_once(names.selectExpr(*_SITE, "first_id AS id", "entity AS text"), {"text": trading_name("text")})
+    items = names.where("text != ''").selectExpr(*_SITE, "first_id AS id", "text")
     similar_name = similar_within(items, _SITE).select("left.id", "right.id")
 
     leaders = items.groupBy(*_SITE, first_word("text").alias("word")).agg(

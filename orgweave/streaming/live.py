@@ -59,7 +59,11 @@ class LiveJob:
 
     def catch_up(self) -> DataFrame:
         """Work off everything that has arrived, stop, and return the result."""
-        self.start(availableNow=True).awaitTermination()
+        query = self.start(availableNow=True)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
         return self.result()
 
 
