@@ -15,22 +15,25 @@ def ratcliff(first: str, second: str) -> int:
     if first == second:
         return 100
     matched = 0
-    pending = [(first, second)]
+    # No match right of a matched substring is longer than it, and every match left of it is shorter.
+    pending = [(first, second, len(second))]
     while pending:
-        a, b = pending.pop()
+        a, b, longest_possible = pending.pop()
         start = size = at = 0
         for end in range(1, len(a) + 1):
-            if a[at:end] in b:
-                start, size = at, end - at
-            else:
+            if a[at:end] not in b:
                 at += 1
+                continue
+            start, size = at, end - at
+            if size == longest_possible:
+                break
         if size:
             matched += size
             before, _, after = b.partition(a[start : start + size])
-            if start and before:
-                pending.append((a[:start], before))
+            if start and before and size > 1:
+                pending.append((a[:start], before, size - 1))
             if after and start + size < len(a):
-                pending.append((a[start + size :], after))
+                pending.append((a[start + size :], after, size))
     return round(100 * (2 * matched / (len(first) + len(second))))
 
 

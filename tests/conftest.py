@@ -32,7 +32,15 @@ def odd(spark, odd_dir) -> Tables:
 
 
 @pytest.fixture
-def low_limits(monkeypatch):
+def uncoalesced(spark):
+    """Keep small shuffles in several tasks, as large ones would be."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.fixture
+def low_limits(monkeypatch, uncoalesced):
     """Make a handful of rows count as a large group, so that small inputs take the paths built for hot keys."""
     monkeypatch.setattr(tiles, "TILE_SIDE", 12)
     monkeypatch.setattr(tiles, "UNSCREENED_TILE_SIDE", 12)

@@ -20,14 +20,6 @@ GRAPHS = {
 }
 
 
-@pytest.fixture
-def uncoalesced(spark):
-    """Keep small shuffles in several tasks, as large ones would be."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-
-
 @pytest.mark.parametrize("shape", GRAPHS)
 def test_components(spark, uncoalesced, shape):
     edges = small_frame(spark, GRAPHS[shape], "id_1 bigint, id_2 bigint")
