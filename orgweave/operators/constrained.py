@@ -10,14 +10,14 @@ from orgweave.operators.components import connected_components, relabel
 from orgweave.operators.skew import lookup, solve_small_groups
 from orgweave.runtime import checkpoint, checkpoint_as_table
 
-# Links of this strength are all settled before any weaker one is looked at.
+# Links of at least this strength are all settled before any weaker one is looked at.
 FIRM = 1_000
 
 # A contested component with more links and barriers than this is first shrunk with joins.
 MAX_TASK_LINKS = 200_000
 
 # Barriers travel with the links as the greatest strength, so they win wherever both join the same nodes.
-_BARRIER = FIRM + 1
+_BARRIER = 2 * FIRM
 _PAIR = ["id_1", "id_2"]
 _LABEL_SCHEMA = "node bigint, component bigint"
 
@@ -25,7 +25,7 @@ _LABEL_SCHEMA = "node bigint, component bigint"
 def merge_within_barriers(links: DataFrame, barriers: DataFrame) -> DataFrame:
     """A ``component`` for each ``node``; a node that is left out is its own component.
 
-    ``links`` have ``id_1``, ``id_2`` and a ``strength`` of at most `FIRM`; ``barriers`` have ``id_1``
+    ``links`` have ``id_1``, ``id_2`` and a ``strength`` below twice `FIRM`; ``barriers`` have ``id_1``
     and ``id_2``. No component holds both ends of a barrier, and a link is cut only where following
     it would break that rule. A component is named by one of its nodes.
     """
@@ -83,10 +83,10 @@ def _safe_merges(work: DataFrame, step: int) -> DataFrame:
     """
     both_ways = work.selectExpr("group", "strength", "stack(2, id_1, id_2, id_2, id_1) AS (node, partner)")
     links = both_ways.where(f"strength < {_BARRIER}")
-    firm_first = links.where(f"strength = {FIRM}").select("group", F.lit(True).alias("has_firm")).distinct()
+    firm_first = links.where(f"strength >= {FIRM}").select("group", F.lit(True).alias("has_firm")).distinct()
     requests = checkpoint(
         lookup(links, firm_first, ["group"], "left")
-        .where(f"strength = {FIRM} OR has_firm IS NULL")
+        .where(f"strength >= {FIRM} OR has_firm IS NULL")
         .groupBy("node")
         .agg(F.expr(f"max(struct(strength, xxhash64(partner, {step}) >= 0 AS hosts, partner)) AS best"))
         .where(f"best.hosts AND xxhash64(node, {step}) < 0")

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orgweave.catalog import job
+from orgweave.functions.similarity import levenshtein_score
 from orgweave.model import FIELDS, FIELDS_SCHEMA, SOURCE
 from orgweave.operators.cleaning import filled
 from orgweave.operators.columns import size_class
@@ -101,17 +102,18 @@ def cluster_with_verdicts(master: DataFrame, reviews: DataFrame) -> DataFrame:
     """Every master row with its ``cluster_id`` (the lowest id) and ``cluster_size``, where people have the last word.
 
     Two rows that were judged different never share a cluster. Confirmed matches are joined first and
-    similar rows next, the most similar first, so a chain between two organisations breaks at its
-    weakest link. A confirmed match is left apart only if other verdicts contradict it.
+    similar rows next, each from the most similar down, so a chain between two organisations breaks at
+    its weakest link. A confirmed match is left apart only if other verdicts contradict it.
     """
-    verdicts = checkpoint(labelled_pairs(master, reviews, columns=()))
+    verdicts = checkpoint(labelled_pairs(master, reviews, ["entity"]))
     records = distinct_records(filled(master))
     copies = with_node(filled(master), records).where("id != node")
+    plausibility = levenshtein_score(F.col("entity_1"), F.col("entity_2"))
     links = (
         scored_links(records)
         .withColumnRenamed("score", "strength")
         .union(copies.select("node", "id", F.lit(_COPY_STRENGTH)))
-        .union(verdicts.where("is_match").select("id_1", "id_2", F.lit(FIRM)))
+        .union(verdicts.where("is_match").select("id_1", "id_2", FIRM + plausibility))
     )
     components = merge_within_barriers(links, verdicts.where("NOT is_match"))
     members = checkpoint(relabel(master.selectExpr("id", "id AS cluster_id"), "cluster_id", components))

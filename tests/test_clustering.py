@@ -86,6 +86,14 @@ def test_a_contested_chain_breaks_at_its_weakest_link(spark):
     assert_same_rows(cluster_with_verdicts(master, reviews), [(0, 0, 2), (1, 0, 2), (2, 2, 3), (3, 2, 3), (4, 2, 3)])
 
 
+def test_of_contradicting_matches_the_least_plausible_gives_way(spark):
+    names = ["QUILL TOWING", "ALDER DENTAL", "ALDER DENTAL CLINIC"]
+    master = small_frame(spark, [(at, name, "1 A", "X", "1", 1, 1) for at, name in enumerate(names)], MASTER_SCHEMA)
+    judged = [(1, 0, 1, "r1", START, True), (2, 1, 2, "r1", START, True), (3, 0, 2, "r1", START, False)]
+    reviews = small_frame(spark, judged, SCHEMAS["pair_reviews"])
+    assert_same_rows(cluster_with_verdicts(master, reviews), [(0, 0, 1), (1, 1, 2), (2, 1, 2)])
+
+
 def test_stored_clusters_can_be_extended_again_and_again(spark, odd, odd_dir, tmp_path):
     store = ClusterStore(spark, str(tmp_path))
     store.create(odd.master().where("file_name = 3"))
