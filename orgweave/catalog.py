@@ -31,9 +31,10 @@ def job(function: Job) -> Job:
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every job of the package, by name."""
-    for module in pkgutil.walk_packages([str(_PACKAGE_FOLDER)], f"{__package__}."):
-        importlib.import_module(module.name)
+    """Every master-data job, by name."""
+    for package in ("plans", "streaming"):
+        for module in pkgutil.walk_packages([str(_PACKAGE_FOLDER / package)], f"{__package__}.{package}."):
+            importlib.import_module(module.name)
     return dict(sorted(_JOBS.items()))
 
 

@@ -9,7 +9,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orgweave.operators.skew import OUTPUT_BATCH_ROWS, lookup
-from orgweave.runtime import checkpoint_counted
+from orgweave.runtime import checkpoint, checkpoint_counted
+
+# Once the ties are counted and no more than this, one task settles them all.
+MAX_TASK_TIES = 500_000
+
+_STAR_SCHEMA = "node bigint, root bigint"
 
 
 def connected_components(edges: DataFrame, near: Sequence[str] = ()) -> DataFrame:
@@ -27,7 +32,7 @@ def connected_components(edges: DataFrame, near: Sequence[str] = ()) -> DataFram
     for step in count(1):
         share = F.xxhash64(*near) if near and step == 1 else _random_end(step)
         shares = edges.select("id_1", "id_2", share.alias("share")).hint("rebalance", "share")
-        stars = shares.drop("share").mapInArrow(_label_in_task, "node bigint, root bigint")
+        stars = shares.drop("share").mapInArrow(_label_in_task, _STAR_SCHEMA)
         # A node has at most one row per task, so this window is small even for a hub.
         seen = Window.partitionBy("node").orderBy("root")
         ranked = stars.withColumns({"component": F.first("root").over(seen), "sighting": F.row_number().over(seen)})
@@ -37,6 +42,10 @@ def connected_components(edges: DataFrame, near: Sequence[str] = ()) -> DataFram
         if not ties:
             break
         edges = ranked.where(is_tie).selectExpr("component AS id_1", "root AS id_2").distinct()
+        if ties <= MAX_TASK_TIES:
+            stars = edges.repartition(1).mapInArrow(_label_in_task, _STAR_SCHEMA)
+            levels.append(checkpoint(stars.withColumnRenamed("root", "component")))
+            break
 
     labels = levels.pop()
     while levels:

@@ -84,13 +84,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_as_table(rows: DataFrame) -> DataFrame:
+def checkpoint_as_table(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Like `checkpoint`, but as Parquet, so that later plans see the true size of the rows.
 
     That matters for pairs, which the optimizer takes to be no larger than their input and might broadcast.
     """
     path = work_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
