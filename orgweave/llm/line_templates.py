@@ -22,6 +22,9 @@ LEADING_TOKENS = 2
 FIELDS = 12
 BRANCHES = 3
 
+# What is joined to all lines or texts grows with the corpus, so it is never broadcast. Its keys are unique
+# and its rows narrow, so a hash join per partition is safe, and spares the large side a sort.
+_JOIN = "shuffle_hash"
 _NUMERIC_TOKEN = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 
 
@@ -40,7 +43,7 @@ def drop_template_lines(
     shuffled until the final join.
     """
     lines = checkpoint_as_table(_parse_lines(docs))
-    candidates = checkpoint_as_table(lines.join(_leaders(lines, min_documents), "shape").drop("leaf"))
+    candidates = checkpoint_as_table(lines.join(_leaders(lines, min_documents).hint(_JOIN), "shape").drop("leaf"))
     members = checkpoint_as_table(_join_templates(candidates, min_similarity))
     templates = members.groupBy("template").agg(
         F.count_distinct("text_hash").alias("texts"),
@@ -55,7 +58,7 @@ def drop_template_lines(
         .groupBy(F.xxhash64("doc_id", "text_hash").alias("row_key"))
         .agg(F.sort_array(F.collect_set(F.struct("line_no", "wildcards"))).alias("removed"))
     )
-    return _remove_lines(docs, removals)
+    return _remove_lines(docs, removals.hint(_JOIN))
 
 
 def _tokens(line: Column) -> Column:
@@ -108,7 +111,7 @@ def _leaders(lines: DataFrame, min_lines: int) -> DataFrame:
     counted = branches.groupBy("branch").agg(F.min("shape").alias("leader"), F.count("*").alias("lines"))
     busy = checkpoint_as_table(counted.where(F.col("lines") >= min_lines))
     leaders = F.sort_array(F.collect_set("leader")).alias("leaders")
-    return checkpoint_as_table(branches.join(busy, "branch").groupBy("shape").agg(leaders))
+    return checkpoint_as_table(branches.join(busy.hint(_JOIN), "branch").groupBy("shape").agg(leaders))
 
 
 def _join_templates(candidates: DataFrame, min_similarity: float) -> DataFrame:
