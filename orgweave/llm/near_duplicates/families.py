@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orgweave.llm.arrays import offsets_of, run_lengths
 from orgweave.llm.near_duplicates.shingles import TOLERANCE, link_similar, shingle_sets
 from orgweave.llm.words import text_slices
 from orgweave.operators.components import connected_components
@@ -21,6 +22,8 @@ from orgweave.runtime import checkpoint_as_table, task_count
 BLOCK_SHINGLES = 400_000
 BLOCK_DOCUMENTS = 800
 
+_POSTING_SLICE_BYTES = 4 << 20
+
 
 def families_by_key(keys: DataFrame) -> DataFrame:
     """Each ``doc_id`` that shares a ``key`` with another, with the ``family`` that chains of shared keys form.
@@ -63,18 +66,24 @@ def _rarest_shingles(members: DataFrame, width: int, threshold: float) -> DataFr
     documents quote thus stops tying them together, unless they consist of little else.
     """
 
-    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def list_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row for each distinct shingle of a slice of texts, so that a common one is not a hot key."""
         for batch in batches:
-            for part in text_slices(batch["text"]):
+            for part in text_slices(batch["text"], _POSTING_SLICE_BYTES):
                 sets = shingle_sets(batch["text"][part], width)
-                owners = np.repeat(batch["doc_id"][part].to_numpy(), sets.sizes)
-                yield pa.record_batch({"doc_id": owners, "key": sets.elements.view(np.int64), "part": sets.weights})
-
-    shingles = members.select("doc_id", "text").mapInArrow(list_shingles, "doc_id long, key long, part double")
-    shared = checkpoint_as_table(shingles.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1"))
+                order = np.argsort(sets.elements)
+                bounds = offsets_of(run_lengths(sets.elements[order])).astype(np.int32)
+                owners, firsts = np.repeat(batch["doc_id"][part].to_numpy(), sets.sizes)[order], order[bounds[:-1]]
+                shingles = {"key": sets.elements[firsts].view(np.int64), "part": sets.weights[firsts]}
+                yield pa.record_batch(shingles | {"doc_ids": pa.ListArray.from_arrays(bounds, owners)})
+
+    postings = members.select("doc_id", "text").mapInArrow(list_holders, "key long, part double, doc_ids array<long>")
+    counts = postings.groupBy("key").agg(F.sum(F.size("doc_ids")).alias("holders"))
+    shared = checkpoint_as_table(counts.where("holders > 1"))
     commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), "key")
     return checkpoint_as_table(
-        shingles.join(shared, "key")
+        postings.join(shared, "key")
+        .select("key", "part", "holders", F.explode("doc_ids").alias("doc_id"))
         .withColumn("so_far", F.sum("part").over(commonest_first))
         .join(members.select("doc_id", "weight"), "doc_id")
         .where(F.col("so_far") * (1 + TOLERANCE) >= threshold * F.col("weight"))
