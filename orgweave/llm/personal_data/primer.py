@@ -1,7 +1,7 @@
 """The annotated texts that the default tagger learns from. Every name, secret and number in them is invented.
 
-A text introduces a few entities by a cue and mentions them again without one, among filler that has the same
-shapes but is no personal data.
+A text introduces a few entities by a cue and mentions them again without one. Decoys of the same shapes recur
+just as often, so that only the skip edges can tell the one kind of repeat from the other.
 """
 
 import random
@@ -47,20 +47,13 @@ class _Writer:
 
     def annotated_text(self) -> tuple[str, list[Span]]:
         pick = self._chance.choice
-        sentences = []
-        for kind in ("name", pick(list(INTRODUCTIONS)), pick(list(INTRODUCTIONS))):
-            introduction, entity = self._introduce(kind)
-            sentences.append((introduction, entity, kind))
-            for _ in range(0 if kind == "address" or entity.isalpha() and entity.islower() else pick((0, 1, 2, 4))):
-                mention = pick([entity, entity.split()[0], entity.split()[-1], entity.split()[-1].upper()])
-                sentences.append((pick(MENTIONS), mention, kind))
-        for _ in range(3):
-            word = self._word().title()
-            sentences += [(frame, word, None) for frame in (pick(DECOYS), *self._chance.sample(MENTIONS, pick((0, 2))))]
-        for _ in range(3):
-            cue = pick(["title", "greeting", "role", "secret", "account", "number"])
-            frame = pick([f"~ [{cue}]{pick(BREAKS)}{{}} ~.", f"~ {{}}{pick(BREAKS)}[{pick(['speech', cue])}] ~."])
-            sentences.append((frame, self._look_alike(), None))
+        kinds = "name", pick(list(INTRODUCTIONS)), pick(list(INTRODUCTIONS))
+        sentences = [(*self._introduce(kind), kind) for kind in kinds] + [(*self._decoy(), None) for _ in range(6)]
+        for _, entity, kind in sentences.copy():
+            if kind != "address" and not (entity.isalpha() and entity.islower()):
+                words = entity.split()
+                forms = [entity, words[0], words[-1], words[-1].upper()]
+                sentences += [(pick(MENTIONS), pick(forms), kind) for _ in range(pick((0, 1, 2, 4)))]
         self._chance.shuffle(sentences)
 
         text, spans = "", []
@@ -89,13 +82,18 @@ class _Writer:
         if kind == "username":
             return frame, pick([f"{self._word()}{self._digits(2)}", f"{self._word()}_{self._digits(1)}", *plain])
         if kind == "id":
-            return frame, pick([self._digits(9), f"{self._digits(3)}-{self._digits(6)}", f"XY{self._digits(pick((7, 20)))}"])
+            return frame, pick(["", "XY", f"{self._digits(3)}-"]) + self._digits(pick((7, 9, 20)))
         return frame, f"{self._digits(2)} {self._word().title()} {pick(CUE_WORDS['street'].split()).title()}"
 
-    def _look_alike(self) -> str:
-        words = " ".join(self._word() for _ in range(self._chance.choice((1, 1, 2, 4))))
-        shapes = [words.title(), words.title(), words.upper(), words[0].upper(), f"{self._digits(2)} {words.title()}"]
-        return self._chance.choice([*shapes, "e" + words.title(), self._digits(9), self._code(6), self._code(32)])
+    def _decoy(self) -> tuple[str, str]:
+        pick = self._chance.choice
+        if self._chance.random() < 0.5:
+            return pick(DECOYS), self._word().title()
+        cue, gap = pick(["title", "greeting", "role", "secret", "account", "number"]), pick(BREAKS)
+        words = " ".join(self._word() for _ in range(pick((1, 1, 2, 4)))).title()
+        shapes = [words, words, words.upper(), words[0], f"{self._digits(2)} {words}", f"e{words}"]
+        look_alike = pick([*shapes, self._digits(9), self._code(6), self._code(32)])
+        return pick([f"~ [{cue}]{gap}{{}} ~.", f"~ [{cue}]{gap}{{}} ~.", f"~ {{}}{gap}[speech] ~."]), look_alike
 
     def _fill(self, piece: str, starts_sentence: bool) -> str:
         if piece == "~":

@@ -66,7 +66,7 @@ def fit_tagger(annotated: DataFrame, max_examples: int = 2_000) -> RandomField:
 
 @cache
 def default_tagger() -> RandomField:
-    """The field that the primer alone teaches. Fitting it takes about a second, once per process."""
+    """The field that the primer alone teaches. Fitting it takes a few seconds, once per process."""
     return _fit(primer())
 
 
