@@ -17,7 +17,9 @@ SPECIAL_CHARACTER = f"[^{ascii_letters}{digits} ]"
 # Any run of white space but a single blank.
 _ODD_SPACE = r"[\t-\r]\s*| \s+"
 
-_NOT_ON_THE_DOOR = r"^(?:.* DBA )?(?:THE )?|(?: NO| STORE)? \d{2,}\b.*"
+# A number is a store's if it is announced as one or ends the name. In ROUTE 66 DINER it is part of the name.
+_STORE_NUMBER = rf" (?:NO|STORE) \d{{2,}}\b| \d{{2,}}(?=(?: (?:{'|'.join(LEGAL_FORMS)})\b)*+$)"
+_NOT_ON_THE_DOOR = f"^(?:.* DBA )?(?:THE )?|{_STORE_NUMBER}"
 
 
 def is_null_token(column: str) -> Column:

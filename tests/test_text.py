@@ -38,6 +38,7 @@ def test_legal_forms_go_as_whole_words_and_never_the_first(spark):
 
 def test_trading_name(spark):
     cases = {"ACME INC DBA THE TACO BAR NO 414 LLC": "TACO BAR", "TACO  BAR CO": "TACO BAR", "MOTEL 6": "MOTEL 6"}
+    cases |= {"ROUTE 66 DINER": "ROUTE 66 DINER", "TACO BAR 12 INC": "TACO BAR", "TACO STORE 12 WEST": "TACO WEST"}
     assert_maps(spark, trading_name, cases | {"THE": "THE", "1999": "1999", None: None})
 
 
