@@ -1,7 +1,6 @@
 """Clustering along links, strongest first, that never puts the two ends of a barrier together."""
 
 from collections import defaultdict
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from orgweave.operators.components import connected_components, relabel
 from orgweave.operators.skew import lookup, solve_small_groups
 from orgweave.runtime import checkpoint, checkpoint_as_table
 
-# Links of at least this strength are all settled before any weaker one is looked at.
+# A strength above that of any similarity score, for links that people have confirmed.
 FIRM = 1_000
 
 # A contested component with more links and barriers than this is first shrunk with joins.
@@ -19,6 +18,8 @@ MAX_TASK_LINKS = 200_000
 # Barriers travel with the links as the greatest strength, so they win wherever both join the same nodes.
 _BARRIER = 2 * FIRM
 _PAIR = ["id_1", "id_2"]
+# The one order in which links take their turn. It names a link's original ends, so merges do not change it.
+_TURN = "struct(-strength AS weakness, least(id_1, id_2) AS low, greatest(id_1, id_2) AS high) AS turn"
 _LABEL_SCHEMA = "node bigint, component bigint"
 
 
@@ -27,7 +28,8 @@ def merge_within_barriers(links: DataFrame, barriers: DataFrame) -> DataFrame:
 
     ``links`` have ``id_1``, ``id_2`` and a ``strength`` below twice `FIRM`; ``barriers`` have ``id_1``
     and ``id_2``. No component holds both ends of a barrier, and a link is cut only where following
-    it would break that rule. A component is named by one of its nodes.
+    it would break that rule. Links are followed strongest first, then by their ids, and the result is
+    the same whether a component is settled in one task or by joins. It is named by one of its nodes.
     """
     links = checkpoint(links.select(*_PAIR, "strength"))
     loose = connected_components(links)
@@ -38,34 +40,35 @@ def merge_within_barriers(links: DataFrame, barriers: DataFrame) -> DataFrame:
 
     grouped = relabel(links.withColumn("group", F.col("id_1")), "group", loose)
     disputed = lookup(grouped, contested, ["group"], "left_semi")
-    work = checkpoint(_strongest(disputed.unionByName(crossed.drop("other_group"))))
+    work = checkpoint(_earliest(disputed.unionByName(crossed.drop("other_group")).selectExpr("*", _TURN)))
     levels = []
-    for step in count(1):
+    while True:
         settled, large = solve_small_groups(work, ["group"], MAX_TASK_LINKS, _merge_in_task, _LABEL_SCHEMA)
         if large is None:
             break
-        merges = checkpoint(_safe_merges(large, step))
-        levels.append(settled.unionByName(merges))
-        work = checkpoint_as_table(_strongest(relabel(relabel(large, "id_1", merges), "id_2", merges)))
+        merges = checkpoint_as_table(connected_components(_certain_links(large)))
+        levels.append(settled.unionByName(merges.where("node != component")))
+        work = checkpoint_as_table(_earliest(relabel(relabel(large, "id_1", merges), "id_2", merges)))
 
     for level in reversed(levels):
         settled = checkpoint_as_table(relabel(level, "component", settled).unionByName(settled))
     return settled.unionByName(undisputed)
 
 
-def _strongest(work: DataFrame) -> DataFrame:
+def _earliest(work: DataFrame) -> DataFrame:
     ends = F.least(*_PAIR).alias("id_1"), F.greatest(*_PAIR).alias("id_2")
-    return work.where("id_1 != id_2").groupBy("group", *ends).agg(F.max("strength").alias("strength"))
+    earliest = work.where("id_1 != id_2").groupBy("group", *ends).agg(F.min("turn").alias("turn"))
+    return earliest.select("group", "turn", *_PAIR)
 
 
-def _merge_in_task(links: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
+def _merge_in_task(links: list[tuple[dict, int, int]]) -> list[tuple[int, int]]:
     """Kruskal's algorithm, in which every cluster keeps the set of nodes that it must not take in."""
-    cluster_of = {node: node for *ends, _ in links for node in ends}
+    cluster_of = {node: node for _, *ends in links for node in ends}
     members = {node: {node} for node in cluster_of}
     barred = defaultdict(set)
-    for one, other, strength in sorted(links, key=lambda link: -link[2]):
+    for turn, one, other in links:
         small, big = sorted((cluster_of[one], cluster_of[other]), key=lambda cluster: len(members[cluster]))
-        if strength == _BARRIER:
+        if turn["weakness"] == -_BARRIER:
             barred[one].add(other)
             barred[other].add(one)
         elif small != big and members[small].isdisjoint(barred[big]):
@@ -75,25 +78,22 @@ def _merge_in_task(links: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
     return list(cluster_of.items())
 
 
-def _safe_merges(work: DataFrame, step: int) -> DataFrame:
-    """Merges that can all be made at once: each ``node`` with the ``component`` that takes it in.
+def _certain_links(work: DataFrame) -> DataFrame:
+    """Links that would be followed in their turn, whatever happened before it, and so can all be followed at once.
 
-    A coin decides which nodes host in this step. Any other node asks to join its strongest partner
-    if that one hosts, and of two guests with a barrier between them only the stronger is let in.
+    Until the turn of its earliest link a node is alone. That link is followed if the node has no barrier,
+    or if it is the earliest link of its other end too.
     """
-    both_ways = work.selectExpr("group", "strength", "stack(2, id_1, id_2, id_2, id_1) AS (node, partner)")
-    links = both_ways.where(f"strength < {_BARRIER}")
-    firm_first = links.where(f"strength >= {FIRM}").select("group", F.lit(True).alias("has_firm")).distinct()
-    requests = checkpoint(
-        lookup(links, firm_first, ["group"], "left")
-        .where(f"strength >= {FIRM} OR has_firm IS NULL")
+    is_barrier = f"turn.weakness = {-_BARRIER}"
+    return (
+        work.withColumn("node", F.explode(F.array(*_PAIR)))
         .groupBy("node")
-        .agg(F.expr(f"max(struct(strength, xxhash64(partner, {step}) >= 0 AS hosts, partner)) AS best"))
-        .where(f"best.hosts AND xxhash64(node, {step}) < 0")
-        .selectExpr("node", "best.partner AS component", "struct(best.strength, node) AS claim")
+        .agg(
+            F.expr(f"min(if({is_barrier}, NULL, struct(turn, id_1, id_2))) AS link"),
+            F.expr(f"bool_or({is_barrier}) AS has_barrier"),
+        )
+        .where("link IS NOT NULL")
+        .groupBy("link.id_1", "link.id_2")
+        .agg(F.expr("count(*) = 2 OR NOT bool_and(has_barrier) AS is_certain"))
+        .where("is_certain")
     )
-    barriers = both_ways.where(f"strength = {_BARRIER}").select("node", "partner")
-    rival_requests = requests.toDF("partner", "component", "rival")
-    rivals = lookup(lookup(barriers, requests, ["node"]), rival_requests, ["partner", "component"])
-    outranked = rivals.where("claim < rival").select("node").distinct()
-    return requests.join(outranked, "node", "left_anti").drop("claim")

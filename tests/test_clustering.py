@@ -1,11 +1,15 @@
 """The clustering jobs that SQL cannot state, against brute force and their promises."""
 
+import random
 from collections import Counter
 from functools import cache
 from itertools import combinations
 
+import pytest
+
 from orgweave.functions.similarity import unordered_ratcliff
 from orgweave.model import MASTER_SCHEMA
+from orgweave.operators import constrained
 from orgweave.plans.clustering.clusters import (
     ClusterStore,
     cluster_with_verdicts,
@@ -79,6 +83,25 @@ def test_verdicts_are_honoured_and_no_link_is_cut_without_cause(spark, odd_dir,
     assert_same_rows(result, [(row_id, connected.get(row_id, row_id), sizes[cluster[row_id]]) for row_id in ids])
 
 
+@pytest.mark.parametrize("limit", [constrained.MAX_TASK_LINKS, 25])
+def test_joins_and_a_single_task_follow_the_links_in_one_order(spark, monkeypatch, limit):
+    monkeypatch.setattr(constrained, "MAX_TASK_LINKS", limit)
+    dice = random.Random(5)
+    pairs = dice.sample(list(combinations(range(60), 2)), 130)
+    links, barriers = [(*pair, dice.randint(70, 73)) for pair in pairs[:120]], pairs[118:]
+    followed = []
+    for link in sorted(links, key=lambda link: (-link[2], link)):
+        labels = component_labels([*followed, link])
+        if all(labels.get(one, one) != labels.get(other, other) for one, other in barriers):
+            followed.append(link)
+
+    merged = constrained.merge_within_barriers(
+        small_frame(spark, links, "id_1 long, id_2 long, strength int"),
+        small_frame(spark, barriers, "id_1 long, id_2 long"),
+    )
+    assert component_labels(as_tuples(merged.where("node != component"))) == component_labels(followed)
+
+
 def test_a_contested_chain_breaks_at_its_weakest_link(spark):
     names = ["ALDER DENTAL CLINIC", "ALDER DENTAL CLINICS", "BIRCH DENTAL CLINICS", "BIRCH DENTAL CLINIC", "DR BIRCH"]
     master = small_frame(spark, [(at, name, "1 A", "X", "1", 1, 1) for at, name in enumerate(names)], MASTER_SCHEMA)
