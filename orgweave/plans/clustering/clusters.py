@@ -146,7 +146,7 @@ def extend_clusters(spark: SparkSession, data_dir: str, folder: str | None = Non
     master = Tables(spark, data_dir).master()
     store = ClusterStore(spark, folder or work_folder(spark))
     store.create(master.where(f"{SOURCE} = 1"))
-    before = store.rows.read().selectExpr("id", "cluster_id AS old_cluster_id")
+    before = store.rows.read(0).selectExpr("id", "cluster_id AS old_cluster_id")
     store.extend(master.where(f"{SOURCE} != 1"))
     members = store.rows.read().join(before, "id", "left").select("id", "old_cluster_id", "cluster_id")
     return with_cluster_figure(members, F.expr("count_if(id = old_cluster_id) AS old_clusters"))

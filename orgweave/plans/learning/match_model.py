@@ -17,7 +17,8 @@ from orgweave.operators.pair_features import with_features
 from orgweave.operators.record_links import distinct_records, with_node
 from orgweave.operators.skew import lookup
 from orgweave.operators.verdicts import labelled_pairs, with_both_rows
-from orgweave.runtime import checkpoint, checkpoint_as_table, spread, task_count, work_folder
+from orgweave.runtime import checkpoint, checkpoint_as_table, checkpoint_counted, spread, work_folder
+from orgweave.sources.files import finished_folders
 from orgweave.sources.tables import Tables
 
 # One in this many judged pairs is kept from training, so that the model can be measured on it.
@@ -27,6 +28,7 @@ HELD_OUT_ONE_IN = 5
 LINK_PROBABILITY = 0.6
 
 _FOREST = {"numTrees": 24, "maxDepth": 6, "minInstancesPerNode": 3, "seed": 1}
+_EXAMPLES_PER_TASK = 100_000
 _SITE = ["area", "house"]
 
 
@@ -43,20 +45,17 @@ class Matcher:
     def train(cls, examples: DataFrame) -> "Matcher":
         """Learn from rows with ``features`` and ``is_match``.
 
-        Equal examples become one weighted row, and the rows are laid out by their content, so the
-        same examples give the same model in any order.
+        Equal examples become one weighted row, and the rows are laid out by their content and number,
+        so the same examples give the same model in any order and on any cluster.
         """
-        if examples.isEmpty():
+        weighted = examples.groupBy("features", F.col("is_match").cast("double").alias("label")).count()
+        weighted, rows = checkpoint_counted(weighted)
+        if rows == 0:
             return cls(None)
-        laid_out = (
-            examples.groupBy("features", F.col("is_match").cast("double").alias("label"))
-            .count()
-            .repartition(task_count(examples.sparkSession), "features")
-            .sortWithinPartitions("features", "label")
-            .withColumn("vector", array_to_vector("features"))
-        )
+        dealt = weighted.repartition(rows // _EXAMPLES_PER_TASK + 1, "features")
+        laid_out = checkpoint(dealt.sortWithinPartitions("features", "label"))
         learner = RandomForestRegressor(featuresCol="vector", weightCol="count", predictionCol="probability", **_FOREST)
-        return cls(learner.fit(laid_out))
+        return cls(learner.fit(laid_out.withColumn("vector", array_to_vector("features"))))
 
     @classmethod
     def load(cls, path: str) -> "Matcher":
@@ -85,6 +84,17 @@ def describe_pairs(pairs: DataFrame, *kept: str) -> DataFrame:
     return checkpoint(with_features(spread(pairs)).select("id_1", "id_2", *kept, "features"))
 
 
+def stored_matcher(master: DataFrame, reviews: DataFrame, folder: str) -> Matcher:
+    """The matcher stored under ``folder``. If there is none, one is learned and stored there first."""
+    path = f"{folder}/matcher"
+    # A forest's "data" folder is the last to be written.
+    if finished_folders(master.sparkSession, path, "data"):
+        return Matcher.load(path)
+    matcher = Matcher.train(describe_pairs(labelled_pairs(master, reviews.where(~is_held_out())), "is_match"))
+    matcher.save(path)
+    return matcher
+
+
 def candidate_pairs(records: DataFrame) -> DataFrame:
     """The pairs of ids worth showing to a matcher, all with one house number in one zip or one city.
 
@@ -138,10 +148,8 @@ def learn_match_model(spark: SparkSession, data_dir: str, folder: str | None = N
 def learned_clusters(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """De-duplicate the whole master with a matcher learned from human verdicts, in place of a fixed threshold.
 
-    Given the ``folder`` of an earlier `learn_match_model`, it uses that matcher and learns none.
+    It uses the matcher that an earlier job left in ``folder``, or else learns one and leaves it there.
     """
     tables = Tables(spark, data_dir)
-    if folder:
-        return cluster_with_matcher(tables.master(), Matcher.load(f"{folder}/matcher"))
-    training = labelled_pairs(tables.master(), tables.read("pair_reviews").where(~is_held_out()))
-    return cluster_with_matcher(tables.master(), Matcher.train(describe_pairs(training, "is_match")))
+    matcher = stored_matcher(tables.master(), tables.read("pair_reviews"), folder or work_folder(spark))
+    return cluster_with_matcher(tables.master(), matcher)

@@ -26,11 +26,14 @@ class AreaSummaries:
     """HyperLogLog sketches of names and places per source and zip area, stored load by load."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        schema = f"{SOURCE} int, zip_area string, records bigint, entities binary, places binary"
+        schema = f"{SOURCE} int, zip_area string, records bigint, entities binary, places binary, delivery string"
         self._table = VersionedTable(spark, folder, schema)
 
-    def add(self, records: DataFrame, load_no: int) -> None:
-        """Summarise the complete ones of one load's clean ``records``. Adding a load again replaces it."""
+    def add(self, records: DataFrame, delivery: str) -> None:
+        """Summarise the complete ones of a delivery's clean ``records``, unless one of that name was added before."""
+        latest = self._table.latest_version() or 0
+        if latest and not self._table.read().where(F.col("delivery") == delivery).isEmpty():
+            return
         sketches = (
             complete(records)
             .groupBy(SOURCE, F.substring("zipcode", 1, 1).alias("zip_area"))
@@ -40,7 +43,7 @@ class AreaSummaries:
                 F.hll_sketch_agg(F.xxhash64(*PLACE), _HLL_BITS).alias("places"),
             )
         )
-        self._table.commit(sketches, load_no)
+        self._table.commit(sketches.withColumn("delivery", F.lit(delivery)), latest + 1)
 
     def estimates(self) -> DataFrame:
         """Rows and distinct names and places over all loads, with totals under `ALL_SOURCES` and `ALL_AREAS`."""
@@ -79,7 +82,7 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str, folder: str | Non
     """Estimate distinct names and places per source and zip area, from summaries that later loads can extend."""
     tables = Tables(spark, data_dir)
     summaries = AreaSummaries(spark, folder or work_folder(spark))
-    summaries.add(clean_trimmed(tables.sources(), tables.rules()), load_no=1)
+    summaries.add(clean_trimmed(tables.sources(), tables.rules()), tables.fingerprint(*SOURCE_TABLES))
     return summaries.estimates()
 
 

@@ -4,15 +4,25 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
 from urllib.parse import urlparse
 
 import pyarrow as pa
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from orgweave.sources.files import TemporaryFolder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Where the rows of a comparison have been counted, a task gets at most about this many.
+ROWS_PER_TASK = 500_000
+
+_SCRATCH_FOLDER: ContextVar[TemporaryFolder | None] = ContextVar("scratch_folder", default=None)
+
 
 def start_session(app_name: str = "orgweave", settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session that works in UTC and lets adaptive execution split skewed joins.
@@ -44,10 +54,15 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks to use for work whose cost does not show in its size in bytes."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return max(spark.sparkContext.defaultParallelism, int(configured or 0))
+def task_count(spark: SparkSession, rows: int = 0) -> int:
+    """How many tasks to use for work whose cost does not show in its size in bytes.
+
+    That is the number of cores or of shuffle partitions, or as many as the ``rows`` need if that is more.
+    Spark's default number of partitions is meant for clusters, and is disregarded on a single machine.
+    """
+    context, setting = spark.sparkContext, "spark.sql.shuffle.partitions"
+    configured = spark.conf.get(setting, None) if context.master.startswith("local") else spark.conf.get(setting)
+    return max(context.defaultParallelism, int(configured or 0), rows // ROWS_PER_TASK)
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -78,20 +93,37 @@ def work_folder(spark: SparkSession, purpose: str = "job") -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Checkpoints made inside the block are removed at its end, so nothing that outlives it may read them."""
+    folder = TemporaryFolder(spark.sparkContext, shared_folder(spark))
+    outer = _SCRATCH_FOLDER.set(folder)
+    try:
+        yield
+    finally:
+        _SCRATCH_FOLDER.reset(outer)
+        folder.remove()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, store them on shared storage and drop their lineage."""
+    if _SCRATCH_FOLDER.get():
+        return checkpoint_as_table(rows)
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def checkpoint_as_table(rows: DataFrame, compression: str | None = None) -> DataFrame:
-    """Like `checkpoint`, but as Parquet, so that later plans see the true size of the rows.
+def checkpoint_as_table(rows: DataFrame, **options: str) -> DataFrame:
+    """Like `checkpoint`, but as Parquet with the writer's ``options``, so that later plans see the rows' true size.
 
     That matters for pairs, which the optimizer takes to be no larger than their input and might broadcast.
+    Outside a `scratch_space` the table lasts until the application ends.
     """
-    path = work_folder(rows.sparkSession, "table")
-    rows.write.parquet(path, compression=compression)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    folder = _SCRATCH_FOLDER.get() or _application_scratch(spark.sparkContext, shared_folder(spark))
+    path = f"{folder.path}/table-{uuid.uuid4().hex[:12]}"
+    rows.write.parquet(path, **options)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def checkpoint_counted(rows: DataFrame, *conditions: str, step: int = 1) -> tuple[DataFrame, *tuple[int, ...]]:
@@ -120,3 +152,8 @@ def arrow_batch(rows: Iterable[Sequence], schema: pa.Schema) -> pa.RecordBatch:
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A few tuples, such as labels or fitted parameters, as a relation inside the plan."""
     return spark.createDataFrame(pa.Table.from_batches([arrow_batch(rows, arrow_schema(ddl))]))
+
+
+@cache
+def _application_scratch(context: SparkContext, parent: str) -> TemporaryFolder:
+    return TemporaryFolder(context, parent)

@@ -1,8 +1,10 @@
 """CSV and Parquet folders on any file system that Spark can reach."""
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
@@ -34,10 +36,15 @@ def write_records(rows: DataFrame, path: str, file_format: str = "csv", mode: st
     rows.write.options(header=True, **{_MARK_SUCCESS: True}).save(path, file_format, mode, **options)
 
 
-def read_records(spark: SparkSession, path: str, schema: str, file_format: str = "csv") -> DataFrame:
-    """Read what `write_records` wrote under a declared schema. Empty CSV text comes back as null."""
+def read_records(
+    spark: SparkSession, path: str, schema: str, file_format: str = "csv", multi_line: bool = True
+) -> DataFrame:
+    """Read what `write_records` wrote under a declared schema. Empty CSV text comes back as null.
+
+    Turn ``multi_line`` off for text without line breaks, so that Spark can split large files.
+    """
     _require("format", file_format, FORMATS)
-    return spark.read.load(path, file_format, schema, header=True, multiLine=True, lineSep="\n")
+    return spark.read.load(path, file_format, schema, header=True, multiLine=multi_line, lineSep="\n")
 
 
 def stream_reader(spark: SparkSession) -> DataStreamReader:
@@ -59,10 +66,42 @@ def write_sets(rows: DataFrame, path: str, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
-def finished_folders(spark: SparkSession, parent: str, prefix: str) -> list[str]:
-    """The names of the folders in ``parent`` that start with ``prefix`` and whose write ran to its end."""
-    file_system, pattern = _locate(spark, f"{parent}/{prefix}*/{_SUCCESS_MARKER}")
-    return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or ())
+def finished_folders(spark: SparkSession, parent: str, pattern: str) -> list[str]:
+    """The names of the folders in ``parent`` that match a glob ``pattern`` and whose write ran to its end."""
+    return [marker.split("/")[-2] for marker in matching_paths(spark, f"{parent}/{pattern}/{_SUCCESS_MARKER}")]
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that a glob ``pattern`` stands for, in order."""
+    file_system, location = _locate(spark, pattern)
+    return sorted(found.getPath().toString() for found in file_system.globStatus(location) or ())
+
+
+def any_of(values: Iterable) -> str:
+    """A glob pattern that matches just these values."""
+    return "{" + ",".join(map(str, values)) + "}"
+
+
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create the folder unless it exists, and return its path."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    return path
+
+
+class TemporaryFolder:
+    """A new folder inside ``parent``. It goes when `remove` is called, or else when the application ends."""
+
+    def __init__(self, context: SparkContext, parent: str):
+        self.path = f"{parent}/scratch-{uuid.uuid4().hex}"
+        self._file_system, self._location = _locate(context, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Delete the folder with all that was put into it."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
 
 
 def require_apart(spark: SparkSession, outputs: Sequence[str], inputs: Sequence[str]) -> None:
@@ -82,7 +121,7 @@ def path_status(spark: SparkSession, path: str) -> PathStatus:
     return PathStatus(status.isDirectory(), size, status.getModificationTime())
 
 
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession | SparkContext, path: str):
     """Hadoop's file system and path objects; PySpark has no API of its own for looking at files."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

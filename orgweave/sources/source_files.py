@@ -11,6 +11,9 @@ from pyspark.sql.streaming import DataStreamReader
 from orgweave.model import FIELDS, SOURCE
 from orgweave.sources.files import finished_folders, stream_reader, write_records
 
+# Exported values may hold line breaks, so the files cannot be split and are kept small instead.
+EXPORT_ROWS_PER_FILE = 1_000_000
+
 
 def source_columns(source: int) -> list[str]:
     """The column names that the source with this number uses."""
@@ -32,20 +35,24 @@ def stack_sources(sources: Sequence[DataFrame]) -> DataFrame:
 class SourceFiles:
     """One CSV file or folder per source. Columns bind by position, whatever the header says.
 
-    Set ``multi_line`` only if quoted values may hold line breaks: Spark cannot split such files, so
-    each must then be small enough for one task.
+    Set ``multi_line``, for all sources or for each, only where quoted values may hold line breaks:
+    Spark cannot split such files, so each must then be small enough for one task.
     """
 
     paths: Sequence[str]
-    multi_line: bool = False
+    multi_line: bool | Sequence[bool] = False
 
     @classmethod
     def export(cls, sources: Sequence[DataFrame], folder: str) -> "SourceFiles":
-        """Write each source's rows, value for value, to ``folder``/source_<number>, unless they are there already."""
+        """Write each source's rows, value for value, to ``folder``/source_<number>, unless they are there already.
+
+        An unfinished export is replaced, so nothing else may put files there.
+        """
         names = [f"source_{number}" for number in range(1, len(sources) + 1)]
+        untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
         for rows, name in zip(sources, names):
-            if name not in finished_folders(rows.sparkSession, folder, name):
-                write_records(rows, f"{folder}/{name}", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+            if not finished_folders(rows.sparkSession, folder, name):
+                write_records(rows, f"{folder}/{name}", maxRecordsPerFile=EXPORT_ROWS_PER_FILE, **untrimmed)
         return cls([f"{folder}/{name}" for name in names], multi_line=True)
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -57,5 +64,9 @@ class SourceFiles:
         return self._stack(stream_reader(spark))
 
     def _stack(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        reader = reader.options(header=True, multiLine=self.multi_line)
-        return stack_sources([reader.csv(path, source_schema(number)) for number, path in enumerate(self.paths, 1)])
+        choices = [self.multi_line] * len(self.paths) if isinstance(self.multi_line, bool) else self.multi_line
+        sources = [
+            reader.csv(path, source_schema(number), header=True, multiLine=multi_line)
+            for number, (path, multi_line) in enumerate(zip(self.paths, choices, strict=True), 1)
+        ]
+        return stack_sources(sources)

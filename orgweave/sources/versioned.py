@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orgweave.runtime import small_frame
-from orgweave.sources.files import finished_folders, write_records
+from orgweave.sources.files import any_of, finished_folders, path_status, write_records
 
-# A table with a key gets a new snapshot after this many versions, which keeps reads short.
+# A table with a key folds its changes into one digest after this many versions, which keeps reads short.
 COMPACT_EVERY = 32
+# The whole table is rewritten only once the digest has this share of its size, so the cost follows the changes.
+REWRITE_SHARE = 0.25
 
+_DIGEST = "digest"
 _CHANGES = "version"
 _SNAPSHOT = "snapshot"
 
@@ -59,31 +62,59 @@ class VersionedTable:
             self.compact(version - 1)
         return self._scan(_CHANGES, [version]).select(self.columns)
 
+    def changes(self, version: int) -> DataFrame:
+        """The rows that ``version`` itself wrote; none if it did not finish."""
+        return self._scan(_CHANGES, self._finished(_CHANGES, str(version))).select(self.columns)
+
     def read(self, up_to: int | None = None) -> DataFrame:
         """The table as of version ``up_to``, by default the latest."""
-        snapshot = self._finished(_SNAPSHOT, up_to)[-1:]
-        versions = [number for number in self._finished(_CHANGES, up_to) if number > max(snapshot, default=-1)]
-        base = self._scan(_SNAPSHOT, snapshot)
-        changes = self._scan(_CHANGES, versions)
-        if self.key and snapshot and versions:
+        snapshot, changes = self._parts(up_to)
+        base = self._scan(_SNAPSHOT, snapshot).select(self.columns)
+        if changes is None:
+            return base
+        if self.key and snapshot:
             base = base.join(changes, list(self.key), "left_anti")
-        if self.key and len(versions) > 1:
-            recency = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(_CHANGES)))
-            changes = changes.withColumn("recency", recency).where("recency = 1")
-        return base.select(self.columns).unionByName(changes.select(self.columns))
+        return changes.unionByName(base)
 
-    def compact(self, up_to: int | None = None) -> None:
-        """Fold the versions ``up_to`` into a snapshot, so that later reads skip their folders.
+    def compact(self, version: int) -> None:
+        """Fold the changes up to ``version`` into a digest, and a large digest into a new snapshot.
 
         Nothing is deleted, and earlier versions stay readable.
         """
-        version = max(self._finished(_CHANGES, up_to), default=None)
-        if version is not None and version not in self._finished(_SNAPSHOT):
+        snapshot, changes = self._parts(version)
+        if changes is None or self._finished(_DIGEST, str(version)):
+            return
+        self._write(changes, _DIGEST if snapshot else _SNAPSHOT, version)
+        if snapshot and self._size(_DIGEST, version) >= REWRITE_SHARE * self._size(_SNAPSHOT, *snapshot):
             self._write(self.read(version), _SNAPSHOT, version)
 
-    def _finished(self, kind: str, up_to: int | None = None) -> list[int]:
-        numbers = [int(name.partition("=")[2]) for name in finished_folders(self.spark, self.path, f"{kind}=")]
-        return sorted(number for number in numbers if up_to is None or number <= up_to)
+    def _parts(self, up_to: int | None) -> tuple[list[int], DataFrame | None]:
+        """The number of the snapshot to start from, if any, and the current rows among the changes since, if any."""
+
+        def latest(kind: str, after: int) -> list[int]:
+            return [at for at in self._finished(kind) if at > after and (up_to is None or at <= up_to)][-1:]
+
+        snapshot = latest(_SNAPSHOT, -1)
+        digest = latest(_DIGEST, max(snapshot, default=-1))
+        folded = max(snapshot + digest, default=-1)
+        wanted = "*" if up_to is None else any_of(range(folded, up_to + 1))
+        versions = [number for number in self._finished(_CHANGES, wanted) if number > folded]
+        if not digest and not versions:
+            return snapshot, None
+        changes = self._scan(_CHANGES, versions)
+        if digest:
+            changes = changes.union(self._scan(_DIGEST, digest))
+        if self.key and len(digest + versions) > 1:
+            recency = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(_CHANGES)))
+            changes = changes.withColumn("recency", recency).where("recency = 1")
+        return snapshot, changes.select(self.columns)
+
+    def _finished(self, kind: str, numbers: str = "*") -> list[int]:
+        names = finished_folders(self.spark, self.path, f"{kind}={numbers}")
+        return sorted(int(name.partition("=")[2]) for name in names)
+
+    def _size(self, kind: str, number: int) -> int:
+        return path_status(self.spark, f"{self.path}/{kind}={number}").size
 
     def _write(self, rows: DataFrame, kind: str, number: int) -> None:
         write_records(rows.select(self.columns), f"{self.path}/{kind}={number}", "parquet")

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from orgweave.catalog import job
 from orgweave.functions.rules import RuleSet
-from orgweave.model import FIELDS, RECORD, SOURCE
+from orgweave.model import FIELDS, RECORD, SOURCE, SOURCES
 from orgweave.operators.cleaning import clean, clean_trimmed, complete
 from orgweave.runtime import work_folder
+from orgweave.sources.files import make_folder
+from orgweave.sources.source_files import SourceFiles
 from orgweave.sources.tables import Tables
 from orgweave.streaming.live import LiveJob, clean_feed, first_deliveries
 
@@ -56,11 +58,19 @@ def stream_stage_incoming(spark: SparkSession, data_dir: str, folder: str | None
 
 
 @job
-def stream_csv_folders(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Watch a drop folder per source and keep a running count of every distinct cleaned record."""
+def stream_csv_folders(
+    spark: SparkSession, data_dir: str, folder: str | None = None, drop: SourceFiles | None = None
+) -> DataFrame:
+    """Watch a drop folder per source and keep a running count of every distinct cleaned record.
+
+    The source tables arrive first, as CSV files under ``folder``/exported. The ``drop`` folders, by default
+    ``folder``/drop/source_<number> for files with one record per line, are only ever read.
+    """
     tables = Tables(spark, data_dir)
     folder = folder or work_folder(spark)
-    return count_records(tables.source_files(f"{folder}/drop").read_stream(spark), tables.rules(), folder).catch_up()
+    drop = drop or SourceFiles([make_folder(spark, f"{folder}/drop/source_{number}") for number in SOURCES])
+    records = tables.source_files(f"{folder}/exported").read_stream(spark).union(drop.read_stream(spark))
+    return count_records(records, tables.rules(), folder).catch_up()
 
 
 @job

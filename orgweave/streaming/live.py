@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from orgweave.functions.rules import RuleSet
 from orgweave.model import RECORD
 from orgweave.operators.cleaning import clean_trimmed
-from orgweave.runtime import default_settings, task_count
+from orgweave.runtime import default_settings, scratch_space, task_count
 from orgweave.sources.versioned import VersionedTable
 
 # State has an entry for every id ever seen, so it belongs on disk and is saved as changes only.
@@ -21,8 +21,6 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-DAY_IN_MICROS = 24 * 60 * 60 * 1_000_000
-
 # Takes a micro-batch and the version under which to commit whatever follows from it.
 BatchStep = Callable[[DataFrame, int], object]
 
@@ -41,8 +39,12 @@ class LiveJob:
         cls, stream: DataFrame, step: BatchStep, folder: str, result: Callable[[], DataFrame]
     ) -> "LiveJob":
         """Run ``step`` on every micro-batch. One that Spark replays after a stop gets the same version again."""
-        writer = stream.writeStream.outputMode("update").foreachBatch(lambda batch, number: step(batch, number + 1))
-        return cls(stream, writer, folder, result)
+
+        def run(batch: DataFrame, number: int) -> None:
+            with scratch_space(batch.sparkSession):
+                step(batch, number + 1)
+
+        return cls(stream, stream.writeStream.outputMode("update").foreachBatch(run), folder, result)
 
     @classmethod
     def upserting(cls, updates: DataFrame, key: Sequence[str], folder: str) -> "LiveJob":

@@ -9,9 +9,10 @@ from orgweave.model import SOURCE
 from orgweave.operators.cleaning import is_complete, mark_missing, plain_field, with_bare_name
 from orgweave.operators.ordering import top_per_group
 from orgweave.runtime import work_folder
+from orgweave.sources.daily_log import DAY_IN_MICROS
 from orgweave.sources.tables import Tables
 from orgweave.sources.versioned import VersionedTable
-from orgweave.streaming.live import DAY_IN_MICROS, LiveJob, first_deliveries
+from orgweave.streaming.live import LiveJob, first_deliveries
 
 TOP_NAMES = 10
 

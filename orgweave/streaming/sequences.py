@@ -1,11 +1,11 @@
 """Streams that relate each record to a neighbour in time.
 
 A late record can fall between any two earlier ones, so these jobs need a key's whole history. In
-Spark's keyed state, a busy key would keep it all in one task. It is kept in a table instead: each
-micro-batch reads the history of its own keys, and writes only the findings that it changes.
+Spark's keyed state, a busy key would keep it all in one task. It is kept in a log by day instead: each
+micro-batch reads its own keys in the days that it can affect, and writes only the findings that it changes.
 """
 
-from collections.abc import Sequence
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,41 +13,57 @@ from pyspark.sql import functions as F
 from orgweave.catalog import job
 from orgweave.functions.rules import RuleSet
 from orgweave.functions.similarity import ratcliff_score
-from orgweave.model import FIELDS, MATCH_THRESHOLD, PLACE, SOURCE, SOURCES
+from orgweave.model import FIELDS, FIELDS_SCHEMA, MATCH_THRESHOLD, PLACE, SOURCE, SOURCES
 from orgweave.operators.cleaning import complete
 from orgweave.operators.ordering import look_back, slice_groups, top_per_group
 from orgweave.operators.skew import narrow_to
-from orgweave.runtime import work_folder
+from orgweave.runtime import checkpoint, work_folder
+from orgweave.sources.daily_log import DAY, DAY_IN_MICROS, DailyLog
 from orgweave.sources.tables import Tables
 from orgweave.sources.versioned import VersionedTable
-from orgweave.streaming.live import DAY_IN_MICROS, LiveJob, clean_feed
+from orgweave.streaming.live import LiveJob, clean_feed
+
+_FILING = ["micros", "record_id", "entity"]
+_FILING_SCHEMA = "micros bigint, record_id bigint, entity string"
+_PLACED_SCHEMA = f"address string, city string, zipcode string, {_FILING_SCHEMA}"
 
 
 def flag_name_changes(feed: DataFrame, rules: RuleSet, folder: str) -> LiveJob:
     """Score each complete record's name against the one received before it for its place; report the low scores.
 
-    Of what a place received before a micro-batch's earliest record, only the last is shuffled.
+    The log is read only from the day of a micro-batch's earliest record. The last record of a place before
+    that time, however old, is either the place's latest, which is kept apart, or noted in the log by its successor.
     """
-    records = _timed(feed, rules)
-    history = VersionedTable.like(records, f"{folder}/history")
+    spark = feed.sparkSession
+    records = _timed(feed, rules).select(*PLACE, *_FILING)
+    history = DailyLog(spark, f"{folder}/history", f"{_PLACED_SCHEMA}, previous struct<{_FILING_SCHEMA}>")
+    latest = VersionedTable(spark, f"{folder}/latest", _PLACED_SCHEMA, PLACE)
     schema = "record_id bigint, previous_record_id bigint, previous_entity string, entity string, score int"
-    successions = VersionedTable(feed.sparkSession, f"{folder}/successions", schema, ["record_id"])
+    successions = VersionedTable(spark, f"{folder}/successions", schema, ["record_id"])
     by_place = (PLACE, ["micros", "record_id"])
 
+    def earlier_records(arrived: DataFrame, version: int) -> DataFrame:
+        start = arrived.agg(F.min("micros")).first()[0]
+        days = [day for day in history.days() if day >= start // DAY_IN_MICROS]
+        recent = history.read(days, version).where(f"micros >= {start}")
+        noted = recent.select(*PLACE, F.inline(F.array_compact(F.array(F.struct(*_FILING), "previous"))))
+        known = checkpoint(narrow_to(noted.union(latest.read(version - 1)), arrived, PLACE).distinct())
+        return known.where(f"micros >= {start}").union(_last_per_place(known.where(f"micros < {start}")))
+
     def compare(batch: DataFrame, version: int) -> None:
-        arrived = history.commit(batch, version)
-        related, start = _related(history.read(version - 1), arrived, PLACE), _earliest(arrived)
-        older = related.where(f"micros < {start}")
-        last_older = top_per_group(older, PLACE, [F.desc("micros"), F.desc("record_id")], 1, "age").drop("age")
-        rows = _marked(arrived, related.where(f"micros >= {start}").union(last_older))
-        previous = {"previous": F.struct("record_id", "entity", "is_new")}
-        affected = (
-            look_back(slice_groups(rows, *by_place), *by_place, previous)
-            .where("previous IS NOT NULL AND (is_new OR previous.is_new)")
-            .selectExpr("*", "previous.record_id AS previous_record_id", "previous.entity AS previous_entity")
+        arrived = checkpoint(batch)
+        if arrived.isEmpty():
+            return
+        rows = _marked(arrived, earlier_records(arrived, version) if version > 1 else arrived.limit(0))
+        previous = {"previous": F.struct(*_FILING), "follows_new": F.col("is_new")}
+        ordered = look_back(slice_groups(rows, *by_place), *by_place, previous)
+        affected = checkpoint(ordered.where("is_new OR follows_new"))
+        history.append(affected, version)
+        latest.commit(_last_per_place(rows).where("is_new"), version)
+        pairs = affected.where("previous IS NOT NULL").selectExpr(
+            "record_id", "previous.record_id AS previous_record_id", "previous.entity AS previous_entity", "entity"
         )
-        score = ratcliff_score(affected.previous_entity, affected.entity)
-        successions.commit(affected.withColumn("score", score), version)
+        successions.commit(pairs.withColumn("score", ratcliff_score(pairs.previous_entity, pairs.entity)), version)
 
     return LiveJob.for_each_batch(
         records, compare, folder, lambda: successions.read().where(f"score < {MATCH_THRESHOLD}")
@@ -64,22 +80,30 @@ def confirm_records(
     """
     claims = _timed(reported, rules).withColumn("is_claim", F.lit(True))
     records = claims.union(_timed(confirming, rules).withColumn("is_claim", F.lit(False)))
-    history = VersionedTable.like(records, f"{folder}/history")
+    spark = reported.sparkSession
+    logged = f"record_id bigint, received_at timestamp, {FIELDS_SCHEMA}, micros bigint, is_claim boolean"
+    history = DailyLog(spark, f"{folder}/history", logged)
     schema = "record_id bigint, confirmed_by bigint, confirmed_at timestamp"
-    confirmations = VersionedTable(reported.sparkSession, f"{folder}/confirmations", schema, ["record_id"])
+    confirmations = VersionedTable(spark, f"{folder}/confirmations", schema, ["record_id"])
     latest_first = (FIELDS, [F.desc("sorted_at"), "is_claim", F.desc("record_id")])
+    reach = math.ceil(within_micros / DAY_IN_MICROS)
 
-    def confirm(batch: DataFrame, version: int) -> None:
-        arrived = history.commit(batch, version)
+    def earlier_records(arrived: DataFrame, version: int) -> DataFrame:
         # A new record can confirm one from a period before it, whose other candidates reach back one more.
-        recent = history.read(version - 1).where(f"micros >= {_earliest(arrived) - 2 * within_micros}")
-        rows = _marked(arrived, _related(recent, arrived, FIELDS))
+        own_days = arrived.selectExpr(DAY).distinct().collect()
+        days = {day + step for [day] in own_days for step in range(-2 * reach, reach + 1)}
+        return narrow_to(history.read(days, version), arrived, FIELDS)
+
+    def confirm(batch: DataFrame, version: int) -> None:
+        arrived = checkpoint(batch.drop(SOURCE))
+        history.append(arrived, version)
+        rows = _marked(arrived, earlier_records(arrived, version) if version > 1 else arrived.limit(0))
         rows = rows.withColumn("sorted_at", F.expr(f"micros - if(is_claim, {within_micros}, 0)"))
         following = {"next": F.expr("if(is_claim, NULL, struct(record_id, received_at, micros, is_new))")}
         affected = (
             look_back(slice_groups(rows, *latest_first), *latest_first, following)
-            .where("is_claim AND (is_new OR next.is_new)")
             .withColumn("next", F.expr(f"if(next.micros <= micros + {within_micros}, next, NULL)"))
+            .where("is_claim AND (is_new OR next.is_new)")
             .selectExpr("record_id", "next.record_id AS confirmed_by", "next.received_at AS confirmed_at")
         )
         confirmations.commit(affected, version)
@@ -91,12 +115,8 @@ def _timed(feed: DataFrame, rules: RuleSet) -> DataFrame:
     return complete(clean_feed(feed, rules)).withColumn("micros", F.unix_micros("received_at"))
 
 
-def _earliest(arrived: DataFrame) -> int:
-    return arrived.agg(F.min("micros")).first()[0] or 0
-
-
-def _related(earlier: DataFrame, arrived: DataFrame, key: Sequence[str]) -> DataFrame:
-    return earlier if earlier.isEmpty() else narrow_to(earlier, arrived, key)
+def _last_per_place(rows: DataFrame) -> DataFrame:
+    return top_per_group(rows, PLACE, [F.desc("micros"), F.desc("record_id")], 1, "age").drop("age")
 
 
 def _marked(arrived: DataFrame, earlier: DataFrame) -> DataFrame:

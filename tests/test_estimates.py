@@ -32,12 +32,20 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
 
 def test_summaries_are_extended_load_by_load(spark, odd, tmp_path):
     at_once, in_steps = AreaSummaries(spark, f"{tmp_path}/once"), AreaSummaries(spark, f"{tmp_path}/steps")
-    at_once.add(odd.master(), load_no=1)
+    at_once.add(odd.master(), "whole")
     for load_no in (0, 1, 1):
-        in_steps.add(odd.master().where(f"pmod(id, 2) = {load_no}"), load_no)
+        in_steps.add(odd.master().where(f"pmod(id, 2) = {load_no}"), f"half {load_no}")
     assert_same_rows(in_steps.estimates(), at_once.estimates())
 
 
+def test_a_second_delivery_into_the_same_folder_extends_the_first(spark, odd_dir, tmp_path):
+    def records(*arguments):
+        return approx_distinct_counts(spark, *arguments).where("file_name = 0 AND zip_area = 'ALL'").first().records
+
+    first, second = records(odd_dir, str(tmp_path)), records(sample_dir("sf0.001"))
+    assert records(sample_dir("sf0.001"), str(tmp_path)) == records(odd_dir, str(tmp_path)) == first + second
+
+
 def test_frequent_names_are_found_and_rare_ones_are_not(spark, data_dir):
     query = "SELECT trim(bare_entity) AS name, count(*) FROM ruled WHERE name <> '' GROUP BY name"
     exact = dict(select_rows(data_dir, query, *SOURCE_RECORDS))

@@ -68,6 +68,17 @@ def test_versions_are_atomic_repeatable_and_survive_compaction(spark, tmp_path,
     assert_same_rows(table.read(1), [(1, "a"), (2, "b")])
 
 
+def test_small_changes_are_folded_without_rewriting_the_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "COMPACT_EVERY", 2)
+    table = VersionedTable(spark, str(tmp_path), "key bigint, value bigint", ["key"])
+    table.create(spark.range(20_000).selectExpr("id AS key", "xxhash64(id) AS value"))
+    for version in range(1, 7):
+        table.commit(small_frame(spark, [(version % 4, version)], table.schema), version)
+    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"snapshot=0", "digest=5", "version=6"}
+    assert_same_rows(table.read().where("key < 4"), [(0, 4), (1, 5), (2, 6), (3, 3)])
+    assert table.read().count() == 20_000
+
+
 def test_checksums(spark, odd_dir):
     buckets = defaultdict(list)
     for source in (1, 2):
