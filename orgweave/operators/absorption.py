@@ -1,60 +1,62 @@
-"""Greedy survivorship: in a fixed order, each node survives unless an earlier survivor is linked to it."""
+"""Greedy survivorship: in a fixed order, each text survives unless it is similar to an earlier survivor."""
+
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orgweave.model import MATCH_THRESHOLD
 from orgweave.operators.columns import union_all
-from orgweave.operators.components import connected_components
-from orgweave.operators.skew import lookup, solve_small_groups
-from orgweave.runtime import checkpoint, checkpoint_as_table
+from orgweave.operators.ordering import look_back, slice_groups
+from orgweave.operators.skew import solve_groups, solve_small_groups
+from orgweave.operators.tile_scans import absorptions, first_partners
+from orgweave.operators.tiles import scan_tiles, tiles_between
+from orgweave.runtime import checkpoint_as_table
 
-# A group with more links than this is first thinned out with joins.
-MAX_TASK_LINKS = 200_000
+# A block with more texts than this is gone through in slices of this size.
+MAX_TASK_TEXTS = 10_000
 
+_ORDER = ["rank", "id"]
+_SCHEMA = "id bigint, survivor_id bigint, score int"
 
-def absorbers(links: DataFrame) -> DataFrame:
-    """For every absorbed node, the link from the earliest survivor that absorbs it.
 
-    ``links`` go from the earlier node ``id_1`` to the later node ``id_2`` and have a ``score``.
-    Nodes are ordered by ``rank``, given for ``id_1``, and then by id. Links that share a node have
-    the same ``group``. The result has ``id_1``, ``id_2`` and ``score``.
-    """
-    links = checkpoint(links)
-    absorbed = []
-    undecided = links.select("group", "rank", "id_1", "id_2")
-    while True:
-        settled, large = solve_small_groups(undecided, ["group"], MAX_TASK_LINKS, _absorb_in_task, "node bigint")
-        absorbed.append(settled)
-        if large is None:
-            break
-        # A node with no earlier partner left survives, and so all its partners are absorbed.
-        of_survivors = _without(large, "id_1", large.selectExpr("id_2 AS node").distinct())
-        taken = checkpoint(of_survivors.selectExpr("id_2 AS node").distinct())
-        absorbed.append(taken)
-        undecided = _regrouped(checkpoint_as_table(_without(_without(large, "id_1", taken), "id_2", taken)))
+def absorbed_items(items: DataFrame, block: Sequence[str]) -> DataFrame:
+    """The ``id`` of each absorbed item, with the ``survivor_id`` and ``score`` of the earliest similar survivor.
 
+    The items of a block have a ``text`` and are taken by ``rank``, then ``id``. No other pair becomes a row.
+    Each slice of a large block is compared with the survivors so far, and what is left of it with itself.
+    """
+    items = items.select(*block, *_ORDER, "text")
+    in_small, large = solve_small_groups(items, block, MAX_TASK_TEXTS, _absorb_in_task, _SCHEMA, min_rows=2)
+    if large is None:
+        return in_small
+    numbered = look_back(slice_groups(large, block, _ORDER), block, _ORDER, number="position")
+    sliced = checkpoint_as_table(numbered.selectExpr(*items.columns, f"(position - 1) DIV {MAX_TASK_TEXTS} AS turn"))
+    absorbed, survivors = [in_small], items.limit(0)
+    for turn in range(sliced.agg(F.max("turn")).first()[0] + 1):
+        rest = sliced.where(F.col("turn") == turn).drop("turn")
+        if turn:
+            absorbed.append(checkpoint_as_table(_absorb_into(survivors, rest, block)))
+            rest = _without(rest, absorbed[-1])
+        absorbed.append(checkpoint_as_table(solve_groups(rest, block, _absorb_in_task, _SCHEMA, min_rows=2)))
+        survivors = checkpoint_as_table(survivors.union(_without(rest, absorbed[-1])))
+    return union_all(absorbed)
+
+
+def _absorb_in_task(items: list[tuple[int, int, str]]) -> Iterator[tuple[int, int, int]]:
+    _, ids, texts = zip(*items)
+    return ((ids[other], ids[survivor], score) for survivor, other, score in absorptions(texts, MATCH_THRESHOLD))
+
+
+def _absorb_into(survivors: DataFrame, later: DataFrame, block: Sequence[str]) -> DataFrame:
+    tiles = tiles_between(survivors, later, block)
     return (
-        _without(links, "id_1", union_all(absorbed))
-        .groupBy("id_2")
-        .agg(F.min(F.struct("rank", "id_1", "score")).alias("earliest"))
-        .select("earliest.id_1", "id_2", "earliest.score")
+        scan_tiles(tiles, lambda texts, split: first_partners(texts, split, MATCH_THRESHOLD))
+        .groupBy("right.id")
+        .agg(F.expr("min(struct(left.rank, left.id AS survivor_id, score)) AS earliest"))
+        .select("id", "earliest.survivor_id", "earliest.score")
     )
 
 
-def _absorb_in_task(links: list[tuple[int, int, int]]) -> list[tuple[int]]:
-    """Links come in the order of their earlier node, whose own fate is therefore known."""
-    absorbed = set()
-    for _, earlier, later in links:
-        if earlier not in absorbed:
-            absorbed.add(later)
-    return [(node,) for node in absorbed]
-
-
-def _without(links: DataFrame, end: str, nodes: DataFrame) -> DataFrame:
-    return lookup(links, nodes.toDF(end), [end], "left_anti")
-
-
-def _regrouped(links: DataFrame) -> DataFrame:
-    """What is left of a large group falls apart into components that can be settled separately."""
-    groups = connected_components(links).toDF("id_1", "group")
-    return checkpoint(lookup(links.drop("group"), groups, ["id_1"]).select("group", "rank", "id_1", "id_2"))
+def _without(items: DataFrame, absorbed: DataFrame) -> DataFrame:
+    return items.join(absorbed, "id", "left_anti").select(items.columns)

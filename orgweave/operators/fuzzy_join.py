@@ -1,7 +1,7 @@
 """Joins on similar text inside blocks, exact for blocks of any size.
 
-The inputs have the block's columns, an ``id``, the non-empty ``text`` to compare, and whatever else
-should travel along. The results have the block's columns, the two items as structs ``left`` and
+The inputs have the block's columns, the non-empty ``text`` to compare, and whatever else, such as an
+``id``, should travel along. The results have the block's columns, the two items as structs ``left`` and
 ``right``, and their Ratcliff-Obershelp ``score``.
 """
 

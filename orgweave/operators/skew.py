@@ -2,12 +2,13 @@
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import batched
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orgweave.runtime import arrow_batch, arrow_schema, checkpoint_counted, task_count
+from orgweave.runtime import arrow_batch, arrow_schema, checkpoint, checkpoint_counted, task_count
 
 # Only hashes and counts are broadcast, at most 24 bytes a row, and only after the rows were counted.
 MAX_BROADCAST_ROWS = 2_000_000
@@ -18,6 +19,17 @@ OUTPUT_BATCH_ROWS = 10_000
 GROUP_SIZE = "_group_size"
 _KEY_HASH = "_key_hash"
 
+# Takes a group's rows as sorted tuples and gives tuples of a result.
+Solver = Callable[[list[tuple]], Iterable[tuple]]
+
+
+class Split(NamedTuple):
+    """The rows of small groups, those of large ones (None if there are none), and how many tasks they call for."""
+
+    small: DataFrame
+    large: DataFrame | None
+    tasks: int
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` with few rows per key.
@@ -42,39 +54,53 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[Column | str])
     return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col(_KEY_HASH), "left_semi")
 
 
-def split_by_size(
-    rows: DataFrame, keys: Sequence[str], limit: int, **counts: Column
-) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of groups that certainly have at most ``limit`` rows, and the rest (None if there is none).
+def split_by_size(rows: DataFrame, keys: Sequence[str], limit: int, **counts: Column) -> Split:
+    """Part the rows of groups that certainly have at most ``limit`` rows from the rest.
 
-    The rest carries ``GROUP_SIZE`` and any further aggregates named in ``counts``. Groups are
-    measured by the hash of their key, with partial aggregation, so no hot group meets in one task.
+    The rest carries ``GROUP_SIZE`` and any further counts named in ``counts``. Groups are measured
+    by the hash of their key, with partial aggregation, so no hot group meets in one task. The number
+    of tasks allows for each row of a large group to meet each ``limit`` rows of it.
     """
     key_hash = F.xxhash64(*keys).alias(_KEY_HASH)
-    measures = [F.count("*").alias(GROUP_SIZE), *(value.alias(name) for name, value in counts.items())]
-    large, count = checkpoint_counted(rows.groupBy(key_hash).agg(*measures).where(f"{GROUP_SIZE} > {limit}"))
+    measures = {GROUP_SIZE: F.count("*"), "_load": F.count("*") * F.ceil(F.count("*") / limit)} | counts
+    groups = rows.groupBy(key_hash).agg(*[value.alias(name) for name, value in measures.items()])
+    # All small groups are summed up in one row without a key.
+    own_row = F.when(F.col(GROUP_SIZE) > limit, F.col(_KEY_HASH)).alias(_KEY_HASH)
+    sizes = checkpoint(groups.groupBy(own_row).agg(*[F.sum(name).alias(name) for name in measures]))
+    [(count, load)] = sizes.agg(F.count(_KEY_HASH), F.sum("_load")).collect()
+    tasks = task_count(rows.sparkSession, load or 0)
     if count == 0:
-        return rows, None
-    large = large.hint("broadcast" if count <= MAX_BROADCAST_ROWS else "merge")
+        return Split(rows, None, tasks)
+    large = sizes.drop("_load").dropna().hint("broadcast" if count <= MAX_BROADCAST_ROWS else "merge")
     hashed = rows.select("*", key_hash)
-    return hashed.join(large, _KEY_HASH, "left_anti").drop(_KEY_HASH), hashed.join(large, _KEY_HASH).drop(_KEY_HASH)
+    return Split(*(hashed.join(large, _KEY_HASH, how).drop(_KEY_HASH) for how in ("left_anti", "inner")), tasks)
 
 
 def solve_small_groups(
-    rows: DataFrame, keys: Sequence[str], limit: int, solve: Callable[[list[tuple]], Iterable[tuple]], schema: str
+    rows: DataFrame, keys: Sequence[str], limit: int, solve: Solver, schema: str, min_rows: int = 1
 ) -> tuple[DataFrame, DataFrame | None]:
-    """Run a sequential algorithm on every group of at most ``limit`` rows.
+    """`solve_groups` on every group of at most ``limit`` rows.
+
+    The rows of larger groups are returned second (None if there are none), for the caller to treat with joins.
+    """
+    small, large, tasks = split_by_size(rows, keys, limit)
+    return solve_groups(small, keys, solve, schema, min_rows, tasks), None if large is None else large.drop(GROUP_SIZE)
+
+
+def solve_groups(
+    rows: DataFrame, keys: Sequence[str], solve: Solver, schema: str, min_rows: int = 1, tasks: int | None = None
+) -> DataFrame:
+    """Run a sequential algorithm on each of groups that are known to be small.
 
-    ``solve`` gets a group's other columns as sorted tuples and returns tuples of ``schema``. One
-    shuffle settles these groups, however many steps they take. The rows of larger groups are
-    returned second (None if there are none), for the caller to treat with joins.
+    ``solve`` gets a group's other columns and returns tuples of ``schema``. One shuffle settles the
+    groups, however many steps they take. Those with fewer than ``min_rows`` rows never leave the JVM.
     """
-    small, large = split_by_size(rows, keys, limit)
     member = F.struct(*[name for name in rows.columns if name not in keys])
     groups = (
-        small.repartition(task_count(rows.sparkSession), *keys)
+        rows.repartition(tasks or task_count(rows.sparkSession), *keys)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(member)).alias("members"))
+        .where(F.size("members") >= min_rows)
     )
     output = arrow_schema(schema)
 
@@ -85,8 +111,8 @@ def solve_small_groups(
             for start, end in zip(offsets, offsets[1:]):
                 yield from solve(members[start:end])
 
-    def solve_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def solve_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for solved in batched(solutions(batches), OUTPUT_BATCH_ROWS):
             yield arrow_batch(solved, output)
 
-    return groups.select("members").mapInArrow(solve_groups, schema), None if large is None else large.drop(GROUP_SIZE)
+    return groups.select("members").mapInArrow(solve_batches, schema)

@@ -5,7 +5,6 @@ the two texts has, so a tile is first screened with that bound, which loses no p
 """
 
 from collections.abc import Iterator
-from functools import cache
 from itertools import combinations, product
 
 import numpy as np
@@ -18,11 +17,13 @@ ScoredPairs = Iterator[tuple[int, int, int]]
 # Up to this many pairs, setting up the bound costs more than scoring them all.
 _FEW_PAIRS = 64
 
+# This many texts at a time are screened against all later ones, which bounds the table of ceilings.
+_LEADERS_AT_ONCE = 250
+
 
 def every_pair(texts: list[str], split: int) -> ScoredPairs:
-    """Each pair with its score, the smaller text first, for callers that reduce them on the spot."""
-    score = cache(unordered_ratcliff)
-    return ((left, right, score(texts[left], texts[right])) for left, right in _meetings(texts, split))
+    """Each pair with its score, the smaller text first."""
+    return ((left, right, unordered_ratcliff(texts[left], texts[right])) for left, right in _meetings(texts, split))
 
 
 def plausible_pairs(texts: list[str], split: int, min_score: int) -> ScoredPairs:
@@ -53,6 +54,33 @@ def spanning_pairs(texts: list[str], split: int, min_score: int) -> ScoredPairs:
                 yield left, right, score
 
 
+def first_partners(texts: list[str], split: int, min_score: int) -> ScoredPairs:
+    """Each right text with the first left text that it is similar to, if any."""
+    served = set()
+    for left, right in _screen(texts, split, min_score):
+        if right not in served and (score := unordered_ratcliff(texts[left], texts[right])) >= min_score:
+            served.add(right)
+            yield left, right, score
+
+
+def absorptions(texts: list[str], min_score: int) -> ScoredPairs:
+    """Each text with the first earlier one that it is similar to, among those that have no such partner themselves."""
+    undecided = list(range(len(texts)))
+    while len(undecided) > 1:
+        leaders, absorbed = undecided[:_LEADERS_AT_ONCE], set()
+        if len(undecided) ** 2 <= _FEW_PAIRS:
+            pairs = combinations(undecided, 2)
+        else:
+            ceilings = _ceilings(*([texts[at] for at in side] for side in (leaders, undecided)))
+            pairs = np.take(undecided, np.argwhere(np.triu(ceilings >= min_score, 1))).tolist()
+        for leader, other in pairs:
+            is_open = leader not in absorbed and other not in absorbed
+            if is_open and (score := unordered_ratcliff(texts[leader], texts[other])) >= min_score:
+                absorbed.add(other)
+                yield leader, other, score
+        undecided = [at for at in undecided[len(leaders) :] if at not in absorbed]
+
+
 def fuller_forms(texts: list[str], split: int, min_score: int) -> ScoredPairs:
     """Each text with the first similar text that precedes it in `fullest_first` order.
 

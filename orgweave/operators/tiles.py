@@ -33,21 +33,21 @@ _CHUNKS = ["left_chunk", "right_chunk"]
 _HAS_BOTH_SIDES = "split > 0 AND split < size(items)"
 
 
-def whole_tiles(items: DataFrame, block: Sequence[str]) -> DataFrame:
+def whole_tiles(items: DataFrame, block: Sequence[str], tasks: int) -> DataFrame:
     """`tiles_within` for blocks that are known to fit into one tile each."""
-    return _gather(_sided(items, block), block).where("split > 1")
+    return _gather(_sided(items, block), block, tasks).where("split > 1")
 
 
 def tiles_within(items: DataFrame, block: Sequence[str], screened: bool = True) -> DataFrame:
     """Tiles in which every two different ``items`` of a block meet once."""
     side = TILE_SIDE if screened else UNSCREENED_TILE_SIDE
-    small, large = split_by_size(_sided(items, block), block, side)
+    small, large, tasks = split_by_size(_sided(items, block), block, side)
     if large is None:
-        return whole_tiles(items, block)
+        return whole_tiles(items, block, tasks)
     placed = _with_chunks(large, GROUP_SIZE, GROUP_SIZE, side).selectExpr(
         *block, "item", "own > other", "least(own, other)", "greatest(own, other)"
     )
-    tiles = _gather_chunks(small, placed, block)
+    tiles = _gather_chunks(small, placed, block, tasks)
     return tiles.where(f"if(left_chunk = right_chunk, split > 1, {_HAS_BOTH_SIDES})").drop(*_CHUNKS)
 
 
@@ -57,14 +57,14 @@ def tiles_between(left: DataFrame, right: DataFrame, block: Sequence[str]) -> Da
     Both sides have the same columns.
     """
     sided = checkpoint(_sided(left, block).union(_sided(right.select(left.columns), block, is_right=True)))
-    small, large = split_by_size(sided, block, TILE_SIDE, right_size=F.count_if("is_right"))
+    small, large, tasks = split_by_size(sided, block, TILE_SIDE, right_size=F.count_if("is_right"))
     if large is None:
-        return _gather(small, block).where(_HAS_BOTH_SIDES)
+        return _gather(small, block, tasks).where(_HAS_BOTH_SIDES)
     own_size = f"if(is_right, right_size, {GROUP_SIZE} - right_size)"
     two_sided = large.where(f"{own_size} < {GROUP_SIZE}")
     chunked = _with_chunks(two_sided, own_size, f"{GROUP_SIZE} - {own_size}", TILE_SIDE)
     placed = chunked.selectExpr(*block, "item", "is_right", "if(is_right, other, own)", "if(is_right, own, other)")
-    return _gather_chunks(small, placed, block).where(_HAS_BOTH_SIDES).drop(*_CHUNKS)
+    return _gather_chunks(small, placed, block, tasks).where(_HAS_BOTH_SIDES).drop(*_CHUNKS)
 
 
 def scan_tiles(tiles: DataFrame, scan: Scan, field: str = "text") -> DataFrame:
@@ -111,14 +111,14 @@ def _with_chunks(rows: DataFrame, own_size: str, other_size: str, side: int) ->
     )
 
 
-def _gather_chunks(small: DataFrame, placed: DataFrame, block: Sequence[str]) -> DataFrame:
-    return _gather(small.withColumns(dict.fromkeys(_CHUNKS, F.lit(0))).union(placed), [*block, *_CHUNKS])
+def _gather_chunks(small: DataFrame, placed: DataFrame, block: Sequence[str], tasks: int) -> DataFrame:
+    return _gather(small.withColumns(dict.fromkeys(_CHUNKS, F.lit(0))).union(placed), [*block, *_CHUNKS], tasks)
 
 
-def _gather(sided: DataFrame, tile: Sequence[str]) -> DataFrame:
+def _gather(sided: DataFrame, tile: Sequence[str], tasks: int) -> DataFrame:
     """Tiles are small in bytes and long in the making, so the number of tasks is fixed, not adaptive."""
     return (
-        sided.repartition(task_count(sided.sparkSession), *tile)
+        sided.repartition(tasks, *tile)
         .groupBy(*tile)
         .agg(
             F.expr("sort_array(collect_list(struct(is_right, item))).item AS items"),

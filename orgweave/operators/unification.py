@@ -29,19 +29,27 @@ def unify_in_turns(rows: DataFrame) -> DataFrame:
     on until nothing changes. Neither turn alters a house number, so houses never affect each other.
     """
     housed = rows.select("zipcode", "city", first_word("address").alias("house"), "id", "entity", "address")
-    schema = "id bigint, entity string, address string, changed boolean"
-    settled, large = solve_small_groups(housed, _HOUSE, MAX_TASK_ROWS, _unify_in_task, schema)
-    return settled if large is None else settled.union(_unify_with_joins(large).select(settled.columns))
+    schema = "id bigint, entity string, address string"
+    changes, large = solve_small_groups(housed, _HOUSE, MAX_TASK_ROWS, _unify_in_task, schema, min_rows=2)
+    if large is not None:
+        changes = changes.union(_unify_with_joins(large).select(changes.columns))
+    return rows.join(changes.toDF("id", "new_entity", "new_address"), "id", "left").selectExpr(
+        "id",
+        "coalesce(new_entity, entity) AS entity",
+        "coalesce(new_address, address) AS address",
+        "new_entity IS NOT NULL AS changed",
+    )
 
 
-def _unify_in_task(rows: list[tuple[int, str, str]]) -> list[tuple[int, str, str, bool]]:
+def _unify_in_task(rows: list[tuple[int, str, str]]) -> list[tuple[int, str, str]]:
+    """The rows of one house that change."""
     ids, entities, addresses = map(list, zip(*rows))
     before = None
-    while len(rows) > 1 and before != (entities, addresses):
+    while before != (entities, addresses):
         before = entities, addresses
         entities = _fullest_per_block(entities, addresses)
         addresses = _fullest_per_block(addresses, entities)
-    return [(*new, new != old) for new, old in zip(zip(ids, entities, addresses), rows)]
+    return [new for new, old in zip(zip(ids, entities, addresses), rows) if new != old]
 
 
 def _fullest_per_block(texts: list[str], blocks: list[str]) -> list[str]:
@@ -58,21 +66,26 @@ def _fullest_per_block(texts: list[str], blocks: list[str]) -> list[str]:
 
 
 def _unify_with_joins(rows: DataFrame) -> DataFrame:
-    """A text only ever gets fuller, so one that has changed once never returns to its stored form."""
-    rows = rows.withColumn("changed", F.lit(False))
-    quiet_turns = 0
+    """The rows that change. A text only ever gets fuller, so one that has changed never returns to its stored form.
+
+    A block is scanned again only if one of its rows has changed since its last turn.
+    """
+    rows = checkpoint(rows.withColumn("changed_at", F.lit(0)))
     for step in count(1):
-        field, shared = _TURNS[(step - 1) % 2]
+        field, shared = _TURNS[(step - 1) % len(_TURNS)]
         block = [*_HOUSE, shared]
-        items = rows.selectExpr(*block, f"-length({field}) AS shortness", f"{field} AS text").distinct()
+        stirred = rows.where(f"changed_at >= {step - len(_TURNS)}").select(block).distinct()
+        items = lookup(rows, stirred, block, "left_semi").selectExpr(
+            *block, f"-length({field}) AS shortness", f"{field} AS text"
+        )
+        scan = partial(fuller_forms, min_score=MATCH_THRESHOLD)
         fullest = (
-            scan_tiles(tiles_within(checkpoint(items), block), partial(fuller_forms, min_score=MATCH_THRESHOLD))
+            scan_tiles(tiles_within(checkpoint(items.distinct()), block), scan)
             .groupBy(*block, F.col("left.text").alias(field))
             .agg(F.min("right")["text"].alias("fullest"))
         )
-        rows = lookup(rows, fullest, [*block, field], "left").withColumn(field, F.coalesce("fullest", field))
-        rows, changes = checkpoint_counted(rows, "fullest IS NOT NULL", step=step)
-        rows = rows.withColumn("changed", F.expr("changed OR fullest IS NOT NULL")).drop("fullest")
-        quiet_turns = 0 if changes else quiet_turns + 1
-        if quiet_turns == len(_TURNS):
-            return rows
+        updates = {field: F.coalesce("fullest", field), "changed_at": F.expr(f"nvl2(fullest, {step}, changed_at)")}
+        rows = lookup(rows, fullest, [*block, field], "left").withColumns(updates).drop("fullest")
+        rows, recent_changes = checkpoint_counted(rows, f"changed_at > {step - len(_TURNS)}", step=step)
+        if not recent_changes:
+            return rows.where("changed_at > 0")

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orgweave.catalog import job
 from orgweave.model import PLACE
-from orgweave.operators.absorption import absorbers
+from orgweave.operators.absorption import absorbed_items
 from orgweave.operators.cleaning import filled
-from orgweave.operators.fuzzy_join import similar_within
 from orgweave.operators.record_links import distinct_records, with_node
 from orgweave.operators.skew import lookup
 from orgweave.operators.unification import unify_in_turns
@@ -22,16 +21,9 @@ def absorb_variants(master: DataFrame) -> DataFrame:
     rows = filled(master)
     records = distinct_records(rows)
     items = records.selectExpr(*PLACE, "-length(entity) AS rank", "node AS id", "entity AS text")
-    links = similar_within(items, PLACE).selectExpr(
-        f"xxhash64({', '.join(PLACE)}) AS group",
-        "least(left, right).rank AS rank",
-        "least(left, right).id AS id_1",
-        "greatest(left, right).id AS id_2",
-        "score",
-    )
-    absorbed = absorbers(links).withColumnRenamed("id_2", "node")
+    absorbed = absorbed_items(items, PLACE).withColumnRenamed("id", "node")
     return lookup(with_node(rows, records), absorbed, ["node"], "left").selectExpr(
-        "id", "coalesce(id_1, node) AS survivor_id", "coalesce(score, 100) AS score"
+        "id", "coalesce(survivor_id, node) AS survivor_id", "coalesce(score, 100) AS score"
     )
 
 

@@ -1,17 +1,11 @@
 """Pairs for people to judge, and judgements that cannot all be right."""
 
-import hashlib
-from bisect import insort
-from collections import Counter, defaultdict
-from collections.abc import Iterator
-from functools import partial
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orgweave.catalog import job
 from orgweave.model import MATCH_THRESHOLD, PLACE
+from orgweave.operators.bundles import bundle_copies, row_pair_count, row_pairs, with_own_pairs
 from orgweave.operators.cleaning import filled
 from orgweave.operators.components import connected_components, relabel
 from orgweave.operators.fuzzy_join import ORDERED_IDS, similar_within
@@ -20,18 +14,16 @@ from orgweave.operators.paths import path_lengths
 from orgweave.operators.record_links import distinct_records, with_node
 from orgweave.operators.skew import lookup
 from orgweave.operators.tile_scans import every_pair
-from orgweave.operators.tiles import tiles_within
+from orgweave.operators.tiles import scan_tiles, tiles_within
 from orgweave.operators.verdicts import labelled_pairs, latest_verdicts
 from orgweave.plans.matching.places import names_at_places
-from orgweave.runtime import arrow_batch, arrow_schema, checkpoint, checkpoint_as_table
+from orgweave.runtime import checkpoint, checkpoint_as_table
 from orgweave.sources.tables import Tables
 
 DOUBTFUL_SCORES = range(60, 80)
 PAIRS_PER_BAND = 50
 BAND_WIDTH = 10
 
-_DRAW_SCHEMA = "band int, lot binary, id_1 bigint, id_2 bigint, score int, pairs_seen bigint"
-
 
 def queue_doubtful_pairs(master: DataFrame, reviews: DataFrame, scores: range = DOUBTFUL_SCORES) -> DataFrame:
     """The unjudged pairs of a place that score near the threshold, numbered by the occurrences at stake.
@@ -58,12 +50,15 @@ def queue_doubtful_pairs(master: DataFrame, reviews: DataFrame, scores: range =
 def sample_pairs(master: DataFrame, per_band: int = PAIRS_PER_BAND) -> DataFrame:
     """From each ``band`` of scores, the pairs of a place whose ids have the smallest MD5, and the band's size.
 
-    Every pair has to be scored, but a task passes on only its own best lots and its counts.
+    Each two different names are scored once. A band's size follows from the numbers of their copies, and the
+    lots are drawn in the JVM, where a task passes on only its own best.
     """
-    draw = partial(_draw_lots, per_band=per_band, schema=arrow_schema(_DRAW_SCHEMA))
-    drawn = checkpoint(tiles_within(names_at_places(master), PLACE, screened=False).mapInArrow(draw, _DRAW_SCHEMA))
-    sizes = drawn.groupBy("band").agg(F.sum("pairs_seen").alias("band_pairs"))
-    winners = top_per_group(drawn, ["band"], ["lot", "id_1", "id_2"], per_band, "lot_no")
+    names = bundle_copies(names_at_places(master), PLACE)
+    scored = with_own_pairs(scan_tiles(tiles_within(names, PLACE, screened=False), every_pair), names, score="100")
+    scored = checkpoint_as_table(scored).withColumn("band", F.expr(f"score - score % {BAND_WIDTH}"))
+    sizes = scored.groupBy("band").agg(F.expr(f"sum({row_pair_count()}) AS band_pairs"))
+    lot = F.md5(F.concat_ws(":", "id_1", "id_2"))
+    winners = top_per_group(row_pairs(scored), ["band"], [lot, "id_1", "id_2"], per_band, "lot_no")
     return winners.join(sizes, "band").select("id_1", "id_2", "score", "band", "band_pairs")
 
 
@@ -102,24 +97,6 @@ def measure_agreement(reviews: DataFrame) -> DataFrame:
     )
 
 
-def _draw_lots(batches: Iterator[pa.RecordBatch], per_band: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """One task's best lots per band. The first of each band carries the number of pairs seen."""
-    seen = Counter()
-    best = defaultdict(list)
-    for batch in batches:
-        for items, split in zip(batch["items"], batch["split"].to_pylist()):
-            ids, texts = (items.values.field(name).to_pylist() for name in ("id", "text"))
-            for left, right, score in every_pair(texts, split):
-                pair = (ids[left], ids[right]) if ids[left] < ids[right] else (ids[right], ids[left])
-                band = score - score % BAND_WIDTH
-                seen[band] += 1
-                lot, lots = hashlib.md5(b"%d:%d" % pair, usedforsecurity=False).digest(), best[band]
-                if len(lots) < per_band or lot <= lots[-1][0]:
-                    insort(lots, (lot, *pair, score))
-                    del lots[per_band:]
-    yield arrow_batch([(band, *lot, seen.pop(band, 0)) for band, lots in best.items() for lot in lots], schema)
-
-
 @job
 def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queue the undecided pairs near the match threshold for a human check, the most consequential first."""

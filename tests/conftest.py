@@ -2,7 +2,7 @@
 
 import pytest
 
-from orgweave.operators import absorption, components, constrained, ordering, paths, skew, tiles, unification
+from orgweave.operators import absorption, bundles, components, constrained, ordering, paths, skew, tiles, unification
 from orgweave.plans.matching import neighbours
 from orgweave.sources.tables import SCHEMAS, Tables
 from tests.odd_tables import CONFIGURATION, odd_tables
@@ -47,7 +47,8 @@ def low_limits(monkeypatch, uncoalesced):
     monkeypatch.setattr(ordering, "MAX_WINDOW_ROWS", 3)
     monkeypatch.setattr(neighbours, "PAGE_ROWS", 7)
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 5)
-    monkeypatch.setattr(absorption, "MAX_TASK_LINKS", 20)
+    monkeypatch.setattr(absorption, "MAX_TASK_TEXTS", 12)
+    monkeypatch.setattr(bundles, "BUNDLE_ROWS", 2)
     monkeypatch.setattr(constrained, "MAX_TASK_LINKS", 150)
     monkeypatch.setattr(components, "MAX_TASK_TIES", 3)
     monkeypatch.setattr(paths, "MAX_TASK_EDGES", 10)

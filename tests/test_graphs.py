@@ -5,7 +5,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from orgweave.operators.absorption import absorbers
+from orgweave.operators.absorption import absorbed_items
 from orgweave.operators.components import connected_components
 from orgweave.operators.paths import path_lengths
 from orgweave.operators.pointers import follow_pointers
@@ -21,7 +21,7 @@ GRAPHS = {
 
 
 @pytest.mark.parametrize("shape", GRAPHS)
-def test_components(spark, uncoalesced, shape):
+def test_components(spark, uncoalesced, either_limits, shape):
     edges = small_frame(spark, GRAPHS[shape], "id_1 bigint, id_2 bigint")
     assert_same_rows(connected_components(edges), component_labels(GRAPHS[shape]).items())
 
@@ -52,12 +52,10 @@ def test_path_lengths(spark, either_limits):
     assert_same_rows(path_lengths(small_frame(spark, ring + hub, schema), pairs), expected)
 
 
-def test_absorbed_nodes_absorb_nothing(spark, either_limits):
-    pairs = sorted(random.Random(4).sample(list(combinations(range(50), 2)), 110))
-    absorbed_by = {}
-    for earlier, later in pairs:
-        if earlier not in absorbed_by:
-            absorbed_by.setdefault(later, earlier)
-    edges = small_frame(spark, pairs, "id_1 bigint, id_2 bigint")
-    links = edges.selectExpr("*", "0L AS group", "0 AS rank", "1 AS score")
-    assert_same_rows(absorbers(links).select("id_2", "id_1"), absorbed_by.items())
+def test_absorbed_texts_absorb_nothing(spark, either_limits):
+    # Each text shares nine, eight and seven tenths with the next three, and too little with later ones.
+    chain = "".join(map(chr, range(0x100, 0x130)))
+    rows = [(0, 0, at, chain[at : at + 10]) for at in range(27)]
+    items = small_frame(spark, rows, "place int, rank int, id long, text string")
+    expected = [(at, at - at % 4, 100 - 10 * (at % 4)) for at in range(27) if at % 4]
+    assert_same_rows(absorbed_items(items.where("id != 2"), ["place"]), [row for row in expected if row[0] != 2])
