@@ -7,12 +7,16 @@ from functools import partial
 
 from orgweave.catalog import all_jobs
 from orgweave.functions.us_rules import us_rules
+from orgweave.model import MATCH_THRESHOLD
+from orgweave.operators.first_pairs import keep_longer, keep_second
 from orgweave.plans.building.master import BuildPaths, build_master
 from orgweave.runtime import start_session
 from orgweave.sources.files import FORMATS, write_records
 from orgweave.sources.source_files import SourceFiles
 from orgweave.sources.tables import Tables
 
+POLICIES = {"second": keep_second, "longer": keep_longer}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command in ``arguments``, by default those of the process."""
@@ -42,7 +46,8 @@ def _build(options: argparse.Namespace) -> None:
     spark = start_session("orgweave build")
     rules = Tables(spark, options.rules).rules() if options.rules else us_rules()
     paths = BuildPaths(options.stage, options.batches, options.master)
-    master = build_master(spark, SourceFiles(options.sources, options.multi_line), rules, paths)
+    sources = SourceFiles(options.sources, options.multi_line)
+    master = build_master(spark, sources, rules, paths, POLICIES[options.keep], options.threshold)
     print(f"Wrote {master.count()} master rows to {paths.master}")
 
 
@@ -68,4 +73,6 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--master", required=True, help="the folder to replace with the master")
     build.add_argument("--rules", help="a folder with the two rule tables; by default the built-in US rules apply")
     build.add_argument("--multi-line", action="store_true", help="quoted values may hold line breaks")
+    build.add_argument("--keep", choices=POLICIES, default="second", help="which of two similar names survives")
+    build.add_argument("--threshold", type=int, default=MATCH_THRESHOLD, help="the score from which names are similar")
     return parser

@@ -18,12 +18,21 @@ from pyspark.sql import functions as F
 
 from orgweave.catalog import job
 from orgweave.functions.rules import RuleSet
-from orgweave.model import LOCAL_NAME, MASTER, MASTER_SCHEMA, PLACE, RECORD, RECORD_SCHEMA, STAGE_SCHEMA
+from orgweave.model import (
+    LOCAL_NAME,
+    MASTER,
+    MASTER_SCHEMA,
+    MATCH_THRESHOLD,
+    PLACE,
+    RECORD,
+    RECORD_SCHEMA,
+    STAGE_SCHEMA,
+)
 from orgweave.operators.cleaning import from_stage, mark_missing, to_stage, trim_fields
 from orgweave.operators.columns import union_all
-from orgweave.operators.first_pairs import survivors
-from orgweave.operators.record_classes import candidates, count_copies, leading_candidates, repeated, singles
-from orgweave.runtime import checkpoint, shared_folder, work_folder
+from orgweave.operators.first_pairs import Policy, keep_second, survivors
+from orgweave.operators.record_classes import candidates, count_copies, leading_unrepeated, repeated
+from orgweave.runtime import checkpoint, checkpoint_as_table, shared_folder, work_folder
 from orgweave.sources.files import finished_folders, read_records, require_apart, write_records, write_table
 from orgweave.sources.source_files import SourceFiles
 from orgweave.sources.tables import SOURCE_TABLES, Tables
@@ -40,16 +49,25 @@ class BuildPaths:
     master: str
 
 
-def build_master(spark: SparkSession, sources: SourceFiles, rules: RuleSet, paths: BuildPaths) -> DataFrame:
+def build_master(
+    spark: SparkSession,
+    sources: SourceFiles,
+    rules: RuleSet,
+    paths: BuildPaths,
+    policy: Policy = keep_second,
+    threshold: int = MATCH_THRESHOLD,
+) -> DataFrame:
     """Run the whole build and return the master as it was stored.
 
+    Of two names that score ``threshold`` or more, the ``policy`` chooses the one that survives.
     Every step replaces its output, so a build that stopped anywhere is simply started again.
     """
     require_apart(spark, astuple(paths), sources.paths)
     stage = store_stage(sources.read(spark), rules, paths.stage)
-    store_batches(stage, paths.batches)
-    write_records(count_occurrences(read_records(spark, paths.batches, RECORD_SCHEMA)), paths.master)
-    return read_records(spark, paths.master, MASTER_SCHEMA)
+    store_batches(stage, paths.batches, policy, threshold)
+    # Cleaned text has no line breaks.
+    write_records(count_occurrences(read_records(spark, paths.batches, RECORD_SCHEMA, multi_line=False)), paths.master)
+    return read_records(spark, paths.master, MASTER_SCHEMA, multi_line=False)
 
 
 def store_stage(records: DataFrame, rules: RuleSet, path: str) -> DataFrame:
@@ -57,20 +75,32 @@ def store_stage(records: DataFrame, rules: RuleSet, path: str) -> DataFrame:
     return write_table(to_stage(records, rules), path)
 
 
-def select_batches(stage: DataFrame) -> DataFrame:
-    """The trimmed records of all four batches, each with its ``batch_no``."""
-    counted = checkpoint(count_copies(from_stage(stage)))
-    contested = _numbered({3: leading_candidates(counted, PLACE), 4: candidates(counted, LOCAL_NAME)})
-    matched = survivors(contested, ["batch_no", *PLACE], "entity").select("batch_no", *RECORD)
-    return trim_fields(matched.unionByName(_numbered({1: singles(counted, PLACE), 2: repeated(counted)})))
-
+def select_batches(stage: DataFrame, policy: Policy = keep_second, threshold: int = MATCH_THRESHOLD) -> DataFrame:
+    """The trimmed records of all four batches, each with its ``batch_no``.
 
-def store_batches(stage: DataFrame, path: str) -> DataFrame:
+    The records are classed once and stored by batch, so that each batch is read alone.
+    """
+    counted = checkpoint(count_copies(from_stage(stage)))
+    classes = {
+        "if(is_alone, 1, 3)": leading_unrepeated(counted, PLACE),
+        "2": repeated(counted),
+        "4": candidates(counted, LOCAL_NAME),
+    }
+    classed = union_all(rows.selectExpr(*RECORD, f"{number} AS batch_no") for number, rows in classes.items())
+    classed = checkpoint_as_table(classed, partitionBy="batch_no")
+    contested = classed.where("batch_no > 2")
+    matched = survivors(contested, ["batch_no", *PLACE], "entity", policy=policy, threshold=threshold)
+    return trim_fields(matched.select("batch_no", *RECORD).unionByName(classed.where("batch_no <= 2")))
+
+
+def store_batches(
+    stage: DataFrame, path: str, policy: Policy = keep_second, threshold: int = MATCH_THRESHOLD
+) -> DataFrame:
     """Push the four batches to the CSV folder ``path`` and return them with their ``batch_no``.
 
     The first batch replaces the folder, so a second attempt leaves no batch there twice.
     """
-    batches = checkpoint(select_batches(stage))
+    batches = select_batches(stage, policy, threshold)
     for batch_no in BATCH_NUMBERS:
         mode = "overwrite" if batch_no == BATCH_NUMBERS[0] else "append"
         write_records(batches.where(f"batch_no = {batch_no}").select(RECORD), path, "csv", mode)
@@ -83,10 +113,6 @@ def count_occurrences(batch_rows: DataFrame) -> DataFrame:
     return counted.withColumn("id", F.monotonically_increasing_id() + 1).select(MASTER)
 
 
-def _numbered(batches: dict[int, DataFrame]) -> DataFrame:
-    return union_all(rows.select(F.lit(batch_no).alias("batch_no"), *RECORD) for batch_no, rows in batches.items())
-
-
 @job
 def master_build(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Turn both sources into one de-duplicated master with ids and occurrence counts."""
@@ -115,7 +141,7 @@ def stage_records(spark: SparkSession, data_dir: str, folder: str | None = None)
 def export_batches(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Push the four batches to one folder, from the stored stage of these sources or else a new one."""
     stages, name = folder or shared_folder(spark), _stage_name(Tables(spark, data_dir))
-    if stored := finished_folders(spark, stages, name):
+    if stored := finished_folders(spark, stages, f"{name}*"):
         stage = read_records(spark, f"{stages}/{stored[0]}", STAGE_SCHEMA, "parquet")
     else:
         stage = stage_records(spark, data_dir, stages)

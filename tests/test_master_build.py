@@ -6,9 +6,9 @@ import pytest
 
 from orgweave.cli import main
 from orgweave.functions.us_rules import us_rules
-from orgweave.model import LOCAL_NAME, MASTER_SCHEMA, PLACE, RECORD_SCHEMA
-from orgweave.operators.cleaning import clean, complete
-from orgweave.operators.record_classes import count_copies, sharing, singles
+from orgweave.model import LOCAL_NAME, MASTER_SCHEMA, PLACE, RECORD, RECORD_SCHEMA
+from orgweave.operators.cleaning import clean
+from orgweave.operators.record_classes import classify, count_copies, leading_unrepeated
 from orgweave.plans.building import master
 from orgweave.plans.building.master import BuildPaths, build_master, store_batches, store_stage
 from orgweave.sources.files import read_records
@@ -47,6 +47,16 @@ def test_build_from_the_command_line(spark, sources, tmp_path):
     assert built.select("id").where("id > 0").distinct().count() == len(EXPECTED)
 
 
+@pytest.mark.parametrize(
+    ("option", "names"),
+    [("--keep=longer", ["LONG NAME AAAAAAAA"]), ("--threshold=90", ["LONG NAME AAAAAAAA", "LONG NAME AAAB"])],
+)
+def test_the_build_takes_a_policy_and_a_threshold(spark, sources, tmp_path, option, names):
+    main(["build", *sources, option, *(f"--{part}={tmp_path}/{part}" for part in ("stage", "batches", "master"))])
+    built = read_records(spark, f"{tmp_path}/master", MASTER_SCHEMA)
+    assert_same_rows(built.where("address = '6 LATER BEATS LONGER'").select("entity"), zip(names))
+
+
 def test_a_restart_between_batches_leaves_no_batch_twice(spark, sources, tmp_path):
     paths = BuildPaths(f"{tmp_path}/stage", f"{tmp_path}/batches", f"{tmp_path}/master")
     with stop_at(master, "write_records", call=4), pytest.raises(Stopped):
@@ -60,10 +70,11 @@ def test_outputs_that_would_replace_an_input_or_each_other_are_refused(spark, so
         build_master(spark, SourceFiles(sources), us_rules(), BuildPaths(*(f"{tmp_path}/{out}" for out in outputs)))
 
 
-@pytest.mark.parametrize("key", [PLACE, LOCAL_NAME])
-def test_each_complete_row_is_either_single_or_shares_its_key(odd, key):
-    records = clean(odd.sources(), odd.rules())
-    assert_same_rows(singles(count_copies(records), key).union(sharing(records, key)), complete(records))
+@pytest.mark.parametrize(("group", "key"), [("place", PLACE), ("name", LOCAL_NAME)])
+def test_two_rows_per_key_tell_the_singles_as_a_full_count_does(odd, group, key):
+    counted = count_copies(clean(odd.sources(), odd.rules()))
+    singles = classify(counted).where(f"{group}_class = 'single'")
+    assert_same_rows(leading_unrepeated(counted, key).where("is_alone").select(RECORD), singles.select(RECORD))
 
 
 def test_the_batch_folder_holds_exactly_the_returned_rows(spark, odd, tmp_path):
