@@ -51,6 +51,6 @@ def with_includes(sql: str) -> str:
     """``sql`` with its include lines filled in."""
 
     def included(line: re.Match) -> str:
-        return with_includes((_PACKAGE_FOLDER / line[1]).read_text(encoding="utf-8")) + ","
+        return with_includes((_PACKAGE_FOLDER / line[1]).read_text(encoding="utf-8")).removesuffix(",") + ","
 
     return _INCLUDE.sub(included, sql.rstrip()).replace("),\nSELECT", ")\nSELECT")

@@ -4,6 +4,7 @@ Rules are configuration: a few dozen rows that become literals of the plan, so a
 no join and each regular expression is compiled once per task.
 """
 
+import hashlib
 from collections.abc import Callable, Iterable
 from itertools import pairwise
 from typing import NamedTuple
@@ -59,6 +60,10 @@ class RuleSet:
         brands = () if brand_rules is None else _load(brand_rules, BrandRule)
         return cls(_load(rewrite_rules, RewriteRule), brands)
 
+    def fingerprint(self) -> str:
+        """A text that changes whenever a rule does."""
+        return hashlib.sha256(repr([tuple(rule) for rule in self.rewrites + self.brands]).encode()).hexdigest()
+
     def rewrite(self, field: str, text: Column | str) -> Column:
         """``text`` after the rewrite rules for ``field``. The result is not trimmed."""
         return apply_sql(text, rewrite_sql(self._rewrites_of(field)))

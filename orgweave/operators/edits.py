@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orgweave.model import FIELDS
+from orgweave.operators.pointers import follow_pointers
 
 STATE = [*FIELDS, "is_closed"]
 
@@ -39,3 +40,35 @@ def apply_changes(rows: DataFrame) -> DataFrame:
     """Replace each part of the state by its ``new_<part>`` where that is not null."""
     changed = rows.withColumns({part: F.coalesce(f"new_{part}", part) for part in STATE})
     return changed.drop(*[f"new_{part}" for part in STATE])
+
+
+def latest_merges(edits: DataFrame, master: DataFrame) -> DataFrame:
+    """Each ``node`` with the ``target`` of its latest merge into another row that exists."""
+    return (
+        edits.where("edit_kind = 'merge' AND master_id != into_id")
+        .join(master.selectExpr("id AS into_id"), "into_id", "left_semi")
+        .groupBy(F.col("master_id").alias("node"))
+        .agg(F.expr("max_by(into_id, struct(edited_at, edit_id)) AS target"))
+    )
+
+
+def fold_rows(rows: DataFrame, merges: DataFrame) -> DataFrame:
+    """The rows of a stored master after the ``merges`` (``node``, ``target``), which overrule a row's earlier one.
+
+    Each row's own occurrences go to the end of its chain, so the survivors' total stays what it was.
+    """
+    earlier = rows.selectExpr("id AS node", "merged_into AS target").dropna().join(merges, "node", "left_anti")
+    ends = follow_pointers(merges.unionByName(earlier)).where("node != target").selectExpr("node AS id", "target")
+    placed = rows.join(ends, "id", "left").withColumn("own", F.expr("count_occurrences - merged_occurrences"))
+    gains = (
+        placed.where("target IS NOT NULL")
+        .groupBy(F.col("target").alias("id"))
+        .agg(F.count("*").alias("gained_rows"), F.sum("own").alias("gained"))
+    )
+    after = {
+        "merged_into": F.col("target"),
+        "members": 1 + F.zeroifnull("gained_rows"),
+        "merged_occurrences": F.zeroifnull("gained"),
+        "count_occurrences": F.col("own") + F.zeroifnull("gained"),
+    }
+    return placed.join(gains, "id", "left").withColumns(after).select(rows.columns)

@@ -9,13 +9,16 @@ from orgweave.operators.cleaning import clean_trimmed, complete, is_complete
 from orgweave.operators.fuzzy_join import best_match
 from orgweave.operators.ordering import number_rows
 from orgweave.operators.skew import lookup, narrow_to
+from orgweave.runtime import checkpoint_as_table, task_count
+from orgweave.sources.master_store import FRESH_ROW, IS_LIVE
 
 DECISION = ["record_id", "decision", "master_id", "score"]
 
 
 def clean_arrivals(feed: DataFrame, rules: RuleSet) -> DataFrame:
-    """Each ``record_id`` of the feed once, in the form that the master stores."""
-    return clean_trimmed(feed.select("record_id", *RECORD), rules).distinct()
+    """Each ``record_id`` of the feed once, in the form that the master stores. One shuffle also spreads the cleaning."""
+    dealt = feed.select("record_id", *RECORD).repartition(task_count(feed.sparkSession), "record_id")
+    return clean_trimmed(dealt.distinct(), rules)
 
 
 def route(records: DataFrame, master: DataFrame) -> DataFrame:
@@ -40,15 +43,26 @@ def route(records: DataFrame, master: DataFrame) -> DataFrame:
     return matched.select(*records.columns, "master_id", "score", decision.alias("decision"))
 
 
-def counted_up(rows: DataFrame, matched: DataFrame, unmatched: DataFrame) -> DataFrame:
+def count_in_exactly(records: DataFrame, rows: DataFrame, highest_id: int) -> DataFrame:
+    """`counted_up` for stored ``records``, each of which goes to the equal live row with the lowest id, if any.
+
+    The master's ``rows`` are scanned once.
+    """
+    arrived = records.groupBy(*RECORD).agg(F.count("*").alias("arrivals"))
+    equal = checkpoint_as_table(lookup(narrow_to(rows.where(IS_LIVE), records, RECORD), arrived, RECORD))
+    matched = equal.groupBy(*RECORD, "arrivals").agg(F.min("id").alias("id")).select("id", "arrivals")
+    unmatched = arrived.join(equal.select(RECORD).distinct(), RECORD, "left_anti")
+    return counted_up(equal.drop("arrivals"), matched, unmatched, highest_id)
+
+
+def counted_up(rows: DataFrame, matched: DataFrame, unmatched: DataFrame, highest_id: int) -> DataFrame:
     """The rows of a stored master that change or are added when records arrive.
 
     ``matched`` has the number of ``arrivals`` per ``id``, and ``unmatched`` per distinct record. New
-    rows get positive ids above all that are in use; the same input always gets the same ids.
+    rows get the ids after ``highest_id``; the same input always gets the same ids.
     """
-    highest_id = max(rows.agg(F.max("id")).first()[0] or 0, 0)
     added = number_rows(unmatched, RECORD, "number").selectExpr(
-        f"number + {highest_id} AS id", *RECORD, "arrivals AS count_occurrences", "NULL AS old_id", "false AS is_closed"
+        f"number + {highest_id} AS id", *RECORD, "arrivals AS count_occurrences", "NULL AS old_id", *FRESH_ROW
     )
     raised = rows.join(matched, "id").withColumn("count_occurrences", F.expr("count_occurrences + arrivals"))
     return raised.drop("arrivals").unionByName(added)

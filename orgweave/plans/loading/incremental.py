@@ -1,5 +1,7 @@
 """Incremental loads: score new records against the master, then sort them out or merge them in."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from orgweave.model import RECORD
 from orgweave.operators.routing import DECISION, clean_arrivals, counted_up, route
 from orgweave.runtime import checkpoint, work_folder
 from orgweave.sources.files import write_sets
-from orgweave.sources.master_store import MasterStore
+from orgweave.sources.master_store import IS_LIVE, MasterStore
 from orgweave.sources.tables import Tables
 
 
@@ -25,18 +27,24 @@ def load(store: MasterStore, feed: DataFrame, rules: RuleSet) -> None:
     one new row. Incomplete records go to the store's ``quarantine`` journal.
     """
     version = store.begin_step()
-    unseen = checkpoint(clean_arrivals(feed, rules).join(store.loaded.read(), "record_id", "left_anti"))
-    if unseen.isEmpty():
-        return
+    unseen = unseen_records(store, feed, rules)
+    if not unseen.isEmpty():
+        take_in(store, route(unseen, store.rows.read().where(IS_LIVE)), ("known", "similar"), "new", version)
 
-    rows = store.rows.read()
-    routed = store.loaded.commit(route(unseen, rows.where("NOT is_closed")), version)
-    store.quarantine.commit(routed.where("decision = 'incomplete'"), version)
 
-    arrivals = F.count("*").alias("arrivals")
-    matched = routed.where("decision IN ('known', 'similar')").groupBy(F.col("master_id").alias("id")).agg(arrivals)
-    unmatched = routed.where("decision = 'new'").groupBy(*RECORD).agg(arrivals)
-    store.rows.commit(counted_up(rows, matched, unmatched), version)
+def unseen_records(store: MasterStore, feed: DataFrame, rules: RuleSet) -> DataFrame:
+    """The cleaned records of the feed that no load has put to the store yet."""
+    return checkpoint(clean_arrivals(feed.join(store.loaded.read(), "record_id", "left_anti"), rules))
+
+
+def take_in(store: MasterStore, routed: DataFrame, merged: Sequence[str], inserted: str, version: int) -> None:
+    """Finish a load: journal the ``routed`` records, and count in those whose decision is ``merged`` or ``inserted``."""
+    routed = store.loaded.commit(routed, version)
+    store.quarantine.commit(routed.where("decision = 'incomplete'"), version)
+    decision, arrivals = F.col("decision"), F.count("*").alias("arrivals")
+    matched = routed.where(decision.isin(*merged)).groupBy(F.col("master_id").alias("id")).agg(arrivals)
+    unmatched = routed.where(decision == inserted).groupBy(*RECORD).agg(arrivals)
+    store.rows.commit(counted_up(store.rows.read(), matched, unmatched, store.highest_id(version - 1)), version)
 
 
 @job

@@ -8,19 +8,22 @@ from orgweave.functions.rules import RuleSet
 from orgweave.model import FIELDS, RECORD, SOURCE, SOURCES
 from orgweave.operators.cleaning import clean_trimmed, complete, null_fields
 from orgweave.operators.columns import total
+from orgweave.operators.routing import count_in_exactly
 from orgweave.operators.skew import lookup, narrow_to
-from orgweave.runtime import checkpoint
+from orgweave.runtime import checkpoint, checkpoint_as_table, work_folder
+from orgweave.sources.master_store import MasterStore
 from orgweave.sources.tables import RAW_COLUMNS, Tables
 
+_NULL_COUNT = " + ".join(f"cast({field} IS NULL AS int)" for field in FIELDS)
 
-def repair(records: DataFrame, master: DataFrame, rules: RuleSet) -> DataFrame:
-    """The cleaned records that lack exactly one field, filled in where the master leaves no doubt.
+
+def repair(records: DataFrame, master: DataFrame) -> DataFrame:
+    """The clean ``records`` that lack exactly one field, filled in where the master leaves no doubt.
 
     ``donor_values`` counts the values that master rows equal in the other three fields offer for the
     ``null_column``. The ``status`` is ``repaired`` for one, else ``no_match`` or ``ambiguous``.
     """
-    one_null = " + ".join(f"cast({field} IS NULL AS int)" for field in FIELDS) + " = 1"
-    gaps = checkpoint(clean_trimmed(records, rules).where(one_null)).withColumn("rest", F.array(*FIELDS))
+    gaps = checkpoint(records.where(f"{_NULL_COUNT} = 1")).withColumn("rest", F.array(*FIELDS))
 
     def offer(field: str) -> str:
         return f"array({', '.join('NULL' if other == field else other for other in FIELDS)}), {field}"
@@ -42,6 +45,29 @@ def repair(records: DataFrame, master: DataFrame, rules: RuleSet) -> DataFrame:
     )
 
 
+def load_repairs(store: MasterStore, records: DataFrame, rules: RuleSet) -> None:
+    """Count the raw ``records`` that `repair` completes into the store, in one atomic step.
+
+    The ``repairs`` journal gets each with the field that was filled and its master id, and ``unrepaired`` the
+    other incomplete records with the reason. A delivery whose incomplete records were loaded before is skipped.
+    """
+    version = store.begin_step()
+    incomplete = checkpoint_as_table(clean_trimmed(records, rules).where(f"{_NULL_COUNT} > 0"))
+    row_hash = F.xxhash64(F.to_json(F.struct(*RECORD))).cast("decimal(38, 0)")
+    fingerprint = "{}:{}".format(*incomplete.agg(F.count("*"), F.sum(row_hash)).first())
+    if fingerprint in store.inputs("repairs"):
+        return
+
+    tried = checkpoint_as_table(repair(incomplete, store.read()))
+    repaired = tried.where("status = 'repaired'")
+    changes = checkpoint_as_table(count_in_exactly(repaired, store.rows.read(), store.highest_id(version - 1)))
+    hopeless = incomplete.where(f"{_NULL_COUNT} > 1").selectExpr(*RECORD, "'several_nulls' AS reason")
+    store.unrepaired.commit(hopeless.union(tried.where("status != 'repaired'").select(*RECORD, "status")), version)
+    store.repairs.commit(repaired.join(changes.selectExpr(*RECORD, "id AS master_id"), RECORD), version)
+    store.note_input("repairs", fingerprint, version)
+    store.rows.commit(changes, version)
+
+
 def trace_to_master(records: DataFrame, master: DataFrame, rules: RuleSet) -> DataFrame:
     """Each distinct raw row with its ``copies`` and the ``master_id`` of the row that equals it once cleaned.
 
@@ -78,7 +104,16 @@ def compare_with_master(records: DataFrame, master: DataFrame, rules: RuleSet) -
 def repair_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill a record's one missing field from master rows that match it exactly on the other three."""
     tables = Tables(spark, data_dir)
-    return repair(tables.sources(), tables.master(), tables.rules())
+    return repair(clean_trimmed(tables.sources(), tables.rules()), tables.master())
+
+
+@job
+def load_repaired_records(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Win back records that lack one field: fill it from the master and load them into a stored copy of it."""
+    tables = Tables(spark, data_dir)
+    store = MasterStore.copy_of(tables.master(), folder or work_folder(spark))
+    load_repairs(store, tables.sources(), tables.rules())
+    return store.read()
 
 
 @job

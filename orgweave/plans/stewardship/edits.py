@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orgweave.catalog import job
-from orgweave.operators.edits import STATE, apply_changes, latest_changes, open_rows, state_changes
+from orgweave.operators.edits import STATE, apply_changes, latest_changes, latest_merges, open_rows, state_changes
 from orgweave.operators.ordering import look_back, slice_groups
 from orgweave.operators.pointers import follow_pointers
 from orgweave.operators.skew import lookup
@@ -65,12 +65,7 @@ def follow_merges(master: DataFrame, edits: DataFrame) -> DataFrame:
 
     Only a row's latest merge into another existing row counts. A cycle ends at its lowest id.
     """
-    merges = (
-        edits.where("edit_kind = 'merge' AND master_id != into_id")
-        .join(master.selectExpr("id AS into_id"), "into_id", "left_semi")
-        .groupBy(F.col("master_id").alias("node"))
-        .agg(F.expr("max_by(into_id, struct(edited_at, edit_id)) AS target"))
-    )
+    merges = latest_merges(edits, master)
     ends = master.join(follow_pointers(merges).withColumnRenamed("node", "id"), "id", "left").selectExpr(
         "id", "coalesce(target, id) AS final_id", "int(zeroifnull(hops)) AS hops", "count_occurrences"
     )

@@ -3,17 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orgweave.model import ARRIVAL_SCHEMA, EDIT_SCHEMA, MASTER, MASTER_SCHEMA, ROUTED_SCHEMA
+from orgweave.model import ARRIVAL_SCHEMA, EDIT_SCHEMA, MASTER, MASTER_SCHEMA, RECORD_SCHEMA, ROUTED_SCHEMA
+from orgweave.runtime import small_frame
 from orgweave.sources.versioned import VersionedTable
 
-_ROW_SCHEMA = f"{MASTER_SCHEMA}, old_id bigint, is_closed boolean"
+IS_LIVE = "NOT is_closed AND merged_into IS NULL"
+
+# The further columns of a stored row, as they are before anything has happened to it.
+FRESH_ROW = ("false AS is_closed", "bigint(NULL) AS merged_into", "1L AS members", "0L AS merged_occurrences")
+
+_ROW_SCHEMA = (
+    f"{MASTER_SCHEMA}, old_id bigint, is_closed boolean, merged_into bigint, members bigint, merged_occurrences bigint"
+)
 
 
 class MasterStore:
     """The master's rows under ``folder``, and journals of what each step took in.
 
-    Besides the master's columns, a row has ``old_id``, its id if it came with the first copy, and
-    ``is_closed``: a deleted row is only marked, because a later edit may reopen it.
+    Besides the master's columns, a row has ``old_id``, its id if it came with the first copy. A row that
+    leaves the master is only marked, as ``is_closed`` or with the id that it was ``merged_into``, because a
+    later edit may undo that. A survivor counts its ``members`` and the ``merged_occurrences`` that they brought.
 
     A step writes its journal entries first and its rows last, all under one version number. A step
     that stops halfway therefore never happened. There must be one writer at a time.
@@ -22,16 +31,28 @@ class MasterStore:
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
         self.rows = VersionedTable(spark, f"{folder}/rows", _ROW_SCHEMA, ["id"])
-        self.loaded = VersionedTable(spark, f"{folder}/loaded", ROUTED_SCHEMA)
-        self.quarantine = VersionedTable(spark, f"{folder}/quarantine", ARRIVAL_SCHEMA)
-        self.applied_edits = VersionedTable(spark, f"{folder}/applied_edits", EDIT_SCHEMA)
-        self.unknown_edits = VersionedTable(spark, f"{folder}/unknown_edits", EDIT_SCHEMA)
+        self._highest_ids = VersionedTable(spark, f"{folder}/highest_ids", "id bigint")
+        self._journals = []
+        self.loaded = self._journal("loaded", ROUTED_SCHEMA)
+        self.quarantine = self._journal("quarantine", ARRIVAL_SCHEMA)
+        candidate = "master_id bigint, probability double"
+        self.matches = self._journal("matches", f"record_id bigint, {candidate}, decision string")
+        self.review = self._journal("review", f"{ARRIVAL_SCHEMA}, {candidate}")
+        self.repairs = self._journal("repairs", f"{RECORD_SCHEMA}, null_column string, master_id bigint")
+        self.unrepaired = self._journal("unrepaired", f"{RECORD_SCHEMA}, reason string")
+        self.applied_edits = self._journal("applied_edits", EDIT_SCHEMA)
+        self.unknown_edits = self._journal("unknown_edits", EDIT_SCHEMA)
+        self.ignored_edits = self._journal("ignored_edits", f"{EDIT_SCHEMA}, reason string")
+        self.redirects = self._journal("redirects", "id bigint, survivor_id bigint", "id")
+        texts = "old_entity string, entity string, old_address string, address string"
+        self.rewrites = self._journal("rewrites", f"id bigint, {texts}")
+        self._inputs = self._journal("inputs", "step bigint, kind string, fingerprint string")
 
     @classmethod
     def copy_of(cls, master: DataFrame, folder: str) -> "MasterStore":
         """The store in ``folder``, which starts as a copy of ``master`` if it does not exist yet."""
         store = cls(master.sparkSession, folder)
-        store.rows.create(master.withColumns({"old_id": F.col("id"), "is_closed": F.lit(False)}))
+        store.rows.create(master.selectExpr(*MASTER, "id AS old_id", *FRESH_ROW))
         return store
 
     def begin_step(self) -> int:
@@ -39,11 +60,35 @@ class MasterStore:
         done = self.rows.latest_version()
         if done is None:
             raise FileNotFoundError(f"There is no master in {self.folder}; start one with MasterStore.copy_of.")
-        for journal in (self.loaded, self.quarantine, self.applied_edits, self.unknown_edits):
+        for journal in self._journals:
             if journal.latest_version() == done + 1:
                 journal.commit(journal.read(done).limit(0), done + 1)
         return done + 1
 
     def read(self) -> DataFrame:
-        """The open rows, with ``old_id`` after ``id``."""
-        return self.rows.read().where("NOT is_closed").select("id", "old_id", *MASTER[1:])
+        """The rows that are neither closed nor merged, with ``old_id`` after ``id``."""
+        return self.rows.read().where(IS_LIVE).select("id", "old_id", *MASTER[1:])
+
+    def survivors(self) -> DataFrame:
+        """The stored rows that are not merged into another, closed ones included."""
+        return self.rows.read().where("merged_into IS NULL")
+
+    def highest_id(self, version: int) -> int:
+        """The highest id ever given up to a finished version, or 0. It is noted, so the next needs no full scan."""
+        noted = self._highest_ids.changes(version - 1)
+        ids = self.rows.read(version) if noted.isEmpty() else self.rows.changes(version)
+        highest = ids.select("id").union(noted).selectExpr("greatest(max(id), 0) AS id")
+        return self._highest_ids.commit(highest, version).first().id
+
+    def inputs(self, kind: str) -> list[str]:
+        """The fingerprints that finished steps have noted under ``kind``, oldest first."""
+        noted = self._inputs.read(self.rows.latest_version()).where(F.col("kind") == kind)
+        return [row.fingerprint for row in sorted(noted.collect())]
+
+    def note_input(self, kind: str, fingerprint: str, version: int) -> None:
+        """Note what a step works on where its rows have no ids by which a repeat could be told."""
+        self._inputs.commit(small_frame(self.rows.spark, [(version, kind, fingerprint)], self._inputs.schema), version)
+
+    def _journal(self, name: str, schema: str, *key: str) -> VersionedTable:
+        self._journals.append(VersionedTable(self.rows.spark, f"{self.folder}/{name}", schema, key))
+        return self._journals[-1]

@@ -1,17 +1,18 @@
 """Streams that check records against the master or keep it current."""
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orgweave.catalog import job
 from orgweave.functions.rules import RuleSet
-from orgweave.model import FIELDS_SCHEMA, RECORD, ROUTED_SCHEMA
+from orgweave.model import FIELDS_SCHEMA, ROUTED_SCHEMA
 from orgweave.operators.cleaning import complete
 from orgweave.operators.columns import union_all
 from orgweave.operators.edits import apply_changes, latest_changes, open_rows, state_changes
-from orgweave.operators.routing import DECISION, counted_up, route
-from orgweave.operators.skew import narrow_to
-from orgweave.runtime import checkpoint, checkpoint_as_table, work_folder
+from orgweave.operators.routing import DECISION, count_in_exactly, route
+from orgweave.runtime import checkpoint, work_folder
 from orgweave.sources.master_store import MasterStore
 from orgweave.sources.tables import Tables
 from orgweave.sources.versioned import VersionedTable
@@ -46,19 +47,15 @@ def upsert_feed(feed: DataFrame, store: MasterStore, rules: RuleSet) -> LiveJob:
     records = complete(clean_feed(feed, rules))
     arrivals = VersionedTable.like(records, f"{store.folder}/arrivals")
 
-    def upsert(batch: DataFrame, version: int) -> None:
+    @cache
+    def require_sole_writer() -> None:
         if store.rows.latest_version() > (arrivals.latest_version() or 0):
             raise RuntimeError(f"The master in {store.folder} was changed by something other than this stream.")
-        arrived = arrivals.commit(batch, version)
-        rows = store.rows.read(version - 1)
-        counted = checkpoint_as_table(
-            arrived.unionByName(narrow_to(rows, arrived, RECORD), allowMissingColumns=True)
-            .groupBy(*RECORD)
-            .agg(F.min("id").alias("id"), F.count("record_id").alias("arrivals"))
-            .where("arrivals > 0")
-        )
-        matched, unmatched = counted.select("id", "arrivals").dropna(), counted.where("id IS NULL").drop("id")
-        store.rows.commit(counted_up(rows, matched, unmatched), version)
+
+    def upsert(batch: DataFrame, version: int) -> None:
+        require_sole_writer()
+        arrived, before = arrivals.commit(batch, version), version - 1
+        store.rows.commit(count_in_exactly(arrived, store.rows.read(before), store.highest_id(before)), version)
 
     return LiveJob.for_each_batch(records, upsert, store.folder, store.read)
 

@@ -136,6 +136,6 @@ def _reviews(dice: random.Random, master: list[tuple]) -> list[tuple]:
     pairs = [(row[0], dice.choice(by_address[at : at + 6])[0]) for at, row in enumerate(by_address) for _ in range(3)]
     pairs += [(other, one) for one, other in dice.sample(pairs, 60)] + [(master[0][0], 404)]
     return [
-        (review_id, *pair, "r1", _moment(dice), dice.choice([True, True, False, False, None]))
+        (review_id, *pair, f"r{review_id % 3}", _moment(dice), dice.choice([True, True, False, False, None]))
         for review_id, pair in enumerate(pairs)
     ]

@@ -43,6 +43,8 @@ def local_session(scratch: Path) -> SparkSession:
 
 def sample_dir(name: str) -> str:
     """One of the folders of sample tables, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -84,8 +86,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(table)).create_view(table.stem)
         return database.sql(sql).to_arrow_table()
 
 

@@ -15,8 +15,10 @@ from orgweave.model import RECORD_SCHEMA
 from orgweave.operators.verdicts import labelled_pairs
 from orgweave.plans.learning.match_model import Matcher, describe_pairs, learn_match_model, learned_clusters
 from orgweave.plans.learning.match_weights import unsupervised_match_weights
+from orgweave.plans.loading.learned import learned_load
 from orgweave.plans.tuning.brands import discover_brands, propose_brands
 from orgweave.runtime import small_frame
+from orgweave.sources.tables import Tables
 from tests.odd_tables import odd_tables
 from tests.support import as_tuples, assert_same_rows, sample_dir, select_rows, verdicts, write_tables
 
@@ -116,6 +118,9 @@ def test_planted_chains_are_discovered(spark):
     planted = [
         ("Plum Tacos #{zip}", 9, "PLUM TACOS"),
         ("The Plum's Tacos", 3, "PLUM TACOS"),
+        ("Blum Tacos", 2, "PLUM TACOS"),
+        ("Route 66 Diner", 4, "ROUTE 66 DINER"),
+        ("Route 12 Tires", 4, "ROUTE 12 TIRES"),
         ("PlumTacos Express", 2, "PLUM TACOS"),
         ("Harbor-Inn", 3, "HARBOR INN"),
         ("Harbor-Inn Expres", 2, "HARBOR INN EXPRESS"),
@@ -135,6 +140,31 @@ def test_planted_chains_are_discovered(spark):
     assert_same_rows(chains, [(brand, brand not in known, total, total) for brand, total in expected.items()])
 
 
+def test_more_rows_lose_no_brand(spark):
+    tables = Tables(spark, sample_dir("sf0.001"))
+    once = propose_brands(tables.sources(), tables.rules()).select("brand", "entity", F.expr("100 * row_count"))
+    repeated = tables.sources().withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(100))))
+    assert not once.isEmpty()
+    assert_same_rows(propose_brands(repeated, tables.rules()).select("brand", "entity", "row_count"), once)
+
+
+def test_the_learned_load_predicts_unseen_verdicts(spark, held_out, records):
+    query = "SELECT entity, address, city, zipcode, min(record_id) FROM stored WHERE is_complete GROUP BY ALL"
+    cleaned = select_rows(sample_dir("sf0.01"), query, "sources/feed_rows.sql", "operators/clean_records.sql")
+    arrived = {row[:4]: row[4] for row in cleaned}
+    found = {row[:2]: row[2] for row in as_tuples(learned_load(spark, sample_dir("sf0.01")))}
+    assert all(found[arrived[text], row_id] == 1 for row_id, text in records.items() if text in arrived)
+    trials = [
+        (found.get((arrived[records[one]], other), 0), is_match)
+        for pair, is_match in held_out.items()
+        for one, other in (pair, pair[::-1])
+        if records[one] in arrived
+    ]
+    assert mean((probability >= 0.5) == is_match for probability, is_match in trials) >= 0.85
+    assert mean(is_match for probability, is_match in trials if probability >= 0.9) >= 0.85
+    assert mean(probability >= 0.9 for probability, is_match in trials if is_match) >= 0.35
+
+
 def test_proposed_names_exist_and_have_no_rule(spark, odd, odd_dir):
     query = "SELECT trim(bare_entity), count(*) FROM ruled GROUP BY ALL"
     names = select_rows(odd_dir, query, "sources/source_rows.sql", "functions/rule_results.sql")

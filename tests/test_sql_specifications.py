@@ -1,15 +1,18 @@
 """Every job that has a SQL specification gives the same columns and rows as that SQL."""
 
+import inspect
 from concurrent.futures import Future, ThreadPoolExecutor
 from functools import cache
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
 
 from orgweave.catalog import all_jobs
-from tests.support import assert_meets_specification, sample_dir, specification
+from tests.support import assert_meets_specification, assert_same_rows, sample_dir, specification
 
 SPECIFIED = [name for name in all_jobs() if specification(name)]
+STORING = [name for name, job in all_jobs().items() if "folder" in inspect.signature(job).parameters]
 
 WITH_HOT_KEY_PATHS = [
     "all_pairs_in_place",
@@ -31,16 +34,26 @@ WITH_HOT_KEY_PATHS = [
 
 
 @pytest.fixture(scope="module")
-def result_of(spark):
-    """Small jobs spend most of their time being planned, so the next few are started alongside."""
+def result_of(spark, tmp_path_factory):
+    """Small jobs spend most of their time being planned, so the next few are started alongside.
+
+    A job that stores something gets one folder per input, and ``again`` runs it there a second time.
+    """
+    root = tmp_path_factory.mktemp("jobs")
+
+    def run(name: str, data_dir: str, earlier: Future | None) -> pa.Table:
+        if earlier:
+            earlier.result()
+        folder = [f"{root}/{Path(data_dir).name}/{name}"] if name in STORING else []
+        return all_jobs()[name](spark.newSession(), data_dir, *folder).toArrow()
 
     @cache
-    def start(name: str, data_dir: str) -> Future:
-        return pool.submit(lambda: all_jobs()[name](spark.newSession(), data_dir).toArrow())
+    def start(name: str, data_dir: str, again: bool) -> Future:
+        return pool.submit(run, name, data_dir, start(name, data_dir, False) if again else None)
 
-    def result(name: str, data_dir: str) -> pa.Table:
-        at = SPECIFIED.index(name)
-        return [start(job_name, data_dir) for job_name in SPECIFIED[at : at + 6]][0].result()
+    def result(name: str, data_dir: str, among: list[str] = SPECIFIED, again: bool = False) -> pa.Table:
+        at = among.index(name)
+        return [start(job_name, data_dir, again) for job_name in among[at : at + 6]][0].result()
 
     with ThreadPoolExecutor(4) as pool:
         yield result
@@ -51,6 +64,13 @@ def test_odd_tables(result_of, odd_dir, name):
     assert_meets_specification(result_of(name, odd_dir), name, odd_dir)
 
 
+@pytest.mark.parametrize("name", STORING)
+def test_a_second_run_in_the_same_folder_gives_the_same_rows(result_of, odd_dir, name):
+    second, first = (result_of(name, odd_dir, STORING, again) for again in (True, False))
+    fresh_ids = ["id"] if name == "master_build" else []
+    assert_same_rows(second.drop_columns(fresh_ids), first.drop_columns(fresh_ids))
+
+
 @pytest.mark.parametrize("name", SPECIFIED)
 def test_sample_tables(result_of, name):
     assert_meets_specification(result_of(name, sample_dir("sf0.01")), name, sample_dir("sf0.01"))

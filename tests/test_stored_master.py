@@ -2,9 +2,16 @@
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from orgweave.functions.us_rules import us_rules
+from orgweave.model import ARRIVAL_SCHEMA, MASTER_SCHEMA, RECORD, RECORD_SCHEMA
 from orgweave.plans.loading.incremental import load, sort_out
+from orgweave.plans.loading.learned import load_by_confidence
+from orgweave.plans.loading.reconciliation import load_repairs
 from orgweave.plans.stewardship.edits import apply_edits
+from orgweave.plans.stewardship.folding import consolidate, consolidate_master, restandardize
+from orgweave.runtime import small_frame
 from orgweave.sources.master_store import MasterStore
 from orgweave.sources.versioned import VersionedTable
 from orgweave.streaming.master import upsert_feed
@@ -68,3 +75,62 @@ def test_routed_records_get_one_folder_per_decision(spark, odd, odd_dir, tmp_pat
     for decision in ("known", "similar", "new", "incomplete"):
         stored = spark.read.parquet(f"{tmp_path}/decision={decision}")
         assert_same_rows(stored.select("record_id"), ids_with_decision(decision, odd_dir))
+
+
+def test_merges_may_come_late_and_a_stopped_consolidation_leaves_the_old_master(spark, odd, odd_dir, store):
+    edits = odd.read("master_edits")
+    with stop_at(VersionedTable, "commit", call=4), pytest.raises(Stopped):
+        consolidate(store, edits.where("edit_id < 20"))
+    assert_same_rows(store.read().drop("old_id"), odd.master())
+
+    consolidate(store, edits.where("edit_id % 2 = 0"))
+    assert_meets_specification(consolidate_master(spark, odd_dir, store.folder), "consolidate_master", odd_dir)
+    removed = f"SELECT id, final_id FROM ({specification('resolve_merge_chains')}) WHERE id <> final_id"
+    assert_same_rows(store.redirects.read().dropna(), run_sql(removed, odd_dir))
+    reasons = {row.reason for row in store.ignored_edits.read().collect()}
+    assert reasons == {"unknown_master_id", "unknown_kind", "merge_into_itself", "unknown_into_id"}
+
+
+def test_new_rules_fold_equal_rows_and_run_only_once(spark, tmp_path):
+    texts = [("A CO LTD CORP CORP", "1 OAK RD"), ("ZINC LLC", "2 ELM ST"), ("ZINC", "2 ELM STREET"), ("Zinc LLC", None)]
+    master = small_frame(spark, [(at, *text, "X", "1", 1, at) for at, text in enumerate(texts, 1)], MASTER_SCHEMA)
+    store = MasterStore.copy_of(master, str(tmp_path))
+    for _ in range(2):
+        restandardize(store, us_rules())
+    expected = [(1, "A CO LTD CORP", "1 OAK ROAD", 1), (2, "ZINC", "2 ELM STREET", 5), (4, "Zinc LLC", None, 4)]
+    assert_same_rows(store.read().select("id", "entity", "address", "count_occurrences"), expected)
+    assert_same_rows(store.redirects.read(), [(3, 2)])
+    assert_same_rows(store.rewrites.read().select("old_entity", "old_address"), texts[:2])
+
+
+def test_repairs_are_journalled_and_the_rest_is_set_aside_with_its_reason(spark, tmp_path):
+    rows = [(5, "ACME", "1 A", "X", "00001", 1, 1), (6, "ZINC", "1 A", "X", "00001", 1, 1)]
+    store = MasterStore.copy_of(small_frame(spark, rows, MASTER_SCHEMA), str(tmp_path))
+    records = [("acme", None, "x", "1", source) for source in (1, 1, 2)]
+    records += [(None, "1 A", "X", "1", 1), ("NEW", "1 A", None, "1", 1), (None, None, "X", "1", 1)]
+    load_repairs(store, small_frame(spark, records, RECORD_SCHEMA), us_rules())
+    assert_same_rows(store.read().select("id", "file_name", "count_occurrences"), [(5, 1, 3), (6, 1, 1), (7, 2, 1)])
+    assert_same_rows(store.repairs.read().drop(*RECORD), [("address", 5), ("address", 5), ("address", 7)])
+    assert_same_rows(store.unrepaired.read().select("reason"), zip(["ambiguous", "no_match", "several_nulls"]))
+
+
+def test_a_load_by_confidence_merges_holds_inserts_and_quarantines(spark, tmp_path):
+    class NameScoreMatcher:
+        def score(self, pairs):
+            return pairs.withColumn("probability", F.col("features")[0] / 100)
+
+    name, place = "ALDER DENTAL", ("1 OAK ROAD", "X", "00001")
+    master = small_frame(spark, [(at, name, *place, 1, 1) for at in (5, 6)], MASTER_SCHEMA)
+    store = MasterStore.copy_of(master, str(tmp_path))
+    records = [(name, *place), (name, "1 OAC ROAD", "Y", "1"), (f"{name} LAB SERVICE", *place), (None, *place)]
+    records += [("QUILL", *place)] * 2
+    feed = small_frame(spark, [(at, *record, 2) for at, record in enumerate(records)] * 2, ARRIVAL_SCHEMA)
+    load_by_confidence(store, feed, us_rules(), NameScoreMatcher())
+
+    scored = [(0, 1.0, "merge"), (1, 1.0, "merge"), (2, 0.67, "review")]
+    expected = [(at, master_id, *outcome) for at, *outcome in scored for master_id in (5, 6)]
+    assert_same_rows(store.matches.read(), [*expected, (4, None, None, "insert"), (5, None, None, "insert")])
+    counts = store.read().select("id", "entity", "count_occurrences")
+    assert_same_rows(counts, [(5, name, 3), (6, name, 1), (7, "QUILL", 2)])
+    assert_same_rows(store.review.read().select("record_id", "master_id"), [(2, 5), (2, 6)])
+    assert_same_rows(store.quarantine.read().select("record_id"), [(3,)])

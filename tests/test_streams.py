@@ -1,46 +1,110 @@
 """Streams give their specified result however the input is cut up, and whenever they are stopped."""
 
 import shutil
+from datetime import timedelta
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from orgweave.catalog import all_jobs
+from orgweave.runtime import shared_folder
+from orgweave.sources.source_files import SourceFiles
 from orgweave.sources.tables import SCHEMAS, SOURCE_TABLES
 from orgweave.sources.versioned import VersionedTable
 from orgweave.streaming.intake import stream_csv_folders
 from orgweave.streaming.master import DESTINATIONS, stream_route_incoming, stream_upsert_master
-from tests.odd_tables import odd_tables
+from orgweave.streaming.sequences import stream_name_changes, stream_source_confirmations
+from tests.odd_tables import START, odd_tables
 from tests.support import assert_meets_specification, assert_same_rows, stop_at, write_rows, write_tables
 
 FEEDS = ("incoming_records", "master_edits")
 FEED_STREAMS = [name for name in all_jobs() if name.startswith("stream_") and name != "stream_csv_folders"]
 
 
-def deliveries(folder, parts: int):
-    """The odd tables, with one more part of their shuffled feeds each time."""
+def shuffled(rows: list[tuple], parts: int) -> list[list[tuple]]:
+    """Parts that each span the whole period."""
+    return [rows[part::parts] for part in range(parts)]
+
+
+def in_time_order(rows: list[tuple], parts: int) -> list[list[tuple]]:
+    """Parts that each span a few days, one after the other, and a last one of rows that are days late."""
+    ordered = sorted(rows, key=lambda row: row[3])
+    late = [ordered.pop(at) for at in range(len(rows) // 3, len(rows) // 2, 2)]
+    size = len(ordered) // (parts - 1) + 1
+    return [*(ordered[start : start + size] for start in range(0, len(ordered), size)), late]
+
+
+def deliveries(folder, parts: int, cut=shuffled):
+    """The odd tables, with one more part of their feeds each time."""
     write_tables(folder, {name: rows for name, rows in odd_tables().items() if name not in FEEDS})
     for part in range(parts):
         for name in FEEDS:
-            write_rows(folder / f"{name}.parquet" / f"{part}.parquet", odd_tables()[name][part::parts], SCHEMAS[name])
+            rows = cut(odd_tables()[name], parts)[part]
+            write_rows(folder / f"{name}.parquet" / f"{part}.parquet", rows, SCHEMAS[name])
         yield str(folder)
 
 
+def deliver(folder, *records: tuple[int, int, int, str]) -> str:
+    """Add a file to the feed. Its records, all of one place, are given by id, source, hour and name."""
+    write_tables(folder, {name: odd_tables()[name] for name in ("rewrite_rules", "brand_rules")})
+    place = "1 A", "X", "1"
+    rows = [(at, source, None, START + timedelta(hours=hour), name, *place) for at, source, hour, name in records]
+    write_rows(folder / "incoming_records.parquet" / f"{records[0][0]}.parquet", rows, SCHEMAS["incoming_records"])
+    return str(folder)
+
+
 def forget_commit(folder, batch_no: int) -> None:
     """Leave the stream as if it had stopped after writing a micro-batch but before noting that it had."""
     for marker in (f"{batch_no}", f".{batch_no}.crc"):
         (folder / "progress" / "commits" / marker).unlink()
 
 
+@pytest.mark.parametrize("cut", [shuffled, in_time_order])
 @pytest.mark.parametrize("name", FEED_STREAMS)
-def test_late_rows_restarts_and_a_replayed_batch(spark, odd_dir, tmp_path, name):
-    for part, data_dir in enumerate(deliveries(tmp_path / "in", parts=3)):
+def test_late_rows_restarts_and_a_replayed_batch(spark, odd_dir, tmp_path, name, cut):
+    for part, data_dir in enumerate(deliveries(tmp_path / "in", 3, cut)):
         result = all_jobs()[name](spark, data_dir, f"{tmp_path}/out")
         if part == 1:
             forget_commit(tmp_path / "out", part)
     assert_meets_specification(result, name, odd_dir)
 
 
+def test_a_much_later_record_leaves_a_confirmation_standing(spark, tmp_path):
+    for records in ([(1, 2, 0, "ACME"), (2, 1, 20, "ACME")], [(3, 2, 54, "ACME")], [(4, 2, 73, "ACME")]):
+        result = stream_source_confirmations(spark, deliver(tmp_path / "in", *records), f"{tmp_path}/out")
+        assert_same_rows(result, [(2, 1, START)])
+
+
+@pytest.mark.parametrize(
+    ("job", "expected"),
+    [
+        (stream_name_changes, [(3, 1), (4, 2)]),
+        (stream_source_confirmations, [(1, None), (2, 3), (4, None)]),
+    ],
+)
+def test_a_micro_batch_opens_no_old_days_and_leaves_no_scratch_tables(spark, tmp_path, job, expected):
+    shared = Path(urlparse(shared_folder(spark)).path)
+    before = set(shared.iterdir())
+    job(spark, deliver(tmp_path / "in", (1, 1, 0, "ACME")), f"{tmp_path}/out")
+    # The first day's file is damaged on purpose, so a read that touched it would fail.
+    [old_day] = tmp_path.glob("out/history/day=*/version=*/*.parquet")
+    old_day.write_bytes(b"made-up damage")
+    for records in ([(2, 1, 500, "ZINC")], [(3, 2, 480, "ZINC"), (4, 1, 900, "ACME")]):
+        result = job(spark, deliver(tmp_path / "in", *records), f"{tmp_path}/out")
+    assert_same_rows(result.select(result.columns[:2]), expected)
+    assert set(shared.iterdir()) <= before
+
+
+def test_a_later_micro_batch_asks_for_the_master_once(spark, tmp_path, monkeypatch):
+    read, versions = VersionedTable.read, []
+    monkeypatch.setattr(VersionedTable, "read", lambda table, up_to=None: versions.append(up_to) or read(table, up_to))
+    for data_dir in deliveries(tmp_path / "in", parts=2):
+        stream_upsert_master(spark, data_dir, f"{tmp_path}/out")
+    assert versions.count(1) == 1
+
+
 def test_ids_stay_and_a_stop_inside_a_batch_counts_nothing_twice(spark, odd_dir, tmp_path):
     given = set()
     for data_dir in deliveries(tmp_path / "in", parts=2):
@@ -60,9 +124,21 @@ def test_the_gate_files_each_decision_in_its_table(spark, odd_dir, tmp_path):
 
 
 def test_files_dropped_between_runs_are_counted_once(spark, odd_dir, tmp_path):
-    stream_csv_folders(spark, odd_dir, f"{tmp_path}/out")
+    folders = [tmp_path / f"source_{number}" for number in (1, 2)]
+    for folder in folders:
+        folder.mkdir()
+    drop = SourceFiles([str(folder) for folder in folders], multi_line=[True, True])
+    stream_csv_folders(spark, odd_dir, f"{tmp_path}/out", drop)
     forget_commit(tmp_path / "out", 0)
-    for file in list(tmp_path.glob("out/drop/*/*.csv")):
-        shutil.copy(file, file.with_name(f"again-{file.name}"))
+    for file in tmp_path.glob("out/exported/*/*.csv"):
+        shutil.copy(file, tmp_path / file.parent.name)
     twice = write_tables(tmp_path / "twice", odd_tables() | {name: odd_tables()[name] * 2 for name in SOURCE_TABLES})
-    assert_meets_specification(stream_csv_folders(spark, odd_dir, f"{tmp_path}/out"), "stream_csv_folders", twice)
+    assert_meets_specification(stream_csv_folders(spark, odd_dir, f"{tmp_path}/out", drop), "stream_csv_folders", twice)
+
+
+def test_a_file_dropped_before_the_first_run_survives_and_counts(spark, empty_dir, tmp_path):
+    early = tmp_path / "drop" / "source_1" / "early.csv"
+    early.parent.mkdir(parents=True)
+    early.write_text("name,address,city,zip\nAcme,1 Oak Rd,X,7\n")
+    assert_same_rows(stream_csv_folders(spark, empty_dir, str(tmp_path)), [("ACME", "1 OAK ROAD", "X", "00007", 1, 1)])
+    assert early.exists()
