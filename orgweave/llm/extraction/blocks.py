@@ -20,6 +20,8 @@ FURNITURE_WORDS = frozenset(
     "notice pager pagination popup promo related replies reply share sharing sidebar signup social sponsor sponsored "
     "subscribe toolbar widget".split()
 )
+# With one of these beside it, "header" means the head of the article and not that of the page.
+ARTICLE_WORDS = frozenset("article entry post story".split())
 
 # Open elements that the start of another one ends, if they are the innermost block.
 _ENDED_BY = {
@@ -29,7 +31,8 @@ _ENDED_BY = {
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
-          | (?P<raw>script|style|textarea|title|iframe)(?=[\s/>]) .*? (?:</(?P=raw)\b[^>]*+>?|\Z)
+          | (?P<raw>script|style|textarea|title|iframe)(?=[\s/>]) [^>]*+>? (?P<inner>.*?)
+            (?:</(?P=raw)\b[^>]*+>?|\Z)
           | (?P<end>/?) (?P<tag>[a-z][^\s/>]*+) (?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+) >?
           | [!?/][^>]*+>? )""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
@@ -58,7 +61,8 @@ class Element:
         self.is_unseen |= "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
         self.is_article |= attributes.get("role") in ("main", "article")
         names = " ".join([attributes[name] for name in ("class", "id", "role") if name in attributes])
-        self.is_furniture |= not FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(names)))
+        words = set(map(str.lower, _NAME_WORD.findall(names)))
+        self.is_furniture |= not FURNITURE_WORDS.isdisjoint(words - {"header"} if words & ARTICLE_WORDS else words)
 
 
 class Block(NamedTuple):
@@ -70,11 +74,12 @@ class Block(NamedTuple):
 
 
 class Page:
-    """The ``blocks`` of a page and its ``elements``, both in page order. The first element is the root."""
+    """The ``blocks`` of a page and its ``elements``, the root first, both in page order; and its ``title``."""
 
     def __init__(self, html: str):
         self.elements = [Element("", "", None)]
         self.blocks: list[Block] = []
+        self.title = ""
         self._current = self.elements[0]
         self._open = Counter()
         self._parts, self._linked = [], 0
@@ -86,6 +91,8 @@ class Page:
             is_end, tag, attributes = markup.group("end", "tag", "attributes")
             if tag and (tag := tag.lower()) not in ("html", "head", "body"):
                 self._end(tag) if is_end else self._start(tag, attributes)
+            elif not self.title and (markup["raw"] or "").lower() == "title":
+                self.title = " ".join(unescape(markup["inner"]).split())
         self._add_text(html[position:])
         self._end_block()
 

@@ -7,18 +7,18 @@ from orgweave.llm.extraction.blocks import Element, Page
 
 # Each trait with the log odds of content that it is assumed to add, before any page has been seen.
 TRAIT_PRIORS = {
-    "any block": -4.0,
+    "any block": -5.5,
     "eight words or more": 1.0,
     "thirty words or more": 1.0,
     "some links": -1.0,
-    "mostly links": -9.0,
+    "mostly links": -10.0,
     "ends a sentence": 0.5,
     "paragraph": 1.0,
     "heading": 0.5,
-    "title": 5.0,
+    "title": 6.5,
     "before the title": -3.0,
-    "in the densest container": 5.5,
-    "worded like a notice": -4.0,
+    "in the densest container": 7.0,
+    "worded like a notice": -6.0,
 }
 
 # What the markup says of a block.
@@ -28,6 +28,8 @@ _NOTICE = re.compile(
     r"©|\b(?:all rights reserved|cookies|privacy policy|newsletter|subscribe|advertisement|sponsored|sign in|log in)\b"
 )
 _MAX_NOTICE_CHARACTERS = 250
+_MIN_PROSE_CHARACTERS = 60
+_OPENING_FACTOR = 5
 _HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 
 
@@ -59,33 +61,41 @@ def describe(page: Page) -> list[tuple[int, int]]:
 def _read_markup(page: Page) -> tuple[list[int], int]:
     """The mark of each block, and the position of the title (-1 if there is none).
 
-    The article is the innermost declared one around a top heading, or else any outside the furniture. An element
-    that wraps that article, or a top heading and most of the text, is no furniture, whatever its class says.
+    The article is the innermost declared one around a headline, or else any outside the furniture. An element
+    that wraps that article, or a headline and most of the text, is no furniture, whatever its class says.
     """
-    articles = {}
+    boxes, headlines, articles = [block.box for block in page.blocks], _headlines(page), {}
     for element in page.elements:
         articles[element] = element if element.is_article else articles.get(element.parent)
-    headings = [at for at, block in enumerate(page.blocks) if block.box.tag == "h1"]
-    title_at = next((at for at in headings if articles[page.blocks[at].box]), -1)
+    title_at = next((at for at in headlines if articles[boxes[at]]), -1)
     if title_at >= 0:
-        declared = {articles[page.blocks[title_at].box]}
-        wrappers = set(_lineage(*declared))
+        declared, wrappers = {articles[boxes[title_at]]}, set(_lineage(articles[boxes[title_at]]))
     else:
-        declared = set(articles.values())
-        wrappers = _wrappers(page, headings)
+        declared, wrappers = set(articles.values()), _wrappers(page, headlines)
     furniture = _inside(page, {element for element in page.elements if element.is_furniture} - wrappers)
     in_article = _inside(page, declared) - furniture
     if title_at >= 0:
-        in_article.add(page.blocks[title_at].box)
+        in_article.add(boxes[title_at])
     else:
-        title_at = next((at for at in headings if page.blocks[at].box not in furniture), -1)
-    elsewhere = BESIDE_ARTICLE if any(block.box in in_article for block in page.blocks) else UNMARKED
-    boxes = [block.box for block in page.blocks]
-    return [IN_ARTICLE if box in in_article else FURNITURE if box in furniture else elsewhere for box in boxes], title_at
+        title_at = next((at for at in headlines if boxes[at] not in furniture), -1)
+    elsewhere = UNMARKED if in_article.isdisjoint(boxes) else BESIDE_ARTICLE
+    marks = [IN_ARTICLE if box in in_article else FURNITURE if box in furniture else elsewhere for box in boxes]
+    return marks, title_at
+
+
+def _headlines(page: Page) -> list[int]:
+    """The blocks that may be the title, the likeliest first: headings that make up the page's title, then any h1."""
+
+    def is_echoed(text: str) -> bool:
+        return 2 * len(text) >= len(page.title) and text in page.title
+
+    headings = [(at, block) for at, block in enumerate(page.blocks) if block.box.tag in _HEADINGS]
+    echoed = [at for at, block in headings if block.link_share < 1 and is_echoed(block.text)]
+    return echoed + [at for at, block in headings if block.box.tag == "h1"]
 
 
 def _wrappers(page: Page, headings: list[int]) -> set[Element]:
-    """The elements that hold a top heading and more than half of the page's other text."""
+    """The elements that hold a headline and more than half of the page's other text."""
     lengths, titled = Counter(), {page.blocks[at].box for at in headings}
     for block in page.blocks:
         lengths[block.box] += 0 if block.box in titled else len(block.text)
@@ -97,14 +107,20 @@ def _wrappers(page: Page, headings: list[int]) -> set[Element]:
 
 
 def _densest_container(page: Page, marks: list[int], title_at: int) -> Element:
-    """The element with the most unlinked text close below it, widened to the title's parent if that is around it."""
-    prose = dict.fromkeys(page.elements, 0.0)
-    for (text, link_share, box), mark in zip(page.blocks, marks):
+    """The element with the most unlinked text close below it, widened to the title's parent if that is around it.
+
+    The parent of the title and that of the first prose after it are favoured, since comments may outweigh an article.
+    """
+    prose, opening = dict.fromkeys(page.elements, 0.0), []
+    for at, ((text, link_share, box), mark) in enumerate(zip(page.blocks, marks)):
         if mark in (UNMARKED, IN_ARTICLE):
-            prose[box.parent or box] += len(text) * (1 - link_share)
+            prose[box.parent or box] += (length := len(text) * (1 - link_share))
+            if at == title_at or len(opening) == 1 and length >= _MIN_PROSE_CHARACTERS:
+                opening.append(box.parent or box)
     for element in reversed(page.elements[1:]):
         prose[element.parent] += prose[element] / 2
-    densest = max(prose, key=prose.get)
+    favoured = set(opening) - {page.elements[0]}
+    densest = max(prose, key=lambda element: prose[element] * (_OPENING_FACTOR if element in favoured else 1))
     titled = page.blocks[title_at].box.parent if title_at >= 0 else densest
     return titled if titled.parent and titled in _lineage(densest) else densest
 

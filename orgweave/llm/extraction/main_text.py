@@ -19,7 +19,7 @@ from orgweave.llm.words import text_function
 
 PRIOR_WEIGHTS = tuple(TRAIT_PRIORS.values())
 # The log odds that a page's own markup adds to those of the classifier.
-MARK_ODDS = {UNMARKED: 0.0, IN_ARTICLE: 5.0, BESIDE_ARTICLE: -5.0, FURNITURE: -25.0}
+MARK_ODDS = {UNMARKED: 0.0, IN_ARTICLE: 6.5, BESIDE_ARTICLE: -5.0, FURNITURE: -25.0}
 
 # The cost of a cut between neighbouring blocks, which halves with each further step between their elements,
 # and between blocks that follow each other under one parent.

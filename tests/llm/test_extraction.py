@@ -33,6 +33,11 @@ LAYOUTS = {
     f"<div class=ad-slot>Buy now.</div></div><div class=comment><p>{REMARK * 9}</p></div></div>",
     "unnamed": f"<div>{LINKS}</div><div>We use cookies to serve you better.</div><div>{STORY}</div>"
     f"<div><h3>Answers</h3><div><b>ada</b><p>{REMARK}</p></div></div><div>© Some Site</div>",
+    "outweighed by comments": f"<div><div>{STORY}</div><div>{f'<div><p>{REMARK}</p></div>' * 20}</div></div>",
+    "under a site name": f"<title>Title - S</title><div><h1>Site</h1></div><div>{STORY.replace('h1', 'h2')}</div>",
+    "head and body": f"<div><div class=post-header><h1>Title</h1></div><div>{STORY[14:]}</div></div><p>{LINKS}",
+    "lead apart": f"<div><h1>Title</h1><div><p>{FIRST}</p></div><div>{STORY.partition('</p>')[2]}</div></div>",
+    "flat": f"{LINKS}{STORY}<p>© Some Site. All rights reserved.</p>",
     "table in a form": f"<form><table><tr><td>{LINKS}<td>{STORY}<tr><td>All rights reserved.</table></form>",
     "heading in a header": f"<article><header><h1>Title</h1><p>By Ada</p></header>{STORY[14:]}{LINKS}</article>",
 }
