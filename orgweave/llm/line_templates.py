@@ -14,7 +14,7 @@ third of its fields is constant, which always holds for up to two variable field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orgweave.llm.columns import count_matches, count_words, let, text_or_empty, total, words_of
+from orgweave.llm.columns import count_matches, count_words, let, total, words_of
 from orgweave.runtime import checkpoint_as_table
 
 WILDCARD = "<*>"

@@ -55,7 +55,8 @@ def verified_links(members: DataFrame, width: int, threshold: float) -> DataFram
 
 def _blocks_per_family(members: DataFrame, *more: Column) -> DataFrame:
     load = F.greatest(F.col("shingles") * BLOCK_DOCUMENTS, F.lit(BLOCK_SHINGLES))
-    return members.groupBy("family").agg(F.ceil(F.sum(load) / (BLOCK_SHINGLES * BLOCK_DOCUMENTS)).alias("blocks"), *more)
+    blocks = F.ceil(F.sum(load) / (BLOCK_SHINGLES * BLOCK_DOCUMENTS))
+    return members.groupBy("family").agg(blocks.alias("blocks"), *more)
 
 
 def _rarest_shingles(members: DataFrame, width: int, threshold: float) -> DataFrame:
@@ -109,10 +110,11 @@ def _link_in_blocks(members: DataFrame, width: int, threshold: float) -> DataFra
     strays = checkpoint_as_table(members.where("blocks > 1 AND doc_id != anchor").join(anchored, "doc_id", "left_anti"))
     if strays.isEmpty():
         return inner
-    rounds = checkpoint_as_table(_blocks_per_family(strays).withColumnRenamed("blocks", "rounds"))
-    visitors = strays.join(rounds, "family").withColumns({"round": _dealt("rounds"), "block": F.explode(_each("blocks"))})
-    hosts = members.join(rounds, "family").withColumn("round", F.explode(_each("rounds")))
-    return inner.union(_link_tiles(hosts.unionByName(visitors), ["family", "block", "round"], width, threshold))
+    parties = checkpoint_as_table(_blocks_per_family(strays).withColumnRenamed("blocks", "parties"))
+    visitors = strays.join(parties, "family").withColumn("party", _dealt("parties"))
+    hosts = members.join(parties, "family").withColumn("party", F.explode(_each("parties")))
+    meetings = hosts.unionByName(visitors.withColumn("block", F.explode(_each("blocks"))))
+    return inner.union(_link_tiles(meetings, ["family", "block", "party"], width, threshold))
 
 
 def _dealt(count: str) -> Column:

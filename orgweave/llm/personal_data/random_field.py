@@ -66,8 +66,8 @@ class RandomField(NamedTuple):
         marginals, views = self._propagate(graph)
         numbers, size = graph.features.reshape(-1), self.node_weights.shape[1]
         for_nodes = [np.bincount(numbers, np.tile(row, len(graph.features)), size) for row in marginals - truth]
-        for_edges = []
-        for edges, table, first, second in zip(graph.edges, np.exp(self.edge_weights), views, views[len(graph.edges) :]):
+        for_edges, tables = [], np.exp(self.edge_weights)
+        for edges, table, first, second in zip(graph.edges, tables, views, views[len(tables) :]):
             expected = table * ((first / (first * (table @ second)).sum(axis=0)) @ second.T)
             for_edges.append(expected - truth[:, edges.first] @ truth[:, edges.second].T)
         return np.array(for_nodes), np.array(for_edges)

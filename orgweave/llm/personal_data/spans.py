@@ -47,7 +47,7 @@ def masked(text: Column, spans: Column) -> Column:
 
     def step(done: Column, span: Column) -> Column:
         between = F.substring(text, done["position"] + 1, span["start"] - done["position"])
-        mark = F.when(span["start"] >= done["position"], F.concat(between, F.lit("["), F.upper(span["kind"]), F.lit("]")))
+        mark = F.when(span["start"] >= done["position"], F.format_string("%s[%S]", between, span["kind"]))
         return progress(F.array_append(done["parts"], mark), F.greatest(done["position"], span["end"]))
 
     ordered = F.sort_array(F.transform(spans, lambda span: F.struct(*[span[name].alias(name) for name in _BY_START])))

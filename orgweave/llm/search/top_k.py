@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from orgweave.llm.arrays import expand
@@ -29,7 +29,7 @@ def quantize(embedding: Column, scale: int = 1024) -> Column:
 def top_k_by_inner_product(
     queries: DataFrame, candidates: DataFrame, k: int = 10, exclude_self: bool = True
 ) -> DataFrame:
-    """The ``k`` candidates with the highest inner product for each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
+    """Each query's ``k`` candidates of highest inner product: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Both inputs have an integer ``vec_id`` and a ``vector`` of integers; other columns are ignored. Ties go to the
     lower id, and with ``exclude_self`` a query does not find its own id. With fewer than ``k`` candidates it finds
@@ -41,7 +41,7 @@ def top_k_by_inner_product(
     blocks = queries.count() // BLOCK_QUERIES + 1
     schema = arrow_schema(_MATCH_SCHEMA)
 
-    def tiled(rows: DataFrame, own: str, own_count: int, other: str, other_count: int):
+    def tiled(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> GroupedData:
         dealt = rows.withColumn(own, F.pmod(F.hash("vec_id"), F.lit(own_count)))
         copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
         return copied.repartition(task_count(rows.sparkSession), "shard", "block").groupBy("shard", "block")
@@ -50,7 +50,8 @@ def top_k_by_inner_product(
         found = _search(asked, shard, k, exclude_self) if len(asked) and len(shard) else []
         return pa.Table.from_batches([arrow_batch(found, schema)])
 
-    tiles = tiled(queries, "block", blocks, "shard", shards).cogroup(tiled(candidates, "shard", shards, "block", blocks))
+    query_blocks = tiled(queries, "block", blocks, "shard", shards)
+    tiles = query_blocks.cogroup(tiled(candidates, "shard", shards, "block", blocks))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     ranked = tiles.applyInArrow(search_tile, _MATCH_SCHEMA).select("query_id", rank.alias("rank"), "vec_id", "score")
     return ranked.where(F.col("rank") <= k)

@@ -54,7 +54,7 @@ class BoostedTrees:
 
 
 def fit_boosted_trees(
-    rows: DataFrame, features: Sequence[str], label: str, rounds: int = 8, depth: int = 3, rate: float = 0.6
+    rows: DataFrame, features: Sequence[str], label: str, max_trees: int = 8, depth: int = 3, rate: float = 0.6
 ) -> BoostedTrees:
     """Minimise the logistic loss of the boolean ``label`` over a bounded, stored sample of ``rows``.
 
@@ -71,7 +71,7 @@ def fit_boosted_trees(
     # A value stands for its bin by the bin's upper edge, so that the trees apply to binned rows unchanged.
     edges = [F.expr(_upper_edge(name, cuts[name])).alias(name) for name in features]
     binned = checkpoint_as_table(rows.groupBy(*edges).agg(F.count(label).alias("_n"), F.count_if(label).alias("_true")))
-    for _ in range(rounds):
+    for _ in range(max_trees):
         tree = _grow(binned.withColumn("_p", model.probability()), features, depth, rate)
         if not tree.splits:
             break

@@ -52,7 +52,7 @@ def test_the_first_document_keeps_a_recurring_passage(spark):
 
 
 def test_odd_long_and_repeated_rows(spark):
-    rows = [*enumerate(ODD_TEXTS), (None, "Share\na"), (50, "b\nShare"), (50, "b\nShare"), (50, "Share\n" * 30_000 + "c")]
+    rows = [*enumerate(ODD_TEXTS), (None, "Share\na"), *[(50, "b\nShare")] * 2, (50, "Share\n" * 30_000 + "c")]
     docs = small_frame(spark, rows, "doc_id long, text string")
     result = drop_template_lines(with_clashes(docs, "dropped_templates"))
     assert_same_rows(result.select("doc_id", "text"), [*rows[:-4], (None, "a"), (50, "b"), (50, "b"), (50, "c")])

@@ -57,7 +57,8 @@ def test_the_flow_is_the_largest_and_of_those_the_cheapest(seed):
     quotas = {"a": dice.randint(0, 14), "b": dice.randint(0, 24)}
 
     def merit(supplied):
-        steps = [word * COST_STEPS_PER_PASS // size for words, size in zip(supplied, patterns.values()) for word in range(words)]
+        used = zip(supplied, patterns.values())
+        steps = [word * COST_STEPS_PER_PASS // size for words, size in used for word in range(words)]
         return sum(supplied), -sum(steps)
 
     feasible = [
@@ -72,7 +73,8 @@ def test_the_flow_is_the_largest_and_of_those_the_cheapest(seed):
 
 def test_shared_documents_serve_the_scarce_source_and_reruns_agree(spark):
     tags = [["news"]] * 600 + [["law", "news", "law"]] * 100 + [["law"]] * 100 + [None, []] * 100
-    docs = small_frame(spark, [(at, "w " * 10, tag) for at, tag in enumerate(tags)], "doc_id long, text string, tags array<string>")
+    rows = [(at, "w " * 10, tag) for at, tag in enumerate(tags)]
+    docs = small_frame(spark, rows, "doc_id long, text string, tags array<string>")
 
     def selection(rows, seed=0):
         return mix_sources(rows, F.col("tags"), lambda names: [1, 1], seed=seed).selection.orderBy("doc_id").collect()

@@ -63,8 +63,8 @@ def assert_well_packed(manifest: list[tuple], rows: list[tuple], capacity: int)
     expected = []
     for doc_id, text in rows:
         ids = np.array([*tokenizers()[0].encode(text or "", add_special_tokens=False).ids, 0], "<u4")
-        cuts = pairwise([0, *range(len(ids), 0, -capacity)[::-1]])
-        expected += [(doc_id, at, start, end - start, zlib.crc32(ids[start:end])) for at, (start, end) in enumerate(cuts)]
+        cuts = enumerate(pairwise([0, *range(len(ids), 0, -capacity)[::-1]]))
+        expected += [(doc_id, at, start, end - start, zlib.crc32(ids[start:end])) for at, (start, end) in cuts]
     assert_same_rows([row[:5] for row in manifest], expected)
     seats = defaultdict(list)
     for *_, length, _, sequence_id, offset in manifest:
@@ -103,7 +103,8 @@ def test_the_histogram_packs_like_the_pieces_one_by_one(seed):
 
 def test_odd_long_and_repeated_rows(spark):
     exact_fits = [" a" * (size - 1) for size in (63, 64, 65, 128)]
-    rows = [*enumerate([*ODD_TEXTS, *exact_fits, prose(random.Random(1), 20_000)]), (None, "no id"), *[(7, "same")] * 200]
+    rows = [*enumerate([*ODD_TEXTS, *exact_fits, prose(random.Random(1), 20_000)])]
+    rows += [(None, "no id"), *[(7, "same")] * 200]
     pieces = pack_documents(with_clashes(small_frame(spark, rows, "doc_id long, text string")), capacity=64)
     count = assert_well_packed(as_tuples(packing_manifest(pieces)), rows, 64)
 

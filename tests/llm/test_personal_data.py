@@ -89,7 +89,8 @@ def test_each_kind_is_tagged_and_everyday_uses_of_the_cues_are_not():
         *[("name", "Zoe Quinn"), ("secret", "hunter2"), ("secret", "hunter2")],
         *[("username", "zoeq"), ("id", "123-45-6789"), ("address", "12 Baker Street")],
     ]
-    assert found_in("The key is under the mat. The user was glad. She said so. Thanks. Apache License, Version 2.") == []
+    everyday = "The key is under the mat. The user was glad. She said so. Thanks. Apache License, Version 2."
+    assert found_in(everyday) == []
 
 
 def test_unseen_annotated_texts_are_tagged_accurately():
@@ -101,7 +102,8 @@ def test_unseen_annotated_texts_are_tagged_accurately():
 
 def test_own_annotations_change_the_tagger(spark):
     text = "see the user guide now"
-    annotated = small_frame(spark, [(text, [("username", 13, 18)])] * 300 + [(None, None)], f"text string, spans {SPANS_TYPE}")
+    rows = [(text, [("username", 13, 18)])] * 300 + [(None, None)]
+    annotated = small_frame(spark, rows, f"text string, spans {SPANS_TYPE}")
     assert found_in(text) == []
     assert found_in(text, fit_tagger(annotated)) == [("username", "guide")]
 

@@ -39,7 +39,8 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     assert set(ids["toxicity"]) == {at for at, text in enumerate(texts) if "grobnik" not in (text or "")}
     assert ids["line_dedup"] == ids["toxicity"]
     for row in kept["line_dedup"]:
-        assert row.text == [*bodies, *ODD_TEXTS][row.doc_id] and row.n_chars == (row.text and len(row.text) or row.n_chars)
+        assert row.text == [*bodies, *ODD_TEXTS][row.doc_id]
+        assert row.n_chars == (None if row.text is None else len(row.text))
     assert set(ids["line_dedup"] - ids["near_dedup"]) == {5, 200, 201, 204, 205, 206}
     assert set(ids["mixing"]) < set(ids["near_dedup"]) and max(ids["mixing"].values()) == 3
     assert Counter(row.doc_id for row in kept["packing"] if row.piece == 0) == ids["mixing"]

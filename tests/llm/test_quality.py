@@ -51,7 +51,8 @@ def test_failing_lines_go_and_decide_the_verdict(spark):
 def test_the_sample_is_measured_exactly_and_judged_as_its_labels_say(spark):
     docs, labels = (read_table(spark, sample_dir("sf0.01"), name) for name in ("documents", "labels"))
     verdicts = quality_verdicts(spark, sample_dir("sf0.01"))
-    assert_same_rows(verdicts.select("doc_id", *MEASURES), [(row.doc_id, *measured(row.text)) for row in docs.collect()])
+    expected = [(row.doc_id, *measured(row.text)) for row in docs.collect()]
+    assert_same_rows(verdicts.select("doc_id", *MEASURES), expected)
     judged = as_tuples(verdicts.join(labels, "doc_id").where("NOT base_failed").select("kept", "quality"))
     assert mean(kept for kept, is_good in judged if is_good) >= 0.99
     assert mean(kept for kept, is_good in judged if not is_good) <= 0.1

@@ -82,6 +82,7 @@ def test_held_out_labels_have_no_influence(spark, tmp_path):
 
 
 def test_held_out_precision_and_recall_on_the_sample(spark):
-    scored = toxicity_scores(spark, sample_dir("sf0.1")).join(read_table(spark, sample_dir("sf0.1"), "labels"), "doc_id")
+    labels = read_table(spark, sample_dir("sf0.1"), "labels")
+    scored = toxicity_scores(spark, sample_dir("sf0.1")).join(labels, "doc_id")
     predicted, toxic = np.array(as_tuples(scored.where("held_out").select("predicted", "toxic"))).T
     assert (predicted & toxic).sum() >= 0.9 * max(predicted.sum(), toxic.sum())

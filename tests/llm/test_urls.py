@@ -32,7 +32,8 @@ def labelled_urls(dice: random.Random, count: int) -> list[tuple[str, bool]]:
 
     def one() -> tuple[str, bool]:
         name, kind = prose(dice, 1).lower().rstrip("."), dice.randrange(8)
-        host = f"{name}{dice.randrange(10**6) if kind == 0 else ''}.{'zip' if kind == 1 else dice.choice(['org', 'edu'])}"
+        suffix = "zip" if kind == 1 else dice.choice(["org", "edu"])
+        host = f"{name}{dice.randrange(10**6) if kind == 0 else ''}.{suffix}"
         query = "&".join(f"p={name}" for _ in range(dice.randint(5, 9) if kind == 2 else dice.randint(0, 2)))
         return f"https://{host}/{'a/' * dice.randrange(9)}{dice.randrange(999)}?{query}", kind < 3
 
@@ -60,8 +61,8 @@ def test_unseen_urls_are_judged_by_their_spelling(spark):
 def test_trees_learn_an_interaction_whatever_the_layout(spark):
     grid = spark.range(400).selectExpr("double(id % 4) AS x", "double(id DIV 4 % 4) AS y")
     grid = grid.selectExpr("*", "x > 0 AND y > 1 OR x = 0 AND y = 0 AS label")
-    model = fit_boosted_trees(grid, ["x", "y"], "label", rounds=3)
-    assert model == fit_boosted_trees(grid.repartition(7), ["x", "y"], "label", rounds=3)
+    model = fit_boosted_trees(grid, ["x", "y"], "label", max_trees=3)
+    assert model == fit_boosted_trees(grid.repartition(7), ["x", "y"], "label", max_trees=3)
     assert all((chance > 0.5) == label for chance, label in as_tuples(grid.select(model.probability(), "label")))
 
 
