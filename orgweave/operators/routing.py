@@ -16,7 +16,7 @@ DECISION = ["record_id", "decision", "master_id", "score"]
 
 
 def clean_arrivals(feed: DataFrame, rules: RuleSet) -> DataFrame:
-    """Each ``record_id`` of the feed once, in the form that the master stores. One shuffle also spreads the cleaning."""
+    """Each ``record_id`` of the feed once, in the form that the master stores. The shuffle spreads the work."""
     dealt = feed.select("record_id", *RECORD).repartition(task_count(feed.sparkSession), "record_id")
     return clean_trimmed(dealt.distinct(), rules)
 

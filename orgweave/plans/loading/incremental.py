@@ -38,7 +38,7 @@ def unseen_records(store: MasterStore, feed: DataFrame, rules: RuleSet) -> DataF
 
 
 def take_in(store: MasterStore, routed: DataFrame, merged: Sequence[str], inserted: str, version: int) -> None:
-    """Finish a load: journal the ``routed`` records, and count in those whose decision is ``merged`` or ``inserted``."""
+    """Finish a load: journal the ``routed`` records, and count in those decided as ``merged`` or ``inserted``."""
     routed = store.loaded.commit(routed, version)
     store.quarantine.commit(routed.where("decision = 'incomplete'"), version)
     decision, arrivals = F.col("decision"), F.count("*").alias("arrivals")

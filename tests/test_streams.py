@@ -1,10 +1,12 @@
 """Streams give their specified result however the input is cut up, and whenever they are stopped."""
 
 import shutil
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -61,14 +63,25 @@ def forget_commit(folder, batch_no: int) -> None:
         (folder / "progress" / "commits" / marker).unlink()
 
 
-@pytest.mark.parametrize("cut", [shuffled, in_time_order])
+@pytest.fixture(scope="module", params=[shuffled, in_time_order])
+def streamed(request, spark, tmp_path_factory) -> dict[str, Future]:
+    """Each stream's result after three deliveries, the second of them replayed. The streams run side by side."""
+
+    def run(name: str, folder: Path) -> pa.Table:
+        session = spark.newSession()
+        for part, data_dir in enumerate(deliveries(folder / "in", 3, request.param)):
+            result = all_jobs()[name](session, data_dir, f"{folder}/out")
+            if part == 1:
+                forget_commit(folder / "out", part)
+        return result.toArrow()
+
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(run, name, tmp_path_factory.mktemp(name)) for name in FEED_STREAMS}
+
+
 @pytest.mark.parametrize("name", FEED_STREAMS)
-def test_late_rows_restarts_and_a_replayed_batch(spark, odd_dir, tmp_path, name, cut):
-    for part, data_dir in enumerate(deliveries(tmp_path / "in", 3, cut)):
-        result = all_jobs()[name](spark, data_dir, f"{tmp_path}/out")
-        if part == 1:
-            forget_commit(tmp_path / "out", part)
-    assert_meets_specification(result, name, odd_dir)
+def test_late_rows_restarts_and_a_replayed_batch(streamed, odd_dir, name):
+    assert_meets_specification(streamed[name].result(), name, odd_dir)
 
 
 def test_a_much_later_record_leaves_a_confirmation_standing(spark, tmp_path):
