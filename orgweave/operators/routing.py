@@ -8,9 +8,9 @@ from orgweave.model import FIELDS, MATCH_THRESHOLD, PLACE, RECORD
 from orgweave.operators.cleaning import clean_trimmed, complete, is_complete
 from orgweave.operators.fuzzy_join import best_match
 from orgweave.operators.ordering import number_rows
-from orgweave.operators.skew import lookup, narrow_to
+from orgweave.operators.skew import lookup, narrow_to, narrowing
 from orgweave.runtime import checkpoint_as_table, task_count
-from orgweave.sources.master_store import FRESH_ROW, IS_LIVE
+from orgweave.sources.master_store import FRESH_ROW, IS_LIVE, MasterStore
 
 DECISION = ["record_id", "decision", "master_id", "score"]
 
@@ -43,16 +43,17 @@ def route(records: DataFrame, master: DataFrame) -> DataFrame:
     return matched.select(*records.columns, "master_id", "score", decision.alias("decision"))
 
 
-def count_in_exactly(records: DataFrame, rows: DataFrame, highest_id: int) -> DataFrame:
+def count_in_exactly(records: DataFrame, store: MasterStore, version: int) -> DataFrame:
     """`counted_up` for stored ``records``, each of which goes to the equal live row with the lowest id, if any.
 
-    The master's ``rows`` are scanned once.
+    The master, as of ``version``, is scanned once.
     """
     arrived = records.groupBy(*RECORD).agg(F.count("*").alias("arrivals"))
-    equal = checkpoint_as_table(lookup(narrow_to(rows.where(IS_LIVE), records, RECORD), arrived, RECORD))
+    nearby = store.rows.read(version, narrowing(records, RECORD)).where(IS_LIVE)
+    equal = checkpoint_as_table(lookup(nearby, arrived, RECORD))
     matched = equal.groupBy(*RECORD, "arrivals").agg(F.min("id").alias("id")).select("id", "arrivals")
     unmatched = arrived.join(equal.select(RECORD).distinct(), RECORD, "left_anti")
-    return counted_up(equal.drop("arrivals"), matched, unmatched, highest_id)
+    return counted_up(equal.drop("arrivals"), matched, unmatched, store.highest_id(version))
 
 
 def counted_up(rows: DataFrame, matched: DataFrame, unmatched: DataFrame, highest_id: int) -> DataFrame:

@@ -48,10 +48,15 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[Column | str])
     The result holds at least the ``rows`` whose keys occur in ``wanted``. If those keys are too many
     to broadcast, it holds all rows and the join that follows does the work.
     """
+    return narrowing(wanted, keys)(rows)
+
+
+def narrowing(wanted: DataFrame, keys: Sequence[Column | str]) -> Callable[[DataFrame], DataFrame]:
+    """`narrow_to` as a function that can be applied to several tables."""
     hashes, count = checkpoint_counted(wanted.select(F.xxhash64(*keys).alias(_KEY_HASH)).distinct())
     if count > MAX_BROADCAST_ROWS:
-        return rows
-    return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col(_KEY_HASH), "left_semi")
+        return lambda rows: rows
+    return lambda rows: rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col(_KEY_HASH), "left_semi")
 
 
 def split_by_size(rows: DataFrame, keys: Sequence[str], limit: int, **counts: Column) -> Split:

@@ -60,7 +60,7 @@ def load_repairs(store: MasterStore, records: DataFrame, rules: RuleSet) -> None
 
     tried = checkpoint_as_table(repair(incomplete, store.read()))
     repaired = tried.where("status = 'repaired'")
-    changes = checkpoint_as_table(count_in_exactly(repaired, store.rows.read(), store.highest_id(version - 1)))
+    changes = checkpoint_as_table(count_in_exactly(repaired, store, version - 1))
     hopeless = incomplete.where(f"{_NULL_COUNT} > 1").selectExpr(*RECORD, "'several_nulls' AS reason")
     store.unrepaired.commit(hopeless.union(tried.where("status != 'repaired'").select(*RECORD, "status")), version)
     store.repairs.commit(repaired.join(changes.selectExpr(*RECORD, "id AS master_id"), RECORD), version)

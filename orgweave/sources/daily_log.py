@@ -28,7 +28,8 @@ class DailyLog:
     def append(self, rows: DataFrame, version: int) -> None:
         """Store ``rows`` under ``version``."""
         placed = rows.selectExpr(*StructType.fromDDL(self.schema).names, f"{DAY} AS day", f"{version} AS version")
-        placed.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", ["day", "version"])
+        writer = placed.hint("rebalance", "day").write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, "overwrite", ["day", "version"])
 
     def days(self) -> list[int]:
         """The days that have rows, counted from 1970."""

@@ -1,6 +1,6 @@
 """Parquet tables that grow by numbered versions, for loads and streams that must be safe to repeat."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -66,15 +66,18 @@ class VersionedTable:
         """The rows that ``version`` itself wrote; none if it did not finish."""
         return self._scan(_CHANGES, self._finished(_CHANGES, str(version))).select(self.columns)
 
-    def read(self, up_to: int | None = None) -> DataFrame:
-        """The table as of version ``up_to``, by default the latest."""
+    def read(self, up_to: int | None = None, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The table as of version ``up_to``, by default the latest.
+
+        ``narrow`` may thin out the rows during the scan, before the snapshot is joined to its changes.
+        """
         snapshot, changes = self._parts(up_to)
-        base = self._scan(_SNAPSHOT, snapshot).select(self.columns)
+        base = narrow(self._scan(_SNAPSHOT, snapshot).select(self.columns))
         if changes is None:
             return base
         if self.key and snapshot:
             base = base.join(changes, list(self.key), "left_anti")
-        return changes.unionByName(base)
+        return narrow(changes).unionByName(base)
 
     def compact(self, version: int) -> None:
         """Fold the changes up to ``version`` into a digest, and a large digest into a new snapshot.

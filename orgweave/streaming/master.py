@@ -54,8 +54,7 @@ def upsert_feed(feed: DataFrame, store: MasterStore, rules: RuleSet) -> LiveJob:
 
     def upsert(batch: DataFrame, version: int) -> None:
         require_sole_writer()
-        arrived, before = arrivals.commit(batch, version), version - 1
-        store.rows.commit(count_in_exactly(arrived, store.rows.read(before), store.highest_id(before)), version)
+        store.rows.commit(count_in_exactly(arrivals.commit(batch, version), store, version - 1), version)
 
     return LiveJob.for_each_batch(records, upsert, store.folder, store.read)
 

@@ -16,7 +16,7 @@ from orgweave.functions.similarity import ratcliff_score
 from orgweave.model import FIELDS, FIELDS_SCHEMA, MATCH_THRESHOLD, PLACE, SOURCE, SOURCES
 from orgweave.operators.cleaning import complete
 from orgweave.operators.ordering import look_back, slice_groups, top_per_group
-from orgweave.operators.skew import narrow_to
+from orgweave.operators.skew import narrow_to, narrowing
 from orgweave.runtime import checkpoint, work_folder
 from orgweave.sources.daily_log import DAY, DAY_IN_MICROS, DailyLog
 from orgweave.sources.tables import Tables
@@ -47,7 +47,8 @@ def flag_name_changes(feed: DataFrame, rules: RuleSet, folder: str) -> LiveJob:
         days = [day for day in history.days() if day >= start // DAY_IN_MICROS]
         recent = history.read(days, version).where(f"micros >= {start}")
         noted = recent.select(*PLACE, F.inline(F.array_compact(F.array(F.struct(*_FILING), "previous"))))
-        known = checkpoint(narrow_to(noted.union(latest.read(version - 1)), arrived, PLACE).distinct())
+        at_these_places = narrowing(arrived, PLACE)
+        known = checkpoint(at_these_places(noted).union(latest.read(version - 1, at_these_places)).distinct())
         return known.where(f"micros >= {start}").union(_last_per_place(known.where(f"micros < {start}")))
 
     def compare(batch: DataFrame, version: int) -> None:

@@ -112,7 +112,7 @@ def test_a_micro_batch_opens_no_old_days_and_leaves_no_scratch_tables(spark, tmp
 
 def test_a_later_micro_batch_asks_for_the_master_once(spark, tmp_path, monkeypatch):
     read, versions = VersionedTable.read, []
-    monkeypatch.setattr(VersionedTable, "read", lambda table, up_to=None: versions.append(up_to) or read(table, up_to))
+    monkeypatch.setattr(VersionedTable, "read", lambda table, *given: versions.extend(given[:1]) or read(table, *given))
     for data_dir in deliveries(tmp_path / "in", parts=2):
         stream_upsert_master(spark, data_dir, f"{tmp_path}/out")
     assert versions.count(1) == 1
