@@ -67,7 +67,8 @@ def extract_main_text(pages: DataFrame, weights: Sequence[float] = PRIOR_WEIGHTS
     Character references are decoded, white space inside a block (``<br>`` too) becomes one blank, and the blocks
     are joined by line breaks in page order. A null or empty page, or one without content, gives an empty text, and
     a block that is as cheap either way is left out. Pages of any length or depth are read whole. Each row is
-    treated alone, so repeated rows stay repeated and an empty table stays empty.
+    treated alone, so repeated rows stay repeated and an empty table stays empty. An input column named ``text``
+    is replaced, and all others pass through.
     """
     trait_odds = odds_by_traits(weights)
     extract = text_function(lambda texts: [main_text(html, trait_odds) for html in texts], "string")

@@ -40,7 +40,7 @@ def drop_template_lines(
     Exact copies of a text, repeated rows included, count once: they are left to document de-duplication. Every
     row is returned. Blank lines stay, a null text stays null, and a text that loses every line becomes empty.
     A null ``doc_id`` ranks last. Lines and texts of any length are compared whole, and only their hashes are
-    shuffled until the final join.
+    shuffled until the final join. Input columns named like a result are replaced, and all others pass through.
     """
     lines = checkpoint_as_table(_parse_lines(docs))
     candidates = checkpoint_as_table(lines.join(_leaders(lines, min_documents).hint(_JOIN), "shape").drop("leaf"))

@@ -63,6 +63,7 @@ def mix_sources(
     Null is a source like any other, but a null or empty array belongs to none and is never taken. Nor is a text
     that is null or has no words. Repeated rows each count, and are taken equally often. An empty table gives an
     empty mix. The result depends on the rows and the ``seed`` alone, not on their order or partitioning.
+    Texts of any length are counted whole, and extra columns of any name pass through to ``documents``.
     """
     spark = docs.sparkSession
     sources = F.array_sort(F.array_distinct(F.coalesce(memberships.cast("array<string>"), F.array())))

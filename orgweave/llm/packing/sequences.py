@@ -29,7 +29,8 @@ def pack_documents(
     `tokenize_pieces`, a ``sequence_id`` (unique, not consecutive) and the ``offset`` there, gapless from 0.
 
     A null or empty text is ``end_id`` alone. Each row is packed, be it repeated or without an id, and pieces of
-    equal length take their seats in any order. An empty table gives no pieces. Other columns are ignored.
+    equal length take their seats in any order. An empty table gives no pieces. Other columns of any name
+    are ignored.
     """
     pieces = tokenize_pieces(docs, tokenizer_file or default_tokenizer_file(), capacity, end_id)
     # Row numbers are stored before they are used, so a repeated task cannot change them.

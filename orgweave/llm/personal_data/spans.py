@@ -33,7 +33,8 @@ def find_personal_data(docs: DataFrame, tagger: RandomField | None = None) -> Da
     Positions count code points from 0, and the end is exclusive. Spans are ordered by kind as in `KINDS`, then
     by start. Every pattern match is reported, even where kinds overlap; the tagger's spans only where they touch
     no match. A null or empty text has no spans. Each row is treated alone, in time about linear in its length,
-    so repeated rows stay repeated and an empty table stays empty.
+    so repeated rows stay repeated and an empty table stays empty. An input column named ``spans`` is replaced,
+    and all others pass through.
     """
     tagger = tagger or default_tagger()
     return docs.withColumn("spans", text_function(lambda texts: spans_of(texts, tagger), SPANS_TYPE)("text"))

@@ -47,6 +47,7 @@ def apply_quality_rules(docs: DataFrame, max_lost_share: float = 0.5) -> DataFra
 
     Each row is judged alone, so repeated rows stay repeated and an empty table stays empty. A null text counts as
     empty and is rejected. Blank lines stay. The work on a text of n words grows as n log n.
+    Input columns named like a result are replaced, and all others pass through.
     """
     text = text_or_empty()
     parts = F.struct(

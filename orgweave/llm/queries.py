@@ -140,10 +140,10 @@ def weighted_mix(docs: DataFrame) -> Mix:
     return mix_sources(docs, F.array("source"), lambda names: cycle(SOURCE_WEIGHTS))
 
 
-def packing_manifest(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with a checksum in place of their token ids."""
+def packing_manifest(pieces: DataFrame, *more: str) -> DataFrame:
+    """Packed pieces with a checksum of their token ids, and ``more`` of their columns."""
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
+    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", *more)
 
 
 def _is_held_out() -> Column:

@@ -111,7 +111,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "toxicit
     """Add as ``column`` the probability that the whole ``text`` is toxic. No other column has any part in it.
 
     A null or empty text gets the model's base rate. Each row is scored alone, so equal texts tie, repeated rows
-    stay repeated and an empty table stays empty.
+    stay repeated and an empty table stays empty. An input column of that name is replaced; all others pass through.
     """
     shared = docs.sparkSession.sparkContext.broadcast((model.intercept, model.features, model.weights))
     score = text_function(lambda texts: ToxicityModel(*shared.value).scores(texts), "double")

@@ -85,6 +85,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel, thre
     null and a score above ``threshold`` blocks. A URL that is null or lacks ``://`` has an empty host and path and
     is scored like any other. A model fitted on no rows allows everything. Each row is judged alone and whole, so
     repeated rows stay repeated and an empty table stays empty.
+    Input columns named like a result are replaced, and all others pass through.
     """
     host, path = F.col("host"), F.col("path")
     fitting = [

@@ -7,6 +7,7 @@ import pytest
 
 import corpus_pipeline
 from orgweave.llm import queries
+from orgweave.llm.__main__ import main
 from orgweave.runtime import checkpoint_as_table
 from tests.llm.corpus import DOCUMENT_SCHEMA, ODD_TEXTS, assert_clashes_pass_through, edited, prose, with_clashes
 from tests.support import sample_dir, write_rows
@@ -54,3 +55,8 @@ def test_an_empty_corpus_stays_empty(spark, tmp_path):
 def test_built_in_operators_start_no_python_worker(spark, monkeypatch, query):
     monkeypatch.setattr(spark.sparkContext, "pythonExec", "no-such-python")
     query(spark, sample_dir("sf0.001")).write.format("noop").mode("overwrite").save()
+
+
+def test_a_query_runs_from_the_command_line(spark, tmp_path):
+    main(["quality_verdicts", write_corpus(tmp_path, [(1, "a b", None, None, None)]), f"{tmp_path}/out"])
+    assert spark.read.parquet(f"{tmp_path}/out").first().n_words == 2
