@@ -2,6 +2,7 @@
 
 Each stage is a function of the session, the documents that the stage before it kept, and the folder of tables.
 All but the last return the columns that they were given, extra ones included, and an empty table stays empty.
+Every stage reads whole texts of any length, and takes nulls in any column.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,8 +49,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Seat every row, repeats included, in sequences of 2,048 tokens. A null text is the end mark alone."""
-    return packing_manifest(pack_documents(docs))
+    """Seat the token ids of every row, repeats included, in sequences of 2,048. A null text is the end mark alone."""
+    return packing_manifest(pack_documents(docs), "ids")
 
 
 STAGES = [
