@@ -5,10 +5,11 @@ the two texts has, so a tile is first screened with that bound, which loses no p
 """
 
 from collections.abc import Iterator
-from itertools import combinations, product
+from itertools import chain, combinations, product
 
 import numpy as np
 
+from orgweave.functions.bulk_similarity import ratcliff_of_pairs
 from orgweave.functions.similarity import ratcliff, unordered_ratcliff
 from orgweave.operators.packed_texts import PackedTexts
 
@@ -17,13 +18,16 @@ ScoredPairs = Iterator[tuple[int, int, int]]
 # Up to this many pairs, setting up the bound costs more than scoring them all.
 _FEW_PAIRS = 64
 
+# From this many pairs on, scoring them all at once pays for its set-up.
+_MIN_BULK_PAIRS = 500
+
 # This many texts at a time are screened against all later ones, which bounds the table of ceilings.
 _LEADERS_AT_ONCE = 250
 
 
 def every_pair(texts: list[str], split: int) -> ScoredPairs:
     """Each pair with its score, the smaller text first."""
-    return ((left, right, unordered_ratcliff(texts[left], texts[right])) for left, right in _meetings(texts, split))
+    return _scored(texts, list(_meetings(texts, split)))
 
 
 def plausible_pairs(texts: list[str], split: int, min_score: int) -> ScoredPairs:
@@ -33,11 +37,8 @@ def plausible_pairs(texts: list[str], split: int, min_score: int) -> ScoredPairs
 
 def similar_pairs(texts: list[str], split: int, min_score: int, left_first: bool = False) -> ScoredPairs:
     """The pairs that score at least ``min_score``: the smaller text first, unless ``left_first``."""
-    scorer = ratcliff if left_first else unordered_ratcliff
-    for left, right in _screen(texts, split, min_score):
-        score = scorer(texts[left], texts[right])
-        if score >= min_score:
-            yield left, right, score
+    scored = _scored(texts, list(_screen(texts, split, min_score)), left_first)
+    return (pair for pair in scored if pair[2] >= min_score)
 
 
 def spanning_pairs(texts: list[str], split: int, min_score: int) -> ScoredPairs:
@@ -130,6 +131,17 @@ def nearest_partners(records: list[list[str]], split: int, count: int) -> Scored
     return ((left, split + right, 0) for left, rights in enumerate(nearest) for right in rights)
 
 
+def _scored(texts: list[str], pairs: list[tuple[int, int]], left_first: bool = False) -> ScoredPairs:
+    if len(pairs) < _MIN_BULK_PAIRS:
+        scorer = ratcliff if left_first else unordered_ratcliff
+        return ((left, right, scorer(texts[left], texts[right])) for left, right in pairs)
+    lefts, rights = np.fromiter(chain.from_iterable(pairs), int).reshape(-1, 2).T
+    ranks = np.argsort(sorted(range(len(texts)), key=texts.__getitem__))
+    in_order = left_first | (ranks[lefts] < ranks[rights])
+    scores = ratcliff_of_pairs(texts, np.where(in_order, lefts, rights), np.where(in_order, rights, lefts))
+    return zip(lefts.tolist(), rights.tolist(), scores.tolist())
+
+
 def _meetings(items: list, split: int) -> Iterator[tuple[int, int]]:
     size = len(items)
     return combinations(range(size), 2) if split == size else product(range(split), range(split, size))

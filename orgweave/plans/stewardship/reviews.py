@@ -7,9 +7,10 @@ from orgweave.catalog import job
 from orgweave.model import MATCH_THRESHOLD, PLACE
 from orgweave.operators.bundles import bundle_copies, row_pair_count, row_pairs, with_own_pairs
 from orgweave.operators.cleaning import filled
+from orgweave.operators.columns import union_all
 from orgweave.operators.components import connected_components, relabel
 from orgweave.operators.fuzzy_join import ORDERED_IDS, similar_within
-from orgweave.operators.ordering import number_rows, top_per_group
+from orgweave.operators.ordering import number_rows
 from orgweave.operators.paths import path_lengths
 from orgweave.operators.record_links import distinct_records, with_node
 from orgweave.operators.skew import lookup
@@ -51,14 +52,15 @@ def sample_pairs(master: DataFrame, per_band: int = PAIRS_PER_BAND) -> DataFrame
     """From each ``band`` of scores, the pairs of a place whose ids have the smallest MD5, and the band's size.
 
     Each two different names are scored once. A band's size follows from the numbers of their copies, and the
-    lots are drawn in the JVM, where a task passes on only its own best.
+    lots are drawn in the JVM, where a task keeps only its own best, without sorting the rest.
     """
     names = bundle_copies(names_at_places(master), PLACE)
     scored = with_own_pairs(scan_tiles(tiles_within(names, PLACE, screened=False), every_pair), names, score="100")
     scored = checkpoint_as_table(scored).withColumn("band", F.expr(f"score - score % {BAND_WIDTH}"))
     sizes = scored.groupBy("band").agg(F.expr(f"sum({row_pair_count()}) AS band_pairs"))
-    lot = F.md5(F.concat_ws(":", "id_1", "id_2"))
-    winners = top_per_group(row_pairs(scored), ["band"], [lot, "id_1", "id_2"], per_band, "lot_no")
+    lots = row_pairs(scored).withColumn("lot", F.md5(F.concat_ws(":", "id_1", "id_2")))
+    bands = [lots.where(F.col("band") == band) for band in range(0, 101, BAND_WIDTH)]
+    winners = union_all(band.orderBy("lot", "id_1", "id_2").limit(per_band) for band in bands)
     return winners.join(sizes, "band").select("id_1", "id_2", "score", "band", "band_pairs")
 
 

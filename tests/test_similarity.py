@@ -4,10 +4,12 @@ import random
 from difflib import SequenceMatcher
 from itertools import combinations, product
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from orgweave.functions.bulk_similarity import ratcliff_of_pairs
 from orgweave.functions.similarity import levenshtein_score, ratcliff, ratcliff_score, unordered_ratcliff
 from orgweave.operators import tile_scans
 from orgweave.operators.packed_texts import PackedTexts
@@ -22,6 +24,14 @@ def test_ratcliff_is_the_ratio_of_difflib(first, second, repeats):
     assert ratcliff(first, second * repeats) == round(100 * matcher.ratio())
 
 
+@settings(database=None, deadline=None, max_examples=200)
+@given(st.lists(st.text("AB \0😀", min_size=1, max_size=30), min_size=1, max_size=6))
+def test_scoring_in_bulk_equals_scoring_one_by_one(texts):
+    texts += [(texts[0] * 65)[:length] for length in (63, 64, 65)]
+    firsts, seconds = np.array(list(product(range(len(texts)), repeat=2))).T
+    assert ratcliff_of_pairs(texts, firsts, seconds).tolist() == [ratcliff(*pair) for pair in product(texts, repeat=2)]
+
+
 @settings(database=None, deadline=None)
 @given(st.lists(st.text("AB😀", max_size=20), min_size=1, max_size=5))
 def test_packed_distances_equal_the_textbook_table(texts):
