@@ -8,7 +8,7 @@ from orgweave.functions.rules import RuleSet
 from orgweave.functions.text import after_first_word, first_word, trading_name
 from orgweave.model import FIELDS, RECORD
 from orgweave.operators.cleaning import complete, is_complete
-from orgweave.operators.columns import compute_once
+from orgweave.operators.columns import compute_once, union_all
 from orgweave.operators.fuzzy_join import similar_between
 from orgweave.operators.skew import lookup, narrow_to
 from orgweave.plans.learning.match_model import Matcher, describe_pairs, stored_matcher
@@ -21,7 +21,7 @@ from orgweave.sources.tables import Tables
 CANDIDATE_PROBABILITY = 0.5
 SURE_PROBABILITY = 0.9
 
-# Trading names that score less are shown to the matcher only if one of them opens the other.
+# Trading names that score less are shown to the matcher only if one opens the other or they have the same words.
 MIN_NAME_SCORE = 60
 
 
@@ -91,16 +91,22 @@ def _at_sites(rows: DataFrame) -> DataFrame:
 
 
 def _alike(probes: DataFrame, targets: DataFrame) -> DataFrame:
-    """The ids of a probe and a target of one site whose names are similar, or of which one opens the other."""
+    """The ids of a probe and a target of one site whose trading names are alike."""
 
     def opening_with(short: DataFrame, long: DataFrame) -> DataFrame:
         openings = "explode(transform(split(text, ' '), (word, at) -> substring_index(text, ' ', at + 1))) AS text"
         return long.selectExpr("site", "id AS long_id", openings).join(short, ["site", "text"])
 
-    similar = similar_between(probes, targets, ["site"], MIN_NAME_SCORE).selectExpr("left.id", "right.id")
-    longer, shorter = opening_with(probes, targets), opening_with(targets, probes)
-    pairs = similar.toDF("id_1", "id_2").union(longer.select("id", "long_id")).union(shorter.select("long_id", "id"))
-    return checkpoint_as_table(pairs.distinct())
+    def in_word_order(rows: DataFrame, id_column: str) -> DataFrame:
+        return rows.selectExpr("site", "sort_array(split(text, ' ')) AS words", f"id AS {id_column}")
+
+    found = [
+        similar_between(probes, targets, ["site"], MIN_NAME_SCORE).select("left.id", "right.id"),
+        opening_with(probes, targets).select("id", "long_id"),
+        opening_with(targets, probes).select("long_id", "id"),
+        in_word_order(probes, "probe").join(in_word_order(targets, "id"), ["site", "words"]).select("probe", "id"),
+    ]
+    return checkpoint_as_table(union_all(pairs.toDF("id_1", "id_2") for pairs in found).distinct())
 
 
 @job
