@@ -1,7 +1,7 @@
 """A page as its blocks of visible text, each with its place among the elements. Broken markup is tolerated."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from html import unescape
 from typing import NamedTuple
 
@@ -38,6 +38,8 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+# A character number so long that Python would refuse to read it.
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{1000,};?")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -81,7 +83,7 @@ class Page:
         self.blocks: list[Block] = []
         self.title = ""
         self._current = self.elements[0]
-        self._open = Counter()
+        self._open = defaultdict(list)
         self._parts, self._linked = [], 0
         position = 0
         for markup in _MARKUP.finditer(html):
@@ -98,7 +100,8 @@ class Page:
 
     def _add_text(self, text: str) -> None:
         if not self._current.is_unseen:
-            self._parts.append(text := unescape(text))
+            text = unescape(_ENDLESS_REFERENCE.sub("\ufffd", text)) if "&" in text else text
+            self._parts.append(text)
             if self._current.is_link:
                 self._linked += len(text.strip())
 
@@ -125,19 +128,22 @@ class Page:
         self._current = Element(tag, attributes, self._current)
         if self._current.is_unseen:
             self._current.box = self._current.parent.box
-        self._open[tag] += 1
+        self._open[tag].append(self._current)
         self.elements.append(self._current)
 
     def _inside_unseen_part(self) -> bool:
         return self._current.is_unseen and self._current.tag != "p"
 
     def _end(self, tag: str) -> None:
-        """Close the innermost open element with this tag and all inside it. Without one, do nothing."""
-        while self._open[tag]:
+        """Close the innermost open element with this tag and all inside it. Mere formatting never closes a block."""
+        if not self._open[tag]:
+            return
+        element = self._open[tag][-1]
+        if tag in INLINE_TAGS and not element.is_link and element.box is not self._current.box:
+            return
+        while self._current is not element.parent:
             closed = self._current
             if closed.box is closed:
                 self._end_block()
             self._current = closed.parent
-            self._open[closed.tag] -= 1
-            if closed.tag == tag:
-                return
+            self._open[closed.tag].pop()

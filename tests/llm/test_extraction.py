@@ -75,8 +75,10 @@ def test_the_article_is_found_in_any_layout(odds, layout):
         ('<p title="a>b">x<script>s="</p>"</script><!-- <p>no --><style>p{}</style>y</i></p>', "xy"),
         ("<p>seen <span hidden>no</span><button>no</button>too</p><div style='display: none'><p>no</div>", "seen too"),
         (f"<p>{FIRST}<p><a href=x>A link alone.</a><p>{SECOND}", f"{FIRST}\nA link alone.\n{SECOND}"),
+        ("<b><p>mis</b>nested &#" + "9" * 5_000, "misnested \ufffd"),
         ("<p>Same.<p>Same.<p>cut <a href='x", "Same.\nSame.\ncut"),
     ],
+    ids=["references", "inline", "scripts", "hidden", "lone link", "misnested", "cut off"],
 )
 def test_markup_and_white_space(odds, inside, text):
     assert main_text(f"<title>No</title><article>{inside}", odds) == text
