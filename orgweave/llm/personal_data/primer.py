@@ -22,7 +22,7 @@ INTRODUCTIONS = {
     "id": ("[number]: {}\n", "~ [number] {} ~.", "~ [number] number {} ~.", "~ [number] is {}."),
     "address": ("~ {}, ~.", "~ {}.", "~: {}\n"),
 }
-MENTIONS = ("{} ~.", "~ {} ~.", "~, {} ~.", "~ {}.", "~ {}'s ~.", "\n{} ~.", "~ ({}) ~.")
+MENTIONS = ("{} ~.", "~ {} ~.", "~, {} ~.", "~ {}.", "~ {}'s ~.", "\n{} ~.", "~ ({}) ~.", "~ [function word] {} ~.")
 # Cue words in their everyday senses; "{}" is a capitalised word that names nobody.
 DECOYS = (
     "~ [role]. {} ~.", "~ [greeting]. {} ~.", "~ [secret]. {} ~.", "~ [account], {} ~.", "~ [secret] ~.",

@@ -1,7 +1,7 @@
 """Texts as skip-chain graphs (Sutton and McCallum, 2004).
 
 Neighbouring tokens are joined by chain edges. A token that stands next to a cue, as in "Dr. Okafor", is also
-joined by skip edges to its other occurrences in the document, in any case and however far away. Features are
+joined by skip edges to the same or a similar token ("OKAFOR", "Okafors") anywhere in the document. Features are
 shapes, separators and classes of cue words, never the words themselves, so they carry over to unseen names.
 """
 
@@ -99,14 +99,15 @@ def token_graph(texts: list[str]) -> TokenGraph:
     in_token = (kinds & ~np.uint8(_JOINER)) > 0
     in_token[1:-1] |= (kinds[1:-1] == _JOINER) & in_token[:-2] & in_token[2:]
     tokens = Words(codes, text_starts, in_token)
-    [hashes] = tokens.hashes()
+    ends_in_s = np.isin(codes[tokens.ends - 1], [ord("s"), ord("S")])
+    hashes, stems = tokens.hashes(tokens.ends - tokens.starts - ends_in_s)
     slots = hashes.view(np.int64) & len(_CUE_HASHES) - 1
     shapes, gaps, cues = _shapes(tokens, kinds), _gaps(tokens), _CUE_CLASSES[slots] * (_CUE_HASHES[slots] == hashes)
 
     runs_on = (gaps == BLANK) | (gaps == APOSTROPHE) | (gaps == FULL_STOP) & (np.roll(shapes, 1) == INITIAL)
     is_cued = _cued(shapes, gaps, cues, runs_on)
     nodes = np.flatnonzero(is_cued | (shapes != LOWER))
-    words = numbered(hashes[nodes], tokens.owners[nodes])
+    words = numbered(stems[nodes], tokens.owners[nodes])
     is_node = np.isin(words, words[is_cued[nodes]])
     nodes, words = nodes[is_node], words[is_node]
 

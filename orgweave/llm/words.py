@@ -74,7 +74,7 @@ class Words:
         codes, text_starts = code_points(texts)
         return cls(codes, text_starts, alphabet.take(codes, mode="clip"))
 
-    def hashes(self, *stem_lengths: int) -> list[np.ndarray]:
+    def hashes(self, *stem_lengths: int | np.ndarray) -> list[np.ndarray]:
         """64-bit hashes of the words in lower case: of each whole word, then of its stem of each given length."""
         powers = np.cumprod(np.full(len(self.codes), GOLDEN))
         lower = self.codes ^ _CASE_BITS.take(self.codes, mode="clip")

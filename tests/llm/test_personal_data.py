@@ -75,6 +75,7 @@ def test_a_name_that_is_evident_once_is_found_everywhere_through_the_skip_edges(
     introduced, not_a_name = mentions + " We thank Dr. Okafor.", mentions + " Call the Dr! Okafor is a town."
     assert found_in(mentions) == found_in(not_a_name) == []
     assert found_in(introduced) == [("name", "Okafor"), ("name", "OKAFOR"), ("name", "Okafor")]
+    assert found_in("We met the Okafors there. Ask Dr. Okafor.") == [("name", "Okafors"), ("name", "Okafor")]
     assert spans_of([introduced, mentions], default_tagger())[1] == []
 
     node_weights, edge_weights = default_tagger()
