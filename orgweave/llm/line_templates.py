@@ -34,24 +34,20 @@ def drop_template_lines(
     """Remove from each ``text`` the lines whose template occurs in at least ``min_documents`` different texts.
 
     A line joins a template if ``min_similarity`` of its tokens lie in fields equal to the leader's. A recurring
-    line of ``passage_tokens`` or more is content rather than boilerplate, so the document with the lowest
+    line of ``passage_tokens`` or more is content rather than boilerplate, so the text with the lowest
     ``doc_id`` keeps it. ``dropped_templates`` lists the template of each removed line, in order.
 
-    Exact copies of a text, repeated rows included, count once: they are left to document de-duplication. Every
-    row is returned. Blank lines stay, a null text stays null, and a text that loses every line becomes empty.
-    A null ``doc_id`` ranks last. Lines and texts of any length are compared whole, and only their hashes are
-    shuffled until the final join. Input columns named like a result are replaced, and all others pass through.
+    Exact copies of a text, repeated rows included, count once and stay equal, so that document de-duplication still
+    finds them. Every row is returned. Blank lines stay, a null text stays null, a text that loses every line becomes
+    empty, and an empty table stays empty. A null ``doc_id`` ranks last, and texts with one id rank by their hash.
+    Lines and texts of any length are compared whole, and only their hashes are shuffled until the final join.
+    Input columns named like a result are replaced, and all others pass through.
     """
     lines = checkpoint_as_table(_parse_lines(docs))
     candidates = checkpoint_as_table(lines.join(_leaders(lines, min_documents).hint(_JOIN), "shape").drop("leaf"))
     members = checkpoint_as_table(_join_templates(candidates, min_similarity))
-    templates = members.groupBy("template").agg(
-        F.count_distinct("text_hash").alias("texts"),
-        F.min("doc_id").alias("first_doc"),
-        F.bit_or("differing").alias("wildcards"),
-    )
-    recurring = checkpoint_as_table(templates.where(F.col("texts") >= min_documents))
-    is_original = (F.col("n_tokens") >= passage_tokens) & F.col("doc_id").eqNullSafe(F.col("first_doc"))
+    recurring = checkpoint_as_table(_templates(members).where(F.col("texts") >= min_documents))
+    is_original = (F.col("n_tokens") >= passage_tokens) & (F.col("text_hash") == F.col("first_text"))
     removals = checkpoint_as_table(
         members.join(recurring, "template")
         .where(~is_original)
@@ -133,6 +129,18 @@ def _join_templates(candidates: DataFrame, min_similarity: float) -> DataFrame:
     return candidates.drop("fields", "leaders").join(checkpoint_as_table(chosen), "shape").drop("shape")
 
 
+def _templates(members: DataFrame) -> DataFrame:
+    """Each ``template`` with its number of different ``texts``, the hash of the first of them, and its wildcards."""
+    holders = members.groupBy("template", "text_hash").agg(
+        F.min("doc_id").alias("doc_id"), F.bit_or("differing").alias("differing")
+    )
+    return holders.groupBy("template").agg(
+        F.count("*").alias("texts"),
+        F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash"))["text_hash"].alias("first_text"),
+        F.bit_or("differing").alias("wildcards"),
+    )
+
+
 def _template_text(line: Column, wildcards: Column) -> Column:
     """The line with a wildcard for each token that is masked or lies in a field whose bit is set."""
 

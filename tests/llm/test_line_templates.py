@@ -51,6 +51,15 @@ def test_the_first_document_keeps_a_recurring_passage(spark):
     assert [text for text, _ in result] == [f"{own[0]}\n{passage}", *own[1:]]
 
 
+def test_exact_copies_stay_equal_when_one_of_them_keeps_a_passage(spark):
+    dice = random.Random(4)
+    passage, own = prose(dice, 60), [prose(dice, 12) for _ in range(3)]
+    first, second, third = (f"{line}\n{passage}" for line in own)
+    rows = [(None, third), (1, first), (2, second), (3, first), (4, second), (None, first)]
+    result = drop_template_lines(small_frame(spark, rows, "doc_id long, text string")).select("doc_id", "text")
+    assert_same_rows(result, [(None, own[2]), (1, first), (2, own[1]), (3, first), (4, own[1]), (None, first)])
+
+
 def test_odd_long_and_repeated_rows(spark):
     rows = [*enumerate(ODD_TEXTS), (None, "Share\na"), *[(50, "b\nShare")] * 2, (50, "Share\n" * 30_000 + "c")]
     docs = small_frame(spark, rows, "doc_id long, text string")
