@@ -2,21 +2,29 @@
 
 Inner products are no metric. So each vector gets one more coordinate that lifts it onto a common sphere, where
 the nearest point to a query is the one with the highest inner product (Bachrach et al., 2014). Distances on
-that sphere only prune; every score that counts is computed in integers.
+that sphere only prune; every score that counts is computed exactly.
+
+A block of queries shares one priority queue (Braunmüller, Ester, Kriegel and Sander, 2000), so a page is compared
+with all the queries that still need it in one matrix product.
 """
 
 import heapq
 import math
+from collections.abc import Iterator
 from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 
+from orgweave.llm.arrays import offsets_of
+
 PAGE_ENTRIES = 128
 FAN_OUT = 32
 
 # Far above the rounding error of a distance on the unit sphere, so that rounding never prunes a tie.
-_SLACK = 1e-6
+_SLACK = 1e-5
+# While the product of two lengths stays below this, doubles hold every partial sum of an inner product exactly.
+_EXACT_IN_DOUBLES = 2.0**52
 
 
 class Page(NamedTuple):
@@ -28,6 +36,38 @@ class Page(NamedTuple):
     children: list["Page"]
 
 
+class _Visit(NamedTuple):
+    """Queries that wait for a page, with their distances to its routing vector and the least distances within it."""
+
+    page: Page
+    asking: np.ndarray
+    to_router: np.ndarray
+    bounds: np.ndarray
+
+
+class _Rankings:
+    """The ``ids`` and ``scores`` of each query's best vectors so far, best first. Free places score minus infinity."""
+
+    def __init__(self, queries: np.ndarray, k: int, excluded_ids: np.ndarray | None):
+        self.ids = np.zeros((len(queries), k), np.int64)
+        self.scores = np.full((len(queries), k), -math.inf, queries.dtype)
+        self._excluded_ids = excluded_ids
+
+    def offer(self, asking: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        """Take in a matrix of scores, with a row for each query in ``asking`` and a column for each id."""
+        at, entry = np.nonzero(scores >= self.scores[asking, -1:])
+        owners, ids, scores = asking[at], ids[entry], scores[at, entry]
+        enters = (scores > self.scores[owners, -1]) | (ids < self.ids[owners, -1])
+        if self._excluded_ids is not None:
+            enters &= ids != self._excluded_ids[owners]
+        changed, entrants = np.unique(owners[enters], return_counts=True)
+        k = self.ids.shape[1]
+        ids, scores = np.append(self.ids[changed], ids[enters]), np.append(self.scores[changed], scores[enters])
+        order = np.lexsort((ids, -scores, np.append(changed.repeat(k), owners[enters])))
+        best = order[offsets_of(entrants + k)[:-1, None] + np.arange(k)]
+        self.ids[changed], self.scores[changed] = ids[best], scores[best]
+
+
 class MetricTree:
     """A bulk-loaded tree. ``computations`` counts the distances and scores that searches could not avoid."""
 
@@ -40,34 +80,39 @@ class MetricTree:
         self._root = self._load(np.arange(len(ids)), np.zeros(len(ids)), np.random.default_rng(0))
         self.computations = 0
 
-    def search(self, query: np.ndarray, k: int, excluded_id: int | None = None) -> list[tuple[int, int]]:
-        """Id and score of the ``k`` best vectors, in no order. Of equal scores, the lower id is better."""
-        real = query.astype(float)
-        length = math.sqrt(real @ real)
-        point = np.append(real, 0) / (length or 1.0)
-        best, reach, turns = [], math.inf, count(1)
-        pending = [(0.0, 0, self._root, 0.0)]
-        while pending and pending[0][0] <= reach:
-            _, _, page, to_router = heapq.heappop(pending)
+    def search(
+        self, queries: np.ndarray, k: int, excluded_ids: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query number, id and score of the ``k`` best vectors for each query, leaving out its one excluded id.
+
+        Of equal scores, the lower id is better. Each query first follows its nearest routers to a leaf, which limits
+        its reach. The other pages are taken lowest bound first, and only by the queries that can still reach them.
+        """
+        lengths = np.maximum(np.linalg.norm(queries, axis=1), 1.0)
+        points = np.column_stack([queries / lengths[:, None], np.zeros(len(queries))])
+        queries = queries.astype(float if lengths.max() * self._longest < _EXACT_IN_DOUBLES else object)
+        best = _Rankings(queries, min(k, len(self._ids)), excluded_ids)
+        turns, zeros = count(1), np.zeros(len(queries))
+        pending = [(-math.inf, 0, _Visit(self._root, np.arange(len(queries)), zeros, zeros))]
+        while pending:
+            priority, _, (page, asking, to_router, bounds) = heapq.heappop(pending)
+            reach = _chord(best.scores[asking, -1].astype(float) / (lengths[asking] * self._longest)) + _SLACK
+            asking, to_router, reach = (values[bounds <= reach] for values in (asking, to_router, reach))
             # By the triangle inequality the stored distances rule out entries before anything is computed.
-            entries = np.flatnonzero(np.abs(page.to_parent - to_router) - page.radii <= reach)
+            is_open = np.abs(page.to_parent - to_router[:, None]) - page.radii <= reach[:, None]
+            asking, entries = asking[is_open.any(axis=1)], np.flatnonzero(is_open.any(axis=0))
+            if not asking.size:
+                continue
             rows = page.rows[entries]
-            self.computations += len(rows)
+            self.computations += len(asking) * len(rows)
             if page.children:
-                distances = self._distances(rows, point)
-                bounds = distances - page.radii[entries]
-                for entry, distance, bound in zip(entries.tolist(), distances.tolist(), bounds.tolist()):
-                    heapq.heappush(pending, (bound, next(turns), page.children[entry], distance))
-                continue
-            scores = self._vectors[rows] @ query
-            if len(best) == k:
-                rows, scores = rows[scores >= best[0][0]], scores[scores >= best[0][0]]
-            for score, found_id in zip(scores.tolist(), self._ids[rows].tolist()):
-                if found_id != excluded_id:
-                    (heapq.heappush if len(best) < k else heapq.heappushpop)(best, (score, -found_id))
-            if len(best) == k and length:
-                reach = math.sqrt(max(0.0, 2 - 2 * best[0][0] / (length * self._longest))) + _SLACK
-        return [(-negated_id, score) for score, negated_id in best]
+                distances = _chord(points[asking] @ self._points[rows].T)
+                for bound, visit in _visits_below(page, entries, asking, distances, priority == -math.inf):
+                    heapq.heappush(pending, (bound, next(turns), visit))
+            else:
+                best.offer(asking, self._ids[rows], queries[asking] @ self._vectors[rows].astype(queries.dtype).T)
+        is_taken = best.scores > -math.inf
+        return np.nonzero(is_taken)[0], best.ids[is_taken], best.scores[is_taken]
 
     def _distances(self, rows: np.ndarray, point: np.ndarray) -> np.ndarray:
         return np.linalg.norm(self._points[rows] - point, axis=1)
@@ -89,3 +134,22 @@ class MetricTree:
         to_own_parent = dict(zip(rows.tolist(), to_parent.tolist()))
         radii = np.array([to_router.max() for to_router in distances])
         return Page(routers, np.array([to_own_parent[router] for router in routers.tolist()]), radii, children)
+
+
+def _visits_below(
+    page: Page, entries: np.ndarray, asking: np.ndarray, distances: np.ndarray, is_first_descent: bool
+) -> Iterator[tuple[float, _Visit]]:
+    """The visits to the children of ``entries``, each with its priority. A first descent goes ahead of all others."""
+    nearest = distances.argmin(axis=1)
+    for column, entry in enumerate(entries):
+        child, to_router = page.children[entry], distances[:, column]
+        bounds, descends = to_router - page.radii[entry], (nearest == column) & is_first_descent
+        if descends.any():
+            yield -math.inf, _Visit(child, asking[descends], to_router[descends], bounds[descends])
+        if (waits := ~descends).any():
+            yield bounds[waits].min(), _Visit(child, asking[waits], to_router[waits], bounds[waits])
+
+
+def _chord(cosines: np.ndarray) -> np.ndarray:
+    """The distances between points on the unit sphere that have these inner products."""
+    return np.sqrt(np.maximum(0.0, 2 - 2 * cosines))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from orgweave.llm.arrays import expand
 from orgweave.llm.search.metric_tree import MetricTree
-from orgweave.runtime import arrow_batch, arrow_schema, checkpoint_as_table, task_count
+from orgweave.runtime import arrow_schema, checkpoint_as_table, task_count
 
 # A task holds about this many candidates and queries, however large the tables are.
 SHARD_VECTORS = 16_384
@@ -47,8 +47,7 @@ def top_k_by_inner_product(
         return copied.repartition(task_count(rows.sparkSession), "shard", "block").groupBy("shard", "block")
 
     def search_tile(asked: pa.Table, shard: pa.Table) -> pa.Table:
-        found = _search(asked, shard, k, exclude_self) if len(asked) and len(shard) else []
-        return pa.Table.from_batches([arrow_batch(found, schema)])
+        return _search(asked, shard, k, exclude_self) if len(asked) and len(shard) else schema.empty_table()
 
     query_blocks = tiled(queries, "block", blocks, "shard", shards)
     tiles = query_blocks.cogroup(tiled(candidates, "shard", shards, "block", blocks))
@@ -62,17 +61,13 @@ def _usable(rows: DataFrame) -> DataFrame:
     return checkpoint_as_table(typed.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)").distinct())
 
 
-def _search(asked: pa.Table, shard: pa.Table, k: int, exclude_self: bool) -> list[tuple[int, int, int]]:
+def _search(asked: pa.Table, shard: pa.Table, k: int, exclude_self: bool) -> pa.Table:
     width = max(pc.max(pc.list_value_length(table["vector"])).as_py() for table in (asked, shard))
-    queries, vectors = _matrix(asked["vector"], width), _matrix(shard["vector"], width)
-    if np.linalg.norm(queries, axis=1).max() * np.linalg.norm(vectors, axis=1).max() >= 2.0**62:
-        queries, vectors = queries.astype(object), vectors.astype(object)
-    tree = MetricTree(shard["vec_id"].to_numpy(), vectors)
-    return [
-        (query_id, vec_id, max(_LONG.min, min(_LONG.max, score)))
-        for query_id, query in zip(asked["vec_id"].to_pylist(), queries)
-        for vec_id, score in tree.search(query, k, query_id if exclude_self else None)
-    ]
+    tree = MetricTree(shard["vec_id"].to_numpy(), _matrix(shard["vector"], width))
+    query_ids = asked["vec_id"].to_numpy()
+    numbers, ids, scores = tree.search(_matrix(asked["vector"], width), k, query_ids if exclude_self else None)
+    scores = np.clip(scores, _LONG.min, _LONG.max).astype(np.int64)
+    return pa.table({"query_id": query_ids[numbers], "vec_id": ids, "score": scores})
 
 
 def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:

@@ -35,11 +35,19 @@ def test_the_tree_is_exact_and_prunes_clusters(shape):
     ids = dice.permutation(len(vectors))
     tree, rows = MetricTree(ids, vectors), list(zip(ids.tolist(), vectors.tolist()))
     queries = [*vectors[::200], -vectors[1], 0 * vectors[0]]
-    for query in queries:
-        assert_same_rows(tree.search(query, 10), best_of_all(query.tolist(), rows, 10))
+    expected = [(at, *found) for at, query in enumerate(queries) for found in best_of_all(query.tolist(), rows, 10)]
+    assert list(zip(*tree.search(np.array(queries), 10))) == expected
     assert shape != "clustered" or tree.computations < 0.35 * len(queries) * len(vectors)
 
 
+@pytest.mark.parametrize("magnitude", [2**20, 2**25, 2**27, 2**40])
+def test_scores_that_doubles_cannot_tell_apart_are_ranked_exactly(magnitude):
+    vectors = np.random.default_rng(3).integers(-3, 4, (600, 3)) + [magnitude, 0, 0]
+    ids, rows = np.arange(len(vectors)), list(enumerate(vectors.tolist()))
+    expected = [(at, *found) for at, query in rows[:40] for found in best_of_all(query, rows[:at] + rows[at + 1 :], 7)]
+    assert list(zip(*MetricTree(ids, vectors).search(vectors[:40], 7, ids[:40]))) == expected
+
+
 def test_blocks_and_shards_over_odd_and_repeated_rows(spark, monkeypatch):
     monkeypatch.setattr(top_k, "SHARD_VECTORS", 70)
     monkeypatch.setattr(top_k, "BLOCK_QUERIES", 100)
