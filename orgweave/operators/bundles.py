@@ -6,21 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orgweave.operators.skew import GROUP_SIZE, split_by_size
+from orgweave.operators.tiles import tiles_within, whole_tiles
 from orgweave.runtime import checkpoint
 
 # A text with more copies than this makes several bundles, so that its pairs spread over the tasks.
 BUNDLE_ROWS = 200
 
 
-def bundle_copies(items: DataFrame, block: Sequence[str]) -> DataFrame:
-    """The items (``id``, ``text``) as bundles: each ``text`` of a block with the sorted ``ids`` that have it."""
-    few, many, _ = split_by_size(items, [*block, "text"], BUNDLE_ROWS)
-    dealt = few.withColumn("bundle", F.lit(0))
-    if many is not None:
-        bundle = F.pmod(F.xxhash64("id"), F.ceil(F.col(GROUP_SIZE) / BUNDLE_ROWS))
-        dealt = dealt.unionByName(many.withColumn("bundle", bundle).drop(GROUP_SIZE))
-    ids = F.sort_array(F.collect_list("id")).alias("ids")
-    return checkpoint(dealt.groupBy(*block, "text", "bundle").agg(ids).drop("bundle"))
+def bundle_and_tile(items: DataFrame, block: Sequence[str], screened: bool = True) -> tuple[DataFrame, DataFrame]:
+    """The items (``id``, ``text``) as bundles, and the `tiles_within` of those bundles.
+
+    A bundle is a ``text`` of a block with the sorted ``ids`` that have it. Blocks of at most `BUNDLE_ROWS` rows,
+    usually nearly all, are bundled and tiled by a single shuffle. Only the others are measured again and stored.
+    """
+    small, large, tasks, _ = split_by_size(items, block, BUNDLE_ROWS)
+    bundles = _gather_ids(small.repartition(tasks, *block), block)
+    tiles = whole_tiles(bundles, block, tasks)
+    if large is None:
+        return bundles, tiles
+    crowded = checkpoint(_bounded_bundles(large.drop(GROUP_SIZE), block))
+    return bundles.unionByName(crowded), tiles.unionByName(tiles_within(crowded, block, screened))
 
 
 def with_own_pairs(pairs: DataFrame, bundles: DataFrame, **when_equal: str) -> DataFrame:
@@ -45,3 +50,16 @@ def row_pairs(pairs: DataFrame) -> DataFrame:
         .selectExpr(*measures, "one", "explode(coalesce(right, slice(left, 1, at))) AS other")
         .selectExpr("least(one, other) AS id_1", "greatest(one, other) AS id_2", *measures)
     )
+
+
+def _bounded_bundles(items: DataFrame, block: Sequence[str]) -> DataFrame:
+    few, many, *_ = split_by_size(items, [*block, "text"], BUNDLE_ROWS)
+    dealt = few.withColumn("bundle", F.lit(0))
+    if many is not None:
+        bundle = F.pmod(F.xxhash64("id"), F.ceil(F.col(GROUP_SIZE) / BUNDLE_ROWS))
+        dealt = dealt.unionByName(many.withColumn("bundle", bundle).drop(GROUP_SIZE))
+    return _gather_ids(dealt, [*block, "bundle"]).drop("bundle")
+
+
+def _gather_ids(items: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return items.groupBy(*keys, "text").agg(F.sort_array(F.collect_list("id")).alias("ids"))

@@ -22,7 +22,12 @@ ORDERED_IDS = ("least(left.id, right.id) AS id_1", "greatest(left.id, right.id)
 
 def similar_within(items: DataFrame, block: Sequence[str], min_score: int = MATCH_THRESHOLD) -> DataFrame:
     """Each pair of items of a block that scores at least ``min_score``, the smaller text first."""
-    return scan_tiles(tiles_within(items, block), partial(tile_scans.similar_pairs, min_score=min_score))
+    return similar_in_tiles(tiles_within(items, block), min_score)
+
+
+def similar_in_tiles(tiles: DataFrame, min_score: int = MATCH_THRESHOLD) -> DataFrame:
+    """`similar_within` for items that are tiled already."""
+    return scan_tiles(tiles, partial(tile_scans.similar_pairs, min_score=min_score))
 
 
 def similar_between(
@@ -46,13 +51,13 @@ def connecting_pairs(
     return scan_tiles(tiles, partial(tile_scans.spanning_pairs, min_score=min_score))
 
 
-def few_edits_within(items: DataFrame, block: Sequence[str], min_score: int = MATCH_THRESHOLD) -> DataFrame:
-    """Each pair of items of a block in which at least ``min_score`` percent of the longer text needs no edit.
+def few_edits_in_tiles(tiles: DataFrame, min_score: int = MATCH_THRESHOLD) -> DataFrame:
+    """Each pair of items of a tile in which at least ``min_score`` percent of the longer text needs no edit.
 
     In place of a score, the result has the Levenshtein ``distance`` and the ``longer`` length.
     Unedited characters form a common subsequence, so the screening of a tile is valid here too.
     """
-    pairs = scan_tiles(tiles_within(items, block), partial(tile_scans.plausible_pairs, min_score=min_score))
+    pairs = scan_tiles(tiles, partial(tile_scans.plausible_pairs, min_score=min_score))
     measures = {
         "distance": F.levenshtein("left.text", "right.text"),
         "longer": F.greatest(F.length("left.text"), F.length("right.text")),

@@ -47,7 +47,7 @@ def number_with_share(rows: DataFrame, order: Order, name: str, weight: str, sha
 
 def slice_groups(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Prepare ``rows`` for `look_back` by cutting the groups that are too large for a window."""
-    whole, large, _ = split_by_size(rows, keys, MAX_WINDOW_ROWS)
+    whole, large, *_ = split_by_size(rows, keys, MAX_WINDOW_ROWS)
     whole = whole.selectExpr("*", f"-1 AS {_SLICE}", f"0L AS {_POSITION}")
     return whole if large is None else whole.unionByName(_sorted_slices(large.drop(GROUP_SIZE), [*keys, *order]))
 

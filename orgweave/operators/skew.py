@@ -24,11 +24,16 @@ Solver = Callable[[list[tuple]], Iterable[tuple]]
 
 
 class Split(NamedTuple):
-    """The rows of small groups, those of large ones (None if there are none), and how many tasks they call for."""
+    """The rows of small groups and those of large ones (None if there are none).
+
+    ``small_tasks`` is how many tasks the small groups call for, and ``all_tasks`` how many it takes to compare
+    the rows within every group.
+    """
 
     small: DataFrame
     large: DataFrame | None
-    tasks: int
+    small_tasks: int
+    all_tasks: int
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -63,8 +68,8 @@ def split_by_size(rows: DataFrame, keys: Sequence[str], limit: int, **counts: Co
     """Part the rows of groups that certainly have at most ``limit`` rows from the rest.
 
     The rest carries ``GROUP_SIZE`` and any further counts named in ``counts``. Groups are measured
-    by the hash of their key, with partial aggregation, so no hot group meets in one task. The number
-    of tasks allows for each row of a large group to meet each ``limit`` rows of it.
+    by the hash of their key, with partial aggregation, so no hot group meets in one task.
+    ``all_tasks`` allows for each row of a large group to meet each ``limit`` rows of it.
     """
     key_hash = F.xxhash64(*keys).alias(_KEY_HASH)
     measures = {GROUP_SIZE: F.count("*"), "_load": F.count("*") * F.ceil(F.count("*") / limit)} | counts
@@ -72,13 +77,14 @@ def split_by_size(rows: DataFrame, keys: Sequence[str], limit: int, **counts: Co
     # All small groups are summed up in one row without a key.
     own_row = F.when(F.col(GROUP_SIZE) > limit, F.col(_KEY_HASH)).alias(_KEY_HASH)
     sizes = checkpoint(groups.groupBy(own_row).agg(*[F.sum(name).alias(name) for name in measures]))
-    [(count, load)] = sizes.agg(F.count(_KEY_HASH), F.sum("_load")).collect()
-    tasks = task_count(rows.sparkSession, load or 0)
+    small_load = F.when(F.isnull(_KEY_HASH), F.col("_load"))
+    [(count, *loads)] = sizes.agg(F.count(_KEY_HASH), F.sum(small_load), F.sum("_load")).collect()
+    tasks = [task_count(rows.sparkSession, load or 0) for load in loads]
     if count == 0:
-        return Split(rows, None, tasks)
+        return Split(rows, None, *tasks)
     large = sizes.drop("_load").dropna().hint("broadcast" if count <= MAX_BROADCAST_ROWS else "merge")
     hashed = rows.select("*", key_hash)
-    return Split(*(hashed.join(large, _KEY_HASH, how).drop(_KEY_HASH) for how in ("left_anti", "inner")), tasks)
+    return Split(*(hashed.join(large, _KEY_HASH, how).drop(_KEY_HASH) for how in ("left_anti", "inner")), *tasks)
 
 
 def solve_small_groups(
@@ -88,7 +94,7 @@ def solve_small_groups(
 
     The rows of larger groups are returned second (None if there are none), for the caller to treat with joins.
     """
-    small, large, tasks = split_by_size(rows, keys, limit)
+    small, large, tasks, _ = split_by_size(rows, keys, limit)
     return solve_groups(small, keys, solve, schema, min_rows, tasks), None if large is None else large.drop(GROUP_SIZE)
 
 

@@ -41,7 +41,7 @@ def whole_tiles(items: DataFrame, block: Sequence[str], tasks: int) -> DataFrame
 def tiles_within(items: DataFrame, block: Sequence[str], screened: bool = True) -> DataFrame:
     """Tiles in which every two different ``items`` of a block meet once."""
     side = TILE_SIDE if screened else UNSCREENED_TILE_SIDE
-    small, large, tasks = split_by_size(_sided(items, block), block, side)
+    small, large, _, tasks = split_by_size(_sided(items, block), block, side)
     if large is None:
         return whole_tiles(items, block, tasks)
     placed = _with_chunks(large, GROUP_SIZE, GROUP_SIZE, side).selectExpr(
@@ -57,7 +57,7 @@ def tiles_between(left: DataFrame, right: DataFrame, block: Sequence[str]) -> Da
     Both sides have the same columns.
     """
     sided = checkpoint(_sided(left, block).union(_sided(right.select(left.columns), block, is_right=True)))
-    small, large, tasks = split_by_size(sided, block, TILE_SIDE, right_size=F.count_if("is_right"))
+    small, large, _, tasks = split_by_size(sided, block, TILE_SIDE, right_size=F.count_if("is_right"))
     if large is None:
         return _gather(small, block, tasks).where(_HAS_BOTH_SIDES)
     own_size = f"if(is_right, right_size, {GROUP_SIZE} - right_size)"

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from orgweave.catalog import job
 from orgweave.model import MATCH_THRESHOLD, PLACE, SOURCE
-from orgweave.operators.bundles import bundle_copies, row_pairs, with_own_pairs
+from orgweave.operators.bundles import bundle_and_tile, row_pairs, with_own_pairs
 from orgweave.operators.cleaning import filled
-from orgweave.operators.fuzzy_join import few_edits_within, similar_between, similar_within
+from orgweave.operators.fuzzy_join import few_edits_in_tiles, similar_between, similar_in_tiles
 from orgweave.runtime import checkpoint
 from orgweave.sources.tables import Tables
 
@@ -19,14 +19,14 @@ def names_at_places(master: DataFrame, *carried: str) -> DataFrame:
 
 def similar_rows(master: DataFrame, min_score: int = MATCH_THRESHOLD) -> DataFrame:
     """Every two rows of a place whose names reach ``min_score`` by Ratcliff-Obershelp, the lower id first."""
-    names = bundle_copies(names_at_places(master), PLACE)
-    return row_pairs(with_own_pairs(similar_within(names, PLACE, min_score), names, score="100"))
+    names, tiles = bundle_and_tile(names_at_places(master), PLACE)
+    return row_pairs(with_own_pairs(similar_in_tiles(tiles, min_score), names, score="100"))
 
 
 def rows_few_edits_apart(master: DataFrame, min_score: int = MATCH_THRESHOLD) -> DataFrame:
     """Like `similar_rows` by Levenshtein: the ``distance``, and the unedited percentage as ``similarity``."""
-    names = bundle_copies(names_at_places(master), PLACE)
-    pairs = with_own_pairs(few_edits_within(names, PLACE, min_score), names, distance="0", longer="length(text)")
+    names, tiles = bundle_and_tile(names_at_places(master), PLACE)
+    pairs = with_own_pairs(few_edits_in_tiles(tiles, min_score), names, distance="0", longer="length(text)")
     return row_pairs(pairs).selectExpr("id_1", "id_2", "distance", "100 * (1 - distance / longer) AS similarity")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orgweave.catalog import job
 from orgweave.model import MATCH_THRESHOLD, PLACE
-from orgweave.operators.bundles import bundle_copies, row_pair_count, row_pairs, with_own_pairs
+from orgweave.operators.bundles import bundle_and_tile, row_pair_count, row_pairs, with_own_pairs
 from orgweave.operators.cleaning import filled
 from orgweave.operators.columns import union_all
 from orgweave.operators.components import connected_components, relabel
@@ -15,7 +15,7 @@ from orgweave.operators.paths import path_lengths
 from orgweave.operators.record_links import distinct_records, with_node
 from orgweave.operators.skew import lookup
 from orgweave.operators.tile_scans import every_pair
-from orgweave.operators.tiles import scan_tiles, tiles_within
+from orgweave.operators.tiles import scan_tiles
 from orgweave.operators.verdicts import labelled_pairs, latest_verdicts
 from orgweave.plans.matching.places import names_at_places
 from orgweave.runtime import checkpoint, checkpoint_as_table
@@ -54,8 +54,8 @@ def sample_pairs(master: DataFrame, per_band: int = PAIRS_PER_BAND) -> DataFrame
     Each two different names are scored once. A band's size follows from the numbers of their copies, and the
     lots are drawn in the JVM, where a task keeps only its own best, without sorting the rest.
     """
-    names = bundle_copies(names_at_places(master), PLACE)
-    scored = with_own_pairs(scan_tiles(tiles_within(names, PLACE, screened=False), every_pair), names, score="100")
+    names, tiles = bundle_and_tile(names_at_places(master), PLACE, screened=False)
+    scored = with_own_pairs(scan_tiles(tiles, every_pair), names, score="100")
     scored = checkpoint_as_table(scored).withColumn("band", F.expr(f"score - score % {BAND_WIDTH}"))
     sizes = scored.groupBy("band").agg(F.expr(f"sum({row_pair_count()}) AS band_pairs"))
     lots = row_pairs(scored).withColumn("lot", F.md5(F.concat_ws(":", "id_1", "id_2")))

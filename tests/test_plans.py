@@ -2,9 +2,11 @@
 
 import pytest
 
+from orgweave import runtime
 from orgweave.catalog import all_jobs
+from orgweave.operators.bundles import bundle_and_tile
 from orgweave.operators.cleaning import clean_trimmed, complete
-from orgweave.operators.skew import lookup
+from orgweave.operators.skew import lookup, split_by_size
 from orgweave.runtime import default_settings
 
 
@@ -34,6 +36,19 @@ def test_the_matcher_limits_hot_places_before_the_shuffle_and_scores_once(spark,
     assert plan.count("ArrowEvalPython") == 1 and "Join" not in plan
 
 
+def test_small_blocks_are_bundled_and_tiled_by_one_shuffle(spark, plan_of):
+    items = spark.range(600).selectExpr("id % 50 AS place", "id", "string(id % 3) AS text")
+    bundles, tiles = bundle_and_tile(items, ["place"])
+    assert plan_of(tiles).count("Exchange") == 1
+    assert (bundles.count(), tiles.count()) == (150, 50)
+
+
+def test_a_hot_group_adds_no_tasks_for_the_small_ones(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", 100)
+    split = split_by_size(spark.range(3_000).selectExpr("if(id < 1000, -1, id) AS key"), ["key"], limit=10)
+    assert (split.small_tasks, split.all_tasks) == (20, 1_020)
+
+
 def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark, plan_of):
     tiny_thresholds = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
