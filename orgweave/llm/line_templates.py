@@ -5,22 +5,24 @@ by its leading tokens, to a leaf. The rest of the line is cut into at most twelv
 are its single tokens. Lines of a leaf that agree on enough fields share a template, and the fields on which
 they differ become wildcards.
 
-Drain compares a line with every template of its leaf, in order of arrival. Here a leaf has one branch for each
-value of each third of the fields, and a line is compared only with the leaders of its three branches. That
-costs the same however crowded the leaf is, and does not depend on order. A template is found as long as one
-third of its fields is constant, which always holds for up to two variable fields besides the masked ones.
+Drain compares a line with every template of its leaf, in order of arrival. Here the tree grows on below the leaf.
+If a template may have k wildcards, the fields are dealt into k + 1 parts, with a branch for each value of each
+part. One part is free of wildcards, so all lines of a template meet in some branch. A branch whose lines differ in
+at most k fields is a template; any other is split in the same way on the fields that still differ. That finds
+every template however crowded its leaf is, in fewer steps than there are fields, and does not depend on order.
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orgweave.llm.columns import count_matches, count_words, let, total, words_of
+from orgweave.llm.columns import count_matches, count_words, let, words_of
 from orgweave.runtime import checkpoint_as_table
 
 WILDCARD = "<*>"
 LEADING_TOKENS = 2
 FIELDS = 12
-BRANCHES = 3
 
 # What is joined to all lines or texts grows with the corpus, so it is never broadcast. Its keys are unique
 # and its rows narrow, so a hash join per partition is safe, and spares the large side a sort.
@@ -33,9 +35,9 @@ def drop_template_lines(
 ) -> DataFrame:
     """Remove from each ``text`` the lines whose template occurs in at least ``min_documents`` different texts.
 
-    A line joins a template if ``min_similarity`` of its tokens lie in fields equal to the leader's. A recurring
-    line of ``passage_tokens`` or more is content rather than boilerplate, so the text with the lowest
-    ``doc_id`` keeps it. ``dropped_templates`` lists the template of each removed line, in order.
+    A template has ``min_similarity`` of its tokens in constant fields, and a line counts for every template that
+    it fits. A recurring line of ``passage_tokens`` or more is content rather than boilerplate, so the text with the
+    lowest ``doc_id`` keeps it. ``dropped_templates`` lists the broadest template of each removed line, in order.
 
     Exact copies of a text, repeated rows included, count once and stay equal, so that document de-duplication still
     finds them. Every row is returned. Blank lines stay, a null text stays null, a text that loses every line becomes
@@ -43,13 +45,14 @@ def drop_template_lines(
     Lines and texts of any length are compared whole, and only their hashes are shuffled until the final join.
     Input columns named like a result are replaced, and all others pass through.
     """
-    lines = checkpoint_as_table(_parse_lines(docs))
-    candidates = checkpoint_as_table(lines.join(_leaders(lines, min_documents).hint(_JOIN), "shape").drop("leaf"))
-    members = checkpoint_as_table(_join_templates(candidates, min_similarity))
-    recurring = checkpoint_as_table(_templates(members).where(F.col("texts") >= min_documents))
+    lines = checkpoint_as_table(_parse_lines(docs)).withColumns(
+        {"max_wildcards": _max_wildcards(min_similarity), "min_texts": F.lit(min_documents)}
+    )
+    candidates = checkpoint_as_table(lines.join(_busy_shapes(lines).hint(_JOIN), "shape"))
+    recurring = checkpoint_as_table(_recurring_shapes(_witnesses(candidates, min_documents)))
     is_original = (F.col("n_tokens") >= passage_tokens) & (F.col("text_hash") == F.col("first_text"))
     removals = checkpoint_as_table(
-        members.join(recurring, "template")
+        candidates.join(recurring.hint(_JOIN), "shape")
         .where(~is_original)
         .groupBy(F.xxhash64("doc_id", "text_hash").alias("row_key"))
         .agg(F.sort_array(F.collect_set(F.struct("line_no", "wildcards"))).alias("removed"))
@@ -78,16 +81,14 @@ def _parse_lines(docs: DataFrame) -> DataFrame:
 
     def parsed(tokens: Column) -> Column:
         count = _field_count(tokens)
-        # Fields are compared only within a leaf, so sixteen bits each are enough.
         fields = F.transform(
-            F.sequence(F.lit(0), count - 1),
-            lambda field: F.shiftright(F.hash(_part(tokens, field, count, LEADING_TOKENS)), 16).cast("short"),
+            F.sequence(F.lit(0), count - 1), lambda field: F.hash(_part(tokens, field, count, LEADING_TOKENS))
         )
         return F.struct(
             F.size(tokens).alias("n_tokens"),
             F.xxhash64(F.array_join(tokens, " ")).alias("shape"),
             F.xxhash64(F.size(tokens), F.slice(tokens, 1, LEADING_TOKENS)).alias("leaf"),
-            F.when(count >= BRANCHES, fields).alias("fields"),
+            F.when(count >= 3, fields).alias("fields"),
         )
 
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
@@ -96,48 +97,75 @@ def _parse_lines(docs: DataFrame) -> DataFrame:
     return lines.select("doc_id", "text_hash", "line_no", hashes).where("n_tokens > 0")
 
 
-def _leaders(lines: DataFrame, min_lines: int) -> DataFrame:
-    """Each ``shape`` with the ``leaders`` (lowest shapes) of those of its branches that hold enough lines.
+def _max_wildcards(min_similarity: float) -> Column:
+    """How many of a line's fields may vary within a template."""
+    tokens_per_field = (F.col("n_tokens") - LEADING_TOKENS) / F.size("fields")
+    # The margin keeps a similarity of exactly ``min_similarity`` from being lost to rounding.
+    allowed = F.floor((1 - min_similarity) * F.col("n_tokens") / tokens_per_field + 1e-9)
+    return F.when(F.col("fields").isNotNull(), allowed).otherwise(0).cast("int")
 
-    A line too short to have fields is a branch of its own.
-    """
-    thirds = [F.xxhash64("leaf", F.lit(at), _part(F.col("fields"), F.lit(at), BRANCHES)) for at in range(BRANCHES)]
-    keys = F.when(F.col("fields").isNotNull(), F.array(*thirds)).otherwise(F.array("shape"))
-    branches = lines.select("shape", F.explode(keys).alias("branch"))
-    counted = branches.groupBy("branch").agg(F.min("shape").alias("leader"), F.count("*").alias("lines"))
-    busy = checkpoint_as_table(counted.where(F.col("lines") >= min_lines))
-    leaders = F.sort_array(F.collect_set("leader")).alias("leaders")
-    return checkpoint_as_table(branches.join(busy.hint(_JOIN), "branch").groupBy("shape").agg(leaders))
-
-
-def _join_templates(candidates: DataFrame, min_similarity: float) -> DataFrame:
-    """The lines that are like one of their leaders, with the lowest such as ``template`` and the ``differing`` bits."""
-    shapes = checkpoint_as_table(candidates.select("shape", "n_tokens", "fields", "leaders").distinct())
-    compared = shapes.withColumn("leader", F.explode("leaders")).join(
-        shapes.selectExpr("shape AS leader", "fields AS leader_fields"), "leader"
-    )
-    unequal = F.zip_with("fields", "leader_fields", lambda own, other: (own != other).cast("int"))
-    differing = F.coalesce(total(F.transform(unequal, lambda bit, at: F.call_function("shiftleft", bit, at))), F.lit(0))
-    variable_tokens = F.bit_count("differing") * (F.col("n_tokens") - LEADING_TOKENS) / F.size("fields")
-    is_similar = (F.col("differing") == 0) | (1 - variable_tokens / F.col("n_tokens") >= min_similarity)
-    chosen = (
-        compared.withColumn("differing", differing)
-        .where(is_similar)
-        .groupBy("shape")
-        .agg(F.min("leader").alias("template"), F.min_by("differing", "leader").alias("differing"))
+
+def _leaf_branches() -> Column:
+    """The branches that a line takes from its leaf. A line too short to have fields is a branch of its own."""
+    keys = F.transform(
+        F.sequence(F.lit(0), "max_wildcards"),
+        lambda part: F.xxhash64("leaf", part, _part(F.col("fields"), part, F.col("max_wildcards") + 1)),
     )
-    return candidates.drop("fields", "leaders").join(checkpoint_as_table(chosen), "shape").drop("shape")
+    return F.when(F.col("fields").isNotNull(), keys).otherwise(F.array("shape"))
+
+
+def _sub_branches() -> Column:
+    """The branches that a line takes from one with too many ``wildcards``. Each holds one part of those constant."""
+
+    def key(part: Column) -> Column:
+        def held(field: Column, at: Column) -> Column:
+            onward = F.call_function("shiftright", F.col("wildcards"), at)
+            is_held = (onward % 2 == 0) | (F.bit_count(onward) % (F.col("max_wildcards") + 1) == part)
+            return F.when(is_held, field).otherwise(0)
 
+        return F.xxhash64("leaf", F.transform("fields", held))
 
-def _templates(members: DataFrame) -> DataFrame:
-    """Each ``template`` with its number of different ``texts``, the hash of the first of them, and its wildcards."""
-    holders = members.groupBy("template", "text_hash").agg(
-        F.min("doc_id").alias("doc_id"), F.bit_or("differing").alias("differing")
+    return F.transform(F.sequence(F.lit(0), "max_wildcards"), key)
+
+
+def _busy_shapes(lines: DataFrame) -> DataFrame:
+    """Each ``shape`` that takes a branch with enough lines for a template. No other can recur."""
+    branches = lines.select("shape", "min_texts", F.explode(_leaf_branches()).alias("branch"))
+    counted = branches.groupBy("branch", "min_texts").agg(F.count("*").alias("lines"))
+    busy = checkpoint_as_table(counted.where("lines >= min_texts").select("branch"))
+    return checkpoint_as_table(branches.join(busy.hint(_JOIN), "branch").select("shape").distinct())
+
+
+def _witnesses(candidates: DataFrame, min_documents: int) -> DataFrame:
+    """Each shape in its first ``min_documents`` texts, which settle whether a template recurs and who has it first."""
+    holders = candidates.groupBy("shape", "leaf", "fields", "max_wildcards", "min_texts", "text_hash").agg(
+        F.struct(F.isnull(F.min("doc_id")).alias("no_id"), F.min("doc_id").alias("doc_id"), "text_hash").alias("holder")
     )
-    return holders.groupBy("template").agg(
-        F.count("*").alias("texts"),
-        F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash"))["text_hash"].alias("first_text"),
-        F.bit_or("differing").alias("wildcards"),
+    place = F.row_number().over(Window.partitionBy("shape").orderBy("holder"))
+    return holders.withColumn("place", place).where(F.col("place") <= min_documents).drop("place")
+
+
+def _recurring_shapes(witnesses: DataFrame) -> DataFrame:
+    """Each ``shape`` that fits recurring templates, with their ``first_text`` and the broadest one's ``wildcards``."""
+    fields = [F.get("fields", at) for at in range(FIELDS)]
+    differing = sum(F.when(F.min(field) != F.max(field), 1 << at).otherwise(0) for at, field in enumerate(fields))
+    is_template = F.bit_count("wildcards") <= F.col("max_wildcards")
+
+    def descend(lines: DataFrame, keys: Column) -> DataFrame:
+        members = checkpoint_as_table(lines.select(*witnesses.columns, F.explode(keys).alias("branch")).distinct())
+        branches = members.groupBy("branch", "min_texts").agg(
+            F.count_distinct("text_hash").alias("texts"), F.min("holder").alias("first"), differing.alias("wildcards")
+        )
+        busy = branches.where("texts >= min_texts").drop("min_texts")
+        return checkpoint_as_table(members.join(busy.hint(_JOIN), "branch"))
+
+    levels = [descend(witnesses, _leaf_branches())]
+    while not (mixed := levels[-1].where(~is_template)).isEmpty():
+        levels.append(descend(mixed, _sub_branches()))
+    fitting = reduce(DataFrame.union, levels).where(is_template)
+    return fitting.groupBy("shape").agg(
+        F.min("first")["text_hash"].alias("first_text"),
+        F.max(F.struct("texts", "wildcards"))["wildcards"].alias("wildcards"),
     )
 
 

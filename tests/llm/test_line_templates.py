@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from itertools import combinations
 
 from orgweave.llm.line_templates import drop_template_lines
 from orgweave.llm.queries import read_table, texts_without_templates
@@ -38,6 +39,41 @@ def test_one_leaf_holds_several_templates_beside_unrelated_lines(spark):
     ]
 
 
+def test_templates_that_share_their_constant_end_are_both_found(spark):
+    words = iter(prose(random.Random(5), 41).split())
+    frames = ["Posted by {} in {} on the blog", "Posted by {} about {} for the blog"] * 10
+    texts = [frame.format(next(words), next(words)) for frame in frames]
+    assert cleaned(spark, texts) == [("", [frame.format("<*>", "<*>")]) for frame in frames]
+
+
+def test_an_exact_repeat_goes_however_many_unrelated_lines_share_its_branches(spark):
+    words = iter(dict.fromkeys(prose(random.Random(6), 900).split()))
+    frames = ["Click here to {} {}", "Click here {} read {}", "Click here {} {} more"] * 100
+    unrelated = [frame.format(next(words), next(words)) for frame in frames]
+    result = cleaned(spark, [f"{line}\nClick here to read more" for line in unrelated])
+    assert result == [(line, ["Click here to read more"]) for line in unrelated]
+
+
+def test_crowded_leaves_lose_the_same_lines_as_by_brute_force(spark):
+    dice = random.Random(7)
+    lines = {
+        " ".join(["The", "job", *dice.choices(values, k=fields)])
+        for fields, values in [(3, "abcdefghijklmn"), (6, "abcde"), (8, "abcd"), (12, "abc")]
+        for _ in range(150)
+    }
+    fitting = defaultdict(set)
+    for line in lines:
+        tokens = line.split()
+        for count in range(3 * len(tokens) // 10 + 1):
+            for variable in combinations(range(2, len(tokens)), count):
+                fitting[" ".join("<*>" if at in variable else token for at, token in enumerate(tokens))].add(line)
+    recurring = {line for members in fitting.values() if len(members) >= 3 for line in members}
+    assert 100 < len(recurring) < len(lines) - 100
+    for line, (text, templates) in zip(sorted(lines), cleaned(spark, sorted(lines)), strict=True):
+        assert text == ("" if line in recurring else line)
+        assert all(line in fitting[template] and len(fitting[template]) >= 3 for template in templates)
+
+
 def test_what_does_not_recur_across_different_texts_stays(spark):
     copies = ["Same text.\nIn all its copies."] * 9
     texts = [*copies, "Echo.\n" * 9, "In two texts.\nA", "In two texts.\nB", *(f"{at} 2 3 kg" for at in range(9))]
