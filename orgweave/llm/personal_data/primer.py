@@ -29,6 +29,8 @@ DECOYS = (
     "~ [account] ~.", "~ [secret] is ~.", "~ [account] was ~.", "~ [number] ~.", "~ is {} ~.", "~ [street] ~.",
     "[function word] [speech] ~.", "~ [title] ~.", "~ [number], {} 2.0 ~.", "~ [number]. {} ~.", "~ The {} [speech] ~.",
 )
+# Here "{}" is an ordinary word in lower case that happens to follow a cue.
+PLAIN_DECOYS = ("~ [secret] {} ~.", "~ [account] {} ~.", "~ [secret] is {} ~.", "~ [account] was {} ~.")
 # No cue reaches across these.
 BREAKS = ("! ", "? ", " | ", "; ")
 
@@ -49,11 +51,15 @@ class _Writer:
         pick = self._chance.choice
         kinds = "name", pick(list(INTRODUCTIONS)), pick(list(INTRODUCTIONS))
         sentences = [(*self._introduce(kind), kind) for kind in kinds] + [(*self._decoy(), None) for _ in range(6)]
+        sentences.append((pick(PLAIN_DECOYS), self._word(), None))
         for _, entity, kind in sentences.copy():
-            if kind != "address" and not (entity.isalpha() and entity.islower()):
-                words = entity.split()
+            words = entity.split()
+            if kind != "address":
                 forms = [entity, words[0], words[-1], words[-1].upper()]
                 sentences += [(pick(MENTIONS), pick(forms), kind) for _ in range(pick((0, 1, 2, 4)))]
+            if kind in ("name", "address"):
+                # In lower case, a part of a name is an ordinary word: "Dr. Brown" has a brown coat.
+                sentences += [(pick(MENTIONS), pick(words[-2:]).lower(), None) for _ in range(pick((0, 1)))]
         self._chance.shuffle(sentences)
 
         text, spans = "", []

@@ -106,10 +106,9 @@ def token_graph(texts: list[str]) -> TokenGraph:
 
     runs_on = (gaps == BLANK) | (gaps == APOSTROPHE) | (gaps == FULL_STOP) & (np.roll(shapes, 1) == INITIAL)
     is_cued = _cued(shapes, gaps, cues, runs_on)
-    nodes = np.flatnonzero(is_cued | (shapes != LOWER))
-    words = numbered(stems[nodes], tokens.owners[nodes])
-    is_node = np.isin(words, words[is_cued[nodes]])
-    nodes, words = nodes[is_node], words[is_node]
+    words = numbered(stems, tokens.owners)
+    nodes = np.flatnonzero(np.isin(words, words[is_cued]))
+    words = words[nodes]
 
     runs_on = runs_on[nodes] & (np.diff(nodes, prepend=-2) == 1)
     chained = np.flatnonzero(runs_on)

@@ -84,6 +84,21 @@ def test_a_name_that_is_evident_once_is_found_everywhere_through_the_skip_edges(
     assert all(start > len(mentions) for _, start, _ in with_cue ^ without)
 
 
+@pytest.mark.parametrize(
+    ("cue", "kind", "word"),
+    [("username: ", "username", "jdoe"), ("Follow @", "username", "john.smith"), ("password=", "secret", "swordfish")],
+)
+def test_lower_case_accounts_and_secrets_are_found_wherever_they_recur(cue, kind, word):
+    before, after = f"We saw {word} there.\n", "The river was cold. " * 500 + f"Then {word} came up, so try {word}."
+    assert found_in(before + after) == []
+    assert found_in(f"{before}{cue}{word}\n{after}") == [(kind, word)] * 4
+
+
+def test_lower_case_repeats_of_ordinary_words_stay_untagged():
+    assert found_in("Read the user guide. The guide says the key is under the mat, under a stone.") == []
+    assert found_in("We thank Dr. Brown for the brown coat.") == [("name", "Brown")]
+
+
 def test_each_kind_is_tagged_and_everyday_uses_of_the_cues_are_not():
     text = "My name is Zoe Quinn, of 12 Baker Street. SSN 123-45-6789, password: hunter2. Follow @zoeq. Try hunter2."
     assert found_in(text) == [
