@@ -28,6 +28,10 @@ FIELDS = 12
 # and its rows narrow, so a hash join per partition is safe, and spares the large side a sort.
 _JOIN = "shuffle_hash"
 _NUMERIC_TOKEN = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
+_FIGURE = r"(?<!\S)[-+−(\p{Sc}]*+[.,]?[0-9][0-9.,]*+(?:[eE][-+]?[0-9]++)?[^\s0-9]*+(?!\S)"
+_WORDED_TOKEN = r"(?<!\S)[^\s0-9\p{L}]*+\p{L}[^\s0-9]*+(?!\S)"
+# A time of day, a date, or the seconds or milliseconds since 1970 at the start of a line.
+_TIMESTAMP = r"\d:\d\d|\d([-/.])\d\d?\1\d|^\W*+1\d{9}(?:\d{3})?\b"
 
 
 def drop_template_lines(
@@ -61,8 +65,16 @@ def drop_template_lines(
 
 
 def _tokens(line: Column) -> Column:
-    """The line's tokens with the numeric ones masked, unless they are the majority, as in a row of figures."""
-    is_masked = line.rlike("[0-9]") & (2 * count_matches(line, _NUMERIC_TOKEN) <= count_words(line))
+    """The line's tokens with the numeric ones masked, unless it is a row of figures, whose numbers are its content.
+
+    Such a row is mostly numeric, and either has no word or consists mostly of plain figures without a timestamp.
+    """
+
+    def mostly(pattern: str) -> Column:
+        return 2 * count_matches(line, pattern) > count_words(line)
+
+    is_figures = mostly(_NUMERIC_TOKEN) & (~line.rlike(_WORDED_TOKEN) | mostly(_FIGURE) & ~line.rlike(_TIMESTAMP))
+    is_masked = line.rlike("[0-9]") & ~is_figures
     return words_of(F.when(is_masked, F.regexp_replace(line, _NUMERIC_TOKEN, WILDCARD)).otherwise(line))
 
 
@@ -88,7 +100,7 @@ def _parse_lines(docs: DataFrame) -> DataFrame:
             F.size(tokens).alias("n_tokens"),
             F.xxhash64(F.array_join(tokens, " ")).alias("shape"),
             F.xxhash64(F.size(tokens), F.slice(tokens, 1, LEADING_TOKENS)).alias("leaf"),
-            F.when(count >= 3, fields).alias("fields"),
+            F.when(count > 0, fields).alias("fields"),
         )
 
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")

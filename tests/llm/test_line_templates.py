@@ -74,6 +74,16 @@ def test_crowded_leaves_lose_the_same_lines_as_by_brute_force(spark):
         assert all(line in fitting[template] and len(fitting[template]) >= 3 for template in templates)
 
 
+def test_short_and_mostly_numeric_templates_go_but_rows_of_figures_stay(spark):
+    figures = [f"{at}.5 {at}% $1,20{at} kg\n2024-02-1{at} | {at} {at}.25 7" for at in range(4)]
+    texts = [
+        f"Updated 2024-01-1{at} 12:3{at}\nPosted by {name} today\n2024-01-1{at} 08:0{at} GET 200 {at} 5 9\n{rows}"
+        for at, (name, rows) in enumerate(zip(["ada", "bea", "cem", "dov"], figures))
+    ]
+    templates = ["Updated <*> <*>", "Posted by <*> today", "<*> <*> GET <*> <*> <*> <*>"]
+    assert cleaned(spark, texts) == [(rows, templates) for rows in figures]
+
+
 def test_what_does_not_recur_across_different_texts_stays(spark):
     copies = ["Same text.\nIn all its copies."] * 9
     texts = [*copies, "Echo.\n" * 9, "In two texts.\nA", "In two texts.\nB", *(f"{at} 2 3 kg" for at in range(9))]
