@@ -40,8 +40,9 @@ def drop_template_lines(
     """Remove from each ``text`` the lines whose template occurs in at least ``min_documents`` different texts.
 
     A template has ``min_similarity`` of its tokens in constant fields, and a line counts for every template that
-    it fits. A recurring line of ``passage_tokens`` or more is content rather than boilerplate, so the text with the
-    lowest ``doc_id`` keeps it. ``dropped_templates`` lists the broadest template of each removed line, in order.
+    it fits. A line of ``passage_tokens`` or more is content rather than boilerplate: it recurs as soon as two
+    different texts share it, and the text with the lowest ``doc_id`` keeps it. ``dropped_templates`` lists the
+    broadest template of each removed line, in order.
 
     Exact copies of a text, repeated rows included, count once and stay equal, so that document de-duplication still
     finds them. Every row is returned. Blank lines stay, a null text stays null, a text that loses every line becomes
@@ -49,12 +50,14 @@ def drop_template_lines(
     Lines and texts of any length are compared whole, and only their hashes are shuffled until the final join.
     Input columns named like a result are replaced, and all others pass through.
     """
+    is_passage = F.col("n_tokens") >= passage_tokens
+    min_texts = F.when(is_passage, min(2, min_documents)).otherwise(min_documents)
     lines = checkpoint_as_table(_parse_lines(docs)).withColumns(
-        {"max_wildcards": _max_wildcards(min_similarity), "min_texts": F.lit(min_documents)}
+        {"max_wildcards": _max_wildcards(min_similarity), "min_texts": min_texts}
     )
     candidates = checkpoint_as_table(lines.join(_busy_shapes(lines).hint(_JOIN), "shape"))
-    recurring = checkpoint_as_table(_recurring_shapes(_witnesses(candidates, min_documents)))
-    is_original = (F.col("n_tokens") >= passage_tokens) & (F.col("text_hash") == F.col("first_text"))
+    recurring = checkpoint_as_table(_recurring_shapes(candidates, min_documents))
+    is_original = is_passage & (F.col("text_hash") == F.col("first_text"))
     removals = checkpoint_as_table(
         candidates.join(recurring.hint(_JOIN), "shape")
         .where(~is_original)
@@ -157,21 +160,24 @@ def _witnesses(candidates: DataFrame, min_documents: int) -> DataFrame:
     return holders.withColumn("place", place).where(F.col("place") <= min_documents).drop("place")
 
 
-def _recurring_shapes(witnesses: DataFrame) -> DataFrame:
+def _recurring_shapes(candidates: DataFrame, min_documents: int) -> DataFrame:
     """Each ``shape`` that fits recurring templates, with their ``first_text`` and the broadest one's ``wildcards``."""
+    witnesses = _witnesses(candidates, min_documents)
     fields = [F.get("fields", at) for at in range(FIELDS)]
     differing = sum(F.when(F.min(field) != F.max(field), 1 << at).otherwise(0) for at, field in enumerate(fields))
     is_template = F.bit_count("wildcards") <= F.col("max_wildcards")
+    is_busy = F.col("texts") >= F.when(F.col("wildcards") == 0, F.col("min_texts")).otherwise(min_documents)
 
     def descend(lines: DataFrame, keys: Column) -> DataFrame:
         members = checkpoint_as_table(lines.select(*witnesses.columns, F.explode(keys).alias("branch")).distinct())
         branches = members.groupBy("branch", "min_texts").agg(
             F.count_distinct("text_hash").alias("texts"), F.min("holder").alias("first"), differing.alias("wildcards")
         )
-        busy = branches.where("texts >= min_texts").drop("min_texts")
+        busy = branches.where(is_busy).drop("min_texts")
         return checkpoint_as_table(members.join(busy.hint(_JOIN), "branch"))
 
-    levels = [descend(witnesses, _leaf_branches())]
+    # Each shape is also a branch of its own, so exact repeats count whatever else is near them.
+    levels = [descend(witnesses, F.array_append(_leaf_branches(), F.col("shape")))]
     while not (mixed := levels[-1].where(~is_template)).isEmpty():
         levels.append(descend(mixed, _sub_branches()))
     fitting = reduce(DataFrame.union, levels).where(is_template)

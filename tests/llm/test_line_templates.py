@@ -97,6 +97,13 @@ def test_the_first_document_keeps_a_recurring_passage(spark):
     assert [text for text, _ in result] == [f"{own[0]}\n{passage}", *own[1:]]
 
 
+def test_a_passage_recurs_in_two_texts_but_not_in_two_copies_of_one(spark):
+    dice = random.Random(8)
+    passage, shorter, copied = prose(dice, 30), prose(dice, 29), prose(dice, 60)
+    texts = [f"One\n{passage}\n{shorter}", f"{shorter}\n{passage}\nOther", copied, copied]
+    assert cleaned(spark, texts) == [(texts[0], []), (f"{shorter}\nOther", [passage]), (copied, []), (copied, [])]
+
+
 def test_exact_copies_stay_equal_when_one_of_them_keeps_a_passage(spark):
     dice = random.Random(4)
     passage, own = prose(dice, 60), [prose(dice, 12) for _ in range(3)]

@@ -1,6 +1,7 @@
 """The five stages in a row, and the plans of the operators that must stay in the JVM. The corpus is made up."""
 
 import random
+import textwrap
 from collections import Counter
 
 import pytest
@@ -23,8 +24,11 @@ def write_corpus(folder, rows: list[tuple]) -> str:
 def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     dice = random.Random(1)
     bodies = [prose(dice, 100) + " grobnik" * (at % 8 == 7) for at in range(200)]
+    # Lines too short to be passages stay in a pair of texts, which leaves that pair to the next stage.
+    bodies[0] = "\n".join(textwrap.wrap(bodies[0], 140))
     bodies += [bodies[0], edited(dice, bodies[1], 1), prose(dice, 20_000)]
     texts = [*(f"{body}\nFiled under number {at} by the desk" for at, body in enumerate(bodies)), *ODD_TEXTS]
+    texts.append(bodies[2])
     rows = [(at, text, None, ["a", "b", None][at % 3], None) for at, text in enumerate(texts)]
     data_dir = write_corpus(tmp_path, [*rows, rows[5]])
 
@@ -40,9 +44,9 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     assert set(ids["toxicity"]) == {at for at, text in enumerate(texts) if "grobnik" not in (text or "")}
     assert ids["line_dedup"] == ids["toxicity"]
     for row in kept["line_dedup"]:
-        assert row.text == [*bodies, *ODD_TEXTS][row.doc_id]
+        assert row.text == [*bodies, *ODD_TEXTS, ""][row.doc_id]
         assert row.n_chars == (None if row.text is None else len(row.text))
-    assert set(ids["line_dedup"] - ids["near_dedup"]) == {5, 200, 201, 204, 205, 206}
+    assert set(ids["line_dedup"] - ids["near_dedup"]) == {5, 200, 201, 204, 205, 206, 212}
     assert set(ids["mixing"]) < set(ids["near_dedup"]) and max(ids["mixing"].values()) == 3
     assert Counter(row.doc_id for row in kept["packing"] if row.piece == 0) == ids["mixing"]
 
