@@ -3,7 +3,8 @@
 The features of a text are its words, their stems, its word pairs, and the pairs that skip one or two words.
 The examples are dealt into shards of bounded size. Each shard runs FTRL in a task of its own, and the shards'
 weights are averaged. The L1 penalty leaves most weights at exactly zero, so the model is small enough to
-broadcast, and scoring is one pass without a shuffle.
+broadcast, and scoring is one pass without a shuffle. A long text is scored as a whole and in overlapping windows,
+and gets the highest of these scores, so harmless text around an abusive passage does not hide it.
 """
 
 import math
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orgweave.llm.arrays import GOLDEN, offsets_of, scramble
+from orgweave.llm.arrays import GOLDEN, expand, offsets_of, scramble
 from orgweave.llm.words import LETTERS_AND_DIGITS, Words, as_strings, text_function, text_slices
 from orgweave.runtime import checkpoint_as_table
 
@@ -24,6 +25,8 @@ STEM_LENGTHS = (4, 5, 7)
 MAX_SKIP = 2
 # A feature counts in full if it occurs once in this many words, and less in a text that dilutes it.
 FULL_WEIGHT_WORDS = 300
+# Windows have that many words too, and overlap by half.
+_WINDOW_STEP = FULL_WEIGHT_WORDS // 2
 
 SHARD_CHARACTERS = 8_000_000
 # The bound on what is collected and broadcast: twelve bytes for each weight.
@@ -55,14 +58,22 @@ class ToxicityModel:
     weights: np.ndarray
 
     def scores(self, texts: list[str]) -> np.ndarray:
-        """The probability that each text is toxic."""
+        """The probability that each text is toxic: the highest among the whole text and its windows."""
         sieve = np.zeros(_SIEVE_MASK + 1, bool)
         sieve[self.features & _SIEVE_MASK] = True
-        owners, features, values = _features(texts, sieve)
-        places, known = _find(self.features, features)
-        sums = np.bincount(owners[known], self.weights[places] * values[known], len(texts))
+        words = Words.of(texts, LETTERS_AND_DIGITS)
+        hashes = words.hashes(*STEM_LENGTHS)
+        sums = self._sums(hashes, words.per_text, sieve)
+        owners, members = _windows(words.per_text)
+        sizes = np.full(len(owners), FULL_WEIGHT_WORDS)
+        np.maximum.at(sums, owners, self._sums([column[members] for column in hashes], sizes, sieve))
         return _sigmoid(self.intercept + sums)
 
+    def _sums(self, hashes: list[np.ndarray], sizes: np.ndarray, sieve: np.ndarray) -> np.ndarray:
+        owners, features, values = _features(hashes, sizes, sieve)
+        places, known = _find(self.features, features)
+        return np.bincount(owners[known], self.weights[places] * values[known], len(sizes)).astype(float)
+
 
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, max_examples: int = 30_000, settings: FtrlSettings = FtrlSettings()
@@ -108,7 +119,7 @@ def fit_toxicity(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "toxicity") -> DataFrame:
-    """Add as ``column`` the probability that the whole ``text`` is toxic. No other column has any part in it.
+    """Add as ``column`` the probability that ``text``, or its worst passage, is toxic. No other column counts.
 
     A null or empty text gets the model's base rate. Each row is scored alone, so equal texts tie, repeated rows
     stay repeated and an empty table stays empty. An input column of that name is replaced; all others pass through.
@@ -140,11 +151,23 @@ def ftrl_proximal(
     return weights_for(pulls, squares)
 
 
-def _features(texts: list[str], sieve: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, hash and value of the distinct features of each text. Pairs have odd hashes, single words even."""
-    words = Words.of(texts, LETTERS_AND_DIGITS)
-    whole, *stems = words.hashes(*STEM_LENGTHS)
-    owner_bits = words.owners.astype(np.uint64) << 32
+def _windows(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The text of each window, and the numbers of the windows' words. The last window ends where its text does."""
+    spare = sizes - FULL_WEIGHT_WORDS
+    owners, places = expand(np.where(spare > 0, (spare - 1) // _WINDOW_STEP + 2, 0))
+    starts = offsets_of(sizes)[owners] + np.minimum(places * _WINDOW_STEP, spare[owners])
+    return owners, (starts[:, None] + np.arange(FULL_WEIGHT_WORDS)).ravel()
+
+
+def _features(
+    word_hashes: list[np.ndarray], sizes: np.ndarray, sieve: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, hash and value of the distinct features of consecutive texts of ``sizes`` words.
+
+    Pairs have odd hashes, single words even.
+    """
+    whole, *stems = word_hashes
+    owner_bits = np.repeat(np.arange(len(sizes), dtype=np.uint64) << 32, sizes)
     keys = [owner_bits | (hashes >> 33 << 1) for hashes in (whole, *stems)]
     for gap in range(1, MAX_SKIP + 2):
         pairs = scramble(whole[:-gap] * GOLDEN + whole[gap:] + (gap > 1))
@@ -152,7 +175,7 @@ def _features(texts: list[str], sieve: np.ndarray | None = None) -> tuple[np.nda
     keys = np.concatenate(keys).view(np.int64)
     keys, counts = np.unique(keys if sieve is None else keys[sieve[keys & _SIEVE_MASK]], return_counts=True)
     owners = keys >> 32
-    values = np.sqrt(np.minimum(1, counts * FULL_WEIGHT_WORDS / words.per_text[owners]))
+    values = np.sqrt(np.minimum(1, counts * FULL_WEIGHT_WORDS / sizes[owners]))
     return owners, keys.astype(np.uint32), values.astype(np.float32)
 
 
@@ -160,7 +183,8 @@ def _fit(texts: pa.Array, labels: np.ndarray, settings: FtrlSettings) -> tuple[n
     """One shard's features that have a weight, the intercept among them, and those weights."""
     examples = []
     for part in text_slices(texts):
-        owners, features, values = _features(as_strings(texts[part]))
+        words = Words.of(as_strings(texts[part]), LETTERS_AND_DIGITS)
+        owners, features, values = _features(words.hashes(*STEM_LENGTHS), words.per_text)
         bounds = offsets_of(np.bincount(owners, minlength=part.stop - part.start))
         examples += [(features[start:end], values[start:end]) for start, end in pairwise(bounds)]
     vocabulary, scales = _scaled_vocabulary([features for features, _ in examples], labels)

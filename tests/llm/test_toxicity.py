@@ -68,6 +68,15 @@ def test_odd_long_and_repeated_rows(spark):
         assert fit_toxicity(docs, small_frame(spark, few, LABELS)).scores(["", "grobnik"]).max() < 0.3
 
 
+def test_one_abusive_passage_is_found_anywhere_in_a_long_text(spark):
+    dice = random.Random(5)
+    docs = documents(spark, [f"{prose(dice, 30)} {'grobnik' * (at % 5 == 0)}" for at in range(200)])
+    model = fit_toxicity(docs, small_frame(spark, [(at, int(at % 5 == 0)) for at in range(200)], LABELS))
+    words = prose(dice, 20_000).split()
+    abusive = [" ".join([*words[:at], "grobnik", *words[at:]]) for at in (0, 299, 300, 10_000, 20_000)]
+    assert (model.scores(["", " ".join(words), *abusive, "short"]) >= 0.3).tolist() == [0, 0, 1, 1, 1, 1, 1, 0]
+
+
 def test_held_out_labels_have_no_influence(spark, tmp_path):
     rows = [(at, text, None, None, None) for at, text in enumerate(phrase_corpus(random.Random(4), 200))]
     held_out = [zlib.crc32(str(at).encode()) % 4 == 2 for at in range(200)]
