@@ -2,7 +2,18 @@
 
 import pytest
 
-from orgweave.operators import absorption, bundles, components, constrained, ordering, paths, skew, tiles, unification
+from orgweave.operators import (
+    absorption,
+    bundles,
+    components,
+    constrained,
+    ordering,
+    paths,
+    set_join,
+    skew,
+    tiles,
+    unification,
+)
 from orgweave.plans.matching import neighbours
 from orgweave.sources.tables import SCHEMAS, Tables
 from tests.odd_tables import CONFIGURATION, odd_tables
@@ -44,6 +55,8 @@ def low_limits(monkeypatch, uncoalesced):
     """Make a handful of rows count as a large group, so that small inputs take the paths built for hot keys."""
     monkeypatch.setattr(tiles, "TILE_SIDE", 12)
     monkeypatch.setattr(tiles, "UNSCREENED_TILE_SIDE", 12)
+    monkeypatch.setattr(set_join, "TILE_SIDE", 6)
+    monkeypatch.setattr(set_join, "MAX_CHUNKS", 2)
     monkeypatch.setattr(ordering, "MAX_WINDOW_ROWS", 3)
     monkeypatch.setattr(neighbours, "PAGE_ROWS", 7)
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 5)
