@@ -11,10 +11,15 @@ from orgweave.functions.text import SPECIAL_CHARACTER, is_null_token, null_if_mi
 from orgweave.model import FIELDS, LOCAL_NAME, PLACE, SOURCE, SOURCES
 from orgweave.operators.cleaning import clean_trimmed, complete, mark_missing, plain_field
 from orgweave.operators.columns import compute_once, total, under_each_key, with_every_label
+from orgweave.operators.skew import split_by_size
+from orgweave.runtime import task_count
 from orgweave.sources.tables import Tables
 
 COMPARED_KEYS = {"entity": ["entity"], "place": PLACE, "name": LOCAL_NAME, "record": FIELDS}
 
+# Up to this many rows of one city and zip have their places and records counted by one task.
+MAX_AREA_ROWS = 250_000
+
 # The columns that hold the four fields before cleaning and after each of its stages.
 _STAGES = (
     ("entity", "address", "city", "zipcode"),
@@ -53,6 +58,9 @@ def measure_stages(records: DataFrame, rules: RuleSet) -> DataFrame:
 
     The stages are null tokens, plain text, address rules, suffix rules and brand rules. A stage that
     leaves names or places alone shares their count with the stage before, so each is counted once.
+
+    No rule changes a city or a zip, so the task that has all rows of such an area counts their places and
+    records in every stage without a shuffle. Only names, and the keys of very large areas, are shuffled as text.
     """
     keys = list(dict.fromkeys(stage[part] for stage in _STAGES[1:] for part in _COUNTED.values()))
     changes = {
@@ -63,21 +71,30 @@ def measure_stages(records: DataFrame, rules: RuleSet) -> DataFrame:
         f"{key_no}, if(is_complete, array({', '.join(key)}), NULL), if({changes.get(key, 'false')}, count, 0)"
         for key_no, key in enumerate(keys)
     ]
-    distinct_keys = (
-        _after_each_stage(records.groupBy(*FIELDS).count(), rules)
-        .selectExpr(f"stack({len(keys)}, {', '.join(sightings)}) AS (key_no, key, changed)")
-        .groupBy("key_no", "key")
+    in_share = (
+        _after_each_stage(_dealt_by_area(records, len(keys)).groupBy("share", "is_whole", *FIELDS).count(), rules)
+        .selectExpr("share", "is_whole", f"stack({len(keys)}, {', '.join(sightings)}) AS (key_no, key, changed)")
+        .groupBy("share", "is_whole", "key_no", "key")
         .agg(F.sum("changed").alias("changed"))
     )
+    # A key that other shares may have too is open, and travels once for all its stages. The rest travel as counts.
+    open_key = F.when(~F.col("is_whole") | (F.size("key") == 1), F.col("key"))
+    changed_rows = [
+        total("changed", F.col("key_no") == keys.index(stage)).alias(f"changed_{stage_no}")
+        for stage_no, stage in enumerate(_STAGES[1:], 1)
+    ]
+    distinct_keys = (
+        in_share.groupBy(open_key.alias("open_key"), F.when(open_key.isNull(), F.col("key_no")).alias("counted_no"))
+        .agg(F.expr("bit_or(shiftleft(1, key_no)) AS key_nos"), F.count("key").alias("keys"), *changed_rows)
+        .withColumn("keys", F.expr("if(open_key IS NULL, keys, 1)"))
+    )
 
     def report_line(stage_no: int) -> Column:
-        stage = _STAGES[stage_no]
-        changed = total("changed", F.col("key_no") == keys.index(stage)).alias("changed_rows")
         counts = [
-            F.expr(f"count(key) FILTER (WHERE key_no = {keys.index(stage[part])}) AS {name}")
+            total("keys", F.expr(f"getbit(key_nos, {keys.index(_STAGES[stage_no][part])}) = 1")).alias(name)
             for name, part in _COUNTED.items()
         ]
-        return F.struct(F.lit(stage_no).alias("stage_no"), changed, *counts)
+        return F.struct(F.lit(stage_no).alias("stage_no"), total(f"changed_{stage_no}").alias("changed_rows"), *counts)
 
     return distinct_keys.select(F.inline(F.array(*map(report_line, range(1, len(_STAGES))))))
 
@@ -113,6 +130,16 @@ def measure_overlap(records: DataFrame, rules: RuleSet) -> DataFrame:
     )
 
 
+def _dealt_by_area(records: DataFrame, keys_per_row: int) -> DataFrame:
+    """Raw records partitioned by ``share``: a city and zip if it ``is_whole``, or else a few rows of a large one."""
+    located = records.select(*FIELDS, F.xxhash64(plain_field("city"), plain_field("zipcode")).alias("share"))
+    small, large, *_ = split_by_size(located, ["share"], MAX_AREA_ROWS)
+    dealt = small.select(*FIELDS, "share", F.lit(True).alias("is_whole"))
+    if large is not None:
+        dealt = dealt.union(large.select(*FIELDS, F.xxhash64(*FIELDS, F.spark_partition_id()), F.lit(False)))
+    return dealt.repartition(task_count(records.sparkSession, keys_per_row * records.count()), "share")
+
+
 def _after_each_stage(raw: DataFrame, rules: RuleSet) -> DataFrame:
     given = {f"given_{field}": null_if_missing(field) for field in FIELDS}
     plain = compute_once(raw, given | {f"plain_{field}": plain_field(field) for field in FIELDS})

@@ -15,6 +15,7 @@ from orgweave.operators import (
     unification,
 )
 from orgweave.plans.matching import neighbours
+from orgweave.plans.profiling import sources
 from orgweave.sources.tables import SCHEMAS, Tables
 from tests.odd_tables import CONFIGURATION, odd_tables
 from tests.support import local_session, write_tables
@@ -66,6 +67,7 @@ def low_limits(monkeypatch, uncoalesced):
     monkeypatch.setattr(components, "MAX_TASK_TIES", 3)
     monkeypatch.setattr(paths, "MAX_TASK_EDGES", 10)
     monkeypatch.setattr(unification, "MAX_TASK_ROWS", 40)
+    monkeypatch.setattr(sources, "MAX_AREA_ROWS", 20)
 
 
 @pytest.fixture(params=["usual_limits", "low_limits"])
