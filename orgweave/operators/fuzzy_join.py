@@ -31,11 +31,21 @@ def similar_in_tiles(tiles: DataFrame, min_score: int = MATCH_THRESHOLD) -> Data
 
 
 def similar_between(
-    left: DataFrame, right: DataFrame, block: Sequence[str], min_score: int = MATCH_THRESHOLD
+    left: DataFrame,
+    right: DataFrame,
+    block: Sequence[str],
+    min_score: int = MATCH_THRESHOLD,
+    by_words: bool = False,
+    stored: bool = False,
 ) -> DataFrame:
-    """Each left and right item of a block that score at least ``min_score``, the left text first."""
-    scan = partial(tile_scans.similar_pairs, min_score=min_score, left_first=True)
-    return scan_tiles(tiles_between(left, right, block), scan)
+    """Each left and right item of a block that score at least ``min_score``, the left text first.
+
+    ``by_words`` adds those that have the same words or of which one opens the other, however low they score.
+    Sides that are ``stored`` already need no checkpoint.
+    """
+    similar = partial(tile_scans.similar_pairs, left_first=True)
+    scan = partial(tile_scans.alike_names if by_words else similar, min_score=min_score)
+    return scan_tiles(tiles_between(left, right, block, stored), scan)
 
 
 def connecting_pairs(

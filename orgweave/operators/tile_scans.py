@@ -4,6 +4,7 @@ Scoring a pair exactly is costly. No more characters can match than the longest
 the two texts has, so a tile is first screened with that bound, which loses no pair that would qualify.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import chain, combinations, product
 
@@ -41,6 +42,20 @@ def similar_pairs(texts: list[str], split: int, min_score: int, left_first: bool
     return (pair for pair in scored if pair[2] >= min_score)
 
 
+def alike_names(texts: list[str], split: int, min_score: int) -> ScoredPairs:
+    """Each left and right text that are similar, have the same words, or of which one opens the other."""
+    similar = list(similar_pairs(texts, split, min_score, left_first=True))
+    pairs, words = set(), [text.split(" ") for text in texts]
+    by_lead, by_words = defaultdict(list), defaultdict(list)
+    for right, other in enumerate(words[split:], split):
+        by_lead[other[0]].append(right)
+        by_words[tuple(sorted(other))].append(right)
+    for left, own in enumerate(words[:split]):
+        pairs.update((left, right) for right in by_lead[own[0]] if all(map(str.__eq__, own, words[right])))
+        pairs.update((left, right) for right in by_words[tuple(sorted(own))])
+    return chain(similar, _scored(texts, sorted(pairs - {pair[:2] for pair in similar}), left_first=True))
+
+
 def spanning_pairs(texts: list[str], split: int, min_score: int) -> ScoredPairs:
     """Just enough of `similar_pairs` to connect the same texts: fewer pairs than there are texts."""
     groups = [[position] for position in range(len(texts))]

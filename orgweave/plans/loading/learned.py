@@ -8,10 +8,11 @@ from orgweave.functions.rules import RuleSet
 from orgweave.functions.text import after_first_word, first_word, trading_name
 from orgweave.model import FIELDS, RECORD
 from orgweave.operators.cleaning import complete, is_complete
-from orgweave.operators.columns import compute_once, union_all
+from orgweave.operators.columns import compute_once
 from orgweave.operators.fuzzy_join import similar_between
+from orgweave.operators.pair_features import with_features
 from orgweave.operators.skew import lookup, narrow_to
-from orgweave.plans.learning.match_model import Matcher, describe_pairs, stored_matcher
+from orgweave.plans.learning.match_model import Matcher, stored_matcher
 from orgweave.plans.loading.incremental import take_in, unseen_records
 from orgweave.runtime import checkpoint_as_table, work_folder
 from orgweave.sources.master_store import MasterStore
@@ -24,32 +25,35 @@ SURE_PROBABILITY = 0.9
 # Trading names that score less are shown to the matcher only if one opens the other or they have the same words.
 MIN_NAME_SCORE = 60
 
+# Records and candidates take far more memory than their files suggest, so neither may be broadcast.
+_JOIN = "merge"
+
 
 def likely_rows(records: DataFrame, master: DataFrame, matcher: Matcher) -> DataFrame:
     """The fields of complete clean ``records`` with the ``master_id`` and ``probability`` of each candidate.
 
     The matcher sees the rows with a like name at a like site: the same house number or the same street, in the
     same zip or the same city. Equal text has a probability of 1. Copies on either side are scored once.
+
+    Pairs outgrow the rows as sites fill up, so they are scored where they are found and only likely ones are stored.
     """
-    new = checkpoint_as_table(records.groupBy(*FIELDS).agg(F.min("record_id").alias("id")))
-    probes = checkpoint_as_table(_at_sites(new))
+    probes = _at_sites(records.select(*FIELDS).distinct().withColumn("id", F.lit(None).cast("bigint")))
     nearby = narrow_to(master.withColumn("site", F.explode(_sites())), probes, ["site"])
-    nearby = checkpoint_as_table(nearby.select("id", *FIELDS).distinct())
-    known = checkpoint_as_table(nearby.groupBy(*FIELDS).agg(F.min("id").alias("id")))
-
-    pairs = _alike(probes, checkpoint_as_table(_at_sites(known)))
-    for side, rows in enumerate((new, known), 1):
-        pairs = pairs.join(rows.toDF(*[f"{name}_{side}" for name in rows.columns]), f"id_{side}")
-    texts = {f"text_{side}": F.array(*[f"{field}_{side}" for field in FIELDS]) for side in (1, 2)}
-    scored = matcher.score(describe_pairs(pairs.withColumns(texts), *texts))
+    # A row without copies takes its id along; the ids of copies are looked up after scoring.
+    targets = _at_sites(nearby.groupBy(*FIELDS).agg(F.expr("if(min(id) = max(id), min(id), NULL) AS id")))
+
+    new, known = (F.array(*[f"{field}_{side}" for field in FIELDS]) for side in (1, 2))
+    scored = matcher.score(with_features(_alike(probes, targets)))
+    scored = compute_once(scored, {"probability": F.when(new == known, 1.0).otherwise(F.col("probability"))})
     likely = checkpoint_as_table(
-        scored.selectExpr(*texts, "if(text_1 = text_2, 1D, probability) AS probability").where(
-            F.col("probability") >= CANDIDATE_PROBABILITY
-        )
+        scored.where(F.col("probability") >= CANDIDATE_PROBABILITY)
+        .withColumn("copied", F.when(F.isnull("master_id"), known))
+        .selectExpr(*[f"{field}_1 AS {field}" for field in FIELDS], "master_id", "probability", "copied")
     )
-    rows = nearby.select(F.array(*FIELDS).alias("text_2"), F.col("id").alias("master_id"))
-    fields = [F.col("text_1")[at].alias(field) for at, field in enumerate(FIELDS)]
-    return likely.join(rows, "text_2").select(*fields, "master_id", "probability")
+    shared = likely.where("master_id IS NULL").drop("master_id")
+    rows = master.select(F.array(*FIELDS).alias("copied"), F.col("id").alias("master_id"))
+    copies = shared.join(narrow_to(rows, shared, ["copied"]).hint(_JOIN), "copied")
+    return likely.where("master_id IS NOT NULL").unionByName(copies).drop("copied")
 
 
 def load_by_confidence(store: MasterStore, feed: DataFrame, rules: RuleSet, matcher: Matcher) -> None:
@@ -64,49 +68,40 @@ def load_by_confidence(store: MasterStore, feed: DataFrame, rules: RuleSet, matc
     if unseen.isEmpty():
         return
 
-    found = checkpoint_as_table(likely_rows(complete(unseen), store.read(), matcher))
+    found = likely_rows(complete(unseen), store.read(), matcher)
     best = found.groupBy(*FIELDS).agg(
         F.expr("min_by(master_id, struct(-probability, master_id)) AS master_id"),
         F.expr("int(100 * max(probability)) AS score"),
         F.expr(f"if(max(probability) >= {SURE_PROBABILITY}, 'merge', 'review') AS decision"),
     )
     decision = F.coalesce("decision", F.when(is_complete(), "insert").otherwise("incomplete"))
-    routed = checkpoint_as_table(lookup(unseen, best, FIELDS, "left").withColumn("decision", decision))
-    listed = checkpoint_as_table(complete(routed).select("record_id", *RECORD, "decision").join(found, FIELDS, "left"))
-    store.matches.commit(listed, version)
+    candidates = found.join(best.withColumnRenamed("master_id", "best_id").hint(_JOIN), FIELDS)
+    listed = lookup(unseen, candidates.hint(_JOIN), FIELDS, "left")
+    listed = checkpoint_as_table(listed.withColumn("decision", decision))
+    store.matches.commit(complete(listed), version)
     store.review.commit(listed.where("decision = 'review'"), version)
-    take_in(store, routed, ("merge",), "insert", version)
+    take_in(store, listed.where("master_id <=> best_id"), ("merge",), "insert", version)
 
 
-def _sites() -> Column:
+def _sites(suffix: str = "") -> Column:
     """A row's house number and its street, each within its zip and within its city."""
-    parts = first_word("address"), after_first_word("address")
-    sites = [F.concat(area, F.lit("|"), part) for area in ("zipcode", "city") for part in parts]
+    parts = first_word(f"address{suffix}"), after_first_word(f"address{suffix}")
+    sites = [F.concat(f"{area}{suffix}", F.lit("|"), part) for area in ("zipcode", "city") for part in parts]
     return F.array_distinct(F.array_compact(F.array(*sites)))
 
 
 def _at_sites(rows: DataFrame) -> DataFrame:
+    """Each row at each of its sites, with its trading name as ``text``."""
     named = compute_once(rows, {"text": trading_name("entity")}).where("text != ''")
-    return named.select(F.explode(_sites()).alias("site"), "id", "text")
+    return checkpoint_as_table(named).withColumn("site", F.explode(_sites()))
 
 
 def _alike(probes: DataFrame, targets: DataFrame) -> DataFrame:
-    """The ids of a probe and a target of one site whose trading names are alike."""
-
-    def opening_with(short: DataFrame, long: DataFrame) -> DataFrame:
-        openings = "explode(transform(split(text, ' '), (word, at) -> substring_index(text, ' ', at + 1))) AS text"
-        return long.selectExpr("site", "id AS long_id", openings).join(short, ["site", "text"])
-
-    def in_word_order(rows: DataFrame, id_column: str) -> DataFrame:
-        return rows.selectExpr("site", "sort_array(split(text, ' ')) AS words", f"id AS {id_column}")
-
-    found = [
-        similar_between(probes, targets, ["site"], MIN_NAME_SCORE).select("left.id", "right.id"),
-        opening_with(probes, targets).select("id", "long_id"),
-        opening_with(targets, probes).select("long_id", "id"),
-        in_word_order(probes, "probe").join(in_word_order(targets, "id"), ["site", "words"]).select("probe", "id"),
-    ]
-    return checkpoint_as_table(union_all(pairs.toDF("id_1", "id_2") for pairs in found).distinct())
+    """Each probe and target whose trading names are alike, once: from the first site that they share."""
+    pairs = similar_between(probes, targets, ["site"], MIN_NAME_SCORE, by_words=True, stored=True)
+    fields = [f"{item}.{field} AS {field}_{side}" for side, item in enumerate(("left", "right"), 1) for field in FIELDS]
+    first_shared = F.get(F.array_intersect(_sites("_1"), _sites("_2")), 0)
+    return pairs.selectExpr("site", *fields, "right.id AS master_id").where(F.col("site") == first_shared).drop("site")
 
 
 @job
