@@ -8,8 +8,9 @@ they differ become wildcards.
 Drain compares a line with every template of its leaf, in order of arrival. Here the tree grows on below the leaf.
 If a template may have k wildcards, the fields are dealt into k + 1 parts, with a branch for each value of each
 part. One part is free of wildcards, so all lines of a template meet in some branch. A branch whose lines differ in
-at most k fields is a template; any other is split in the same way on the fields that still differ. That finds
-every template however crowded its leaf is, in fewer steps than there are fields, and does not depend on order.
+at most k fields is a template; in any other, a value that too few lines have can only be a wildcard. Lines with more
+than k such fields leave. If the rest still differ too much, each tries the ways to fill up its rare fields to k
+wildcards. That finds every template however crowded its leaf is, in three steps, and does not depend on order.
 """
 
 from functools import reduce
@@ -129,18 +130,29 @@ def _leaf_branches() -> Column:
     return F.when(F.col("fields").isNotNull(), keys).otherwise(F.array("shape"))
 
 
-def _sub_branches() -> Column:
-    """The branches that a line takes from one with too many ``wildcards``. Each holds one part of those constant."""
-
-    def key(part: Column) -> Column:
-        def held(field: Column, at: Column) -> Column:
-            onward = F.call_function("shiftright", F.col("wildcards"), at)
-            is_held = (onward % 2 == 0) | (F.bit_count(onward) % (F.col("max_wildcards") + 1) == part)
-            return F.when(is_held, field).otherwise(0)
+def _with_rare_fields(lines: DataFrame, min_documents: int) -> DataFrame:
+    """Witnesses with a bit in ``rare`` for each field whose value too few of their leaf have for it to be constant."""
+    distinct = lines.select("shape", "text_hash", "leaf", "fields").distinct()
+    values = distinct.select("shape", "leaf", F.posexplode("fields").alias("at", "value"))
+    same_value = Window.partitionBy("leaf", "at", "value")
+    rare = (
+        values.withColumn("place", F.row_number().over(same_value.orderBy("shape")))
+        .where(F.col("place") <= min_documents)
+        .withColumn("holders", F.count("*").over(same_value))
+        .where(F.col("holders") < min_documents)
+        .groupBy("shape")
+        .agg(F.expr("bit_or(shiftleft(1, at)) AS rare"))
+    )
+    return lines.join(rare.hint(_JOIN), "shape", "left").fillna(0, "rare")
 
-        return F.xxhash64("leaf", F.transform("fields", held))
 
-    return F.transform(F.sequence(F.lit(0), "max_wildcards"), key)
+def _in_templates(lines: DataFrame) -> DataFrame:
+    """Lines in a ``branch`` for each full choice of wildcards among the ``varying`` fields that covers the ``rare``."""
+    chosen = F.col("chosen")
+    choices = F.broadcast(lines.sparkSession.range(1 << FIELDS).toDF("chosen"))
+    fits = F.expr("bit_count(chosen) = max_wildcards AND chosen & rare = rare AND chosen & varying = chosen")
+    held = F.transform("fields", lambda field, at: F.when(F.getbit(chosen, at) == 0, field).otherwise(0))
+    return lines.join(choices, fits).withColumn("branch", F.xxhash64("leaf", chosen, held))
 
 
 def _busy_shapes(lines: DataFrame) -> DataFrame:
@@ -168,8 +180,8 @@ def _recurring_shapes(candidates: DataFrame, min_documents: int) -> DataFrame:
     is_template = F.bit_count("wildcards") <= F.col("max_wildcards")
     is_busy = F.col("texts") >= F.when(F.col("wildcards") == 0, F.col("min_texts")).otherwise(min_documents)
 
-    def descend(lines: DataFrame, keys: Column) -> DataFrame:
-        members = checkpoint_as_table(lines.select(*witnesses.columns, F.explode(keys).alias("branch")).distinct())
+    def in_busy_branches(lines: DataFrame, *kept: str) -> DataFrame:
+        members = checkpoint_as_table(lines.select(*witnesses.columns, *kept, "branch"))
         branches = members.groupBy("branch", "min_texts").agg(
             F.count_distinct("text_hash").alias("texts"), F.min("holder").alias("first"), differing.alias("wildcards")
         )
@@ -177,10 +189,15 @@ def _recurring_shapes(candidates: DataFrame, min_documents: int) -> DataFrame:
         return checkpoint_as_table(members.join(busy.hint(_JOIN), "branch"))
 
     # Each shape is also a branch of its own, so exact repeats count whatever else is near them.
-    levels = [descend(witnesses, F.array_append(_leaf_branches(), F.col("shape")))]
-    while not (mixed := levels[-1].where(~is_template)).isEmpty():
-        levels.append(descend(mixed, _sub_branches()))
-    fitting = reduce(DataFrame.union, levels).where(is_template)
+    first_branches = F.explode(F.array_union(_leaf_branches(), F.array("shape")))
+    levels = [in_busy_branches(witnesses.withColumn("branch", first_branches))]
+    if not (mixed := levels[-1].where(~is_template)).isEmpty():
+        hopeful = _with_rare_fields(mixed, min_documents).where(F.bit_count("rare") <= F.col("max_wildcards"))
+        levels.append(in_busy_branches(hopeful, "rare"))
+        if not (mixed := levels[-1].where(~is_template)).isEmpty():
+            unsettled = mixed.groupBy(*witnesses.columns, "rare").agg(F.bit_or("wildcards").alias("varying"))
+            levels.append(in_busy_branches(_in_templates(unsettled)))
+    fitting = reduce(DataFrame.union, [level.drop("rare") for level in levels]).where(is_template)
     return fitting.groupBy("shape").agg(
         F.min("first")["text_hash"].alias("first_text"),
         F.max(F.struct("texts", "wildcards"))["wildcards"].alias("wildcards"),

@@ -4,11 +4,13 @@ import random
 from collections import defaultdict
 from itertools import combinations
 
+from orgweave.llm import line_templates
 from orgweave.llm.line_templates import drop_template_lines
 from orgweave.llm.queries import read_table, texts_without_templates
 from orgweave.runtime import small_frame
 from tests.llm.corpus import ODD_TEXTS, assert_clashes_pass_through, documents, prose, with_clashes, words_of
 from tests.support import as_tuples, assert_same_rows, sample_dir
+from tests.traffic import tables_stored_by
 
 
 def cleaned(spark, texts) -> list[tuple]:
@@ -74,6 +76,21 @@ def test_crowded_leaves_lose_the_same_lines_as_by_brute_force(spark):
         assert all(line in fitting[template] and len(fitting[template]) >= 3 for template in templates)
 
 
+def test_near_copies_of_a_line_take_few_branches_each(spark):
+    dice = random.Random(9)
+    words = iter(dict.fromkeys(prose(dice, 3_000).split()))
+    original = [next(words) for _ in range(14)]
+    edits = [dice.sample(range(2, 14), dice.randint(3, 6)) for _ in range(300)]
+    lines = [" ".join(next(words) if at in edited else word for at, word in enumerate(original)) for edited in edits]
+    with tables_stored_by(line_templates) as plans:
+        result = cleaned(spark, lines)
+    choices = map(set, combinations(range(2, 14), 4))
+    fitting = [[line for line, edited in zip(lines, edits) if variable.issuperset(edited)] for variable in choices]
+    recurring = {line for members in fitting if len(members) >= 3 for line in members}
+    assert recurring and [text for text, _ in result] == ["" if line in recurring else line for line in lines]
+    assert max(plan.count() for plan in plans) <= 6 * len(lines)
+
+
 def test_short_and_mostly_numeric_templates_go_but_rows_of_figures_stay(spark):
     figures = [f"{at}.5 {at}% $1,20{at} kg\n2024-02-1{at} | {at} {at}.25 7" for at in range(4)]
     texts = [
