@@ -3,11 +3,12 @@
 import pytest
 
 from orgweave.model import RECORD, RECORD_SCHEMA, STAGE_SCHEMA
-from orgweave.plans.building.master import export_batches, store_batches
+from orgweave.plans.building import master
+from orgweave.plans.building.master import export_batches, master_build, select_batches, store_batches
 from orgweave.runtime import small_frame
 from orgweave.sources.files import read_records
 from tests.support import assert_same_rows
-from tests.traffic import measured
+from tests.traffic import measured, tables_stored_by
 
 # Made up for the test: a clean name, a clean address and a source, with the batches that the row ends up in.
 FILED = [
@@ -28,6 +29,11 @@ FILED = [
 ]
 
 
+def stage_of(spark, filed):
+    staged = [(name, name, address, address, "X", "00042", source) for name, address, source, _ in filed]
+    return small_frame(spark, staged, STAGE_SCHEMA)
+
+
 def test_reading_the_exported_rows_does_not_run_the_matcher_again(spark, odd_dir, tmp_path):
     batches = export_batches(spark, odd_dir, str(tmp_path))
     assert not measured(batches, "ArrowEvalPython", "pythonNumRowsReceived")
@@ -35,16 +41,28 @@ def test_reading_the_exported_rows_does_not_run_the_matcher_again(spark, odd_dir
     assert sum(measured(batches, "Scan parquet ", "numOutputRows")) == batches.count()
 
 
+def test_a_build_stores_only_the_ranking_that_two_batches_share(spark, odd_dir, tmp_path):
+    with tables_stored_by(master) as plans:
+        master_build(spark, odd_dir, str(tmp_path))
+    [stored] = plans
+    assert_same_rows(stored.select("batch_no").distinct(), [(1,), (3,)])
+
+
+def test_a_batch_reads_no_stored_rows_of_another(spark):
+    batches = select_batches(stage_of(spark, FILED), reread=False)
+    for batch_no, rows_per_scan in {1: [4], 2: [], 3: [3], 4: []}.items():
+        assert measured(batches.where(f"batch_no = {batch_no}"), "Scan parquet ", "numOutputRows") == rows_per_scan
+
+
 @pytest.mark.parametrize("reread", [True, False])
 @pytest.mark.parametrize("filed", [FILED, FILED[:2], []], ids=["odd", "only_singles", "empty"])
 def test_null_empty_and_repeated_rows_reach_their_batches(spark, tmp_path, filed, reread):
-    staged = [(name, name, address, address, "X", "00042", source) for name, address, source, _ in filed]
     expected = [
         (batch_no, name.strip() or None, address or None, "X", "00042", source)
         for name, address, source, batch_numbers in filed
         for batch_no in batch_numbers
     ]
-    batches = store_batches(small_frame(spark, staged, STAGE_SCHEMA), f"{tmp_path}/batches", reread=reread)
+    batches = store_batches(stage_of(spark, filed), f"{tmp_path}/batches", reread=reread)
     assert batches.columns == ["batch_no", *RECORD]
     assert_same_rows(batches, expected)
     assert_same_rows(read_records(spark, f"{tmp_path}/batches", RECORD_SCHEMA), [row[1:] for row in expected])

@@ -31,9 +31,9 @@ def tables_stored_by(module) -> Iterator[list[DataFrame]]:
     """The plans that a module stores as tables inside the block."""
     plans, store = [], module.checkpoint_as_table
 
-    def noting(rows: DataFrame) -> DataFrame:
+    def noting(rows: DataFrame, **options: str) -> DataFrame:
         plans.append(rows)
-        return store(rows)
+        return store(rows, **options)
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(module, "checkpoint_as_table", noting)
