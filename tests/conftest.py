@@ -9,6 +9,7 @@ from orgweave.operators import (
     constrained,
     ordering,
     paths,
+    record_classes,
     set_join,
     skew,
     tiles,
@@ -68,6 +69,7 @@ def low_limits(monkeypatch, uncoalesced):
     monkeypatch.setattr(paths, "MAX_TASK_EDGES", 10)
     monkeypatch.setattr(unification, "MAX_TASK_ROWS", 40)
     monkeypatch.setattr(sources, "MAX_AREA_ROWS", 20)
+    monkeypatch.setattr(record_classes, "MAX_AREA_RECORDS", 20)
 
 
 @pytest.fixture(params=["usual_limits", "low_limits"])

@@ -17,6 +17,7 @@ STORING = [name for name, job in all_jobs().items() if "folder" in inspect.signa
 WITH_HOT_KEY_PATHS = [
     "all_pairs_in_place",
     "approx_similar_names",
+    "classify_records",
     "cleaning_funnel",
     "extend_clusters",
     "levenshtein_pairs",
